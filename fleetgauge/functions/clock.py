@@ -35,10 +35,11 @@ def utc_hour(time: Column | str = "event_time") -> Column:
     return F.pmod(time_slot(HOUR, time), F.lit(24)).cast("int")
 
 
-def utc_text(time: Column | str = "event_time") -> Column:
-    """``time`` as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
+def utc_text(time: Column | str = "event_time", exact: bool = False) -> Column:
+    """``time`` as ``yyyy-MM-dd HH:mm:ss`` in UTC; if ``exact``, with any fraction of a second."""
+    unit, elapsed = ("MICROSECOND", F.unix_micros) if exact else ("SECOND", F.unix_seconds)
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
+    return F.timestamp_add(unit, elapsed(time), epoch).cast("string")
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

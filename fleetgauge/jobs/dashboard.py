@@ -61,6 +61,11 @@ def refresh_dashboard(spark: SparkSession, input_dir: str, output_dir: str) -> D
     return manifest(spark, output_dir)
 
 
+def read_published_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The records of the latest refresh, ready to be browsed."""
+    return spark.read.parquet(f"{published(spark, output_dir)}/records")
+
+
 def manifest(spark: SparkSession, output_dir: str) -> DataFrame:
     """Rows, distinct drivers and non-null speeds in each published output of the dashboard."""
 

@@ -36,11 +36,7 @@ class StoredDailySpeeds:
 
     def merge(self, records: DataFrame, delivery: str) -> bool:
         """Add the dated records of a delivery. False, and no work, if it was merged before."""
-        totals = daily_speed_totals(records.dropna(subset="event_time")).persist()
-        try:
-            return self.table.add(totals, delivery)
-        finally:
-            totals.unpersist()
+        return self.table.add(daily_speed_totals(records.dropna(subset="event_time")), delivery)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Per driver and day: ``records`` and ``avg_speed``."""

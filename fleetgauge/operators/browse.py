@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.clock import utc_text
 from fleetgauge.functions.search import first_matching_field, matches
 from fleetgauge.plans.literals import small_table
 from fleetgauge.plans.ordering import with_position
@@ -141,8 +142,10 @@ def browse_response(
     """`browse` as one row: the caller's ``draw`` counter, both counts and the page as ``data``."""
     if length > MAX_RESPONSE_ROWS:
         raise ValueError(f"A response holds at most {MAX_RESPONSE_ROWS} records; use an export.")
-    shown = F.when(F.isnotnull("row_num"), F.struct("row_num", F.struct(*BROWSE_COLUMNS).alias("row")))
-    return browse(records, term, order_by, descending, start, length).agg(
+    rows = browse(records, term, order_by, descending, start, length)
+    entry = F.struct("row_num", F.struct(*BROWSE_COLUMNS).alias("row"))
+    shown = F.when(F.isnotnull("row_num"), entry)
+    return rows.withColumn("event_time", utc_text(exact=True)).agg(
         F.lit(draw).cast("int").alias("draw"),
         F.max("records_total").alias("records_total"),
         F.max("records_filtered").alias("records_filtered"),

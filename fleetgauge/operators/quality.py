@@ -10,7 +10,7 @@ from fleetgauge.functions.clock import utc_day, utc_text
 from fleetgauge.functions.geo import has_valid_position
 from fleetgauge.functions.measures import has_plausible_speed, row_count
 from fleetgauge.schema import BEHAVIOURS, LASTING_BEHAVIOURS, RECORD_FIELDS, TRACK, is_text
-from fleetgauge.sources.daily_files import parse_lines, split_line
+from fleetgauge.sources.daily_files import TYPED_FIELDS, split_lines, typed
 
 # A line may leave out its flags, but not the fields up to and including its time.
 MIN_FIELDS = RECORD_FIELDS.index("event_time") + 1
@@ -26,10 +26,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     Adds the record fields, ``field_count`` and ``reason``, which is null for a sound line.
     """
-    as_sent = split_line(", ".join(f"{name} string" for name in RECORD_FIELDS))
 
     def unreadable(*fields: str) -> Column:
-        lost = (F.isnull(name) & F.isnotnull(f"_sent.{name}") for name in fields)
+        lost = (F.isnotnull(name) & F.isnull(typed(name)) for name in fields)
         return reduce(operator.or_, lost)
 
     bare = F.regexp_replace("line", _QUOTED_FIELD, "")
@@ -44,10 +43,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(unreadable(*_DURATIONS), "bad_duration")
     )
     return (
-        parse_lines(lines)
-        .withColumns({"_sent": as_sent, "field_count": F.when(~bare.contains('"'), commas + 1)})
+        split_lines(lines)
+        .withColumn("field_count", F.when(~bare.contains('"'), commas + 1))
         .withColumn("reason", reason)
-        .drop("_sent")
+        .withColumns({field: typed(field) for field in TYPED_FIELDS})
     )
 
 

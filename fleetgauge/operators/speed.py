@@ -49,12 +49,12 @@ def speed_series(records: DataFrame) -> DataFrame:
 
 
 def series_json(series: DataFrame) -> DataFrame:
-    """`speed_series` with both arrays as JSON, ready for a chart."""
+    """`speed_series` with both arrays as JSON, ready for a chart. Speeds show one decimal."""
     return series.select(
         "driver_id",
         F.size("days").cast("bigint").alias("points"),
         to_json("days").alias("days_json"),
-        to_json("avg_speeds").alias("avg_speeds_json"),
+        to_json(F.col("avg_speeds").cast("array<decimal(11, 1)>")).alias("avg_speeds_json"),
     )
 
 

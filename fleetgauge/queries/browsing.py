@@ -7,7 +7,7 @@ from fleetgauge.jobs import extracts
 from fleetgauge.operators import browse, request_log
 from fleetgauge.plans.workspace import new_folder
 from fleetgauge.queries import definitions as sql
-from fleetgauge.schema import BROWSE_COLUMNS, SEARCH_COLUMNS, SORT_COLUMNS
+from fleetgauge.schema import SEARCH_COLUMNS, SORT_COLUMNS
 from fleetgauge.sources import exports
 from fleetgauge.sources.tables import browse_requests, driving_records
 
@@ -37,6 +37,7 @@ def browse_page(
         exports.read_json_lines(spark, folder, response.schema)
         .select("records_total", "records_filtered", F.posexplode_outer("data"))
         .select("records_total", "records_filtered", row_num, "col.*")
+        .withColumn("event_time", F.concat("event_time", F.lit(" UTC")).cast("timestamp"))
     )
 
 
@@ -178,6 +179,14 @@ SELECT id, longitude, row_num FROM ({_numbered_sql("longitude NULLS FIRST")})
 """
 
 
+def row_number(spark: SparkSession, data_dir: str, term: str = "Depot") -> DataFrame:
+    """All matches of a search, numbered from the fastest: every page of the search at once."""
+    return browse.with_row_number(search_text(spark, data_dir, term), "speed", descending=True)
+
+
+ROW_NUMBER_SQL = _numbered_sql("speed DESC NULLS LAST", "Depot")
+
+
 def row_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second half of the records, cut by row number from their order by plate."""
     records = browse_projection(spark, data_dir)
@@ -227,6 +236,7 @@ RECORDS_JSON_SQL = f"""
 SELECT id, to_json(shown)::VARCHAR AS json
 FROM (SELECT * REPLACE ({sql.text("event_time")} AS event_time) FROM ({BROWSE_PROJECTION_SQL})) shown
 """
+RECORDS_JSON_EXPORT_SQL = RECORDS_JSON_SQL
 
 
 def sorted_search_export(spark: SparkSession, data_dir: str) -> DataFrame:

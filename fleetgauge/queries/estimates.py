@@ -14,7 +14,7 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.speed_quantiles(store(histograms, "speed-histograms"))
 
 
-SPEED_QUANTILES_SQL = f"""
+APPROX_SPEED_QUANTILES_SQL = f"""
 WITH readings AS (
     SELECT unnest([{sql.DAY}::VARCHAR, 'all']) AS period, speed
     FROM driving_records WHERE event_time IS NOT NULL AND {sql.PLAUSIBLE})

@@ -9,14 +9,8 @@ from fleetgauge.plans.workspace import new_folder
 from fleetgauge.queries import definitions as sql
 from fleetgauge.queries.quality import MALFORMED_LINE_QUARANTINE_SQL
 from fleetgauge.schema import RECORD_FIELDS
-from fleetgauge.sources import daily_files, tables
-
-
-def restore_daily_files(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archived lines out as daily files in a new shared folder and return its path."""
-    folder = new_folder(spark, "daily-files")
-    daily_files.write_daily_files(tables.record_lines(spark, data_dir), folder)
-    return folder
+from fleetgauge.sources import daily_files
+from fleetgauge.sources.tables import record_lines, restore_daily_files
 
 
 def load_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +29,7 @@ CSV_SCAN_SQL = f"SELECT {sql.FIELDS} FROM {sql.PARSED_LINES}"
 
 def csv_quoted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that uses quotes, beside the record that loading makes of it."""
-    quoted = tables.record_lines(spark, data_dir).where(F.col("line").contains('"'))
+    quoted = record_lines(spark, data_dir).where(F.col("line").contains('"'))
     return daily_files.parse_lines(quoted).select("line_id", "line", *RECORD_FIELDS)
 
 
@@ -46,7 +40,7 @@ SELECT line_id, line, {sql.FIELDS} FROM {sql.PARSED_LINES} WHERE contains(line,
 
 def csv_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the tolerant load salvages from each faulty line, and what was wrong with the line."""
-    checked = quality.check_lines(tables.record_lines(spark, data_dir))
+    checked = quality.check_lines(record_lines(spark, data_dir))
     return checked.dropna(subset="reason").select("line_id", "reason", *RECORD_FIELDS)
 
 
@@ -56,6 +50,11 @@ FROM {sql.PARSED_LINES} JOIN ({MALFORMED_LINE_QUARANTINE_SQL}) USING (line_id)
 """
 
 
+def record_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the daily files with a unique id each, for a job that reads them once."""
+    return daily_files.with_record_id(csv_scan(spark, data_dir))
+
+
 def records_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad-hoc SQL on the loaded files: each vehicle's records, drivers and time in service."""
     daily_files.load_records(spark, restore_daily_files(spark, data_dir), "records")
@@ -71,6 +70,12 @@ FROM records GROUP BY plate
 RECORDS_VIEW_SQL = f"WITH records AS (SELECT line_id AS id, * FROM {sql.PARSED_LINES}) {_VEHICLE_USE}"
 
 
+def records_cached(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The driver summary as an interactive session gets it: from the loaded files, in memory."""
+    daily_files.load_records(spark, restore_daily_files(spark, data_dir), "records", cache=True)
+    return summary.driver_summary(spark.table("records"))
+
+
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver summary of the daily files, written as a labelled CSV report and read back."""
     report = new_folder(spark, "report")
@@ -79,6 +84,7 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUMMARY_REPORT_SQL = f"SELECT driver_id, {sql.MEASURES} FROM {sql.PARSED_LINES} GROUP BY driver_id"
+RECORDS_CACHED_SQL = SUMMARY_REPORT_SQL
 
 
 def speed_monitor_charts(spark: SparkSession, data_dir: str) -> DataFrame:

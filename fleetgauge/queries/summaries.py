@@ -6,10 +6,9 @@ from fleetgauge.jobs.incremental import StoredSummary
 from fleetgauge.operators import summary
 from fleetgauge.plans.workspace import new_folder
 from fleetgauge.queries import definitions as sql
-from fleetgauge.queries.loading import restore_daily_files
 from fleetgauge.schema import BEHAVIOURS
 from fleetgauge.sources.daily_files import read_records
-from fleetgauge.sources.tables import driving_records, record_lines
+from fleetgauge.sources.tables import driving_records, record_lines, restore_daily_files
 
 
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:

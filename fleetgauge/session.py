@@ -3,12 +3,17 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.app.name": "fleetgauge",
+# These can only be set before Spark starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster, spark-submit or the caller says otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Telemetry compresses so well that file sizes understate it. Broadcast by measured size only.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -16,9 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM lower-cases all of Unicode too, and needs no seconds to load its tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
@@ -33,11 +37,14 @@ LOCAL_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` override ``spark-submit``, which overrides the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session, or join the running one. ``settings`` override everything else."""
+    builder = SparkSession.builder.config(map={**START_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in (settings or {}) and not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

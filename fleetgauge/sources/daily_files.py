@@ -7,46 +7,47 @@ its name, or else in the name of its folder.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetgauge.plans.workspace import store
-from fleetgauge.schema import RECORD_FIELDS, RECORD_SCHEMA, TIME_FORMAT
+from fleetgauge.schema import RECORD_FIELDS, is_text
 
+# The fields that are not text in the record schema.
+TYPED_FIELDS = tuple(name for name in RECORD_FIELDS if not is_text(name))
+
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in RECORD_FIELDS)
 _CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "escape": '"',
-    "timestampFormat": TIME_FORMAT,
-    "timeZone": "UTC",
-    "enableDateTimeParsingFallback": "false",
     # A line with more fields than this fails the whole job, even in permissive mode.
     "maxColumns": "1000000",
 }
-_EARLIEST_TIME = "0001-01-01 00:00:00Z"
-_LATEST_TIME = "9999-12-31 23:59:59Z"
+_NUMBER = r"\A[+-]?[0-9]+\z"
+_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DAY_IN_PATH = r".*(\d{4}[-_]\d\d[-_]\d\d)[^/]*(/[^/]*)?$"
 
 
-def is_blank(line: str = "line") -> Column:
-    """Whether a line is empty or all spaces, and so holds no record."""
-    return F.trim(line) == ""
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add the 19 fields, still as text, to every row whose ``line`` is not blank."""
+    line = F.col("line")
+    # Spark ends an unclosed quote with its line, unless the quote is the very last character.
+    cut_at_quote = line.endswith('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    closed = F.when(cut_at_quote, F.concat(line, F.lit('"'))).otherwise(line)
+    fields = F.from_csv(closed, _TEXT_SCHEMA, _CSV_OPTIONS)
+    # A generator splits each line once; a projection would be copied into every later filter.
+    return lines.where(F.trim(line) != "").select("*", F.inline(F.array(fields)))
 
 
-def split_line(schema: StructType | str, line: str = "line") -> Column:
-    """The fields of a line as a struct of ``schema``."""
-    text = F.col(line)
-    # Spark ends an unclosed quote with its line, unless the quote is the very last character.
-    cut_at_quote = text.endswith('"') & (F.regexp_count(text, F.lit('"')) % 2 == 1)
-    closed = F.when(cut_at_quote, F.concat(text, F.lit('"'))).otherwise(text)
-    ddl = schema if isinstance(schema, str) else schema.simpleString()
-    return F.from_csv(closed, ddl, _CSV_OPTIONS)
+def typed(field: str) -> Column:
+    """The value of one of the `TYPED_FIELDS` of a split line; null if its text is unreadable."""
+    text = F.col(field)
+    if field == "event_time":
+        return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(_NUMBER), text.try_cast("int"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed record fields to every row whose ``line`` is not blank."""
-    # A generator parses each line once; a projection would be copied into every later filter.
-    parsed = lines.where(~is_blank()).select("*", F.inline(F.array(split_line(RECORD_SCHEMA))))
-    time = F.col("event_time")
-    return parsed.withColumn("event_time", F.when(time.between(_EARLIEST_TIME, _LATEST_TIME), time))
+    """Add the fields of the record schema to every row whose ``line`` is not blank."""
+    return split_lines(lines).withColumns({field: typed(field) for field in TYPED_FIELDS})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.functions.clock import utc_text
 from fleetgauge.schema import TIME_FORMAT
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
@@ -40,7 +41,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV with a header and doubled quotes. Null is an empty field, empty text is ``""``."""
-    times = {name: _exact_text(name) for name, kind in rows.dtypes if kind == "timestamp"}
+    times = {name: utc_text(name, exact=True) for name, kind in rows.dtypes if kind == "timestamp"}
     rows.withColumns(times).write.options(**_CSV_OPTIONS).csv(path)
 
 
@@ -58,9 +59,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(
         path, multiLine=True, nullValue=unused_text, enforceSchema=False, mode="FAILFAST"
     )
-
-
-def _exact_text(time: str) -> Column:
-    """A time in UTC, with a fraction of a second only if it has one."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")

@@ -2,14 +2,18 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.functions.measures import added_up
+from fleetgauge.plans.workspace import store_and_measure
 from fleetgauge.sources.versions import VersionedFolder, subfolder_for
 
-_WHOLE = "all"
+# The name of each part of a table, such as a day, and the subfolder that holds its rows.
+Parts = dict[str, str]
+
+_UNDATED = "undated"
 
 
 class KeyedTable:
@@ -26,7 +30,8 @@ class KeyedTable:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._keys = list(keys)
-        self._day = day
+        self._by_day = day is not None
+        self._part = F.coalesce(F.lit(day).cast("string"), F.lit(_UNDATED))
 
     def version(self) -> int:
         """How many changes have been committed."""
@@ -35,69 +40,64 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at an earlier ``version``."""
         note = self._folder.note(self.version() if version is None else version)
-        return self._read_parts(note["parts"].values(), StructType.fromJson(note["schema"]))
+        return self._read(note["parts"].values(), StructType.fromJson(note["schema"]))
 
     def folders_in_use(self) -> list[str]:
         """The folders that hold the current rows. Other data folders only serve old versions."""
-        parts = self._folder.note(self.version())["parts"].values()
-        return sorted(f"{self._folder.path}/{part}" for part in parts)
+        parts = self._folder.note(self.version())["parts"]
+        return sorted(f"{self._folder.path}/{subfolder}" for subfolder in parts.values())
 
     def upsert(self, changes: DataFrame, source: str, sequence: int = 0) -> bool:
-        """Replace the rows with the same keys and insert the rest. False if it was skipped."""
-        return self._apply(changes, source, sequence, self._replaced)
+        """Replace the rows with the same keys and insert the rest. False if it was skipped.
+
+        ``changes`` is evaluated only once.
+        """
+        return self._commit(self._replace, changes, source, sequence)
 
     def add(self, totals: DataFrame, source: str, sequence: int = 0) -> bool:
         """Add ``totals`` to the rows with the same keys and insert the rest. False if skipped."""
-        return self._apply(totals, source, sequence, self._summed)
-
-    def _replaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in self._keys]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
+        return self._commit(self._add, totals, source, sequence)
 
-    def _summed(self, stored: DataFrame, totals: DataFrame) -> DataFrame:
-        measures = [column for column in totals.columns if column not in self._keys]
-        return stored.unionByName(totals).groupBy(*self._keys).agg(*added_up(measures))
-
-    def _apply(
+    def _commit(
         self,
+        rewrite: Callable[[DataFrame, Parts, str], Parts],
         changes: DataFrame,
         source: str,
         sequence: int,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> bool:
         version = self.version()
         note = self._folder.note(version) if version else {"parts": {}, "sources": {}}
         if note["sources"].get(source, -1) >= sequence:
             return False
-        rewrite = self._rewrite_whole if self._day is None else self._rewrite_days
-        rewritten = rewrite(changes, note["parts"], combine, subfolder_for(version + 1))
-        self._folder.commit(
-            version + 1,
-            {
-                "schema": changes.schema.jsonValue(),
-                "parts": {**note["parts"], **rewritten},
-                "sources": {**note["sources"], source: sequence},
-            },
-        )
+        note["parts"] |= rewrite(changes, note["parts"], subfolder_for(version + 1))
+        note["sources"][source] = sequence
+        note["schema"] = changes.schema.jsonValue()
+        self._folder.commit(version + 1, note)
         return True
 
-    def _rewrite_whole(self, changes, parts, combine, subfolder) -> dict[str, str]:
-        if parts:
-            changes = combine(self._read_parts(parts.values(), changes.schema), changes)
-        changes.write.parquet(f"{self._folder.path}/{subfolder}")
-        return {_WHOLE: subfolder}
-
-    def _rewrite_days(self, changes, parts, combine, subfolder) -> dict[str, str]:
-        label = F.coalesce(self._day.cast("string"), F.lit("undated"))
-        days = [row[0] for row in changes.select(label).distinct().collect()]
-        touched = [parts[day] for day in days if day in parts]
-        if touched:
-            changes = combine(self._read_parts(touched, changes.schema), changes)
-        if days:
-            writer = changes.withColumn("part", label).write.partitionBy("part")
-            writer.parquet(f"{self._folder.path}/{subfolder}")
-        return {day: f"{subfolder}/part={day}" for day in days}
-
-    def _read_parts(self, parts: Iterable[str], schema: StructType) -> DataFrame:
-        folders = [f"{self._folder.path}/{part}" for part in parts]
+    def _replace(self, changes: DataFrame, stored: Parts, subfolder: str) -> Parts:
+        written = self._write(changes, subfolder)
+        if touched := [stored[part] for part in written if part in stored]:
+            old, new = (self._read(side, changes.schema) for side in (touched, written.values()))
+            same_key = [old[key].eqNullSafe(new[key]) for key in self._keys]
+            self._write(old.join(new, same_key, "left_anti"), subfolder)
+        return written
+
+    def _add(self, totals: DataFrame, stored: Parts, subfolder: str) -> Parts:
+        if stored and self._by_day:
+            totals, seen = store_and_measure(totals, "totals", parts=F.collect_set(self._part))
+            stored = {part: stored[part] for part in seen["parts"] if part in stored}
+        measures = [column for column in totals.columns if column not in self._keys]
+        both = totals.unionByName(self._read(stored.values(), totals.schema)) if stored else totals
+        return self._write(both.groupBy(*self._keys).agg(*added_up(measures)), subfolder)
+
+    def _write(self, rows: DataFrame, subfolder: str) -> Parts:
+        seen = Observation()
+        rows = rows.observe(seen, F.collect_set(self._part).alias("parts"))
+        writer = rows.withColumn("part", self._part).write.mode("append").partitionBy("part")
+        writer.parquet(f"{self._folder.path}/{subfolder}")
+        return {part: f"{subfolder}/part={part}" for part in seen.get["parts"]}
+
+    def _read(self, subfolders: Iterable[str], schema: StructType) -> DataFrame:
+        folders = [f"{self._folder.path}/{subfolder}" for subfolder in subfolders]
         return self._spark.read.schema(schema).parquet(*folders)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
+from fleetgauge.plans.workspace import new_folder
 from fleetgauge.schema import RECORD_SCHEMA
+from fleetgauge.sources.daily_files import write_daily_files
 
 LOADED_SCHEMA = StructType(
     [StructField("id", LongType()), *RECORD_SCHEMA, StructField("file_day", DateType())]
@@ -26,6 +28,13 @@ def record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/record_lines.parquet")
 
 
+def restore_daily_files(spark: SparkSession, data_dir: str) -> str:
+    """Lay the archived lines out as daily files in a new shared folder and return its path."""
+    folder = new_folder(spark, "daily-files")
+    write_daily_files(record_lines(spark, data_dir), folder)
+    return folder
+
+
 def live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recording of the live feed, one row per delivery."""
     return spark.read.schema(LIVE_SCHEMA).parquet(f"{data_dir}/live_reports.parquet")

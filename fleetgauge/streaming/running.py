@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.sources.keyed_table import KeyedTable
@@ -32,26 +33,25 @@ def start_upserting(
     keys: Sequence[str],
     day: Column | None = None,
     every: str | None = None,
-    complete: Callable[[DataFrame], DataFrame] | None = None,
+    complete: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> RunningJob:
     """Upsert the changed rows of an aggregation into a `KeyedTable`.
 
     ``complete`` is applied to each batch of changed rows first.
     """
-    table = KeyedTable(changes.sparkSession, f"{folder}/table", keys, day)
+    spark = changes.sparkSession
+    table = KeyedTable(spark, f"{folder}/table", keys, day)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Evaluating a batch is what advances the state, so it must run once and in full, even when
-        # the table has it already.
-        batch.persist()
-        try:
+        if not table.upsert(complete(batch), "stream", batch_id):
+            # The table had this batch before a crash, but the state still has to advance by it.
             batch.write.format("noop").mode("append").save()
-            table.upsert(complete(batch) if complete else batch, "stream", batch_id)
-        finally:
-            batch.unpersist()
+
+    def result() -> DataFrame:
+        return table.read() if table.version() else complete(spark.createDataFrame([], changes.schema))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
-    return RunningJob(_start(writer, folder, every), table.read)
+    return RunningJob(_start(writer, folder, every), result)
 
 
 def start_appending(
@@ -66,7 +66,9 @@ def start_appending(
 
 def working_state(spark: SparkSession, folder: str) -> DataFrame:
     """``key`` and ``value`` of what a job's last stateful step holds as of its latest batch."""
-    return spark.read.format("statestore").load(f"{folder}/checkpoint")
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    # This source fails when Spark prunes its nested columns; the generator keeps them whole.
+    return state.select(F.inline(F.array(F.struct("key", "value"))))
 
 
 def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
