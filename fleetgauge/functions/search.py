@@ -51,12 +51,14 @@ def searched_text() -> Column:
 
 def matches_within(term: str | None, text: Column) -> Column:
     """The same as `matches`, but cheaper given the record's `searched_text`."""
-    pieces = [piece for piece in _WILDCARD.split(term or "") if piece]
-    found = [text.contains(F.lower(F.lit(piece))) for piece in pieces]
+    found = _has_piece(text, term or "")
     may_span_fields = term and (_WILDCARD.search(term) or _FIELD_BREAK in term)
-    if may_span_fields:
-        found.append(matches(term))
-    return reduce(operator.and_, found, F.lit(True))
+    return found & matches(term) if may_span_fields else found
+
+
+def _has_piece(text: Column, term: str) -> Column:
+    """Whether ``text`` holds the term's longest stretch without wildcards: a cheap first test."""
+    return text.contains(F.lower(F.lit(max(_WILDCARD.split(term), key=len))))
 
 
 def _lowered(column: str) -> Column:
@@ -71,7 +73,8 @@ def _field_tests(term: str, columns: Sequence[str], literal: bool) -> dict[str,
         needle = F.lower(F.lit(term))
         return {column: _lowered(column).contains(needle) for column in columns}
     pattern = F.lower(F.lit(_wildcard_regex(term)))
-    return {column: F.rlike(_lowered(column), pattern) for column in columns}
+    texts = {column: _lowered(column) for column in columns}
+    return {name: _has_piece(text, term) & F.rlike(text, pattern) for name, text in texts.items()}
 
 
 def _wildcard_regex(term: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import HOUR, seconds_between, utc_hour
 from fleetgauge.functions.measures import has_plausible_speed, is_set
 from fleetgauge.models.logistic import fit_log_odds
-from fleetgauge.operators.tracks import track_records
+from fleetgauge.operators.tracks import track_blocks
 from fleetgauge.operators.trips import with_trip_start
 from fleetgauge.plans.literals import small_table
 from fleetgauge.plans.workspace import store_and_measure
@@ -27,7 +27,7 @@ def fatigue_risk_factors(records: DataFrame) -> DataFrame:
         "night": (utc_hour() >= NIGHT_FROM_HOUR) | (utc_hour() < NIGHT_UNTIL_HOUR),
         "speed_100": F.col("speed") / 100,
     }
-    readings = with_trip_start(track_records(records).where(has_plausible_speed()), records)
+    readings = with_trip_start(track_blocks(records), records).where(has_plausible_speed())
     examples, counts = store_and_measure(
         readings.withColumns(factors).select(*factors, is_set("fatigue").alias("label")),
         "examples",

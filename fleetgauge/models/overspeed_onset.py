@@ -9,7 +9,7 @@ from fleetgauge.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, seconds_b
 from fleetgauge.functions.geo import has_valid_position, map_cell
 from fleetgauge.functions.measures import has_plausible_speed, is_set, row_count
 from fleetgauge.models.logistic import fit_log_odds
-from fleetgauge.operators.tracks import MAX_GAP_SECONDS, track_records
+from fleetgauge.operators.tracks import MAX_GAP_SECONDS, track_blocks
 from fleetgauge.plans import timeline
 from fleetgauge.plans.skew import join_group_facts
 from fleetgauge.plans.workspace import store_and_measure
@@ -55,7 +55,7 @@ def _examples(records: DataFrame, cutoff: Column) -> DataFrame:
     usual_speed = F.avg(speed).over(recently)
     training = F.col("next_time") < cutoff
     return (
-        timeline.in_blocks(track_records(records), back=RECENT_SECONDS, ahead=MAX_GAP_SECONDS)
+        track_blocks(records, back=RECENT_SECONDS, ahead=MAX_GAP_SECONDS)
         .withColumns(
             {
                 "next_time": F.lead("event_time").over(window),

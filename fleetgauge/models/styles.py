@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.chance import lot
 from fleetgauge.functions.measures import row_count
 from fleetgauge.models.profiles import driver_profiles, squared_distance
 from fleetgauge.schema import BEHAVIOURS
@@ -59,11 +60,10 @@ def _weighted_sample(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     driver, so the sample does not depend on how the records are split.
     """
     importance = F.col("drivers") * (len(BEHAVIOURS) + squared_distance([0.0] * len(BEHAVIOURS)))
-    luck = (F.shiftrightunsigned("lot", 11) + 1) / 2**53
     rows = (
         profiles.groupBy(*BEHAVIOURS)
-        .agg(row_count("drivers"), F.bit_xor(F.xxhash64("driver_id")).alias("lot"))
-        .withColumns({"importance": importance, "priority": importance / luck})
+        .agg(row_count("drivers"), lot(F.bit_xor(F.xxhash64("driver_id"))).alias("luck"))
+        .withColumns({"importance": importance, "priority": importance / F.col("luck")})
         .orderBy(F.desc("priority"))
         .take(SAMPLE_SIZE + 1)
     )

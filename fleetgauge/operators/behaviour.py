@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE, time_slot, utc_day
 from fleetgauge.functions.measures import added_up, is_moving, is_set, row_count
-from fleetgauge.operators.tracks import track_records
+from fleetgauge.operators.tracks import track_blocks
 from fleetgauge.operators.trips import TRIP, with_trip_start
 from fleetgauge.plans.skew import join_group_facts
 from fleetgauge.plans.timeline import so_far
@@ -88,7 +88,7 @@ def frequent_sequences(records: DataFrame, min_support: float = 0.02) -> DataFra
     """
     starts_trip = F.col("event_time") == F.col("trip_start")
     kept, measured = store_and_measure(
-        with_trip_start(track_records(records), records)
+        with_trip_start(track_blocks(records), records)
         .where(starts_trip | F.isnotnull(F.coalesce(*BEHAVIOURS)))
         .select(*TRIP, "event_time", *BEHAVIOURS),
         "flagged",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import utc_day, utc_text
 from fleetgauge.functions.geo import has_valid_position
 from fleetgauge.functions.measures import has_plausible_speed, row_count
+from fleetgauge.plans.evaluation import evaluated_once
 from fleetgauge.schema import BEHAVIOURS, LASTING_BEHAVIOURS, RECORD_FIELDS, TRACK, is_text
 from fleetgauge.sources.daily_files import TYPED_FIELDS, split_lines, typed
 
@@ -31,8 +32,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
         lost = (F.isnotnull(name) & F.isnull(typed(name)) for name in fields)
         return reduce(operator.or_, lost)
 
-    bare = F.regexp_replace("line", _QUOTED_FIELD, "")
+    # What is left of a line without its properly quoted fields: separators and stray quotes.
+    bare = F.when(F.col("line").contains('"'), F.regexp_replace("line", _QUOTED_FIELD, ""))
+    bare = bare.otherwise(F.col("line"))
     commas = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(",")))
+    counted = F.when(~bare.contains('"'), commas + 1)
     field_count = F.col("field_count")
     reason = (
         F.when(field_count.isNull(), "bad_quoting")
@@ -44,7 +48,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         split_lines(lines)
-        .withColumn("field_count", F.when(~bare.contains('"'), commas + 1))
+        .withColumn("field_count", evaluated_once(counted))
         .withColumn("reason", reason)
         .withColumns({field: typed(field) for field in TYPED_FIELDS})
     )
@@ -82,17 +86,19 @@ def deduplicate(records: DataFrame) -> DataFrame:
 def conflicting_reports(records: DataFrame) -> DataFrame:
     """The instants at which a track sent differing reports, and the id that arrived last."""
     instant = [*TRACK, "event_time"]
+    # One number that orders by file day and then id. A struct would force a sort-based aggregation.
+    arrival = F.expr(f"unix_date(file_day) * {2**64}BD + id")
     return (
         records.dropna(subset=instant)
         .groupBy(*RECORD_FIELDS)
-        .agg(row_count(), F.max(F.struct("file_day", "id")).alias("latest"))
+        .agg(row_count(), F.max(arrival).alias("arrival"), F.max_by("id", arrival).alias("id"))
         .groupBy(*instant)
         .agg(
             F.sum("records").alias("records"),
             row_count("versions"),
             F.min("speed").alias("min_speed"),
             F.max("speed").alias("max_speed"),
-            F.max("latest")["id"].alias("latest_id"),
+            F.max_by("id", "arrival").alias("latest_id"),
         )
         .where(F.col("versions") > 1)
     )

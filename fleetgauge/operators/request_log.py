@@ -139,17 +139,14 @@ def _answer_pages(pages: list[Row], records: DataFrame) -> DataFrame:
         ["listing", "number", "text", "tie"],
         size=sum(found[listing.term] for listing in listings),
         spans=[(span["first"], span["last"]) for span in spans.values()],
+        draw_by=["id"],
     )
     descending, position = F.col("descending"), F.col("position")
     on_page = F.when(descending, F.col("last") - position).otherwise(position - F.col("first"))
     return (
         placed.join(F.broadcast(planned), "listing")
         .where(position.between(F.col("first"), F.col("last")))
-        .select(
-            *heading,
-            (F.col("start") + on_page + 1).alias("row_num"),
-            F.when(descending, F.bitwise_not("tie")).otherwise(F.col("tie")).alias("id"),
-        )
+        .select(*heading, (F.col("start") + on_page + 1).alias("row_num"), "id")
         .unionByName(empty)
     )
 
@@ -185,6 +182,7 @@ def _listing_entries(marked: DataFrame, listings: list[_Listing], terms: list[st
         marked.withColumn("listing", F.explode(F.array(*member)))
         .where(listing.isNotNull())
         .select(
+            "id",
             listing,
             F.coalesce(*numbers).alias("number"),
             F.coalesce(*texts).alias("text"),

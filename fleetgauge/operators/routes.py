@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import geo, measures
-from fleetgauge.operators.tracks import MAX_DRIVABLE_KMH, MAX_GAP_SECONDS, implied_kmh, track_records
+from fleetgauge.operators.tracks import MAX_GAP_SECONDS, fix, leg_km, track_blocks
 from fleetgauge.operators.trips import TRIP, with_trip_start
 from fleetgauge.plans import timeline
 from fleetgauge.plans.skew import join_group_facts
@@ -107,13 +107,15 @@ def trip_routes(records: DataFrame, min_share: float = 0.5, min_stretches: int =
 
 def _legs(records: DataFrame) -> DataFrame:
     """Each located report with the fix ``before`` it and, if drivable, the ``km`` between them."""
-    located = track_records(records).where(geo.has_valid_position())
-    located = located.withColumn("fix", F.struct("id", "event_time", *geo.degrees()))
-    before, here = F.col("previous.fix"), F.col("fix")
-    km = F.when(implied_kmh(before, here) <= MAX_DRIVABLE_KMH, geo.distance_km(before, here))
-    legs = with_trip_start(timeline.with_previous(located, TRACK, ["fix"], MAX_GAP_SECONDS), records)
-    return legs.select(
-        *TRIP, "fix", before.alias("before"), km.alias("km"), "speed", *DANGEROUS_BEHAVIOURS
+    in_trips = with_trip_start(track_blocks(records, back=MAX_GAP_SECONDS), records)
+    located = in_trips.where(geo.has_valid_position()).withColumn("fix", fix())
+    return timeline.with_previous(located, TRACK, ["fix"], MAX_GAP_SECONDS).select(
+        *TRIP,
+        "fix",
+        F.col("previous.fix").alias("before"),
+        leg_km("previous.fix", "fix").alias("km"),
+        "speed",
+        *DANGEROUS_BEHAVIOURS,
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.chance import lot
 from fleetgauge.functions.clock import utc_day
 from fleetgauge.functions.measures import has_plausible_speed, row_count
 from fleetgauge.operators.behaviour import with_behaviour
@@ -74,8 +75,7 @@ def active_counts(sketches: DataFrame) -> DataFrame:
 
 def uniform_sample(records: DataFrame, fraction: float) -> DataFrame:
     """Draw each record with probability ``fraction``. Its id decides, so reruns draw the same."""
-    chance = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53
-    return records.where(chance < fraction)
+    return records.where(lot("id") <= fraction)
 
 
 def estimate_term_counts(
@@ -95,7 +95,7 @@ def review_sample(records: DataFrame, size: int = 5, seed: int = 0) -> DataFrame
     """A fair, repeatable draw of ``size`` flagged records per driver and behaviour."""
     stratum = ["driver_id", "behaviour"]
     flagged = with_behaviour(records.dropna(subset="driver_id")).select(*stratum, "id")
-    lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "behaviour", "id"), "id")
+    lottery = Window.partitionBy(*stratum).orderBy(lot(F.lit(seed), "behaviour", "id"), "id")
     # Spark applies the limit in every task, so a large stratum is cut down before the shuffle.
     drawn = flagged.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
     populations = flagged.groupBy(*stratum).agg(row_count("population"))

@@ -5,17 +5,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, seconds_between
+from fleetgauge.functions.clock import DAY, MICROS_PER_SECOND, seconds_between
 from fleetgauge.functions.measures import has_plausible_speed
-from fleetgauge.operators.tracks import track_records
+from fleetgauge.operators.tracks import MAX_GAP_SECONDS, track_blocks
 from fleetgauge.operators.trips import TRIP, with_trip_start
 from fleetgauge.plans.shipping import ship_with_tasks
-from fleetgauge.plans.workspace import store
 from fleetgauge.schema import TRACK
 
 ship_with_tasks(__name__)
 
-# A curve that runs for longer without a pause is thinned in sections, each keeping its ends.
+# A trip that runs for longer without a pause is thinned in sections, each keeping its ends.
 SECTION_SECONDS = DAY // 4
 
 
@@ -25,22 +24,20 @@ def thin_speed_curves(records: DataFrame, tolerance: float = 10) -> DataFrame:
     A curve ends at a long gap. Straight lines between its kept points pass within ``tolerance``
     km/h of every dropped one, and no smaller choice of points within a section would.
     """
-    readings = store(
-        track_records(records).where(has_plausible_speed()).select("id", *TRACK, "event_time", "speed"),
-        "readings",
-    )
+    readings = with_trip_start(track_blocks(records), records).where(has_plausible_speed())
     section = F.floor(seconds_between("trip_start", "event_time") / SECTION_SECONDS)
     point = F.struct(F.unix_micros("event_time").alias("micros"), "speed", "id")
 
     @F.arrow_udf("array<boolean>")
     def needed(micros: pa.Array, speeds: pa.Array) -> pa.Array:
-        bounds = np.append(0, np.cumsum(micros.value_lengths()))
-        kept = fewest_points(micros.flatten().to_numpy(), speeds.flatten().to_numpy(), bounds, tolerance)
-        return pa.ListArray.from_arrays(bounds, kept)
+        times, sections = micros.flatten().to_numpy(), np.cumsum([0, *micros.value_lengths().tolist()])
+        gaps = np.flatnonzero(np.diff(times) > MAX_GAP_SECONDS * MICROS_PER_SECOND) + 1
+        curves = np.union1d(sections, gaps)
+        kept = fewest_points(times, speeds.flatten().to_numpy(), curves, tolerance)
+        return pa.ListArray.from_arrays(sections, kept)
 
     return (
-        with_trip_start(readings, readings)
-        .groupBy(*TRIP, section)
+        readings.groupBy(*TRIP, section)
         .agg(F.sort_array(F.collect_list(point)).alias("point"))
         .withColumn("kept", needed("point.micros", "point.speed"))
         .select(*TRACK, F.inline(F.arrays_zip("point", "kept")))

@@ -27,14 +27,14 @@ MAX_GAP_SECONDS = 300
 MAX_DRIVABLE_KMH = 300
 
 
-def track_records(records: DataFrame) -> DataFrame:
-    """The records with a driver, plate and time, keeping the lowest id of each instant."""
-    return timeline.first_per_instant(records, TRACK)
+def track_blocks(records: DataFrame, back: int = 0, ahead: int = 0) -> DataFrame:
+    """The records with a driver, plate and time, as `timeline.blocks_of` their tracks."""
+    return timeline.blocks_of(records, TRACK, back, ahead)
 
 
 def fix() -> Column:
-    """A record's ``id``, ``event_time``, ``lat`` and ``lon``; null without a valid position."""
-    return F.when(geo.has_valid_position(), F.struct("id", "event_time", *geo.degrees()))
+    """The ``id``, ``event_time``, ``lat`` and ``lon`` of a record with a valid position."""
+    return F.struct("id", "event_time", *geo.degrees())
 
 
 def implied_kmh(start: Column, end: Column) -> Column:
@@ -43,6 +43,12 @@ def implied_kmh(start: Column, end: Column) -> Column:
     return geo.distance_km(start, end) / hours
 
 
+def leg_km(start: str, end: str) -> Column:
+    """The distance between two `fix` columns; null if no vehicle could have driven it."""
+    drivable = implied_kmh(F.col(start), F.col(end)) <= MAX_DRIVABLE_KMH
+    return F.when(drivable, geo.distance_km(F.col(start), F.col(end)))
+
+
 def position_jumps(records: DataFrame, max_kmh: float = MAX_DRIVABLE_KMH) -> DataFrame:
     """The valid positions that could not be reached from the one before, however old that is."""
     window = timeline.along_block(TRACK)
@@ -50,9 +56,10 @@ def position_jumps(records: DataFrame, max_kmh: float = MAX_DRIVABLE_KMH) -> Dat
     too_fast = implied_kmh(before, here) > max_kmh
     on_seam = before.isNull() | F.col("closes_block")
     along_seams = Window.partitionBy(*TRACK, timeline.seam_lane(on_seam)).orderBy("event_time")
-    fixes = track_records(records).where(geo.has_valid_position())
     return (
-        timeline.in_blocks(fixes.withColumn("fix", F.struct("id", "event_time", *geo.degrees())))
+        track_blocks(records)
+        .where(geo.has_valid_position())
+        .withColumn("fix", fix())
         .withColumns(
             {
                 "before": F.lag(here).over(window),
@@ -75,11 +82,12 @@ def position_jumps(records: DataFrame, max_kmh: float = MAX_DRIVABLE_KMH) -> Dat
 def harsh_speed_changes(records: DataFrame, kmh_per_sec: float = 10) -> DataFrame:
     """Sudden changes between successive speeds, and whether the unit ``flagged`` them."""
     longest_change = int(MAX_PLAUSIBLE_SPEED / kmh_per_sec) + 1
+    blocks = track_blocks(records, back=longest_change)
     rate = F.col("kmh_per_sec")
     change = F.col("speed").cast("double") - F.col("previous.speed")
     flag = F.when(rate > 0, F.col("rapid_speedup")).otherwise(F.col("rapid_slowdown"))
     return (
-        timeline.with_previous(track_records(records), TRACK, ["id", "speed"], longest_change)
+        timeline.with_previous(blocks, TRACK, ["id", "speed"], longest_change)
         .where(has_plausible_speed() & has_plausible_speed("previous.speed"))
         .withColumn("kmh_per_sec", change / seconds_between("previous.event_time", "event_time"))
         .where(F.abs(rate) >= kmh_per_sec)
@@ -110,7 +118,7 @@ def braking_context(records: DataFrame, seconds: int = MINUTE) -> DataFrame:
     marks = {"braking": is_set("rapid_slowdown"), "closes_block": ~block_goes_on.eqNullSafe(True)}
     shown = ["id", "driver_id", "event_time", "speed", *context]
     kept = store(
-        timeline.in_blocks(track_records(records), back=seconds, ahead=seconds)
+        track_blocks(records, back=seconds, ahead=seconds)
         .withColumns(context | marks)
         .where(timeline.in_own_block() & (F.col("braking") | F.col("closes_block")))
         .select(*shown, *marks, "plate", "block"),
@@ -130,7 +138,7 @@ def time_in_speed_bands(records: DataFrame, width: int = 10) -> DataFrame:
     """Seconds and share of time per driver and speed band. A speed holds until the next report."""
     all_secs = F.sum("secs").over(Window.partitionBy("driver_id"))
     return (
-        _steps(track_records(records))
+        _steps(records)
         .where(F.isnotnull("next") & has_plausible_speed())
         .groupBy("driver_id", (F.col("speed") - F.col("speed") % width).alias("band"))
         .agg(F.sum(_step_seconds()).alias("secs"))
@@ -147,8 +155,7 @@ def behaviour_per_100km(records: DataFrame) -> DataFrame:
         F.try_divide(100 * F.count(flag), distance).alias(f"{flag}_per_100km")
         for flag in ("rapid_speedup", "rapid_slowdown", "overspeed")
     ]
-    steps = _steps(track_records(records))
-    return steps.groupBy("driver_id").agg(distance.alias("distance_km"), *rates)
+    return _steps(records).groupBy("driver_id").agg(distance.alias("distance_km"), *rates)
 
 
 def minute_speed_series(records: DataFrame) -> DataFrame:
@@ -160,7 +167,7 @@ def minute_speed_series(records: DataFrame) -> DataFrame:
     on_the_minute = minute == F.col("event_time")
     rise = (F.col("next.speed") - speed) * seconds_between("event_time", minute) / _step_seconds()
     return (
-        _steps(track_records(records).where(has_plausible_speed()))
+        _steps(records, among=has_plausible_speed())
         .withColumn("minute", F.explode(minutes))
         .withColumn("minute", slot_start(MINUTE, minute))
         .where(on_the_minute | in_between)
@@ -173,8 +180,10 @@ def minute_speed_series(records: DataFrame) -> DataFrame:
     )
 
 
-def _steps(track: DataFrame) -> DataFrame:
-    return timeline.with_next(track, TRACK, ["speed"], MAX_GAP_SECONDS)
+def _steps(records: DataFrame, among: Column | str = "true") -> DataFrame:
+    """The track records that satisfy ``among``, each with the ``next`` one unless a gap follows."""
+    blocks = track_blocks(records, ahead=MAX_GAP_SECONDS).where(among)
+    return timeline.with_next(blocks, TRACK, ["speed"], MAX_GAP_SECONDS)
 
 
 def _step_seconds() -> Column:

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import geo
 from fleetgauge.functions.clock import seconds_between, time_slot
 from fleetgauge.functions.measures import is_set
-from fleetgauge.operators.tracks import (
-    MAX_DRIVABLE_KMH,
-    MAX_GAP_SECONDS,
-    fix,
-    implied_kmh,
-    track_records,
-)
+from fleetgauge.operators.tracks import MAX_GAP_SECONDS, fix, leg_km, track_blocks
 from fleetgauge.plans import timeline
 from fleetgauge.schema import LASTING_BEHAVIOURS, TRACK
 
@@ -36,10 +30,11 @@ def trips(records: DataFrame) -> DataFrame:
 
     The distance adds up the legs between valid positions, except those that no vehicle could drive.
     """
-    cut = _TRIPS.cut(timeline.in_blocks(track_records(records).withColumn("fix", fix())))
+    valid_fix = F.when(geo.has_valid_position(), fix())
+    cut = _TRIPS.cut(track_blocks(records)).withColumn("fix", valid_fix)
     marked_fix = F.when(F.isnotnull("fix"), F.struct("fix", "piece"))
     cut = cut.withColumn("before", timeline.latest_before(marked_fix, timeline.along_block(TRACK)))
-    inner_leg = F.when(F.col("before.piece") == F.col("piece"), _leg_km("before.fix", "fix"))
+    inner_leg = F.when(F.col("before.piece") == F.col("piece"), leg_km("before.fix", "fix"))
     pieces = _TRIPS.pieces(
         cut,
         F.max("speed").alias("max_speed"),
@@ -50,7 +45,7 @@ def trips(records: DataFrame) -> DataFrame:
         _latest("fix", "event_time").alias("last_fix"),
     )
     along_trip = Window.partitionBy(*_TRIPS.run).orderBy("first_time")
-    piece_km = F.zeroifnull("inner_km") + F.zeroifnull(_leg_km("fix_before", "first_fix"))
+    piece_km = F.zeroifnull("inner_km") + F.zeroifnull(leg_km("fix_before", "first_fix"))
     return (
         pieces.withColumn("fix_before", timeline.latest_before("last_fix", along_trip))
         .groupBy(*_TRIPS.run)
@@ -66,23 +61,35 @@ def trips(records: DataFrame) -> DataFrame:
     )
 
 
-def with_trip_start(rows: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``trip_start`` to ``rows``, which are some of the ``reports`` that make up the trips.
+def with_trip_start(blocks: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add ``trip_start`` to the `track_blocks` of ``reports``, without shuffling them again.
 
-    No trip can end within a slot as long as the longest gap. So trips are found among the slots,
-    of which a track has at most 288 a day however often it reports.
+    Only the trip that is under way when a block begins needs looking up. No trip can end within a
+    slot as long as the longest gap, so that is found among the slots, of which a track has at most
+    288 a day however often it reports.
     """
-    in_order = Window.partitionBy(*TRACK).orderBy("slot")
-    goes_on = seconds_between(F.lag("last").over(in_order), "first") <= MAX_GAP_SECONDS
-    slots = (
+
+    def start(previous: Column, time: str) -> Column:
+        return F.when(seconds_between(previous, time) > MAX_GAP_SECONDS, F.col(time))
+
+    across, within = Window.partitionBy(*TRACK).orderBy("first"), timeline.along_block(TRACK)
+    latest_start = F.max("start").over(timeline.so_far(across))
+    under_way = (
         reports.dropna(subset=[*TRACK, "event_time"])
-        .groupBy(time_slot(MAX_GAP_SECONDS).alias("slot"), *TRACK)
+        .groupBy(*TRACK, timeline.block_of().alias("block"), time_slot(MAX_GAP_SECONDS))
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        .withColumn("start", F.when(goes_on, None).otherwise(F.col("first")))
-        .select("slot", *TRACK, F.max("start").over(timeline.so_far(in_order)).alias("trip_start"))
+        .withColumn("start", start(F.lag("last").over(across), "first"))
+        .withColumn("start", F.coalesce(latest_start, F.min("first").over(timeline.so_far(across))))
+        .groupBy(*TRACK, "block")
+        .agg(F.min("start").alias("earlier_start"))
+    )
+    return (
+        blocks.withColumn("trip_start", start(F.lag("event_time").over(within), "event_time"))
+        .withColumn("trip_start", F.max("trip_start").over(timeline.so_far(within)))
+        .join(under_way, [*TRACK, "block"])
+        .withColumn("trip_start", F.coalesce("trip_start", "earlier_start"))
+        .drop("earlier_start")
     )
-    slotted = rows.withColumn("slot", time_slot(MAX_GAP_SECONDS))
-    return slotted.join(slots, ["slot", *TRACK]).drop("slot")
 
 
 def behaviour_episodes(records: DataFrame) -> DataFrame:
@@ -100,8 +107,9 @@ def behaviour_episodes(records: DataFrame) -> DataFrame:
         )
         for name in LASTING_BEHAVIOURS
     ]
+    blocks = track_blocks(records, ahead=MAX_GAP_SECONDS)
     flagged = (
-        timeline.with_next(track_records(records), TRACK, endings, MAX_GAP_SECONDS)
+        timeline.with_next(blocks, TRACK, endings, MAX_GAP_SECONDS)
         .select("*", F.col("next.event_time").alias("next_time"), F.inline(F.array(*behaviours)))
         .where(F.isnotnull("behaviour"))
     )
@@ -129,10 +137,10 @@ def behaviour_episodes(records: DataFrame) -> DataFrame:
 
 def vehicle_assignments(records: DataFrame) -> DataFrame:
     """Who drove each vehicle, as periods without gap or overlap. The last has no ``valid_to``."""
-    reports = timeline.first_per_instant(records.dropna(subset="driver_id"), ["plate"])
+    blocks = timeline.blocks_of(records.dropna(subset="driver_id"), ["plate"])
     next_time = F.lead("event_time").over(timeline.along_block(["plate"]))
     pieces = _ASSIGNMENTS.pieces(
-        _ASSIGNMENTS.cut(timeline.in_blocks(reports).withColumn("next_time", next_time)),
+        _ASSIGNMENTS.cut(blocks.withColumn("next_time", next_time)),
         F.min("driver_id").alias("driver_id"),
         F.max_by("next_time", "event_time").alias("next_time"),
     )
@@ -151,11 +159,6 @@ def vehicle_assignments(records: DataFrame) -> DataFrame:
     )
 
 
-def _leg_km(start: str, end: str) -> Column:
-    drivable = implied_kmh(F.col(start), F.col(end)) <= MAX_DRIVABLE_KMH
-    return F.when(drivable, geo.distance_km(F.col(start), F.col(end)))
-
-
 def _earliest(value: str, time: str) -> Column:
     return F.min_by(value, F.when(F.isnotnull(value), F.col(time)))
 

@@ -2,7 +2,8 @@
 
 Fences drawn from a sample cut the order into buckets. Counting the buckets tells where each one
 starts, and a window per bucket does the rest. The fences are literals in the plan, so a task that
-is run again puts every row in the same bucket and nothing needs to be checkpointed.
+is run again puts every row in the same bucket and nothing needs to be checkpointed. The sample
+decides how even the buckets are, never the result.
 
 ``keys`` must identify a row. Then no value, however common, can overfill a bucket.
 """
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from fleetgauge.functions.chance import lot
+
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 2**6
 MAX_BUCKETS = 2**16
@@ -27,14 +30,16 @@ def with_position(
     size: int,
     descending: bool = False,
     spans: Sequence[tuple[int, int]] | None = None,
+    draw_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``position``, which numbers the ``size`` rows from 1 in the order of ``keys``.
 
     Nulls come first when ascending and last when descending. With ``spans``, only positions in
     one of these inclusive ranges are returned, and only the buckets that hold them are shuffled.
+    ``draw_by`` names columns of the source by which the sample can be drawn right at the scan.
     """
     direction = F.desc if descending else F.asc
-    bucketed = _with_bucket(rows, keys, size)
+    bucketed = _with_bucket(rows, keys, size, draw_by or keys)
     buckets = _bucket_totals(bucketed, F.count("*"), direction("_bucket"))
     if spans is not None:
         buckets = buckets.where(_overlaps(spans, F.col("_before") + 1, F.col("_through")))
@@ -50,7 +55,7 @@ def with_position(
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], size: int, weight: str) -> DataFrame:
     """Add ``running_total``: the sum of ``weight`` up to each row, ascending by ``keys``."""
-    bucketed = _with_bucket(rows, keys, size)
+    bucketed = _with_bucket(rows, keys, size, keys)
     buckets = _bucket_totals(bucketed, F.sum(weight), F.asc("_bucket"))
     within = Window.partitionBy("_bucket").orderBy(*keys)
     total = F.col("_before") + F.sum(weight).over(within)
@@ -74,10 +79,14 @@ def _overlaps(spans: Sequence[tuple[int, int]], first: Column, last: Column) ->
     return reduce(operator.or_, tests, F.lit(False))
 
 
-def _with_bucket(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+def _with_bucket(
+    rows: DataFrame, keys: Sequence[str], size: int, draw_by: Sequence[str]
+) -> DataFrame:
     """Add ``_bucket`` by a binary search among the fences, one projection per halving."""
     wanted = min(max(size // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
-    sample = _sorted_sample(rows, keys, size, wanted * SAMPLES_PER_BUCKET)
+    draws = wanted * SAMPLES_PER_BUCKET
+    drawn = rows.where(lot(*draw_by) * size < draws).select(*keys).orderBy(*keys).limit(2 * draws)
+    sample = [row[0] for row in drawn.select(F.to_json(F.struct(*keys))).collect()]
     fence_type = ArrayType(rows.select(*keys).schema)
     bucket, key = F.col("_bucket"), F.col("_key")
     bucketed = rows.withColumns({"_bucket": F.lit(0), "_key": F.struct(*keys)})
@@ -88,10 +97,3 @@ def _with_bucket(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
         upper_half = F.when(key > fences[bucket], 1).otherwise(0)
         bucketed = bucketed.withColumn("_bucket", 2 * bucket + upper_half)
     return bucketed.drop("_key")
-
-
-def _sorted_sample(rows: DataFrame, keys: Sequence[str], size: int, wanted: int) -> list[str]:
-    """About ``wanted`` keys as JSON, ascending. They decide the balance, never the result."""
-    drawn = rows.select(*keys).sample(min(1.0, wanted / max(size, 1)), seed=0)
-    in_order = drawn.orderBy(*keys).limit(2 * wanted)
-    return [row[0] for row in in_order.select(F.to_json(F.struct(*keys))).collect()]

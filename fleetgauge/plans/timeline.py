@@ -4,7 +4,7 @@ A timeline is cut into blocks of `BLOCK_SECONDS`, and windows run within a block
 the result the same as that of one long window:
 
 * Rows near the edge of a block are copied into the next one, as context for a bounded look back
-  or ahead (`in_blocks`).
+  or ahead (`blocks_of`).
 * What may reach any distance is settled among the first and last rows of the blocks, of which a
   timeline has only eight a day (`seam_lane`, `Runs`).
 """
@@ -19,31 +19,53 @@ from fleetgauge.functions.clock import HOUR, seconds_between, slots_around, time
 
 BLOCK_SECONDS = 6 * HOUR
 
+# A block has 21,600 seconds, so one with more records than this is flooded with copies.
+FLOODED_BLOCK_ROWS = 100_000
+FLOOD_CHECK_SHARE = 0.001
 
-def first_per_instant(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The timelines of ``keys``: their dated records, keeping the lowest id of each instant."""
-    instant = ["event_time", *keys]
-    # Spark applies this limit in every task before the shuffle, so a flood of copies stays put.
-    copy = F.row_number().over(Window.partitionBy(*instant).orderBy("id"))
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in instant)
-    return records.where(complete).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
+def blocks_of(records: DataFrame, keys: Sequence[str], back: int = 0, ahead: int = 0) -> DataFrame:
+    """The timelines of ``keys`` in blocks: their dated records, with the lowest id per instant.
 
-def in_blocks(rows: DataFrame, back: int = 0, ahead: int = 0) -> DataFrame:
-    """Add ``block``, copying rows so that each can look ``back`` and ``ahead`` so many seconds."""
-    if back == ahead == 0:
-        return rows.withColumn("block", time_slot(BLOCK_SECONDS))
-    return rows.withColumn("block", F.explode(slots_around(BLOCK_SECONDS, before=ahead, after=back)))
+    Adds ``block`` and ``micros``, and copies rows so that each can look ``back`` and ``ahead`` so
+    many seconds. This is one shuffle and one sort, which all windows `along_block` then share.
+    Only if a block is flooded are the copies of each instant dropped in a shuffle of their own.
+    """
+    dated = records.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "event_time")))
+    if _has_flooded_block(dated, keys):
+        # Spark applies this limit in every task before the shuffle, so the flood stays where it is.
+        copy = F.row_number().over(Window.partitionBy("event_time", *keys).orderBy("id"))
+        dated = dated.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+    block = F.explode(slots_around(BLOCK_SECONDS, ahead, back)) if back or ahead else block_of()
+    is_copy = F.lag("micros").over(along_block(keys).orderBy("micros", "id")) == F.col("micros")
+    return (
+        dated.select("*", block.alias("block"), F.unix_micros("event_time").alias("micros"))
+        .withColumn("_is_copy", is_copy)
+        .where("_is_copy IS NOT TRUE")
+        .drop("_is_copy")
+    )
+
+
+def _has_flooded_block(dated: DataFrame, keys: Sequence[str]) -> bool:
+    """Judged from a sample. The answer picks the plan, never the result."""
+    sample = dated.select(*keys, "event_time").sample(FLOOD_CHECK_SHARE, seed=0)
+    fullest = sample.groupBy(*keys, block_of()).count().agg(F.max("count")).first()[0]
+    return (fullest or 0) > FLOODED_BLOCK_ROWS * FLOOD_CHECK_SHARE
+
+
+def block_of(time: Column | str = "event_time") -> Column:
+    """The number of the block that holds ``time``."""
+    return time_slot(BLOCK_SECONDS, time)
 
 
 def in_own_block(time: Column | str = "event_time") -> Column:
     """Whether ``time`` lies in the row's block; false for a copy that is only there as context."""
-    return F.col("block") == time_slot(BLOCK_SECONDS, time)
+    return F.col("block") == block_of(time)
 
 
 def along_block(keys: Sequence[str]) -> WindowSpec:
     """A window over one block of one timeline, ordered by time in microseconds."""
-    return Window.partitionBy(*keys, "block").orderBy(F.unix_micros("event_time"))
+    return Window.partitionBy(*keys, "block").orderBy("micros")
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -57,17 +79,20 @@ def latest_before(value: Column | str, window: WindowSpec) -> Column:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], within: int
+    blocks: DataFrame, keys: Sequence[str], columns: Sequence[str], within: int
 ) -> DataFrame:
-    """Add ``previous``: event_time and ``columns`` of the row before, if ``within`` seconds."""
-    return _with_neighbour(in_blocks(rows, back=within), keys, columns, within, "previous", F.lag)
+    """Add ``previous``: event_time and ``columns`` of the row before, if ``within`` seconds.
+
+    ``blocks`` must look that far back. The rows that were only there as context are dropped.
+    """
+    return _with_neighbour(blocks, keys, columns, within, "previous", F.lag)
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], within: int
+    blocks: DataFrame, keys: Sequence[str], columns: Sequence[str], within: int
 ) -> DataFrame:
-    """Add ``next``: event_time and ``columns`` of the row after, if ``within`` seconds."""
-    return _with_neighbour(in_blocks(rows, ahead=within), keys, columns, within, "next", F.lead)
+    """Like `with_previous`, but adds the row after as ``next``."""
+    return _with_neighbour(blocks, keys, columns, within, "next", F.lead)
 
 
 def _with_neighbour(

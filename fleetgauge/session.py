@@ -27,6 +27,7 @@ SQL_DEFAULTS = {
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
     "spark.ui.showConsoleProgress": "false",
     # The default manager starts a process for every rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (

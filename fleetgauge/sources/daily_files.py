@@ -8,6 +8,7 @@ its name, or else in the name of its folder.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.plans.evaluation import evaluated_once
 from fleetgauge.plans.workspace import store
 from fleetgauge.schema import RECORD_FIELDS, is_text
 
@@ -15,12 +16,12 @@ from fleetgauge.schema import RECORD_FIELDS, is_text
 TYPED_FIELDS = tuple(name for name in RECORD_FIELDS if not is_text(name))
 
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in RECORD_FIELDS)
-_CSV_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    # A line with more fields than this fails the whole job, even in permissive mode.
-    "maxColumns": "1000000",
-}
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
+
+# Spark fails the whole job on a line with more fields than this, even in permissive mode.
+_MAX_FIELDS = 20_000
+_WITHOUT_EXTRA_FIELDS = r'(?:(?:"(?:[^"]++|"")*+)?+[^,]*+,?){19}'
+
 _NUMBER = r"\A[+-]?[0-9]+\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DAY_IN_PATH = r".*(\d{4}[-_]\d\d[-_]\d\d)[^/]*(/[^/]*)?$"
@@ -32,9 +33,11 @@ def split_lines(lines: DataFrame) -> DataFrame:
     # Spark ends an unclosed quote with its line, unless the quote is the very last character.
     cut_at_quote = line.endswith('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     closed = F.when(cut_at_quote, F.concat(line, F.lit('"'))).otherwise(line)
-    fields = F.from_csv(closed, _TEXT_SCHEMA, _CSV_OPTIONS)
-    # A generator splits each line once; a projection would be copied into every later filter.
-    return lines.where(F.trim(line) != "").select("*", F.inline(F.array(fields)))
+    is_short = F.octet_length(line) < _MAX_FIELDS
+    safe = F.when(is_short, closed).otherwise(F.regexp_extract(closed, _WITHOUT_EXTRA_FIELDS, 0))
+    fields = F.from_csv(safe, _TEXT_SCHEMA, _CSV_OPTIONS)
+    split = lines.where(F.trim(line) != "").withColumn("_fields", evaluated_once(fields))
+    return split.select(*lines.columns, "_fields.*")
 
 
 def typed(field: str) -> Column:

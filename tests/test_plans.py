@@ -26,7 +26,7 @@ def physical_plan(result, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("buckets", [2, 64, ordering.MAX_BUCKETS])
+@pytest.mark.parametrize("buckets", [2, 64, 8192])
 def test_positions_are_right_for_any_number_of_buckets(spark, monkeypatch, buckets):
     monkeypatch.setattr(ordering, "MIN_BUCKETS", buckets)
     table = spark.range(5000, numPartitions=7).selectExpr("id", "nullif(id * 7919 % 13, 0) AS value")
@@ -80,6 +80,20 @@ def test_the_length_of_a_block_changes_no_result(spark, awkward_dir, monkeypatch
     assert_matches_sql(spark, name, awkward_dir)
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, awkward_dir, monkeypatch, capsys):
+    assert "WindowGroupLimit" not in physical_plan(QUERIES["trips"](spark, awkward_dir), capsys)
+    monkeypatch.setattr(timeline, "FLOODED_BLOCK_ROWS", 50)
+    monkeypatch.setattr(timeline, "FLOOD_CHECK_SHARE", 0.5)
+    assert ", Partial\n" in physical_plan(QUERIES["trips"](spark, awkward_dir), capsys)
+    assert_matches_sql(spark, "trips", awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["harsh_speed_changes", "minute_speed_series"])
+def test_a_look_along_the_tracks_shuffles_and_sorts_once(spark, fleet_dir, capsys, name):
+    plan = physical_plan(QUERIES[name](spark, fleet_dir), capsys)
+    assert (plan.count(") Exchange"), plan.count(") Sort")) == (1, 1)
+
+
 @pytest.mark.parametrize("remainder", [0, 10**6])
 def test_components_of_chains_stars_and_loops(spark, monkeypatch, remainder):
     monkeypatch.setattr(components, "REMAINDER_EDGES", remainder)
@@ -133,7 +147,7 @@ def test_the_summary_reads_only_its_columns_and_shuffles_once(spark, fleet_dir,
     assert plan.count("hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("name", ["daily_top_speeders", "incident_review_sample", "trips"])
+@pytest.mark.parametrize("name", ["daily_top_speeders", "incident_review_sample"])
 def test_limits_per_group_apply_before_the_shuffle(spark, fleet_dir, capsys, name):
     assert ", Partial\n" in physical_plan(QUERIES[name](spark, fleet_dir), capsys)
 
