@@ -38,6 +38,16 @@ def row_count(name: str = "records") -> Column:
     return F.count("*").alias(name)
 
 
+def distinct_drivers() -> Column:
+    """Aggregate: the number of different known drivers."""
+    return F.countDistinct("driver_id").alias("drivers")
+
+
+def max_speed() -> Column:
+    """Aggregate: the highest speed."""
+    return F.max("speed").alias("max_speed")
+
+
 def rounded_mean(total: Column | str, count: Column | str) -> Column:
     """A mean to one decimal, with halves away from zero; null when nothing was counted."""
     return F.round(F.try_divide(total, count), 1)
@@ -50,7 +60,8 @@ def average_speed() -> Column:
 
 def speed_totals() -> list[Column]:
     """Aggregates: the `SPEED_TOTALS` of a group of records."""
-    return [row_count(), F.sum("speed").alias("speed_sum"), F.count("speed").alias("speed_readings")]
+    totals = (F.count("*"), F.sum("speed"), F.count("speed"))
+    return [total.alias(name) for total, name in zip(totals, SPEED_TOTALS)]
 
 
 def average_of_totals() -> Column:

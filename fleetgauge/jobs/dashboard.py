@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from fleetgauge.functions.measures import distinct_drivers
 from fleetgauge.operators.browse import browse_columns
 from fleetgauge.operators.speed import speed_series
 from fleetgauge.operators.summary import driver_summary, with_labels
@@ -73,7 +74,7 @@ def manifest(spark: SparkSession, output_dir: str) -> DataFrame:
         return rows.agg(
             F.lit(output).alias("output"),
             F.count("*").alias("row_count"),
-            F.countDistinct("driver_id").alias("drivers"),
+            distinct_drivers(),
             F.coalesce(speeds, F.lit(0)).alias("speed_values"),
         )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.geo import MAP_CELL
 from fleetgauge.functions.measures import is_moving, row_count
 from fleetgauge.operators.map_cells import with_map_cell
-from fleetgauge.plans.workspace import store_and_measure
+from fleetgauge.plans.workspace import store, store_and_measure
 
 MAX_STEPS = 500
 
@@ -32,17 +32,16 @@ def location_adjusted_speed(
     )
     weight = F.col("readings") + penalty
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    adjusted = fleet["mean"] + F.col("effect")
+    adjusted = (fleet["mean"] + F.col("effect")).alias("adjusted_speed")
     # The system is an M-matrix, so no effect is further off than the largest residual / row sum.
     progress = [F.max(F.abs(residual) / F.col("row_sum")), F.min(F.abs(adjusted))]
 
-    drivers = _first_guess(visits, fleet["mean"], penalty)
-    drivers, _ = store_and_measure(drivers, "drivers", size=F.count("*"))
+    drivers = store(_first_guess(visits, fleet["mean"], penalty), "drivers")
     energy = None
     for _ in range(MAX_STEPS):
         error, slowest, new_energy = drivers.agg(*progress, F.sum(residual**2 / weight)).first()
         if error is None or error <= tolerance * (slowest - error):
-            return drivers.select("driver_id", "readings", "raw_speed", adjusted.alias("adjusted_speed"))
+            return drivers.select("driver_id", "readings", "raw_speed", adjusted)
         momentum = new_energy / energy if energy else 0.0
         energy = new_energy
         drivers = drivers.withColumn("direction", residual / weight + momentum * direction)
@@ -98,4 +97,5 @@ def _with_image(drivers: DataFrame, visits: DataFrame, penalty: float) -> DataFr
 def _join_cells(visits: DataFrame, cells: DataFrame) -> DataFrame:
     """Join on a derived key: both sides are then shuffled afresh, so a hot cell can be split."""
     key = F.shiftleft(F.col("cell_lat").cast("bigint"), 32) + F.col("cell_lon")
-    return visits.withColumn("cell", key).join(cells.withColumn("cell", key).drop(*MAP_CELL), "cell")
+    keyed_cells = cells.withColumn("cell", key).drop(*MAP_CELL)
+    return visits.withColumn("cell", key).join(keyed_cells, "cell")

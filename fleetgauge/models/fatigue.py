@@ -40,6 +40,6 @@ def fatigue_risk_factors(records: DataFrame) -> DataFrame:
         effects = {"intercept": model.intercept, **model.coefficients}
     return small_table(
         records.sparkSession,
-        [{"factor": name, "odds_ratio": math.exp(value), **counts} for name, value in effects.items()],
+        [{"factor": name, "odds_ratio": math.exp(effects[name]), **counts} for name in effects],
         "factor: string, odds_ratio: double, examples: bigint, positives: bigint",
     )

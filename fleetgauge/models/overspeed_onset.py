@@ -12,7 +12,7 @@ from fleetgauge.models.logistic import fit_log_odds
 from fleetgauge.operators.tracks import MAX_GAP_SECONDS, track_blocks
 from fleetgauge.plans import timeline
 from fleetgauge.plans.skew import join_group_facts
-from fleetgauge.plans.workspace import store_and_measure
+from fleetgauge.plans.workspace import store, store_and_measure
 from fleetgauge.schema import TRACK
 
 RECENT_SECONDS = 10 * MINUTE
@@ -69,23 +69,23 @@ def _examples(records: DataFrame, cutoff: Column) -> DataFrame:
         .where(timeline.in_own_block() & ~is_set("overspeed"))
         .where(seconds_between("event_time", "next_time") <= MAX_GAP_SECONDS)
         .where(training | (F.col("event_time") >= cutoff))
-        .withColumn("cell", F.when(has_valid_position(), F.xxhash64(*map_cell())))
+        .withColumn("cell", F.xxhash64(F.when(has_valid_position(), F.struct(*map_cell()))))
         .select("id", "driver_id", "cell", *_SITUATION, "label", training.alias("training"))
     )
 
 
 def _with_log_odds(examples: DataFrame, keys: Sequence[str], fleet_rate: float) -> DataFrame:
-    """Add ``KEY_log_odds``: how often the key's other training examples led to overspeeding."""
-    training = examples.where("training")
-    own_onset = (F.col("training") & F.col("label")).cast("int")
-    onsets = F.zeroifnull("onsets") - own_onset + PRIOR_EXAMPLES * fleet_rate
-    total = F.zeroifnull("seen") - F.col("training").cast("int") + PRIOR_EXAMPLES
-    rate = F.when(F.isnull("seen"), fleet_rate).otherwise(onsets / total)
+    """Replace each key by ``KEY_log_odds``: how its other training examples turned out."""
+    training, onset = F.col("training"), F.col("training") & F.col("label")
+    onsets = F.col("onsets") - onset.cast("int") + PRIOR_EXAMPLES * fleet_rate
+    total = F.col("seen") - training.cast("int") + PRIOR_EXAMPLES
+    counts = [F.count_if(training).alias("seen"), F.count_if(onset).alias("onsets")]
+    described = examples
     for key in keys:
-        rates = training.groupBy(key).agg(row_count("seen"), F.count_if("label").alias("onsets"))
-        examples = (
-            join_group_facts(examples, rates, [key], "seen", "id", "left")
-            .withColumn(f"{key}_log_odds", F.log(rate / (1 - rate)))
-            .drop("seen", "onsets")
+        outcomes = examples.groupBy(key).agg(row_count("size"), *counts)
+        described = (
+            join_group_facts(described, outcomes, [key], "size", "id")
+            .withColumn(f"{key}_log_odds", F.log(onsets / (total - onsets)))
+            .drop(key, "size", "seen", "onsets")
         )
-    return examples
+    return store(described, "examples")

@@ -19,8 +19,8 @@ from fleetgauge.schema import BEHAVIOURS
 
 ship_with_tasks(__name__)
 
-CURVES = 6
-BLOCK_SIZE = 512
+CURVES = 8
+BLOCK_SIZE = 256
 
 _BITS_PER_AXIS = 63 // len(BEHAVIOURS)
 
@@ -44,7 +44,8 @@ def nearest_peers(profiles: DataFrame, size: int, peers: int) -> DataFrame:
     on_curves = profiles.select(
         "driver_id", *BEHAVIOURS, F.posexplode(codes(F.struct(*BEHAVIOURS))).alias("curve", "code")
     )
-    placed = with_position(store(on_curves, "curves"), ["curve", "code", "driver_id"], CURVES * size)
+    order = ["curve", "code", "driver_id"]
+    placed = with_position(store(on_curves, "curves"), order, CURVES * size)
     block_size = max(BLOCK_SIZE, peers + 1)
     on_curve = F.col("position") - 1 - F.col("curve").cast("bigint") * size
     # The last block takes the remainder, so that no block is too small to supply all peers.

@@ -40,7 +40,8 @@ def style_clusters(records: DataFrame, styles: int = 4) -> DataFrame:
             centres[group.style] = group.mean
         if gain <= MIN_GAIN * max(cost, 1):
             break
-    distance = F.sqrt(_squared_distances(centres)[F.col("style")])
+    # The last digits depend on the order in which tasks finish, and reruns should agree.
+    distance = F.round(F.sqrt(_squared_distances(centres)[F.col("style")]), 8)
     return styled.select("driver_id", "records", "style", distance.alias("distance"))
 
 

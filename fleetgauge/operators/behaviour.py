@@ -5,8 +5,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, HOUR, MINUTE, time_slot, utc_day
-from fleetgauge.functions.measures import added_up, is_moving, is_set, row_count
+from fleetgauge.functions.clock import DAY, HOUR, MINUTE, slot_start, time_slot, utc_day
+from fleetgauge.functions.measures import added_up, distinct_drivers, is_moving, is_set, row_count
 from fleetgauge.operators.tracks import track_blocks
 from fleetgauge.operators.trips import TRIP, with_trip_start
 from fleetgauge.plans.skew import join_group_facts
@@ -160,16 +160,16 @@ def oil_leak_streaks(records: DataFrame) -> DataFrame:
         .where(F.col("leaks") > 0)
         .withColumn("streak", F.unix_date("day") - F.row_number().over(calendar))
     )
-    leaks = dated.where(is_set("oil_leak")).select("id", "plate", "day", "driver_id")
+    leaks = dated.where(is_set("oil_leak")).groupBy("plate", "day", "driver_id").agg(row_count())
     return (
-        join_group_facts(leaks, leak_days, ["plate", "day"], "leaks", "id")
+        join_group_facts(leaks, leak_days, ["plate", "day"], "leaks", "driver_id")
         .groupBy("plate", "streak")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             (F.datediff(F.max("day"), F.min("day")) + 1).alias("days"),
-            row_count("leak_records"),
-            F.countDistinct("driver_id").alias("drivers"),
+            F.sum("records").alias("leak_records"),
+            distinct_drivers(),
             F.bool_or("is_last_day").alias("ongoing"),
         )
         .drop("streak")
@@ -195,7 +195,7 @@ def rolling_driving_time(records: DataFrame) -> DataFrame:
     return (
         minutes.withColumn("enters", F.explode(F.lit([True, False])))
         .withColumn("at", F.col("minute") + F.when(enters, 0).otherwise(_MINUTES_PER_DAY))
-        .withColumn("day", F.date_from_unix_date(F.floor(F.col("at") / _MINUTES_PER_DAY).cast("int")))
+        .withColumn("day", utc_day(slot_start(MINUTE, F.col("at"))))
         .withColumn("load", at_midnight + since_midnight)
         .where(enters)
         .groupBy("driver_id", "day")

@@ -101,9 +101,16 @@ def page(
         row_num = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         return row_range(head.select(row_num.alias("row_num"), "*"), start, length)
     size = records.count() if size is None else size
-    if start >= size:
-        return page(records, order_by, descending, 0, 0)
-    return _numbered(records, order_by, descending, size, [(start + 1, min(start + length, size))])
+    if length == 0 or start >= size:
+        return page(records, order_by, descending, start=0, length=0)
+    span = ascending_span(start, length, size, descending)
+    return _numbered(records, order_by, descending, size, [span])
+
+
+def ascending_span(start: int, length: int, size: int, descending: bool) -> tuple[int, int]:
+    """A page's first and last position in the ascending order, which it may read backwards."""
+    first, last = start + 1, min(start + length, size)
+    return (size + 1 - last, size + 1 - first) if descending else (first, last)
 
 
 def browse(
@@ -158,13 +165,14 @@ def _numbered(
     order_by: str,
     descending: bool,
     size: int,
-    spans: Sequence[tuple[int, int]] | None = None,
+    spans: Sequence[tuple[int, int]] = (),
 ) -> DataFrame:
     _check_sort_column(order_by)
-    # Inverting the id keeps ties ascending while the key as a whole descends.
+    # Inverting the id keeps ties ascending when the order is read backwards.
     keyed = records.withColumn("_tie", F.bitwise_not("id") if descending else F.col("id"))
-    placed = with_position(keyed, [order_by, "_tie"], size, descending, spans)
-    return placed.select(F.col("position").alias("row_num"), *records.columns)
+    placed = with_position(keyed, [order_by, "_tie"], size, spans)
+    row_num = size + 1 - F.col("position") if descending else F.col("position")
+    return placed.select(row_num.alias("row_num"), *records.columns)
 
 
 def _order(order_by: str, descending: bool) -> list[Column]:

@@ -1,10 +1,10 @@
 """Hard brakings on the map: who was near them, what the place is called and where they cluster.
 
-Records at the very same position are first merged into one spot, so a parked vehicle or a flood
-of copies takes part in a distance join only once.
+Brakings at the very same position are first merged into one spot, so a flood of copies takes part
+in a distance join only once. Each braking then gets the answer of its spot.
 """
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,30 +13,20 @@ from fleetgauge.functions.clock import seconds_between, slots_around, time_slot
 from fleetgauge.functions.geo import degrees, has_valid_position
 from fleetgauge.functions.measures import is_set, row_count
 from fleetgauge.plans import proximity
-from fleetgauge.plans.components import connected_components
+from fleetgauge.plans.density import density_clusters
 from fleetgauge.plans.skew import join_group_facts
-from fleetgauge.plans.workspace import store, store_and_measure
+from fleetgauge.plans.workspace import store
 
 # Sites whose distances differ by no more than this many metres are equally near.
 SAME_DISTANCE_M = 0.001
 
-# A clump with more spots than this is linked to its like as a whole, not spot by spot.
-SPOTS_PER_CLUMP = 48
-
-_POSITION = ["lat", "lon"]
+_POSITION = ("lat", "lon")
 
 
 def close_encounters(records: DataFrame, metres: float = 200, seconds: int = 30) -> DataFrame:
     """For each hard braking: the other vehicles that were close by at about the same time."""
     located = _located(records.dropna(subset=["plate", "event_time"]))
     slot_seconds = 2 * seconds
-    brakings = located.where(is_set("rapid_slowdown")).select(
-        "id",
-        "plate",
-        "event_time",
-        proximity.point().alias("here"),
-        F.explode(slots_around(slot_seconds, before=seconds, after=seconds)).alias("slot"),
-    )
     sightings = (
         located.groupBy("event_time", "plate", *_POSITION)
         .agg(F.bool_or(is_set("rapid_slowdown")).alias("braked"))
@@ -48,82 +38,58 @@ def close_encounters(records: DataFrame, metres: float = 200, seconds: int = 30)
             time_slot(slot_seconds).alias("slot"),
         )
     )
-    return (
-        proximity.pairs_within(brakings, sightings, metres, "slot")
-        .where(F.col("plate") != F.col("other_plate"))
-        .where(F.abs(seconds_between("event_time", "other_time")) <= seconds)
-        .groupBy("id", "plate", "event_time", "other_plate")
-        .agg(
-            proximity.arc(F.min("chord")).alias("distance_m"),
-            F.bool_or("braked").alias("other_braked"),
+
+    def encounters(spots: DataFrame) -> DataFrame:
+        in_slots = spots.withColumn("slot", F.explode(slots_around(slot_seconds, seconds, seconds)))
+        return (
+            proximity.pairs_within(in_slots, sightings, metres, "slot")
+            .where(F.col("plate") != F.col("other_plate"))
+            .where(F.abs(seconds_between("event_time", "other_time")) <= seconds)
+            .groupBy("spot", "other_plate")
+            .agg(
+                proximity.arc(F.min("chord")).alias("distance_m"),
+                F.bool_or("braked").alias("other_braked"),
+            )
         )
+
+    return (
+        _per_braking(located, encounters, "plate", "event_time")
+        .where(F.isnotnull("other_plate"))
+        .select("id", "plate", "event_time", "other_plate", "distance_m", "other_braked")
     )
 
 
 def nearest_sites(records: DataFrame, metres: float = 500) -> DataFrame:
     """For each hard braking without a site: the site of the nearest report that names one."""
     located = _located(records)
-    brakings = store(
-        located.where(is_set("rapid_slowdown") & F.isnull("site_name")).select("id", *_POSITION),
-        "brakings",
-    )
-    spots = _spots(brakings)
     named = (
-        located.dropna(subset="site_name")
+        located.where(F.isnotnull("site_name"))
         .groupBy(*_POSITION)
         .agg(F.min("site_name").alias("label"))
         .select("label", proximity.point().alias("there"))
     )
-    probes = spots.select(F.col("spot").alias("probe"), "here")
-    nearest = proximity.nearest_label(probes, named, metres, SAME_DISTANCE_M)
-    answers = spots.drop("here").join(nearest.withColumnRenamed("probe", "spot"), "spot")
-    return join_group_facts(brakings, answers, _POSITION, "points", "id", "left").select(
-        "id", F.col("label").alias("nearest_site"), "distance_m"
+    answered = _per_braking(
+        located.where(F.isnull("site_name")),
+        lambda spots: proximity.nearest_label(spots, named, metres, SAME_DISTANCE_M),
     )
+    return answered.select("id", F.col("label").alias("nearest_site"), "distance_m")
 
 
 def danger_zones(records: DataFrame, metres: float = 100, min_points: int = 5) -> DataFrame:
-    """Cluster hard brakings by exact DBSCAN: each one's ``role``, ``zone_id`` and ``zone_size``.
+    """Cluster hard brakings by density: each one's ``role``, ``zone_id`` and ``zone_size``.
 
-    As in the grid method of Gan and Tao (SIGMOD 2015), spots are gathered in clumps so small that
-    all of a clump's spots are neighbours. A well-filled clump is core without any comparison, and
-    zones are connected components of clumps, so the work grows linearly even in a black spot.
+    A braking is core if ``min_points`` lie within ``metres`` of it, border if only a core one does,
+    and otherwise noise. A zone is named after its lowest core id.
     """
-    brakings = store(
-        _located(records).where(is_set("rapid_slowdown")).select("id", *_POSITION), "brakings"
-    )
-    side = 0.999 * metres / math.sqrt(3)
-    is_crowded = F.col("clump_spots") > max(SPOTS_PER_CLUMP, min_points)
-    spots, measured = store_and_measure(
-        _with_core_flag(_spots(brakings), side, metres, min_points),
-        "spots",
-        crowded=F.count_if(is_crowded),
+    answered = _per_braking(
+        _located(records), lambda spots: density_clusters(spots, metres, min_points)
     )
-    cores = spots.where("core").selectExpr("here AS there", "clump AS reached")
-    reaches = store(
-        proximity.pairs_within(spots.where(~is_crowded), cores, metres)
-        .select("clump", "reached", F.when(~F.col("core"), F.col("spot")).alias("spot"))
-        .distinct(),
-        "reaches",
-    )
-    links = reaches.where("spot IS NULL AND clump != reached").selectExpr("clump a", "reached b")
-    if measured["crowded"]:
-        crowds = spots.where(is_crowded).selectExpr("here AS there")
-        links = links.union(proximity.touching_cubes(crowds, side, metres))
-
-    memberships = spots.where("core").select("spot", "clump")
-    memberships = memberships.union(reaches.dropna().select("spot", "reached"))
-    zone_of_spot = (
-        memberships.join(_zones_of_clumps(spots.where("core"), links), "clump")
-        .groupBy("spot")
-        .agg(F.min("zone_id").alias("zone_id"))
-    )
-    zoned = store(spots.select("spot", "points", "core", *_POSITION).join(zone_of_spot, "spot"), "zoned")
-    sizes = zoned.groupBy("zone_id").agg(F.sum("points").alias("zone_size"))
-    answers = join_group_facts(zoned, sizes, ["zone_id"], "zone_size", "spot")
     role = F.when(F.col("core"), "core").when(~F.col("core"), "border").otherwise("noise")
-    return join_group_facts(brakings, answers, _POSITION, "points", "id", "left").select(
-        "id", role.alias("role"), "zone_id", "zone_size"
+    return answered.select(
+        "id",
+        role.alias("role"),
+        F.col("cluster").alias("zone_id"),
+        F.col("cluster_points").alias("zone_size"),
     )
 
 
@@ -131,38 +97,15 @@ def _located(records: DataFrame) -> DataFrame:
     return records.where(has_valid_position()).select("*", *degrees())
 
 
-def _spots(located: DataFrame) -> DataFrame:
-    """Per position: its lowest id as ``spot``, its number of ``points`` and its point ``here``."""
-    spots = located.groupBy(*_POSITION).agg(F.min("id").alias("spot"), row_count("points"))
-    return spots.withColumn("here", proximity.point())
-
+def _per_braking(
+    located: DataFrame, answer: Callable[[DataFrame], DataFrame], *also_by: str
+) -> DataFrame:
+    """The hard brakings, each joined to the rows that ``answer`` gives for its spot, if any.
 
-def _with_core_flag(spots: DataFrame, side: float, metres: float, min_points: int) -> DataFrame:
-    """Add ``clump``, ``clump_spots`` and ``core``. Only thin clumps need their neighbours counted."""
-    spots = spots.withColumn("clump", proximity.cube("here", side))
-    clumps = spots.groupBy("clump").agg(
-        row_count("clump_spots"), F.sum("points").alias("clump_points")
-    )
-    clumped = join_group_facts(spots, clumps, ["clump"], "clump_spots", "spot")
-    thin = clumped.where(F.col("clump_points") < min_points).select("spot", "here")
-    counted = (
-        proximity.pairs_within(thin, spots.selectExpr("here AS there", "points"), metres)
-        .groupBy("spot")
-        .agg(F.sum("points").alias("neighbours"))
-    )
-    core = F.coalesce("neighbours", "clump_points") >= min_points
-    return clumped.join(counted, "spot", "left").withColumn("core", core)
-
-
-def _zones_of_clumps(cores: DataFrame, links: DataFrame) -> DataFrame:
-    """Each core clump's ``zone_id``: the lowest core id among the clumps that it is linked to."""
-    components = connected_components(links).withColumnRenamed("vertex", "clump")
-    clumps = store(
-        cores.groupBy("clump")
-        .agg(F.min("spot").alias("first_spot"))
-        .join(components, "clump", "left")
-        .withColumn("component", F.coalesce("component", "clump")),
-        "clumps",
-    )
-    zones = clumps.groupBy("component").agg(F.min("first_spot").alias("zone_id"), row_count("clumps"))
-    return join_group_facts(clumps, zones, ["component"], "clumps", "clump").select("clump", "zone_id")
+    A spot has its lowest id as ``spot``, its number of ``points`` and its point ``here``.
+    """
+    keys = [*_POSITION, *also_by]
+    brakings = store(located.where(is_set("rapid_slowdown")).select("id", *keys), "brakings")
+    spots = brakings.groupBy(*keys).agg(F.min("id").alias("spot"), row_count("points"))
+    answers = spots.join(answer(spots.withColumn("here", proximity.point())), "spot", "left")
+    return join_group_facts(brakings, answers, keys, "points", "id")

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.geo import MAP_CELL, has_valid_position, map_cell
-from fleetgauge.functions.measures import added_up, is_dangerous, is_moving, is_set, row_count
+from fleetgauge.functions.measures import (
+    added_up,
+    distinct_drivers,
+    is_dangerous,
+    is_moving,
+    is_set,
+    row_count,
+)
 from fleetgauge.plans.histograms import interpolated_percentile, ranked_groups, speed_histogram
 from fleetgauge.plans.skew import join_group_facts
 
@@ -20,11 +27,7 @@ def danger_cells(records: DataFrame) -> DataFrame:
     cells = (
         with_map_cell(records)
         .groupBy(*MAP_CELL)
-        .agg(
-            row_count(),
-            F.countDistinct("driver_id").alias("drivers"),
-            F.count_if(is_dangerous()).alias("dangerous"),
-        )
+        .agg(row_count(), distinct_drivers(), F.count_if(is_dangerous()).alias("dangerous"))
     )
     north, east = F.col("north"), F.col("east")
     is_own = (north == 0) & (east == 0)
@@ -53,9 +56,8 @@ def speed_outliers(records: DataFrame, factor: float = 1.5, min_readings: int =
     return (
         join_group_facts(moving, medians, MAP_CELL, "readings", "id")
         .where(F.col("speed") > factor * F.col("median_speed"))
-        .select(
-            "id", "driver_id", *MAP_CELL, "speed", "median_speed", is_set("overspeed").alias("flagged")
-        )
+        .withColumn("flagged", is_set("overspeed"))
+        .select("id", "driver_id", *MAP_CELL, "speed", "median_speed", "flagged")
     )
 
 

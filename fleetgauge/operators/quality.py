@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_day, utc_text
 from fleetgauge.functions.geo import has_valid_position
-from fleetgauge.functions.measures import has_plausible_speed, row_count
+from fleetgauge.functions.measures import has_plausible_speed, max_speed, row_count
 from fleetgauge.plans.evaluation import evaluated_once
 from fleetgauge.schema import BEHAVIOURS, LASTING_BEHAVIOURS, RECORD_FIELDS, TRACK, is_text
 from fleetgauge.sources.daily_files import TYPED_FIELDS, split_lines, typed
@@ -78,7 +78,9 @@ def deduplicate(records: DataFrame) -> DataFrame:
     """One row per set of records that agree in all 19 fields, with its lowest id and its size."""
     return (
         records.groupBy(*RECORD_FIELDS)
-        .agg(F.min("id").alias("id"), F.min("file_day").alias("first_file_day"), row_count("copies"))
+        .agg(
+            F.min("id").alias("id"), F.min("file_day").alias("first_file_day"), row_count("copies")
+        )
         .select("id", *RECORD_FIELDS, "first_file_day", "copies")
     )
 
@@ -97,7 +99,7 @@ def conflicting_reports(records: DataFrame) -> DataFrame:
             F.sum("records").alias("records"),
             row_count("versions"),
             F.min("speed").alias("min_speed"),
-            F.max("speed").alias("max_speed"),
+            max_speed(),
             F.max_by("id", "arrival").alias("latest_id"),
         )
         .where(F.col("versions") > 1)
@@ -182,7 +184,8 @@ def summary_distortion(records: DataFrame) -> DataFrame:
         if name in LASTING_BEHAVIOURS:
             secs, ended = F.col(f"{name}_secs"), F.col(f"{name}_end") == "1"
             durations = [F.sum(secs), F.sum(F.when(ended, secs)), F.count_if(ended & secs.isNull())]
-        return F.struct(F.lit(name), F.count(name), F.count_if(F.col(name) == "1"), *durations).cast(
+        counts = [F.count(name), F.count_if(F.col(name) == "1")]
+        return F.struct(F.lit(name), *counts, *durations).cast(
             "struct<behaviour: string, counted: bigint, confirmed: bigint,"
             " total_secs: bigint, ended_secs: bigint, ends_without_secs: bigint>"
         )

@@ -11,7 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.measures import distinct_drivers, row_count
 from fleetgauge.functions.search import matches_within, searched_text
+from fleetgauge.operators.browse import ascending_span
 from fleetgauge.plans.literals import small_table
 from fleetgauge.plans.ordering import with_position
 from fleetgauge.plans.workspace import new_folder
@@ -78,7 +80,7 @@ def count_terms(requests: DataFrame, records: DataFrame) -> DataFrame:
             .select("driver_id", F.explode(F.array(*numbers).cast("array<int>")).alias("number"))
             .where(F.isnotnull("number"))
             .groupBy("number")
-            .agg(F.count("*").alias("records_filtered"), F.countDistinct("driver_id").alias("drivers"))
+            .agg(row_count("records_filtered"), distinct_drivers())
         )
         numbered = [{"number": number, "term": term} for number, term in enumerate(terms)]
         listed = small_table(records.sparkSession, numbered, "number: int, term: string")
@@ -114,7 +116,8 @@ def _answer_pages(pages: list[Row], records: DataFrame) -> DataFrame:
     """Lay all listings end to end in one ascending order, and fetch each page's span of it."""
     terms = sorted({page.term for page in pages})
     marked = _with_hits(records, terms)
-    total, *counts = marked.agg(F.count("*"), *map(F.count_if, map(_hit, range(len(terms))))).first()
+    hit_counts = [F.count_if(_hit(number)) for number in range(len(terms))]
+    total, *counts = marked.agg(row_count(), *hit_counts).first()
     found = dict(zip(terms, counts))
 
     filled = [page for page in pages if page.length > 0 and page.start < found[page.term]]
@@ -156,13 +159,10 @@ def _listing(page: Row) -> _Listing:
 
 
 def _span(page: Row, listings: list[_Listing], found: dict[str, int]) -> dict[str, int]:
-    """Where a page lies in the common order. A descending listing is read from its end."""
+    """Where a page lies in the common order."""
     listing = listings.index(_listing(page))
     before = sum(found[earlier.term] for earlier in listings[:listing])
-    size = found[page.term]
-    first, last = page.start + 1, min(page.start + page.length, size)
-    if page.descending:
-        first, last = size + 1 - last, size + 1 - first
+    first, last = ascending_span(page.start, page.length, found[page.term], page.descending)
     return {"listing": listing, "first": before + first, "last": before + last}
 
 

@@ -47,7 +47,7 @@ def common_routes(records: DataFrame, min_trips: int = 2) -> DataFrame:
             longest_trip["start_lat"].alias("start_lat"),
             longest_trip["start_lon"].alias("start_lon"),
             measures.row_count("trips"),
-            F.countDistinct("driver_id").alias("drivers"),
+            measures.distinct_drivers(),
             *measures.added_up(["records", "distance_km"]),
             F.avg("route_share").alias("avg_route_share"),
             measures.rounded_mean(F.sum("speed_sum"), F.sum("speed_readings")).alias("avg_speed"),
@@ -79,7 +79,7 @@ def trip_routes(records: DataFrame, min_share: float = 0.5, min_stretches: int =
             first["lat"].alias("start_lat"),
             first["lon"].alias("start_lon"),
             *measures.speed_totals(),
-            F.max("speed").alias("max_speed"),
+            measures.max_speed(),
             F.zeroifnull(F.sum("km")).alias("distance_km"),
             F.count_if(measures.is_dangerous()).alias("dangerous"),
             *map(measures.behaviour_count, DANGEROUS_BEHAVIOURS),
@@ -87,8 +87,8 @@ def trip_routes(records: DataFrame, min_share: float = 0.5, min_stretches: int =
     )
     lengths = paths.groupBy(*TRIP).agg(measures.row_count("stretches"))
     trips = store(trips.join(lengths, list(TRIP), "left"), "trips")
-    long_enough = trips.where(F.col("stretches") >= min_stretches).select(*TRIP, "trip_id", "stretches")
-    covered = paths.join(long_enough, list(TRIP)).drop(*TRIP)
+    long_enough = trips.where(F.col("stretches") >= min_stretches)
+    covered = paths.join(long_enough, list(TRIP)).select("stretch", "trip_id", "stretches")
     owners = covered.groupBy("stretch").agg(
         F.max(F.struct("stretches", "trip_id"))["trip_id"].alias("route_id"),
         measures.row_count("traffic"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.chance import lot
@@ -58,8 +58,11 @@ def daily_activity_sketches(records: DataFrame) -> DataFrame:
 def active_counts(sketches: DataFrame) -> DataFrame:
     """From `daily_activity_sketches`: distinct drivers and plates per day and trailing week."""
 
-    def of_own_day(column):
-        return F.max(F.when(F.col("age") == 0, column))
+    def of_own_day(value: Column) -> Column:
+        return F.max(F.when(F.col("age") == 0, value))
+
+    def of_week(sketch: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(f"week_{sketch}")
 
     return (
         sketches.withColumn("age", F.explode(F.lit(list(range(7)))))
@@ -67,7 +70,7 @@ def active_counts(sketches: DataFrame) -> DataFrame:
         .agg(
             of_own_day(F.col("records")).alias("records"),
             *(of_own_day(F.hll_sketch_estimate(name)).alias(name) for name in _SKETCHED),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"week_{name}") for name in _SKETCHED),
+            *map(of_week, _SKETCHED),
         )
         .where(F.isnotnull("records"))
     )
@@ -81,7 +84,7 @@ def uniform_sample(records: DataFrame, fraction: float) -> DataFrame:
 def estimate_term_counts(
     requests: DataFrame, sample: DataFrame, fraction: float, total: int
 ) -> DataFrame:
-    """How many of ``total`` records each term of a request log finds, going by a `uniform_sample`."""
+    """How many of ``total`` records each logged term finds, going by a `uniform_sample`."""
     everything = F.lit(total).cast("bigint")
     scaled = F.least(F.round(F.col("records_filtered") / fraction).cast("bigint"), everything)
     return count_terms(requests, sample).select(

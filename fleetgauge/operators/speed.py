@@ -85,5 +85,5 @@ def speed_percentiles(records: DataFrame) -> DataFrame:
     return ranked_groups(histogram, ["driver_id"]).agg(
         F.sum("readings").alias("readings"),
         *(interpolated_percentile(percent).alias(f"p{percent}") for percent in (50, 85, 95)),
-        F.max("speed").alias("max_speed"),
+        measures.max_speed(),
     )

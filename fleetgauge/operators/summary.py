@@ -95,7 +95,8 @@ def searched_summary(records: DataFrame, term: str) -> DataFrame:
 
 def site_summary(records: DataFrame) -> DataFrame:
     """The summary per named site. Spellings that differ in case or edge spaces are one site."""
-    sited = records.withColumn("site", F.lower(F.trim("site_name"))).where(F.trim("site_name") != "")
+    name = F.trim("site_name")
+    sited = records.where(name != "").withColumn("site", F.lower(name))
     return (
         summary_totals(sited, "site", "driver_id")
         .groupBy("site")
@@ -137,7 +138,7 @@ def daily_top_speeders(records: DataFrame, places: int = 10) -> DataFrame:
         .agg(
             measures.duration_total("overspeed"),
             measures.behaviour_count("overspeed"),
-            F.max("speed").alias("max_speed"),
+            measures.max_speed(),
         )
         .where(F.col("overspeed_total_secs") > 0)
         .withColumn("place", F.row_number().over(longest_first))

@@ -30,7 +30,8 @@ def thin_speed_curves(records: DataFrame, tolerance: float = 10) -> DataFrame:
 
     @F.arrow_udf("array<boolean>")
     def needed(micros: pa.Array, speeds: pa.Array) -> pa.Array:
-        times, sections = micros.flatten().to_numpy(), np.cumsum([0, *micros.value_lengths().tolist()])
+        times = micros.flatten().to_numpy()
+        sections = np.append(0, np.cumsum(micros.value_lengths()))
         gaps = np.flatnonzero(np.diff(times) > MAX_GAP_SECONDS * MICROS_PER_SECOND) + 1
         curves = np.union1d(sections, gaps)
         kept = fewest_points(times, speeds.flatten().to_numpy(), curves, tolerance)
@@ -64,8 +65,10 @@ def fewest_points(
     is_last[bounds[1:] - 1] = True
     # best[i] packs the fewest lines that reach point i with the anchor of the last of them.
     best = np.full(size, np.iinfo(np.int64).max)
-    anchor = newest = bounds[:-1]
-    best[anchor] = anchor
+    first, last = bounds[:-1], bounds[1:] - 1
+    straight = _is_straight(times, speeds, bounds, tolerance)
+    best[first], best[last[straight]] = first, first[straight]
+    anchor = newest = first[~straight]
     low, high = np.full(len(anchor), -np.inf), np.full(len(anchor), np.inf)
     reached = anchor
     while len(anchor):
@@ -83,9 +86,19 @@ def fewest_points(
         anchor, reached = np.append(anchor, newest), np.append(reached, newest)
 
     kept = np.zeros(size, dtype=bool)
-    trail = bounds[1:] - 1
+    trail = last
     while len(trail):
         kept[trail] = True
         trail = best[trail] % size
         trail = trail[~kept[trail]]
     return kept
+
+
+def _is_straight(
+    times: np.ndarray, speeds: np.ndarray, bounds: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Which curves one line draws. Those of parked vehicles would keep every anchor alive."""
+    first, last = (np.repeat(end, np.diff(bounds)) for end in (bounds[:-1], bounds[1:] - 1))
+    run, rise = times[last] - times[first], speeds[last] - speeds[first]
+    off_line = np.abs((speeds - speeds[first]) * run - rise * (times - times[first]))
+    return np.logical_and.reduceat(off_line <= tolerance * run, bounds[:-1])

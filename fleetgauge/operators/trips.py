@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import geo
 from fleetgauge.functions.clock import seconds_between, time_slot
-from fleetgauge.functions.measures import is_set
+from fleetgauge.functions.measures import is_set, max_speed
 from fleetgauge.operators.tracks import MAX_GAP_SECONDS, fix, leg_km, track_blocks
 from fleetgauge.plans import timeline
 from fleetgauge.schema import LASTING_BEHAVIOURS, TRACK
@@ -37,7 +37,7 @@ def trips(records: DataFrame) -> DataFrame:
     inner_leg = F.when(F.col("before.piece") == F.col("piece"), leg_km("before.fix", "fix"))
     pieces = _TRIPS.pieces(
         cut,
-        F.max("speed").alias("max_speed"),
+        max_speed(),
         F.sum(inner_leg).alias("inner_km"),
         _earliest("site_name", "event_time").alias("first_site"),
         _latest("site_name", "event_time").alias("last_site"),
@@ -116,7 +116,7 @@ def behaviour_episodes(records: DataFrame) -> DataFrame:
     ending = F.when(F.col("closed"), F.struct("next_time", "secs"))
     pieces = _EPISODES.pieces(
         _EPISODES.cut(flagged),
-        F.max("speed").alias("max_speed"),
+        max_speed(),
         F.max_by(ending, "event_time").alias("ending"),
     )
     closing = F.max_by("ending", "last_time")

@@ -14,14 +14,10 @@ from fleetgauge.schema import TRACK
 def plate_overlaps(records: DataFrame) -> DataFrame:
     """Per plate and day: the clock minutes in which it reported under more than one driver."""
     minute = slot_start(MINUTE, time_slot(MINUTE)).alias("minute")
-    reports = records.dropna(subset=[*TRACK, "event_time"]).select("id", minute, *TRACK)
-    contested = (
-        reports.groupBy("minute", "plate")
-        .agg(row_count(), F.countDistinct("driver_id").alias("claimants"))
-        .where(F.col("claimants") > 1)
-    )
+    claims = records.dropna(subset=[*TRACK, "event_time"]).select(minute, *TRACK).distinct()
+    contested = claims.groupBy("minute", "plate").agg(row_count("claims")).where("claims > 1")
     return (
-        join_group_facts(reports, contested, ["minute", "plate"], "records", "id")
+        join_group_facts(claims, contested, ["minute", "plate"], "claims", "driver_id")
         .groupBy("plate", utc_day("minute").alias("day"))
         .agg(
             F.countDistinct("minute").alias("contested_minutes"),

@@ -6,6 +6,8 @@ chains need only logarithmically many passes. Hubs cost a partial aggregation an
 adaptive execution splits.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -35,10 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if remaining <= REMAINDER_EDGES:
             break
 
-    labels = edges.coalesce(1).mapInPandas(_label_remainder, merges[-1].schema) if remaining else None
-    for merged in reversed(merges):
-        labels = merged if labels is None else _relabelled(merged, labels)
-    return labels
+    if remaining:
+        merges.append(edges.coalesce(1).mapInPandas(_label_remainder, merges[-1].schema))
+    return reduce(_relabelled, reversed(merges))
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -60,14 +61,15 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def _relabelled(merged: DataFrame, labels: DataFrame) -> DataFrame:
+def _relabelled(labels: DataFrame, merged: DataFrame) -> DataFrame:
     """Undo one pass. A merged vertex without a label had no edges left and names itself."""
     return merged.join(labels.toDF("component", "final"), "component", "left").select(
         "vertex", F.coalesce("final", "component").alias("component")
     )
 
 
-def _label_remainder(batches):
+def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over arrays: hook each edge's higher root to the lower, then flatten."""
     edges = pd.concat(list(batches))
     ends, vertices = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
     a, b = ends.reshape(2, -1)

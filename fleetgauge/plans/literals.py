@@ -1,16 +1,21 @@
-"""Small Python values as parts of a plan."""
+"""Small Python values as parts of a plan. They travel as one JSON text, which Spark folds."""
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """An array of ``values``. Unlike ``lit`` it needs no call to the JVM for each of them."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def small_table(spark: SparkSession, rows: Sequence[dict], columns: str) -> DataFrame:
     """A table of a few ``rows`` with ``columns`` such as ``"a: int, b: string"``.
 
     Unlike ``createDataFrame`` it needs no Python workers.
     """
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    entries = array_literal(rows, f"struct<{columns}>")
+    return spark.range(1, numPartitions=1).select(F.inline(entries))

@@ -1,25 +1,29 @@
 """Positions and running totals in a global order, without sorting everything in one task.
 
 Fences drawn from a sample cut the order into buckets. Counting the buckets tells where each one
-starts, and a window per bucket does the rest. The fences are literals in the plan, so a task that
-is run again puts every row in the same bucket and nothing needs to be checkpointed. The sample
-decides how even the buckets are, never the result.
+starts, and a window per bucket does the rest. Fences and starts are literals in the plan, at most
+`MAX_BUCKETS` of each, so a task that is run again gives every row the same position and nothing
+needs to be checkpointed. The sample decides how even the buckets are, never the result.
 
 ``keys`` must identify a row. Then no value, however common, can overfill a bucket.
 """
 
 import operator
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fleetgauge.functions.chance import lot
+from fleetgauge.plans.evaluation import evaluated_once
+from fleetgauge.plans.literals import array_literal
 
 ROWS_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 2**6
+MIN_BUCKETS = 2**7
 MAX_BUCKETS = 2**16
 SAMPLES_PER_BUCKET = 8
 
@@ -28,72 +32,74 @@ def with_position(
     rows: DataFrame,
     keys: Sequence[str],
     size: int,
-    descending: bool = False,
-    spans: Sequence[tuple[int, int]] | None = None,
+    spans: Sequence[tuple[int, int]] = (),
     draw_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``position``, which numbers the ``size`` rows from 1 in the order of ``keys``.
+    """Add ``position``, which numbers the ``size`` rows from 1, ascending by ``keys``, nulls first.
 
-    Nulls come first when ascending and last when descending. With ``spans``, only positions in
-    one of these inclusive ranges are returned, and only the buckets that hold them are shuffled.
-    ``draw_by`` names columns of the source by which the sample can be drawn right at the scan.
+    With ``spans``, only the positions in these inclusive ranges are returned, and only the buckets
+    that hold them are shuffled. ``draw_by`` names columns by which the sample can be drawn right at
+    the scan, for rows that are costly to derive.
     """
-    direction = F.desc if descending else F.asc
-    bucketed = _with_bucket(rows, keys, size, draw_by or keys)
-    buckets = _bucket_totals(bucketed, F.count("*"), direction("_bucket"))
-    if spans is not None:
-        buckets = buckets.where(_overlaps(spans, F.col("_before") + 1, F.col("_through")))
-    within = Window.partitionBy("_bucket").orderBy(*map(direction, keys))
-    position = F.col("_before") + F.row_number().over(within)
-    placed = bucketed.join(F.broadcast(buckets), "_bucket").select(
-        *rows.columns, position.alias("position")
-    )
-    if spans is not None:
-        placed = placed.where(_overlaps(spans, F.col("position"), F.col("position")))
-    return placed
+    buckets = _Buckets(rows, keys, size, draw_by or keys)
+    starts = buckets.starts(F.count("*"))
+    wanted = [tuple(bisect_left(starts, end) - 1 for end in span) for span in spans]
+    position = array_literal(starts, "bigint")[buckets.number] + F.row_number().over(buckets.window)
+    bucketed = buckets.only(wanted) if wanted else buckets.rows
+    placed = bucketed.select(*rows.columns, position.alias("position"))
+    in_spans = [F.col("position").between(*span) for span in spans]
+    return placed.where(reduce(operator.or_, in_spans)) if spans else placed
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], size: int, weight: str) -> DataFrame:
     """Add ``running_total``: the sum of ``weight`` up to each row, ascending by ``keys``."""
-    bucketed = _with_bucket(rows, keys, size, keys)
-    buckets = _bucket_totals(bucketed, F.sum(weight), F.asc("_bucket"))
-    within = Window.partitionBy("_bucket").orderBy(*keys)
-    total = F.col("_before") + F.sum(weight).over(within)
-    return bucketed.join(F.broadcast(buckets), "_bucket").select(
-        *rows.columns, total.alias("running_total")
-    )
-
-
-def _bucket_totals(bucketed: DataFrame, weight: Column, order: Column) -> DataFrame:
-    """The weight before and through each bucket: at most `MAX_BUCKETS` rows."""
-    through = F.sum("_weight").over(Window.orderBy(order))
-    return (
-        bucketed.groupBy("_bucket")
-        .agg(weight.alias("_weight"))
-        .select("_bucket", (through - F.col("_weight")).alias("_before"), through.alias("_through"))
-    )
-
-
-def _overlaps(spans: Sequence[tuple[int, int]], first: Column, last: Column) -> Column:
-    tests = ((first <= high) & (last >= low) for low, high in spans)
-    return reduce(operator.or_, tests, F.lit(False))
-
-
-def _with_bucket(
-    rows: DataFrame, keys: Sequence[str], size: int, draw_by: Sequence[str]
-) -> DataFrame:
-    """Add ``_bucket`` by a binary search among the fences, one projection per halving."""
-    wanted = min(max(size // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
-    draws = wanted * SAMPLES_PER_BUCKET
-    drawn = rows.where(lot(*draw_by) * size < draws).select(*keys).orderBy(*keys).limit(2 * draws)
-    sample = [row[0] for row in drawn.select(F.to_json(F.struct(*keys))).collect()]
-    fence_type = ArrayType(rows.select(*keys).schema)
-    bucket, key = F.col("_bucket"), F.col("_key")
-    bucketed = rows.withColumns({"_bucket": F.lit(0), "_key": F.struct(*keys)})
-    for halving in range((wanted - 1).bit_length() if sample else 0):
-        parts = 2 ** (halving + 1)
-        middles = ",".join(sample[len(sample) * part // parts] for part in range(1, parts, 2))
-        fences = F.from_json(F.lit(f"[{middles}]"), fence_type)
-        upper_half = F.when(key > fences[bucket], 1).otherwise(0)
-        bucketed = bucketed.withColumn("_bucket", 2 * bucket + upper_half)
-    return bucketed.drop("_key")
+    buckets = _Buckets(rows, keys, size, keys)
+    before = array_literal(buckets.starts(F.sum(weight)), "bigint")[buckets.number]
+    total = before + F.sum(weight).over(buckets.window)
+    return buckets.rows.select(*rows.columns, total.alias("running_total"))
+
+
+class _Buckets:
+    """``rows`` with the ``number`` of their bucket, and a ``window`` over one bucket in order."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: int, draw_by: Sequence[str]):
+        halvings = (min(max(size // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS) - 1).bit_length()
+        self._count = 2**halvings
+        self._key_type = rows.select(*keys).schema
+        draws = self._count * SAMPLES_PER_BUCKET
+        drawn = rows.where(lot(*draw_by) * size < draws).orderBy(*keys).limit(2 * draws)
+        self._sample = [key for (key,) in drawn.select(F.to_json(F.struct(*keys))).collect()]
+        self.number = F.col("_bucket")
+        self.window = Window.partitionBy(self.number).orderBy(*keys)
+
+        # A binary search among the fences, with one projection per halving.
+        self.rows = rows.withColumns({"_bucket": F.lit(0), "_key": F.struct(*keys)})
+        for width in (self._count >> halving for halving in range(halvings)):
+            middle = self._fences(range(width // 2, self._count, width))[self.number]
+            upper_half = F.when(F.col("_key") > middle, 1).otherwise(0)
+            self.rows = self.rows.withColumn("_bucket", 2 * self.number + upper_half)
+
+    def starts(self, weight: Column) -> list[int]:
+        """The weight of all rows before each bucket, and lastly that of all rows."""
+        weights = dict(self.rows.groupBy(self.number).agg(weight).collect())
+        return list(accumulate((weights.get(n, 0) for n in range(self._count)), initial=0))
+
+    def only(self, runs: Sequence[tuple[int, int]]) -> DataFrame:
+        """The rows of some runs of buckets, with bounds by which a scan can skip row groups."""
+        name = self._key_type.names[0]
+        rows, leading = self.rows, F.col(name)
+        first, after = min(run[0] for run in runs), max(run[1] for run in runs) + 1
+        if 0 < first < self._count:
+            lowest = self._fences([first])[0][name]
+            rows = rows.where(lowest.isNull() | (leading >= lowest))
+        if after < self._count:
+            highest = self._fences([after])[0][name]
+            rows = rows.where(leading.isNull() | (leading <= highest))
+        rows = rows.withColumn("_bucket", evaluated_once(self.number))
+        return rows.where(reduce(operator.or_, (self.number.between(*run) for run in runs)))
+
+    def _fences(self, buckets: Sequence[int]) -> Column:
+        """An array of the keys above which these buckets begin."""
+        sample = self._sample or ["{}"]
+        keys = ",".join(sample[len(sample) * bucket // self._count] for bucket in buckets)
+        return F.from_json(F.lit(f"[{keys}]"), ArrayType(self._key_type))

@@ -2,7 +2,7 @@
 
 Positions become points in space, in metres from the centre of the Earth, and space is cut into
 cubes. The poles and the date line are then places like any other. Where too many points share a
-cube it is halved again and again, and whole boxes of points are ruled in or out by their bounds.
+cube it is divided again and again, and whole boxes of points are ruled in or out by their bounds.
 """
 
 import math
@@ -78,60 +78,65 @@ def pairs_within(probes: DataFrame, targets: DataFrame, radius: float, *also_on:
     )
 
 
-def nearest_label(probes: DataFrame, targets: DataFrame, radius: float, tie: float) -> DataFrame:
-    """``distance_m`` to the nearest target within ``radius``, for each probe that has one.
+def nearest_label(spots: DataFrame, targets: DataFrame, radius: float, tie: float) -> DataFrame:
+    """``distance_m`` to the nearest target within ``radius``, for each ``spot`` that has one.
 
-    ``probes`` hold a unique ``probe`` and a point ``here``; ``targets`` hold distinct points
+    ``spots`` hold a unique ``spot`` and a point ``here``; ``targets`` hold distinct points
     ``there`` and a ``label``. The result's ``label`` is the lowest among the targets that are at
     most ``tie`` metres further away than the nearest.
     """
     side = radius
-    searching = with_cubes_near(probes, "here", side, radius).withColumnRenamed("cube", "parent")
+    searching = with_cubes_near(spots, "here", side, radius).withColumnRenamed("cube", "parent")
     boxed = targets.withColumns({"parent": cube("there", side), "box": cube("there", side)})
-    by_probe = Window.partitionBy("probe")
     found = []
     while True:
         boxed = store(boxed, "targets")
-        # The distance to any one point of any box is a limit for the search.
-        reach = F.least(F.min(chord("here", "sample")).over(by_probe) + tie, F.lit(chord_of(radius)))
-        promising, measured = store_and_measure(
-            searching.join(_boxes(boxed, "parent", "box"), "parent")
-            .withColumn("gap", _gap("here", "here", "low", "high"))
-            .where(F.col("gap") <= radius)
-            .withColumn("reach", reach)
-            .where("gap <= reach")
-            .select("probe", "here", "reach", "box", "points"),
-            "boxes",
-            fullest=F.max("points"),
+        is_crowded = (F.col("points") > POINTS_PER_BOX) & F.lit(side > _SMALLEST_SIDE_M)
+        boxes, measured = store_and_measure(
+            _promising_boxes(searching, boxed, radius, tie), "boxes", crowded=F.count_if(is_crowded)
         )
-        is_last = (measured["fullest"] or 0) <= POINTS_PER_BOX or side < _SMALLEST_SIDE_M
-        is_crowded = F.lit(False) if is_last else F.col("points") > POINTS_PER_BOX
         found.append(
-            promising.where(~is_crowded)
+            boxes.where(~is_crowded)
             .join(boxed, "box")
             .where(chord("here", "there") <= F.col("reach"))
-            .select("probe", "label", chord("here", "there").alias("chord"))
+            .select("spot", "label", chord("here", "there").alias("chord"))
         )
-        if is_last:
+        if not measured["crowded"]:
             break
         side /= 4
-        crowded = promising.where(is_crowded)
-        searching = crowded.select("probe", "here", F.col("box").alias("parent"))
-        sizes = crowded.select("box", "points").distinct()
-        boxed = _subdivided(join_group_facts(boxed, sizes, ["box"], "points", "there"), side)
-        boxed = boxed.drop("points")
+        searching = boxes.where(is_crowded).withColumnRenamed("box", "parent")
+        crowded = boxes.where(is_crowded).select("box", "points").distinct()
+        inside = join_group_facts(boxed, crowded, ["box"], "points", "there").drop("points")
+        boxed = _subdivided(inside, side)
 
     return (
         reduce(DataFrame.union, found)
-        .groupBy("probe", "label")
+        .groupBy("spot", "label")
         .agg(arc(F.min("chord")).alias("distance_m"))
-        .withColumn("least", F.min("distance_m").over(by_probe))
+        .withColumn("least", F.min("distance_m").over(Window.partitionBy("spot")))
         .where(F.col("distance_m") <= F.col("least") + tie)
-        .groupBy("probe")
+        .groupBy("spot")
         .agg(F.min("label").alias("label"), F.min("distance_m").alias("distance_m"))
     )
 
 
+def _promising_boxes(spots: DataFrame, boxed: DataFrame, radius: float, tie: float) -> DataFrame:
+    """For each spot, the boxes within its ``parent``s that may hold its nearest target.
+
+    The nearest is no further away than any one sample point, which limits the spot's ``reach``.
+    """
+    nearest_sample = F.min(chord("here", "sample")).over(Window.partitionBy("spot"))
+    return (
+        spots.select("spot", "here", "parent")
+        .join(_boxes(boxed, "parent", "box"), "parent")
+        .withColumn("gap", _gap("here", "here", "low", "high"))
+        .where(F.col("gap") <= radius)
+        .withColumn("reach", F.least(nearest_sample + tie, F.lit(chord_of(radius))))
+        .where("gap <= reach")
+        .select("spot", "here", "reach", "box", "points")
+    )
+
+
 def touching_cubes(points: DataFrame, side: float, radius: float) -> DataFrame:
     """The pairs ``a`` < ``b`` of cubes that hold two points ``there`` at most ``radius`` apart.
 
@@ -187,7 +192,8 @@ def _boxes(boxed: DataFrame, *keys: str) -> DataFrame:
 
 
 def _subdivided(boxed: DataFrame, side: float) -> DataFrame:
-    return boxed.withColumns({"parent": F.col("box"), "box": F.xxhash64("box", cube("there", side))})
+    smaller_box = F.xxhash64("box", cube("there", side))
+    return boxed.withColumns({"parent": F.col("box"), "box": smaller_box})
 
 
 def _gap(low: str, high: str, other_low: str, other_high: str) -> Column:

@@ -7,39 +7,36 @@ from pyspark.sql import functions as F
 
 from fleetgauge.plans.workspace import store_and_measure
 
-ROWS_PER_SHARD = 250_000
+ROWS_PER_SHARD = 100_000
 MAX_HOT_GROUPS = 100_000
 
 
 def join_group_facts(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    size: str,
-    spread_by: str,
-    how: str = "inner",
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str, spread_by: str
 ) -> DataFrame:
-    """Join ``rows`` to ``facts``, which has one row per ``keys`` and the group's ``size``.
+    """Join ``rows`` to the ``facts`` about their group of ``keys``, which include its ``size``.
 
-    A hot group is salted: its rows are dealt to shards by ``spread_by`` and its one fact is copied
+    A hot group is salted: its rows are dealt to shards by ``spread_by`` and its facts are copied
     to each shard. Only the shard counts of the `MAX_HOT_GROUPS` largest groups are broadcast; any
-    other group holds too small a share of the rows to matter and joins as it is.
+    other group holds too small a share of the rows to matter and joins as it is. ``facts`` may
+    leave out small groups, but not hot ones.
     """
     keys = list(keys)
     facts, measured = store_and_measure(facts, "facts", largest=F.max(size))
     if (measured["largest"] or 0) <= ROWS_PER_SHARD:
-        return rows.join(facts, keys, how)
+        return rows.join(facts, keys)
 
     hot = F.broadcast(
         facts.where(F.col(size) > ROWS_PER_SHARD)
-        .orderBy(F.desc(size), *keys)
+        .groupBy(*keys)
+        .agg(F.ceil(F.max(size) / ROWS_PER_SHARD).alias("_shards"))
+        .orderBy(F.desc("_shards"), *keys)
         .limit(MAX_HOT_GROUPS)
-        .select(*keys, F.ceil(F.col(size) / ROWS_PER_SHARD).alias("_shards"))
     )
     shards = F.coalesce("_shards", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn("_shard", F.pmod(F.xxhash64(spread_by), shards))
     copied = facts.join(hot, keys, "left").withColumn(
         "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
     )
-    joined = dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"], how)
+    joined = dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"])
     return joined.drop("_shard")

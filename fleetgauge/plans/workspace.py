@@ -6,24 +6,27 @@ in for it only when the setting is absent and Spark runs on one machine.
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's own folder inside the shared checkpoint folder."""
+    """This application's own folder in the shared one. It can go once the application has ended."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(configured or _stand_in_folder(context.master))
-    return context.getCheckpointDir()
-
-
-def _stand_in_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return tempfile.mkdtemp(prefix="fleetgauge-")
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        root = _stand_in().name
+    return f"{root.rstrip('/')}/fleetgauge-{context.applicationId}"
+
+
+@cache
+def _stand_in() -> tempfile.TemporaryDirectory:
+    """A folder that lasts until Python exits."""
+    return tempfile.TemporaryDirectory(prefix="fleetgauge-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -146,7 +146,8 @@ def harsh_speed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HARSH_SPEED_CHANGES_SQL = f"""
-SELECT id, previous_id, driver_id, event_time, (speed::DOUBLE - previous_speed) / gap AS kmh_per_sec,
+SELECT id, previous_id, driver_id, event_time,
+    (speed::DOUBLE - previous_speed) / gap AS kmh_per_sec,
     if(kmh_per_sec > 0, 'rapid_speedup', 'rapid_slowdown') AS kind,
     if(kmh_per_sec > 0, rapid_speedup, rapid_slowdown) IS NOT NULL AS flagged
 FROM (

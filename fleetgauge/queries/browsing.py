@@ -234,7 +234,9 @@ def records_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECORDS_JSON_SQL = f"""
 SELECT id, to_json(shown)::VARCHAR AS json
-FROM (SELECT * REPLACE ({sql.text("event_time")} AS event_time) FROM ({BROWSE_PROJECTION_SQL})) shown
+FROM (
+    SELECT * REPLACE ({sql.text("event_time")} AS event_time)
+    FROM ({BROWSE_PROJECTION_SQL})) shown
 """
 RECORDS_JSON_EXPORT_SQL = RECORDS_JSON_SQL
 

@@ -83,7 +83,8 @@ END_FLAG = """CASE behaviour
 DURATION = """CASE behaviour
     WHEN 'neutral_slide' THEN neutral_slide_secs WHEN 'overspeed' THEN overspeed_secs END"""
 
-_EXACT_LAT, _EXACT_LON = (f"TRY_CAST({name} AS DECIMAL(38, 30))" for name in ("latitude", "longitude"))
+_EXACT_LAT = "TRY_CAST(latitude AS DECIMAL(38, 30))"
+_EXACT_LON = "TRY_CAST(longitude AS DECIMAL(38, 30))"
 
 VALID_POSITION = f"""coalesce(
     regexp_full_match(latitude, '-?[0-9]+([.][0-9]+)?')

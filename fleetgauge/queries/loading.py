@@ -67,7 +67,9 @@ SELECT plate, count(DISTINCT id) AS records, count(DISTINCT driver_id) AS driver
 FROM records GROUP BY plate
 """
 
-RECORDS_VIEW_SQL = f"WITH records AS (SELECT line_id AS id, * FROM {sql.PARSED_LINES}) {_VEHICLE_USE}"
+RECORDS_VIEW_SQL = f"""
+WITH records AS (SELECT line_id AS id, * FROM {sql.PARSED_LINES}) {_VEHICLE_USE}
+"""
 
 
 def records_cached(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def location_adjusted_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overspeed_onset_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the latest days: how likely overspeeding was to begin, as learnt from the earlier ones."""
+    """For the latest days: how likely overspeeding was to begin, as learnt from earlier ones."""
     return overspeed_onset.overspeed_onset(driving_records(spark, data_dir))
 
 

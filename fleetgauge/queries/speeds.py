@@ -35,7 +35,8 @@ def speed_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPEED_SERIES_SQL = f"""
-SELECT driver_id, list(day::VARCHAR ORDER BY day) AS days, list(avg_speed ORDER BY day) AS avg_speeds
+SELECT driver_id, list(day::VARCHAR ORDER BY day) AS days,
+    list(avg_speed ORDER BY day) AS avg_speeds
 {DAILY_AVG_SPEED_SQL} WHERE day IS NOT NULL GROUP BY driver_id
 """
 
@@ -60,7 +61,8 @@ def daily_speed_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_SPEED_LATE_UPSERT_SQL = f"""
 SELECT driver_id, {sql.DAY} AS day, count(*) AS records, {sql.AVG_SPEED},
-    {sql.mean("sum(speed) FILTER (earlier)", "count(speed) FILTER (earlier)")} AS previous_avg_speed,
+    {sql.mean("sum(speed) FILTER (earlier)", "count(speed) FILTER (earlier)")}
+        AS previous_avg_speed,
     CASE WHEN bool_and(earlier) THEN 'untouched' WHEN bool_or(earlier) THEN 'updated'
         ELSE 'inserted' END AS change
 FROM (SELECT *, file_day < max(file_day) OVER () AS earlier FROM driving_records)

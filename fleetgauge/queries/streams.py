@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.measures import row_count
+from fleetgauge.functions.measures import distinct_drivers, row_count
 from fleetgauge.plans.workspace import store
 from fleetgauge.queries import definitions as sql
 from fleetgauge.sources.tables import driving_records, live_reports, record_lines
@@ -30,7 +30,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the arriving daily files to a table by event day, and total each day of it."""
     stored = replay_daily_files(record_lines(spark, data_dir), daily.start_ingest)
     return stored.groupBy("day").agg(
-        row_count(), F.countDistinct("driver_id").alias("drivers"), F.sum("speed").alias("speed_sum")
+        row_count(), distinct_drivers(), F.sum("speed").alias("speed_sum")
     )
 
 

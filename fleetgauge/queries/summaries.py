@@ -130,7 +130,8 @@ def daily_top_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_TOP_SPEEDERS_SQL = f"""
 SELECT day,
-    row_number() OVER (PARTITION BY day ORDER BY overspeed_total_secs DESC, driver_id)::INT AS place,
+    row_number() OVER (PARTITION BY day ORDER BY overspeed_total_secs DESC, driver_id)::INT
+        AS place,
     driver_id, overspeed_total_secs, overspeed_count, max_speed
 FROM (
     SELECT driver_id, {sql.DAY} AS day, {sql.MEASURES}, max(speed) AS max_speed

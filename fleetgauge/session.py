@@ -15,8 +15,9 @@ START_SETTINGS = {
 # These apply unless the cluster, spark-submit or the caller says otherwise.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Telemetry compresses so well that file sizes understate it. Broadcast by measured size only.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Telemetry compresses so well that file sizes understate it, so they are trusted less than
+    # sizes that were measured at run time.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so filters on time could not skip row groups.

@@ -80,7 +80,7 @@ def _as_lines(text: DataFrame) -> DataFrame:
 
 
 def write_daily_files(lines: DataFrame, path: str) -> None:
-    """Add archived lines to ``path`` as daily files: a folder per day, in as many parts as tasks."""
+    """Add archived lines to ``path`` as daily files: a folder per day, with a part per task."""
     lines.select("file_day", "line").write.mode("append").partitionBy("file_day").text(path)
 
 

@@ -1,6 +1,7 @@
 """The live feed: Parquet files of reports that appear in a folder in order of ``received_at``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, seconds_between
 from fleetgauge.sources.tables import LIVE_SCHEMA
@@ -30,3 +31,13 @@ def timely(reports: DataFrame, max_delay: int = MAX_DELAY_SECONDS) -> DataFrame:
     """
     in_time = (delay_seconds() >= 0) & (delay_seconds() < max_delay)
     return reports.where(in_time).withWatermark("event_time", f"{max_delay} seconds")
+
+
+def without_copies(reports: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once; it is remembered until the watermark passes it.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle. A first pass that is salted
+    with the input split keeps a flood of copies from meeting in one task.
+    """
+    salted = reports.withColumn("_split", F.spark_partition_id()).dropDuplicates()
+    return salted.drop("_split").dropDuplicates()

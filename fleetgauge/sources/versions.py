@@ -7,57 +7,44 @@ is ever deleted. One writer at a time is assumed.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from fleetgauge.sources import files
+
 
 class VersionedFolder:
-    """A folder on any Hadoop file system, with the notes that say what is current in it."""
+    """A folder with the notes that say what is current in it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def version(self) -> int:
         """The number of the current version, or 0. Bisecting spares listing a long history."""
-        present, absent = 0, 1
-        while self._files.exists(self._note_path(absent)):
-            present, absent = absent, 2 * absent
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._files.exists(self._note_path(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
+        missing = 1
+        while not self._lacks(missing):
+            missing *= 2
+        return bisect_left(range(missing), True, lo=missing // 2 + 1, key=self._lacks) - 1
 
     def note(self, version: int) -> dict:
         """What was committed as ``version``."""
-        if not self._files.exists(self._note_path(version)):
-            raise FileNotFoundError(f"{self.path} has no version {version}")
-        stream = self._files.open(self._note_path(version))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        if self._lacks(version):
+            raise FileNotFoundError(f"Nothing is published at {self.path} as version {version}.")
+        return json.loads(files.read_text(self._spark, self._note_path(version)))
 
     def commit(self, version: int, note: dict) -> None:
-        """Make ``note`` the current one, as ``version``."""
-        draft = self._hadoop_path(f"{self.path}/_versions/draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(bytearray(json.dumps(note), "utf-8"))
-        finally:
-            stream.close()
-        target = self._note_path(version)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise RuntimeError(f"Another writer has committed version {version} of {self.path}")
-
-    def _note_path(self, version: int):
-        return self._hadoop_path(f"{self.path}/_versions/{version:010d}.json")
+        """Make ``note`` the current one. It is an error if another writer has taken ``version``."""
+        files.create_text(self._spark, self._note_path(version), json.dumps(note))
+
+    def _lacks(self, version: int) -> bool:
+        return not files.exists(self._spark, self._note_path(version))
+
+    def _note_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
 
 
 def subfolder_for(version: int) -> str:

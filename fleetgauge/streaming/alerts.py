@@ -15,8 +15,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fleetgauge.functions.clock import MICROS_PER_SECOND, MINUTE
 from fleetgauge.plans.shipping import ship_with_tasks
 from fleetgauge.schema import TRACK
-from fleetgauge.sources.live_feed import timely
-from fleetgauge.streaming.running import RunningJob, start_appending, working_state
+from fleetgauge.sources.live_feed import timely, without_copies
+from fleetgauge.streaming.running import RunningJob, start_appending, with_unfinished
 
 ship_with_tasks(__name__)
 
@@ -32,11 +32,10 @@ def start_overspeed_alerts(
 ) -> RunningJob:
     """Append each alert once it is certain. The job's result also holds those still pending."""
     quiet = quiet_seconds * MICROS_PER_SECOND
-    # Dropping copies first bounds what one track can send to Python by the clock.
+    flagged = timely(reports.dropna(subset=[*TRACK, "overspeed"]))
+    # Without copies, the clock bounds how many rows one track can send to Python.
     alerts = (
-        timely(reports.dropna(subset=[*TRACK, "overspeed"]))
-        .select(*TRACK, "event_time", "speed")
-        .dropDuplicates()
+        without_copies(flagged.select(*TRACK, "event_time", "speed"))
         .withColumn("micros", F.unix_micros("event_time"))
         .groupBy(*TRACK)
         .applyInPandasWithState(
@@ -45,12 +44,11 @@ def start_overspeed_alerts(
     )
     certain = start_appending(_with_alert_time(alerts), folder, every=every)
 
-    def with_pending_alerts() -> DataFrame:
-        states = working_state(reports.sparkSession, folder).select("key.*", "value.groupState.*")
-        pending = states.mapInPandas(partial(_pending, quiet), _ALERT)
-        return certain.result().unionByName(_with_alert_time(pending))
+    def pending(state: DataFrame) -> DataFrame:
+        tracks = state.select("key.*", "value.groupState.*")
+        return _with_alert_time(tracks.mapInPandas(partial(_pending, quiet), _ALERT))
 
-    return RunningJob(certain.query, with_pending_alerts)
+    return with_unfinished(certain, folder, pending)
 
 
 def _with_alert_time(alerts: DataFrame) -> DataFrame:

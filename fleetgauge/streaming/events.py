@@ -11,8 +11,8 @@ from fleetgauge.functions.measures import is_set, row_count
 from fleetgauge.operators.tracks import MAX_GAP_SECONDS
 from fleetgauge.schema import RECORD_FIELDS, TRACK
 from fleetgauge.session import overridden
-from fleetgauge.sources.live_feed import timely
-from fleetgauge.streaming.running import RunningJob, start_appending, working_state
+from fleetgauge.sources.live_feed import timely, without_copies
+from fleetgauge.streaming.running import RunningJob, start_appending, with_unfinished
 
 # Sessions are merged in each task before the shuffle, which is what tames a very busy track.
 _MERGE_SESSIONS_EARLY = {
@@ -22,7 +22,7 @@ _MERGE_SESSIONS_EARLY = {
 
 def start_deduplicating(reports: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Store each distinct report that arrives within a day; it is remembered for that long."""
-    distinct = timely(reports, DAY).select(*RECORD_FIELDS).dropDuplicates()
+    distinct = without_copies(timely(reports, DAY).select(*RECORD_FIELDS))
     return start_appending(distinct, folder, every=every)
 
 
@@ -39,12 +39,7 @@ def start_sessions(reports: DataFrame, folder: str, every: str | None = None) ->
     )
     with overridden(reports.sparkSession, _MERGE_SESSIONS_EARLY):
         closed = start_appending(_described(sessions), folder, every=every)
-
-    def with_open_sessions() -> DataFrame:
-        still_open = working_state(reports.sparkSession, folder).select("value.*")
-        return closed.result().unionByName(_described(still_open))
-
-    return RunningJob(closed.query, with_open_sessions)
+    return with_unfinished(closed, folder, lambda state: _described(state.select("value.*")))
 
 
 def _described(sessions: DataFrame) -> DataFrame:
@@ -69,15 +64,14 @@ def start_overspeed_then_brake(
 
     def instants(flag: str, name: str, slot: Column) -> DataFrame:
         flagged = timely(reports.dropna(subset=list(TRACK)).where(is_set(flag)))
-        distinct = flagged.select(*TRACK, "event_time").dropDuplicates()
+        distinct = without_copies(flagged.select(*TRACK, "event_time"))
         return distinct.select(*TRACK, F.col("event_time").alias(name), slot.alias("slot"))
 
     fast = instants("overspeed", "overspeed_time", F.explode(slots_around(seconds, 0, seconds)))
     braking = instants("rapid_slowdown", "brake_time", time_slot(seconds))
     together = [F.col(f"fast.{key}") == F.col(f"braking.{key}") for key in (*TRACK, "slot")]
-    follows = F.expr(
-        f"brake_time > overspeed_time AND brake_time <= overspeed_time + INTERVAL {seconds:d} SECONDS"
-    )
+    deadline = F.col("overspeed_time") + F.expr(f"INTERVAL {seconds:d} SECONDS")
+    follows = (F.col("brake_time") > F.col("overspeed_time")) & (F.col("brake_time") <= deadline)
     pairs = (
         fast.alias("fast")
         .join(braking.alias("braking"), [*together, follows])

@@ -27,8 +27,8 @@ def start_sliding_speed(reports: DataFrame, folder: str, every: str | None = Non
     windows = (
         timely(reports)
         .groupBy("driver_id", F.window("event_time", "5 minutes", "1 minute"))
-        .agg(measures.row_count("reports"), measures.average_speed(), F.max("speed").alias("max_speed"))
-        .selectExpr("driver_id", "window.start AS window_start", "reports", "avg_speed", "max_speed")
+        .agg(measures.row_count("reports"), measures.average_speed(), measures.max_speed())
+        .transform(_start_of_window, "window_start")
     )
     keys = ["driver_id", "window_start"]
     return start_upserting(windows, folder, keys, utc_day("window_start"), every)
@@ -62,7 +62,7 @@ def start_feed_health(reports: DataFrame, folder: str, every: str | None = None)
             F.count_if(delay >= DAY).alias("stale"),
             F.max(F.when(delay >= 0, delay)).alias("max_delay_secs"),
         )
-        .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
+        .transform(_start_of_window, "hour_start")
     )
     return start_upserting(hours, folder, ["hour_start"], utc_day("hour_start"), every)
 
@@ -89,7 +89,7 @@ def start_speed_vs_history(
         .groupBy("driver_id", F.window("event_time", "1 hour"))
         .agg(
             measures.row_count("reports"),
-            F.max("speed").alias("max_speed"),
+            measures.max_speed(),
             F.histogram_numeric(F.col("speed").cast("double"), bins).alias("speeds"),
         )
     )
@@ -111,5 +111,9 @@ def start_speed_vs_history(
     return start_upserting(hours, folder, keys, utc_day("hour_start"), every, compared)
 
 
+def _start_of_window(windows: DataFrame, name: str) -> DataFrame:
+    return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", name)
+
+
 def _readings(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("driver_id") & measures.has_plausible_speed())

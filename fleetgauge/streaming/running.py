@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetgauge.sources.files import exists
 from fleetgauge.sources.keyed_table import KeyedTable
 
 
@@ -48,7 +49,9 @@ def start_upserting(
             batch.write.format("noop").mode("append").save()
 
     def result() -> DataFrame:
-        return table.read() if table.version() else complete(spark.createDataFrame([], changes.schema))
+        if table.version() == 0:
+            return complete(spark.createDataFrame([], changes.schema))
+        return table.read()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
     return RunningJob(_start(writer, folder, every), result)
@@ -64,8 +67,25 @@ def start_appending(
     return RunningJob(_start(writer, folder, every), lambda: reader.parquet(table))
 
 
+def with_unfinished(
+    job: RunningJob, folder: str, from_state: Callable[[DataFrame], DataFrame]
+) -> RunningJob:
+    """Extend a job's result by the rows that still wait in its `working_state`.
+
+    Table and state agree between batches, so read the result while the job is stopped or idle.
+    """
+
+    def result() -> DataFrame:
+        finished = job.result()
+        if not exists(finished.sparkSession, f"{folder}/checkpoint/state"):
+            return finished
+        return finished.unionByName(from_state(working_state(finished.sparkSession, folder)))
+
+    return RunningJob(job.query, result)
+
+
 def working_state(spark: SparkSession, folder: str) -> DataFrame:
-    """``key`` and ``value`` of what a job's last stateful step holds as of its latest batch."""
+    """``key`` and ``value`` of what a job's final stateful step holds as of its latest batch."""
     state = spark.read.format("statestore").load(f"{folder}/checkpoint")
     # This source fails when Spark prunes its nested columns; the generator keeps them whole.
     return state.select(F.inline(F.array(F.struct("key", "value"))))

@@ -47,7 +47,7 @@ ODD_LINES = [
     'a,b,1,2,3,4,"cut ""',
     '"","","","","","","""",""',
     "a,b,1,2,3,4,back\\slash\\,2024-03-09 01:00:00" + ",x" * 25_000,
-    *(f"a,b,1,2,{speed},4,,2024-03-09 01:00:00" for speed in ("+5", "007", " 5", "5.0", "2147483648")),
+    *(f"a,b,1,2,{v},4,,2024-03-09 01:00:00" for v in ("+5", "007", " 5", "5.0", "2147483648")),
     *(
         f"a,b,1,2,3,4,,{time}"
         for time in (
@@ -116,7 +116,8 @@ def _readings(chance: random.Random, place: tuple, flagged: set[str]) -> dict:
 
 
 def _file_day(chance: random.Random, report: dict):
-    days = ((report.get("event_time") or MIDNIGHT) - MIDNIGHT).days + chance.choice([0, 0, 0, 1, 2, -1])
+    days = ((report.get("event_time") or MIDNIGHT) - MIDNIGHT).days
+    days += chance.choice([0, 0, 0, 1, 2, -1])
     return MIDNIGHT.date() + timedelta(min(max(days, -1), 3))
 
 
@@ -124,7 +125,7 @@ def _records(chance: random.Random) -> list[dict]:
     reports = _reports(chance, 40)
     ids = [-(2**63), 2**63 - 1, *chance.sample(range(-10**6, 10**6), len(reports) - 2)]
     chance.shuffle(ids)
-    return [{"id": id_, "file_day": _file_day(chance, row), **row} for id_, row in zip(ids, reports)]
+    return [{"id": n, "file_day": _file_day(chance, row), **row} for n, row in zip(ids, reports)]
 
 
 def _lines(chance: random.Random) -> list[dict]:

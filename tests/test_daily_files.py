@@ -48,10 +48,11 @@ def test_a_bad_field_spoils_nothing_else(spark, tmp_path):
 
 def test_quotes_commas_backslashes_and_spaces_come_back_as_written(spark, tmp_path):
     chance = random.Random(0)
-    written = [
-        (f"{n:04d}", *("".join(chance.choices('a ,"\\#é', k=chance.randint(1, 5))) for _ in range(3)))
-        for n in range(2000)
-    ]
+
+    def field() -> str:
+        return "".join(chance.choices('a ,"\\#é', k=chance.randint(1, 5)))
+
+    written = [(f"{n:04d}", field(), field(), field()) for n in range(2000)]
     text = io.StringIO()
     csv.writer(text).writerows(written)
     (tmp_path / "day").write_text(text.getvalue())
@@ -70,7 +71,7 @@ def test_an_empty_folder_has_no_records(spark, tmp_path):
 
 
 def test_the_day_of_a_file_comes_from_its_name_or_else_its_folder(spark, tmp_path):
-    for name in ("a_2024_01_02_08", "2024-01-03/b", "2024-01-03/c-2024-01-04.csv", "2024-01-05/x/d"):
+    for name in ("a_2024_01_02_08", "2024-01-03/b", "2024-01-03/c-2024-01-04", "2024-01-05/x/d"):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text((tmp_path / name).name[0])
     assert sorted_rows(read_lines(spark, str(tmp_path)), "line", "file_day") == [

@@ -22,14 +22,15 @@ def test_active_counts_are_close(spark, data_dir):
     exact = run_sql(
         f"""WITH dated AS (SELECT driver_id, plate, {sql.DAY} AS seen FROM driving_records)
         SELECT day, count(*) FILTER (seen = day),
-            count(DISTINCT driver_id) FILTER (seen = day), count(DISTINCT plate) FILTER (seen = day),
+            count(DISTINCT driver_id) FILTER (seen = day),
+            count(DISTINCT plate) FILTER (seen = day),
             count(DISTINCT driver_id), count(DISTINCT plate)
         FROM (SELECT DISTINCT seen AS day FROM dated) JOIN dated ON seen BETWEEN day - 6 AND day
         GROUP BY day ORDER BY day""",
         data_dir,
     )
     estimated = sorted_rows(estimates.approx_active_drivers(spark, data_dir))
-    for found, truth in zip(estimated, (tuple(row.values()) for row in exact.to_pylist()), strict=True):
+    for found, truth in zip(estimated, zip(*exact.to_pydict().values()), strict=True):
         assert found[:2] == truth[:2]
         assert found[2:] == pytest.approx(truth[2:], rel=0.02)
 

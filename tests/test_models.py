@@ -38,14 +38,16 @@ def true_profiles(data_dir: str, keys=("driver_id",), min_records: int = 50) ->
 
 def drivers_with(spark, flag_counts: list[tuple[int, int]]):
     """One driver per pair: so many of their 50 reports show overspeed, and so many fatigue."""
-    return records_of(
-        spark,
-        (
-            report(driver_id=f"d{driver}", overspeed="1" if n < a else None, fatigue="1" if n < b else None)
-            for driver, (a, b) in enumerate(flag_counts)
-            for n in range(50)
-        ),
-    )
+    reports = [
+        report(
+            driver_id=f"d{driver}",
+            overspeed="1" if n < fast else None,
+            fatigue="1" if n < tired else None,
+        )
+        for driver, (fast, tired) in enumerate(flag_counts)
+        for n in range(50)
+    ]
+    return records_of(spark, reports)
 
 
 def assert_good_peers(found: pd.DataFrame, profiles: pd.DataFrame, checked: int) -> None:
@@ -77,7 +79,8 @@ def test_peers_among_many_blocks_and_a_crowd_of_equal_profiles(spark):
 @pytest.mark.parametrize("drivers", [1, 3])
 def test_few_drivers_have_few_peers(spark, drivers):
     found = peers.similar_drivers(drivers_with(spark, [(1, 1)] * drivers))
-    assert sorted_rows(found, "place", "distance") == sorted([(n, 0) for n in range(1, drivers)] * drivers)
+    places = [(place, 0) for place in range(1, drivers)]
+    assert sorted_rows(found, "place", "distance") == sorted(places * drivers)
 
 
 def spread(points: np.ndarray, groups: np.ndarray) -> np.ndarray:

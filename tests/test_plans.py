@@ -1,4 +1,4 @@
-"""The recipes for scale. Their limits are lowered so that small tables take the large-table paths."""
+"""The recipes for scale. Lowered limits send small tables down the paths for large ones."""
 
 import math
 import random
@@ -7,8 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.operators import incidents
-from fleetgauge.plans import components, ordering, proximity, skew, timeline, workspace
+from fleetgauge.plans import components, density, ordering, proximity, skew, timeline, workspace
 from fleetgauge.queries.catalog import QUERIES, stated_in_sql
 from fleetgauge.session import overridden
 from tests.building import loaded, position, report, rows, sorted_rows, values, write_tables
@@ -29,7 +28,7 @@ def physical_plan(result, capsys) -> str:
 @pytest.mark.parametrize("buckets", [2, 64, 8192])
 def test_positions_are_right_for_any_number_of_buckets(spark, monkeypatch, buckets):
     monkeypatch.setattr(ordering, "MIN_BUCKETS", buckets)
-    table = spark.range(5000, numPartitions=7).selectExpr("id", "nullif(id * 7919 % 13, 0) AS value")
+    table = spark.range(5000, numPartitions=7).selectExpr("id", "nullif(id * 79 % 13, 0) AS value")
     placed = ordering.with_position(table, ["value", "id"], 5000)
     expected = [(n, id_) for n, (_, id_) in enumerate(sorted_rows(table, "value", "id"), 1)]
     assert sorted_rows(placed, "position", "id") == expected
@@ -39,7 +38,8 @@ def test_a_common_value_is_numbered_by_many_tasks(spark):
     table = spark.range(30_000).withColumn("value", F.lit("same"))
     with overridden(spark, NO_ADAPTING):
         placed = ordering.with_position(table, ["value", "id"], 30_000)
-        loads = placed.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("position"))
+        tasks = placed.groupBy(F.spark_partition_id())
+        loads = tasks.agg(F.count("*").alias("n"), F.max("position"))
         assert max(row.n for row in loads.collect()) < 18_000
 
 
@@ -126,7 +126,7 @@ def black_spots_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", ["danger_zones", "incident_nearest_site"])
 def test_crowded_places_are_subdivided_without_error(spark, black_spots_dir, monkeypatch, name):
     monkeypatch.setattr(proximity, "POINTS_PER_BOX", 8)
-    monkeypatch.setattr(incidents, "SPOTS_PER_CLUMP", 5)
+    monkeypatch.setattr(density, "SPOTS_PER_CLUMP", 5)
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 50)
     assert_matches_sql(spark, name, black_spots_dir)
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetgauge.cli import STREAMING_JOBS
 from fleetgauge.queries import streams
 from fleetgauge.sources.daily_files import stream_records
 from fleetgauge.sources.keyed_table import KeyedTable
@@ -83,7 +84,9 @@ def test_ingest_adds_late_records_to_their_day_and_nothing_without_files(spark,
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_a_crash_around_an_upsert_counts_every_report_once(spark, tmp_path, monkeypatch, after_commit):
+def test_a_crash_around_an_upsert_loses_and_repeats_nothing(
+    spark, tmp_path, monkeypatch, after_commit
+):
     feed = Feed(spark, tmp_path, monitors.start_driver_summary)
     feed.deliver(report(0, speed=10))
     upsert = KeyedTable.upsert
@@ -113,6 +116,13 @@ def test_a_job_can_keep_running(spark, tmp_path):
         job.query.stop()
 
 
+@pytest.mark.parametrize("name", STREAMING_JOBS)
+def test_a_job_has_an_empty_result_until_something_arrives(spark, tmp_path, name):
+    watch, start = STREAMING_JOBS[name]
+    (tmp_path / "inbox").mkdir()
+    assert start(watch(spark, str(tmp_path / "inbox")), str(tmp_path / "job")).finish().isEmpty()
+
+
 def test_closed_windows_leave_the_state(spark, tmp_path):
     feed = Feed(spark, tmp_path, monitors.start_sliding_speed)
     feed.deliver(report(0, speed=10))
@@ -125,7 +135,8 @@ def test_copies_are_recognised_after_a_restart_and_then_forgotten(spark, tmp_pat
     feed.deliver(report(0, speed=1), report(86_399, speed=2))
     feed.deliver(report(0, speed=1, received_at=at(86_399.999)))
     assert sorted(values(feed.deliver(report(200_000, speed=3)), "speed")) == [1, 2, 3]
-    assert feed.state_rows() == 1
+    # Only the newest report is left, once in each of the two passes against copies.
+    assert feed.state_rows() == 2
 
 
 def test_a_late_report_joins_two_sessions_and_silence_closes_them(spark, tmp_path):
@@ -148,7 +159,8 @@ def test_an_alert_is_written_only_once_no_earlier_report_can_arrive(spark, tmp_p
     feed.deliver(report(0, overspeed="0", received_at=at(599)), other_vehicle(700, overspeed="1"))
     assert rows(feed.appended(), "alert_time", "speed") == [(at(0), None)]
     feed.deliver(
-        report(300, overspeed="1", speed=95, received_at=at(800)), other_vehicle(5000, overspeed="1")
+        report(300, overspeed="1", speed=95, received_at=at(800)),
+        other_vehicle(5000, overspeed="1"),
     )
     assert sorted_rows(feed.appended(), "driver_id", "alert_time", "speed") == [
         ("ann", at(0), None),
@@ -162,10 +174,12 @@ def test_a_pair_is_found_across_restarts_whichever_report_comes_first(spark, tmp
     feed = Feed(spark, tmp_path, events.start_overspeed_then_brake)
     feed.deliver(report(70, rapid_slowdown="1"))
     feed.deliver(*(report(t, overspeed="1", received_at=at(500)) for t in (9, 10, 10, 69, 70)))
-    pairs = feed.deliver(other_vehicle(9000, overspeed="1"), other_vehicle(9100, rapid_slowdown="1"))
+    pairs = feed.deliver(
+        other_vehicle(9000, overspeed="1"), other_vehicle(9100, rapid_slowdown="1")
+    )
     assert sorted(values(pairs, "gap_secs")) == [1.0, 60.0]
-    # The two newest reports are each held once against copies, and in three slots of the join.
-    assert feed.state_rows() == 5
+    # The two newest reports are each held twice against copies, and in three slots of the join.
+    assert feed.state_rows() == 7
 
 
 @pytest.mark.parametrize(

@@ -64,7 +64,7 @@ def test_the_latest_version_is_found_and_cannot_be_committed_twice(spark, tmp_pa
     for version in range(1, 12):
         assert folder.version() == version - 1
         folder.commit(version, {"n": version})
-    with pytest.raises(RuntimeError, match="Another writer"):
+    with pytest.raises(FileExistsError):
         folder.commit(11, {})
     assert folder.note(11) == {"n": 11}
 
