@@ -58,7 +58,8 @@ def matches_within(term: str | None, text: Column) -> Column:
 
 def _has_piece(text: Column, term: str) -> Column:
     """Whether ``text`` holds the term's longest stretch without wildcards: a cheap first test."""
-    return text.contains(F.lower(F.lit(max(_WILDCARD.split(term), key=len))))
+    piece = max(_WILDCARD.split(term), key=len)
+    return text.contains(F.lower(F.lit(piece))) if piece else F.lit(True)
 
 
 def _lowered(column: str) -> Column:

@@ -25,10 +25,11 @@ _POSITION = ("lat", "lon")
 
 def close_encounters(records: DataFrame, metres: float = 200, seconds: int = 30) -> DataFrame:
     """For each hard braking: the other vehicles that were close by at about the same time."""
-    located = _located(records.dropna(subset=["plate", "event_time"]))
+    identified = records.dropna(subset=["plate", "event_time"])
     slot_seconds = 2 * seconds
     sightings = (
-        located.groupBy("event_time", "plate", *_POSITION)
+        _located(identified)
+        .groupBy("event_time", "plate", *_POSITION)
         .agg(F.bool_or(is_set("rapid_slowdown")).alias("braked"))
         .select(
             F.col("plate").alias("other_plate"),
@@ -53,7 +54,7 @@ def close_encounters(records: DataFrame, metres: float = 200, seconds: int = 30)
         )
 
     return (
-        _per_braking(located, encounters, "plate", "event_time")
+        _per_braking(identified, encounters, "plate", "event_time")
         .where(F.isnotnull("other_plate"))
         .select("id", "plate", "event_time", "other_plate", "distance_m", "other_braked")
     )
@@ -61,15 +62,14 @@ def close_encounters(records: DataFrame, metres: float = 200, seconds: int = 30)
 
 def nearest_sites(records: DataFrame, metres: float = 500) -> DataFrame:
     """For each hard braking without a site: the site of the nearest report that names one."""
-    located = _located(records)
     named = (
-        located.where(F.isnotnull("site_name"))
+        _located(records.dropna(subset="site_name"))
         .groupBy(*_POSITION)
         .agg(F.min("site_name").alias("label"))
         .select("label", proximity.point().alias("there"))
     )
     answered = _per_braking(
-        located.where(F.isnull("site_name")),
+        records.where(F.isnull("site_name")),
         lambda spots: proximity.nearest_label(spots, named, metres, SAME_DISTANCE_M),
     )
     return answered.select("id", F.col("label").alias("nearest_site"), "distance_m")
@@ -81,9 +81,7 @@ def danger_zones(records: DataFrame, metres: float = 100, min_points: int = 5) -
     A braking is core if ``min_points`` lie within ``metres`` of it, border if only a core one does,
     and otherwise noise. A zone is named after its lowest core id.
     """
-    answered = _per_braking(
-        _located(records), lambda spots: density_clusters(spots, metres, min_points)
-    )
+    answered = _per_braking(records, lambda spots: density_clusters(spots, metres, min_points))
     role = F.when(F.col("core"), "core").when(~F.col("core"), "border").otherwise("noise")
     return answered.select(
         "id",
@@ -98,14 +96,15 @@ def _located(records: DataFrame) -> DataFrame:
 
 
 def _per_braking(
-    located: DataFrame, answer: Callable[[DataFrame], DataFrame], *also_by: str
+    records: DataFrame, answer: Callable[[DataFrame], DataFrame], *also_by: str
 ) -> DataFrame:
-    """The hard brakings, each joined to the rows that ``answer`` gives for its spot, if any.
+    """The located hard brakings, each joined to any rows that ``answer`` gives for its spot.
 
     A spot has its lowest id as ``spot``, its number of ``points`` and its point ``here``.
     """
     keys = [*_POSITION, *also_by]
-    brakings = store(located.where(is_set("rapid_slowdown")).select("id", *keys), "brakings")
+    located = _located(records.dropna(subset="rapid_slowdown"))
+    brakings = store(located.select("id", *keys), "brakings")
     spots = brakings.groupBy(*keys).agg(F.min("id").alias("spot"), row_count("points"))
     answers = spots.join(answer(spots.withColumn("here", proximity.point())), "spot", "left")
     return join_group_facts(brakings, answers, keys, "points", "id")

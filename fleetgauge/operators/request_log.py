@@ -4,7 +4,8 @@ The distinct searches of a log are compiled into predicates, `SEARCHES_PER_SCAN`
 of any length is worked off in such groups, and the records are never joined against it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
 from itertools import islice
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from fleetgauge.functions.search import matches_within, searched_text
 from fleetgauge.operators.browse import ascending_span
 from fleetgauge.plans.literals import small_table
 from fleetgauge.plans.ordering import with_position
-from fleetgauge.plans.workspace import new_folder
+from fleetgauge.plans.workspace import new_folder, store
 from fleetgauge.schema import SORT_COLUMNS, is_text
 
 SEARCHES_PER_SCAN = 32
@@ -24,17 +25,21 @@ SEARCHES_PER_SCAN = 32
 _PAGE_KEY = ["term", "order_by", "descending", "start", "length"]
 _PAGE_COLUMNS = (
     "term: string, order_by: string, descending: boolean, start: bigint, length: int,"
-    " records_total: bigint, records_filtered: bigint, listing: int, first: bigint, last: bigint"
+    " search: int, records_filtered: bigint, first: bigint, last: bigint"
 )
 
 
-class _Listing(NamedTuple):
-    """The matches of one term in one order. Its pages are ranges of it."""
+class _Search(NamedTuple):
+    """One term in one order. Its pages are ranges of its matches."""
 
     term: str
     order_by: str
     descending: bool
 
+    @classmethod
+    def of(cls, page: Row) -> "_Search":
+        return cls(page.term, page.order_by, page.descending)
+
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add ``valid`` and ``descending``, and turn a missing term into the empty one."""
@@ -61,11 +66,13 @@ def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     has no counts either.
     """
     checked = check_requests(requests)
-    pages = checked.where("valid").select(*_PAGE_KEY)
-    answers = _in_groups(pages, lambda group: _answer_pages(group, records))
-    answers = answers.withColumn("valid", F.lit(True))
-    return checked.join(answers, ["valid", *_PAGE_KEY], "left").select(
-        "request_id", "draw", "valid", "records_total", "records_filtered", "row_num", "id"
+    valid = checked.where("valid")
+    answers = _in_groups(valid.select(*_PAGE_KEY), lambda pages: _answer_pages(pages, records))
+    # An inner join can be broadcast or split on either side, so a huge page burdens no one task.
+    return (
+        valid.join(answers, _PAGE_KEY)
+        .unionByName(checked.where("NOT valid"), allowMissingColumns=True)
+        .select("request_id", "draw", "valid", "records_total", "records_filtered", "row_num", "id")
     )
 
 
@@ -73,18 +80,15 @@ def count_terms(requests: DataFrame, records: DataFrame) -> DataFrame:
     """``records_filtered`` and ``drivers`` that each distinct ``term`` of the log finds."""
 
     def count_group(group: list[Row]) -> DataFrame:
-        terms = [row.term for row in group]
-        numbers = [F.when(F.col(_hit(number)), number) for number in range(len(terms))]
+        terms = dict(enumerate(row.term for row in group))
         found = (
-            _with_hits(records, terms)
-            .select("driver_id", F.explode(F.array(*numbers).cast("array<int>")).alias("number"))
-            .where(F.isnotnull("number"))
-            .groupBy("number")
+            _with_search(records, terms)
+            .groupBy("search")
             .agg(row_count("records_filtered"), distinct_drivers())
         )
-        numbered = [{"number": number, "term": term} for number, term in enumerate(terms)]
-        listed = small_table(records.sparkSession, numbered, "number: int, term: string")
-        return listed.join(found, "number", "left").drop("number").fillna(0)
+        numbered = [{"search": number, "term": term} for number, term in terms.items()]
+        listed = small_table(records.sparkSession, numbered, "search: int, term: string")
+        return listed.join(found, "search", "left").drop("search").fillna(0)
 
     return _in_groups(check_requests(requests).select("term"), count_group)
 
@@ -96,100 +100,85 @@ def _in_groups(searches: DataFrame, answer: Callable[[list[Row]], DataFrame]) ->
     if len(head) <= SEARCHES_PER_SCAN:
         return answer(head)
     folder = new_folder(searches.sparkSession, "answers")
-    remaining: Iterator[Row] = searches.toLocalIterator()
+    remaining = searches.toLocalIterator()
     while group := list(islice(remaining, SEARCHES_PER_SCAN)):
         answer(group).write.mode("append").parquet(folder)
     return searches.sparkSession.read.parquet(folder)
 
 
-def _hit(number: int) -> str:
-    return f"_hit_{number}"
-
-
-def _with_hits(records: DataFrame, terms: Sequence[str]) -> DataFrame:
-    text = F.col("_text")
-    hits = {_hit(number): matches_within(term, text) for number, term in enumerate(terms)}
-    return records.withColumn("_text", searched_text()).withColumns(hits).drop("_text")
+def _with_search(records: DataFrame, terms: Mapping[int, str]) -> DataFrame:
+    """One copy of each record for every term that it matches, with its number as ``search``."""
+    hits = [F.when(matches_within(term, F.col("_text")), number) for number, term in terms.items()]
+    return (
+        records.withColumn("_text", searched_text())
+        .withColumn("search", F.explode(F.array(*hits).cast("array<int>")))
+        .where(F.isnotnull("search"))
+    )
 
 
 def _answer_pages(pages: list[Row], records: DataFrame) -> DataFrame:
-    """Lay all listings end to end in one ascending order, and fetch each page's span of it."""
-    terms = sorted({page.term for page in pages})
-    marked = _with_hits(records, terms)
-    hit_counts = [F.count_if(_hit(number)) for number in range(len(terms))]
-    total, *counts = marked.agg(row_count(), *hit_counts).first()
-    found = dict(zip(terms, counts))
-
-    filled = [page for page in pages if page.length > 0 and page.start < found[page.term]]
-    listings = sorted({_listing(page) for page in filled})
-    spans = {page: _span(page, listings, found) for page in filled}
-    described = [
-        {**page.asDict(), "records_total": total, "records_filtered": found[page.term]}
-        | spans.get(page, {})
-        for page in pages
-    ]
-    planned = small_table(records.sparkSession, described, _PAGE_COLUMNS)
+    """Lay the matches of all searches end to end in one order, and fetch each page's span of it."""
+    searches = dict(enumerate(sorted({_Search.of(page) for page in pages})))
+    # Numbering reads the matches several times. Those that take text matching are found only once.
+    costly = {number: search for number, search in searches.items() if search.term.strip("%_")}
+    entries = _entries(records, {n: search for n, search in searches.items() if n not in costly})
+    if costly:
+        entries = entries.union(store(_entries(records, costly), "matches"))
+
+    sizes = Counter(dict(entries.groupBy("search").count().collect()))
+    planned = _planned(pages, searches, sizes)
+    table = small_table(records.sparkSession, planned, _PAGE_COLUMNS)
+    table = table.withColumn("records_total", F.lit(records.count()).cast("bigint"))
     heading = [*_PAGE_KEY, "records_total", "records_filtered"]
-    nothing = F.lit(None).cast("bigint")
-    empty = planned.where(F.isnull("listing")).select(
-        *heading, nothing.alias("row_num"), nothing.alias("id")
+    empty_pages = table.where("first IS NULL").selectExpr(
+        *heading, "bigint(NULL) AS row_num", "bigint(NULL) AS id"
     )
-    if not filled:
-        return empty
-
-    placed = with_position(
-        _listing_entries(marked, listings, terms),
-        ["listing", "number", "text", "tie"],
-        size=sum(found[listing.term] for listing in listings),
-        spans=[(span["first"], span["last"]) for span in spans.values()],
-        draw_by=["id"],
-    )
-    descending, position = F.col("descending"), F.col("position")
-    on_page = F.when(descending, F.col("last") - position).otherwise(position - F.col("first"))
+    spans = [(page["first"], page["last"]) for page in planned if "first" in page]
+    if not spans:
+        return empty_pages
+
+    order = ["search", "number", "text", "tie"]
+    on_page = F.expr("if(descending, last - position, position - first)")
     return (
-        placed.join(F.broadcast(planned), "listing")
-        .where(position.between(F.col("first"), F.col("last")))
+        with_position(entries, order, sizes.total(), spans, draw_by=["id"])
+        .join(F.broadcast(table), "search")
+        .where("position BETWEEN first AND last")
         .select(*heading, (F.col("start") + on_page + 1).alias("row_num"), "id")
-        .unionByName(empty)
+        .union(empty_pages)
     )
 
 
-def _listing(page: Row) -> _Listing:
-    return _Listing(page.term, page.order_by, page.descending)
+def _planned(pages: list[Row], searches: Mapping[int, _Search], sizes: Counter) -> list[dict]:
+    """Each page with its count and, unless it is empty, its ``first`` and ``last`` position."""
+    numbers = {search: number for number, search in searches.items()}
+    planned = []
+    for page in pages:
+        number = numbers[_Search.of(page)]
+        plan = {**page.asDict(), "search": number, "records_filtered": sizes[number]}
+        if page.length > 0 and page.start < sizes[number]:
+            before = sum(sizes[earlier] for earlier in range(number))
+            first, last = ascending_span(page.start, page.length, sizes[number], page.descending)
+            plan |= {"first": before + first, "last": before + last}
+        planned.append(plan)
+    return planned
 
 
-def _span(page: Row, listings: list[_Listing], found: dict[str, int]) -> dict[str, int]:
-    """Where a page lies in the common order."""
-    listing = listings.index(_listing(page))
-    before = sum(found[earlier.term] for earlier in listings[:listing])
-    first, last = ascending_span(page.start, page.length, found[page.term], page.descending)
-    return {"listing": listing, "first": before + first, "last": before + last}
+def _entries(records: DataFrame, searches: Mapping[int, _Search]) -> DataFrame:
+    """One row per search and match. Its sort value is a ``number`` or a ``text``."""
 
+    def among(numbers: Iterable[int]) -> Column:
+        return F.col("search").isin(list(numbers))
 
-def _listing_entries(marked: DataFrame, listings: list[_Listing], terms: list[str]) -> DataFrame:
-    """One row per listing and match. Its sort value is a ``number`` or a ``text``."""
-    listing = F.col("listing")
-    member = [
-        F.when(F.col(_hit(terms.index(entry.term))), place) for place, entry in enumerate(listings)
-    ]
     numbers, texts = [F.lit(None).cast("bigint")], [F.lit(None).cast("string")]
-    for column in sorted({entry.order_by for entry in listings}):
-        users = [place for place, entry in enumerate(listings) if entry.order_by == column]
-        choices = texts if is_text(column) else numbers
-        choices.append(F.when(listing.isin(users), _sort_value(column)))
-    descending = listing.isin([place for place, entry in enumerate(listings) if entry.descending])
-    return (
-        marked.withColumn("listing", F.explode(F.array(*member)))
-        .where(listing.isNotNull())
-        .select(
-            "id",
-            listing,
-            F.coalesce(*numbers).alias("number"),
-            F.coalesce(*texts).alias("text"),
-            F.when(descending, F.bitwise_not("id")).otherwise(F.col("id")).alias("tie"),
-        )
+    for column in sorted({search.order_by for search in searches.values()}):
+        sorts_by_it = among(n for n, search in searches.items() if search.order_by == column)
+        value = F.unix_micros(column) if column == "event_time" else F.col(column)
+        (texts if is_text(column) else numbers).append(F.when(sorts_by_it, value))
+    descending = among(n for n, search in searches.items() if search.descending)
+    return _with_search(records, {n: search.term for n, search in searches.items()}).select(
+        "id",
+        "search",
+        F.coalesce(*numbers).alias("number"),
+        F.coalesce(*texts).alias("text"),
+        F.when(descending, F.bitwise_not("id")).otherwise(F.col("id")).alias("tie"),
     )
-
-
-def _sort_value(column: str) -> Column:
-    return F.unix_micros(column) if column == "event_time" else F.col(column)

@@ -17,6 +17,7 @@ from fleetgauge.functions.clock import (
 )
 from fleetgauge.functions.measures import MAX_PLAUSIBLE_SPEED, has_plausible_speed, is_set
 from fleetgauge.plans import timeline
+from fleetgauge.plans.evaluation import evaluated_once
 from fleetgauge.plans.workspace import store
 from fleetgauge.schema import TRACK
 
@@ -79,6 +80,34 @@ def position_jumps(records: DataFrame, max_kmh: float = MAX_DRIVABLE_KMH) -> Dat
     )
 
 
+def speedometer_check(records: DataFrame, tolerance: float = 0.2, min_km: float = 10) -> DataFrame:
+    """Per vehicle: the distance that its speeds add up to, against that between its positions.
+
+    Every average rests on the reported speeds. A vehicle is ``suspect`` if, over at least
+    ``min_km`` by either measure, they differ from the positions by more than ``tolerance``.
+    """
+    # Over longer steps, bends make the straight line much shorter than the road.
+    readings = (
+        track_blocks(records, ahead=MINUTE)
+        .where(has_plausible_speed() & geo.has_valid_position())
+        .withColumn("fix", fix())
+    )
+    by_speed, by_position = F.sum(_step_km()), F.sum("km")
+    differs = F.abs(by_speed - by_position) > tolerance * by_position
+    return (
+        timeline.with_next(readings, TRACK, ["speed", "fix"], MINUTE)
+        .withColumn("km", evaluated_once(leg_km("fix", "next.fix")))
+        .where(F.isnotnull("km"))
+        .groupBy("plate")
+        .agg(
+            F.count("*").alias("legs"),
+            by_speed.alias("speedometer_km"),
+            by_position.alias("position_km"),
+            ((F.greatest(by_speed, by_position) >= min_km) & differs).alias("suspect"),
+        )
+    )
+
+
 def harsh_speed_changes(records: DataFrame, kmh_per_sec: float = 10) -> DataFrame:
     """Sudden changes between successive speeds, and whether the unit ``flagged`` them."""
     longest_change = int(MAX_PLAUSIBLE_SPEED / kmh_per_sec) + 1
@@ -148,9 +177,8 @@ def time_in_speed_bands(records: DataFrame, width: int = 10) -> DataFrame:
 
 def behaviour_per_100km(records: DataFrame) -> DataFrame:
     """Per driver: the distance that follows from their speeds, and dangerous reports per 100 km."""
-    mean_speed = (F.col("speed").cast("double") + F.col("next.speed")) / 2
     measurable = has_plausible_speed() & has_plausible_speed("next.speed")
-    distance = F.sum(F.when(measurable, mean_speed * _step_seconds() / HOUR).otherwise(0))
+    distance = F.sum(F.when(measurable, _step_km()).otherwise(0))
     rates = [
         F.try_divide(100 * F.count(flag), distance).alias(f"{flag}_per_100km")
         for flag in ("rapid_speedup", "rapid_slowdown", "overspeed")
@@ -186,5 +214,10 @@ def _steps(records: DataFrame, among: Column | str = "true") -> DataFrame:
     return timeline.with_next(blocks, TRACK, ["speed"], MAX_GAP_SECONDS)
 
 
+def _step_km() -> Column:
+    mean_speed = (F.col("speed").cast("double") + F.col("next.speed")) / 2
+    return mean_speed * _step_seconds() / HOUR
+
+
 def _step_seconds() -> Column:
     return seconds_between("event_time", "next.event_time")

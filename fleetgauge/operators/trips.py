@@ -1,10 +1,12 @@
-"""Runs of successive reports: trips, episodes of lasting behaviour and spells at the wheel."""
+"""Runs of successive reports: trips, stops, behaviour episodes and spells at the wheel."""
+
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import geo
-from fleetgauge.functions.clock import seconds_between, time_slot
+from fleetgauge.functions.clock import MINUTE, seconds_between, time_slot
 from fleetgauge.functions.measures import is_set, max_speed
 from fleetgauge.operators.tracks import MAX_GAP_SECONDS, fix, leg_km, track_blocks
 from fleetgauge.plans import timeline
@@ -17,11 +19,10 @@ _TRIPS = timeline.Runs(
     ["event_time"],
     lambda a, b: seconds_between(a["event_time"], b["event_time"]) <= MAX_GAP_SECONDS,
 )
-_EPISODES = timeline.Runs(
-    [*TRACK, "behaviour"],
-    ["event_time", "next_time"],
-    lambda a, b: a["next_time"] == b["event_time"],
+_STOPS = timeline.Runs(
+    TRACK, ["event_time", "next_time"], lambda a, b: a["next_time"] == b["event_time"]
 )
+_EPISODES = replace(_STOPS, keys=[*TRACK, "behaviour"])
 _ASSIGNMENTS = timeline.Runs(["plate"], ["driver_id"], lambda a, b: a == b)
 
 
@@ -135,6 +136,36 @@ def behaviour_episodes(records: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_stops(records: DataFrame, min_seconds: int = MINUTE) -> DataFrame:
+    """The spells of at least ``min_seconds`` in which a vehicle stood still but kept reporting.
+
+    ``site_name`` is the last one reported meanwhile. ``ended_trip`` tells parking from waiting.
+    """
+    blocks = track_blocks(records, ahead=MAX_GAP_SECONDS)
+    standing = (
+        timeline.with_next(blocks, TRACK, [], MAX_GAP_SECONDS)
+        .where(F.col("speed") == 0)
+        .withColumn("next_time", F.col("next.event_time"))
+    )
+    pieces = _STOPS.pieces(
+        _STOPS.cut(standing),
+        _latest("site_name", "event_time").alias("site_name"),
+        F.bool_or(F.isnull("next_time")).alias("ended_trip"),
+    )
+    return (
+        pieces.groupBy(*_STOPS.run)
+        .agg(
+            F.max("last_time").alias("end_time"),
+            seconds_between("start_time", F.max("last_time")).alias("secs"),
+            F.sum("records").alias("records"),
+            _latest("site_name", "first_time").alias("site_name"),
+            F.bool_or("ended_trip").alias("ended_trip"),
+        )
+        .where(F.col("secs") >= min_seconds)
+        .drop("lane")
+    )
+
+
 def vehicle_assignments(records: DataFrame) -> DataFrame:
     """Who drove each vehicle, as periods without gap or overlap. The last has no ``valid_to``."""
     blocks = timeline.blocks_of(records.dropna(subset="driver_id"), ["plate"])

@@ -60,7 +60,8 @@ def with_cubes_near(rows: DataFrame, at: str, side: float, radius: float) -> Dat
         low, high = (f"floor(({at}.{axis} {sign} {radius!r}d) / {side!r}d)" for sign in "-+")
         rows = rows.withColumn(f"_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
     indices = [f"_{axis}" for axis in _AXES]
-    return rows.withColumn("cube", _cube_id(indices)).drop(*indices)
+    # Spark's size estimate overlooks the copies, and it might broadcast them without the hint.
+    return rows.withColumn("cube", _cube_id(indices)).drop(*indices).hint("merge")
 
 
 def pairs_within(probes: DataFrame, targets: DataFrame, radius: float, *also_on: str) -> DataFrame:

@@ -30,6 +30,29 @@ FROM numbered LEFT JOIN legs USING (id) GROUP BY driver_id, plate, trip
 """
 
 
+def vehicle_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and for how long vehicles stood still for a minute or more while reporting."""
+    return runs.vehicle_stops(driving_records(spark, data_dir))
+
+
+VEHICLE_STOPS_SQL = f"""
+SELECT driver_id, plate, min(event_time) AS start_time, max(event_time) AS end_time,
+    {sql.seconds("start_time", "end_time")} AS secs, count(*) AS records,
+    arg_max(site_name, event_time) AS site_name, end_time = max(trip_end) AS ended_trip
+FROM (
+    SELECT *, count(*) FILTER (speed IS DISTINCT FROM 0) OVER {sql.ALONG_TRACK} AS moves,
+        max(event_time) OVER (PARTITION BY driver_id, plate, trip) AS trip_end
+    FROM {sql.TRIPS})
+WHERE speed = 0 GROUP BY driver_id, plate, trip, moves HAVING secs >= 60
+"""
+
+
+def trip_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route that each trip follows, and how much of its path lies on it."""
+    followed = routes.trip_routes(driving_records(spark, data_dir))
+    return followed.select("trip_id", *runs.TRIP, "distance_km", "route_id", "route_share")
+
+
 def common_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that several trips follow, compared by speed and dangerous behaviour."""
     return routes.common_routes(driving_records(spark, data_dir))

@@ -152,6 +152,24 @@ FROM fixes a JOIN fixes b ON a.id = b.previous_id WHERE implied_kmh > 300
 """
 
 
+def speedometer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's reported speeds against its positions, to find faulty or tampered units."""
+    return tracks.speedometer_check(driving_records(spark, data_dir))
+
+
+SPEEDOMETER_CHECK_SQL = f"""
+WITH fixes AS (
+    SELECT *, {sql.DEGREES}, lead(id) OVER {sql.ALONG_TRACK} AS next_id, {sql.UNTIL_NEXT} AS secs
+    FROM {sql.TRACKS} WHERE {sql.PLAUSIBLE} AND {sql.VALID_POSITION})
+SELECT a.plate, count(*) AS legs, sum((a.speed + b.speed) / 2 * a.secs / 3600) AS speedometer_km,
+    sum({sql.metres("a", "b")}) / 1000 AS position_km,
+    greatest(speedometer_km, position_km) >= 10
+        AND abs(speedometer_km - position_km) > 0.2 * position_km AS suspect
+FROM fixes a JOIN fixes b ON a.next_id = b.id
+WHERE a.secs <= 60 AND 3.6 * {sql.metres("a", "b")} / a.secs <= 300 GROUP BY a.plate
+"""
+
+
 def plate_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that report under several drivers at once: a cloned plate or a wrong login."""
     return vehicles.plate_overlaps(driving_records(spark, data_dir))

@@ -50,12 +50,16 @@ SPEED_SERIES_JSON_SQL = sql.charts("driving_records")
 
 
 def daily_speed_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily speeds of all but the newest file, apply that file and show what changed."""
+    """Store the daily speeds of all but the newest file, apply that file and show what changed.
+
+    The newest file is offered twice, as after a retry, and counts once.
+    """
     records = driving_records(spark, data_dir)
     newest = records.agg(F.max("file_day")).first()[0]
     stored = StoredDailySpeeds(spark, new_folder(spark, "daily-speeds"))
     stored.merge(records.where(F.col("file_day") < newest), "earlier files")
-    stored.merge(records.where(F.col("file_day") == newest), str(newest))
+    for _ in range(2):
+        stored.merge(records.where(F.col("file_day") == newest), str(newest))
     return stored.latest_changes()
 
 

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STATE = "org.apache.spark.sql.execution.streaming.state"
+
 # These can only be set before Spark starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +22,9 @@ SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # State per driver and vehicle outgrows the heap of an executor long before its disk.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM lower-cases all of Unicode too, and needs no seconds to load its tables.
@@ -30,6 +35,8 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
     "spark.ui.showConsoleProgress": "false",
+    # Small files are worth splitting when there is no network to cross.
+    "spark.sql.files.openCostInBytes": "512k",
     # The default manager starts a process for every rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"

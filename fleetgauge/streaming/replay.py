@@ -4,6 +4,7 @@ The archive is delivered unchanged, in order and in instalments. The job is star
 checkpoint for each, just as a scheduled job would be.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,25 +18,29 @@ from fleetgauge.streaming.running import RunningJob
 
 Job = Callable[[DataFrame, str], RunningJob]
 
+# An instalment is one batch, so a large archive is cut finer to keep the working state small.
+MIN_INSTALMENTS = 2
+ROWS_PER_STATE_PARTITION = 500_000
+
 # When input runs out, Spark spends one more batch on expiring state. Between instalments the next
 # batch does that anyway.
 _EXPIRE_WHEN_IDLE = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-def replay_daily_files(lines: DataFrame, start: Job, instalments: int = 2) -> DataFrame:
+def replay_daily_files(lines: DataFrame, start: Job) -> DataFrame:
     """The result of a job after the archived ``lines`` have arrived as files, oldest day first."""
     order = F.unix_date("file_day")
-    return _replay(lines, order, write_daily_files, stream_records, start, instalments)
+    return _replay(lines, order, write_daily_files, stream_records, start)
 
 
-def replay_live_feed(reports: DataFrame, start: Job, instalments: int = 2) -> DataFrame:
+def replay_live_feed(reports: DataFrame, start: Job) -> DataFrame:
     """The result of a job after the recorded ``reports`` have arrived as they were received."""
 
     def deliver(instalment: DataFrame, inbox: str) -> None:
         instalment.write.mode("append").parquet(inbox)
 
     order = F.unix_micros("received_at")
-    return _replay(reports, order, deliver, stream_reports, start, instalments)
+    return _replay(reports, order, deliver, stream_reports, start)
 
 
 def _replay(
@@ -44,11 +49,12 @@ def _replay(
     deliver: Callable[[DataFrame, str], None],
     watch: Callable[[SparkSession, str], DataFrame],
     start: Job,
-    instalments: int,
 ) -> DataFrame:
     spark = archive.sparkSession
     inbox, folder = new_folder(spark, "inbox"), new_folder(spark, "job")
-    first, last = archive.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order))).first()
+    first, last, size = archive.agg(F.min(order), F.max(order), F.count("*")).fillna(0).first()
+    capacity = ROWS_PER_STATE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    instalments = max(MIN_INSTALMENTS, math.ceil(size / capacity))
     bounds = sorted({first + (last + 1 - first) * n // instalments for n in range(instalments + 1)})
     for since, until in zip(bounds, bounds[1:]):
         deliver(archive.where((order >= since) & (order < until)), inbox)

@@ -32,13 +32,14 @@ TINY_FILES = {
 def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and summer time: results must still be UTC."""
     settings = {
+        "spark.master": "local[8, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
     }
-    session = local_session(4, settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

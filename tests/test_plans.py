@@ -5,11 +5,14 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from fleetgauge.operators import behaviour, speed, summary
 from fleetgauge.plans import components, density, ordering, proximity, skew, timeline, workspace
 from fleetgauge.queries.catalog import QUERIES, stated_in_sql
 from fleetgauge.session import overridden
+from fleetgauge.sources.tables import driving_records
 from tests.building import loaded, position, report, rows, sorted_rows, values, write_tables
 from tests.comparing import assert_same_table, run_sql
 
@@ -73,6 +76,7 @@ def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, name):
         "position_jumps",
         "trips",
         "vehicle_assignments",
+        "vehicle_stops",
     ],
 )
 def test_the_length_of_a_block_changes_no_result(spark, awkward_dir, monkeypatch, name):
@@ -158,6 +162,40 @@ def test_an_early_page_needs_no_shuffle(spark, fleet_dir, capsys):
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "analysis"),
+    [
+        ("driver_risk_ranking", summary.risk_ranking),
+        ("daily_speed_sorted", speed.numbered_daily_speed),
+        ("behaviour_sequences", behaviour.frequent_sequences),
+    ],
+)
+def test_tasks_that_fail_midway_change_no_result(spark, awkward_dir, name, analysis):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    records = driving_records(spark, awkward_dir).repartition(2, "id")
+    result = analysis(records.mapInArrow(fail_once, records.schema))
+    assert_same_table(result, run_sql(stated_in_sql(name), awkward_dir))
+
+
+def test_adaptive_execution_splits_a_crowded_cube(spark, capsys):
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    crowd = spark.range(20_000).selectExpr("10 + id / 1e9 AS lat", "10d AS lon")
+    probe = crowd.where("lat = 10").select(proximity.point().alias("here"))
+    with overridden(spark, tiny_partitions):
+        pairs = proximity.pairs_within(probe, crowd.select(proximity.point().alias("there")), 100)
+        assert pairs.toArrow().num_rows == 20_000
+        assert "skew=true" in physical_plan(pairs, capsys)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     stored = workspace.store(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())

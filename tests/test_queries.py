@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetgauge.queries.catalog import QUERIES, stated_in_sql
@@ -9,13 +11,31 @@ WITH_SQL = [name for name in QUERIES if stated_in_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-@pytest.mark.parametrize("tables", ["fleet_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def folders(fleet_dir, awkward_dir, empty_dir):
+    return {"fleet": fleet_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """Run the selected cases side by side, since one small query leaves most cores idle."""
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["fleet", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_gives_the_rows_of_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(stated_in_sql(name), data_dir))
+def test_query_gives_the_rows_of_its_sql(results, folders, name, tables):
+    assert_same_table(results[name, tables].result(), run_sql(stated_in_sql(name), folders[tables]))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_other_queries_give_no_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
