@@ -6,7 +6,7 @@ Krause, KDD 2018), and only the best start is refined on Spark over every driver
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.chance import lot
@@ -26,25 +26,32 @@ def style_clusters(records: DataFrame, styles: int = 4) -> DataFrame:
     """Each driver's ``style`` and the ``distance`` to that style's mean profile."""
     profiles = driver_profiles(records).rows
     centres = _best_start(*_weighted_sample(profiles), styles)
+    style, used = F.lit(0), 0
     for _ in range(MAX_PASSES):
-        styled = profiles.withColumn("style", _nearest(centres))
-        groups = styled.groupBy("style").agg(
-            row_count("drivers"),
-            F.sum(_squared_distances(centres)[F.col("style")]).alias("cost"),
-            F.array(*map(F.avg, BEHAVIOURS)).alias("mean"),
-        )
-        cost = gain = 0.0
-        for group in groups.collect():
-            cost += group.cost
-            gain += group.drivers * np.sum((centres[group.style] - group.mean) ** 2)
-            centres[group.style] = group.mean
-        if gain <= MIN_GAIN * max(cost, 1):
+        nearest = _nearest(centres)
+        groups = _groups(profiles.withColumn("style", nearest), centres)
+        if len(groups) < used:
+            # A style has lost all its drivers, so the grouping before this one stands.
+            break
+        style, used = nearest, len(groups)
+        gain = sum(row.drivers * np.sum((centres[row.style] - row.mean) ** 2) for row in groups)
+        for row in groups:
+            centres[row.style] = row.mean
+        if gain <= MIN_GAIN * max(sum(row.cost for row in groups), 1):
             break
     # The last digits depend on the order in which tasks finish, and reruns should agree.
     distance = F.round(F.sqrt(_squared_distances(centres)[F.col("style")]), 8)
+    styled = profiles.withColumn("style", style)
     return styled.select("driver_id", "records", "style", distance.alias("distance"))
 
 
+def _groups(styled: DataFrame, centres: np.ndarray) -> list[Row]:
+    """Per style: its ``drivers``, their ``cost`` at its centre and their ``mean`` profile."""
+    cost = F.sum(_squared_distances(centres)[F.col("style")]).alias("cost")
+    mean = F.array(*map(F.avg, BEHAVIOURS)).alias("mean")
+    return styled.groupBy("style").agg(row_count("drivers"), cost, mean).collect()
+
+
 def _squared_distances(centres: np.ndarray) -> Column:
     return F.array(*map(squared_distance, centres))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_text
@@ -67,7 +67,8 @@ def record_counts(records: DataFrame, term: str | None = None) -> DataFrame:
 
 def sort_records(records: DataFrame, order_by: str, descending: bool = False) -> DataFrame:
     """Sort by one column. Nulls count as lowest, and ties go by ascending ``id``."""
-    return records.orderBy(*_order(order_by, descending))
+    _check_sort_column(order_by)
+    return records.orderBy(F.desc(order_by) if descending else F.asc(order_by), "id")
 
 
 def with_row_number(records: DataFrame, order_by: str, descending: bool = False) -> DataFrame:
@@ -95,14 +96,11 @@ def page(
     records as ``size`` if it is known.
     """
     _check_paging(start, length)
-    order = _order(order_by, descending)
     if start + length <= SHALLOW_PAGE_ROWS:
-        head = records.orderBy(*order).limit(start + length)
-        row_num = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return row_range(head.select(row_num.alias("row_num"), "*"), start, length)
+        return row_range(_top(records, order_by, descending, start + length), start, length)
     size = records.count() if size is None else size
     if length == 0 or start >= size:
-        return page(records, order_by, descending, start=0, length=0)
+        return _top(records, order_by, descending, 0)
     span = ascending_span(start, length, size, descending)
     return _numbered(records, order_by, descending, size, [span])
 
@@ -160,6 +158,18 @@ def browse_response(
     )
 
 
+def _top(records: DataFrame, order_by: str, descending: bool, count: int) -> DataFrame:
+    """The first ``count`` records, which are few enough to be numbered in one array."""
+    entry = F.struct(order_by, _tie(descending), F.struct(*records.columns).alias("record"))
+    return (
+        sort_records(records, order_by, descending)
+        .limit(count)
+        .agg(F.sort_array(F.collect_list(entry), asc=not descending).alias("entries"))
+        .select(F.posexplode("entries.record").alias("index", "record"))
+        .select((F.col("index") + 1).cast("bigint").alias("row_num"), "record.*")
+    )
+
+
 def _numbered(
     records: DataFrame,
     order_by: str,
@@ -168,16 +178,14 @@ def _numbered(
     spans: Sequence[tuple[int, int]] = (),
 ) -> DataFrame:
     _check_sort_column(order_by)
-    # Inverting the id keeps ties ascending when the order is read backwards.
-    keyed = records.withColumn("_tie", F.bitwise_not("id") if descending else F.col("id"))
-    placed = with_position(keyed, [order_by, "_tie"], size, spans)
+    placed = with_position(records.select("*", _tie(descending)), [order_by, "_tie"], size, spans)
     row_num = size + 1 - F.col("position") if descending else F.col("position")
     return placed.select(row_num.alias("row_num"), *records.columns)
 
 
-def _order(order_by: str, descending: bool) -> list[Column]:
-    _check_sort_column(order_by)
-    return [F.desc(order_by) if descending else F.asc(order_by), F.asc("id")]
+def _tie(descending: bool) -> Column:
+    """A second sort key that keeps ids ascending even when the whole order is read backwards."""
+    return (F.bitwise_not("id") if descending else F.col("id")).alias("_tie")
 
 
 def _check_sort_column(order_by: str) -> None:

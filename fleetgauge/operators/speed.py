@@ -66,11 +66,12 @@ def speed_trend(records: DataFrame) -> DataFrame:
         return measures.rounded_mean(total, readings)
 
     daily = store(daily_speed_totals(records.dropna(subset="event_time")), "daily")
-    one_row_per_day = daily.groupBy("day").agg(
+    # One row per calendar day, however large the fleet, so it is safe to broadcast.
+    fleet = daily.groupBy("day").agg(
         measures.rounded_mean(F.sum("speed_sum"), F.sum("speed_readings")).alias("fleet_avg_speed")
     )
     calendar = Window.partitionBy("driver_id").orderBy(F.unix_date("day"))
-    return daily.join(F.broadcast(one_row_per_day), "day").select(
+    return daily.join(F.broadcast(fleet), "day").select(
         *DRIVER_DAY,
         measures.average_of_totals(),
         mean_over(calendar.rangeBetween(-1, -1)).alias("previous_day_avg_speed"),

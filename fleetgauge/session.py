@@ -27,8 +27,6 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM lower-cases all of Unicode too, and needs no seconds to load its tables.
-    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 LOCAL_SETTINGS = {

@@ -66,7 +66,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def stream_records(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
     """Watch ``path`` and stream ``file_day`` and the 19 fields of the files that arrive.
 
-    ``max_batch_bytes`` works a backlog off in several batches, oldest files first.
+    ``max_batch_bytes`` works a backlog off in several batches, by the files' modification times.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if max_batch_bytes is not None:

@@ -33,7 +33,8 @@ class VersionedFolder:
     def note(self, version: int) -> dict:
         """What was committed as ``version``."""
         if self._lacks(version):
-            raise FileNotFoundError(f"Nothing is published at {self.path} as version {version}.")
+            missing = f"no version {version}" if version else "no published output"
+            raise FileNotFoundError(f"There is {missing} at {self.path}.")
         return json.loads(files.read_text(self._spark, self._note_path(version)))
 
     def commit(self, version: int, note: dict) -> None:

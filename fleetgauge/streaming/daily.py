@@ -14,7 +14,8 @@ def monitor_speed(records: DataFrame, late_days: int = 1) -> DataFrame:
     """The running average speed per driver and UTC day.
 
     A record counts if its file is dated at most ``late_days`` after it, and not before it. A day's
-    state is dropped once the files have moved on further than that.
+    state is dropped once the files have moved on further than that, so files must arrive in the
+    order of their days.
     """
     return (
         records.where(F.datediff("file_day", utc_day()).between(0, late_days))

@@ -248,15 +248,17 @@ def test_forecasts_cover_the_drivers_with_a_history(spark, data_dir):
     assert found["forecast_speed"].between(0, 250).all()
 
 
-def test_the_forecast_beats_the_plain_ones_without_seeing_its_day(spark, large_fleet_dir):
-    history, actual = daily_means(large_fleet_dir)
+@pytest.mark.parametrize("tables", ["fleet_dir", "large_fleet_dir"])
+def test_the_forecast_beats_the_plain_ones_without_seeing_its_day(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    history, actual = daily_means(folder)
     drivers = history.groupby("driver_id")
     baselines = [
         drivers["speed"].first(),
         drivers["total"].sum() / drivers["readings"].sum(),
         history["total"].sum() / history["readings"].sum(),
     ]
-    records = driving_records(spark, large_fleet_dir)
+    records = driving_records(spark, folder)
     found = indexed(forecast.daily_speed_forecast(records), "driver_id")["forecast_speed"]
     assert (found - actual).abs().mean() < min((b - actual).abs().mean() for b in baselines)
 
