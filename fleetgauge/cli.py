@@ -7,11 +7,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.jobs import dashboard
+from fleetgauge.jobs import dashboard, extracts
 from fleetgauge.jobs.incremental import StoredDailySpeeds, StoredSummary
 from fleetgauge.operators.browse import browse_response
 from fleetgauge.operators.speed import speed_series
 from fleetgauge.operators.summary import driver_summary
+from fleetgauge.plans.workspace import store
 from fleetgauge.queries.catalog import QUERIES
 from fleetgauge.schema import BROWSE_COLUMNS
 from fleetgauge.session import build_session
@@ -51,6 +52,12 @@ def browse(spark: SparkSession, args: argparse.Namespace) -> None:
     print(response.select(to_json(F.struct("*"))).first()[0])
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write all matches of a search in a refreshed dashboard's records as ordered CSV files."""
+    records = dashboard.read_published_records(spark, args.dashboard)
+    extracts.export_search(records, args.output, args.term, args.order_by, args.descending)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the driver summary of a folder of daily files as CSV."""
     dashboard.write_report(driver_summary(read_records(spark, args.input)), args.output)
@@ -78,6 +85,14 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     start(stream, args.output, every=args.every).query.awaitTermination()
 
 
+def compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume comparing the live feed's speeds with a refreshed dashboard's records."""
+    history = dashboard.read_published_records(spark, args.dashboard)
+    usual = store(monitors.usual_top_speeds(history), "usual-speeds")
+    stream = stream_reports(spark, args.input, args.max_batch_bytes)
+    monitors.start_speed_vs_history(stream, args.output, usual, args.every).query.awaitTermination()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = QUERIES[args.name](spark, args.data)
@@ -104,19 +119,21 @@ def build_parser() -> argparse.ArgumentParser:
     command(merge, "delivery", "input", "output")
 
     browsing = command(browse, "dashboard")
-    browsing.add_argument("--term", help="text to find; %% and _ are wildcards")
-    browsing.add_argument("--order-by", default="id", choices=BROWSE_COLUMNS, metavar="COLUMN")
-    browsing.add_argument("--descending", action="store_true")
+    for searching in (browsing, command(export, "dashboard", "output")):
+        searching.add_argument("--term", help="text to find; %% and _ are wildcards")
+        searching.add_argument("--order-by", default="id", choices=BROWSE_COLUMNS, metavar="COLUMN")
+        searching.add_argument("--descending", action="store_true")
     browsing.add_argument("--start", type=int, default=0, help="records to skip")
     browsing.add_argument("--length", type=int, default=10, help="records to show")
     browsing.add_argument("--draw", type=int, help="a counter that the response echoes")
 
     watching = command(watch)
     watching.add_argument("job", choices=STREAMING_JOBS, metavar="job", help="%(choices)s")
-    watching.add_argument("input")
-    watching.add_argument("output")
-    watching.add_argument("--every", help="such as '1 minute'; without it, stop when up to date")
-    watching.add_argument("--max-batch-bytes", type=int)
+    for streaming in (watching, command(compare, "dashboard")):
+        streaming.add_argument("input")
+        streaming.add_argument("output")
+        streaming.add_argument("--every", help="such as '1 minute'; without it, stop when done")
+        streaming.add_argument("--max-batch-bytes", type=int, help="split a backlog into batches")
 
     querying = command(query)
     querying.add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")

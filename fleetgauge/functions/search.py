@@ -73,7 +73,7 @@ def _field_tests(term: str, columns: Sequence[str], literal: bool) -> dict[str,
     if literal or not _WILDCARD.search(term):
         needle = F.lower(F.lit(term))
         return {column: _lowered(column).contains(needle) for column in columns}
-    pattern = F.lower(F.lit(_wildcard_regex(term)))
+    pattern = F.lit(_wildcard_regex(term.lower()))
     texts = {column: _lowered(column) for column in columns}
     return {name: _has_piece(text, term) & F.rlike(text, pattern) for name, text in texts.items()}
 

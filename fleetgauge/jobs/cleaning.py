@@ -1,6 +1,6 @@
 """Jobs that separate usable input from the rest and write both.
 
-The input is checked once and written in a single pass, partitioned by its verdict, so every row
+The input is checked once and written in a single pass, partitioned by its status, so every row
 lands on exactly one side.
 """
 
@@ -14,7 +14,7 @@ from fleetgauge.schema import RECORD_FIELDS
 
 
 class Sorted(NamedTuple):
-    """The two sides of a check, read back from ``verdict=clean`` and ``verdict=quarantine``."""
+    """The two sides of a check, read back from ``status=clean`` and ``status=quarantine``."""
 
     clean: DataFrame
     quarantine: DataFrame
@@ -24,13 +24,13 @@ def quarantine_lines(lines: DataFrame, path: str) -> Sorted:
     """Write sound lines as typed records, and faulty ones verbatim with their ``reason``."""
     is_faulty = F.isnotnull("reason")
     checked = quality.check_lines(lines).withColumn("line", F.when(is_faulty, F.col("line")))
-    clean, faulty = _write_by_verdict(checked, is_faulty, path)
+    clean, faulty = _write_by_status(checked, is_faulty, path)
     return Sorted(clean.drop("line", "field_count", "reason"), faulty.drop(*RECORD_FIELDS))
 
 
 def quarantine_records(records: DataFrame, path: str) -> Sorted:
     """Write sound records unchanged, and each other one once with all its ``broken_rules``."""
-    clean, faulty = _write_by_verdict(
+    clean, faulty = _write_by_status(
         quality.check_records(records), F.size("broken_rules") > 0, path
     )
     return Sorted(clean.drop("broken_rules"), faulty)
@@ -43,10 +43,10 @@ def write_deduplicated(records: DataFrame, path: str) -> DataFrame:
     return records.sparkSession.read.schema(unique.schema).parquet(path)
 
 
-def _write_by_verdict(rows: DataFrame, is_faulty: Column, path: str) -> Sorted:
-    judged = rows.withColumn("verdict", F.when(is_faulty, "quarantine").otherwise("clean"))
-    judged.write.partitionBy("verdict").parquet(path)
-    written = rows.sparkSession.read.schema(judged.schema).parquet(path)
+def _write_by_status(rows: DataFrame, is_faulty: Column, path: str) -> Sorted:
+    marked = rows.withColumn("status", F.when(is_faulty, "quarantine").otherwise("clean"))
+    marked.write.partitionBy("status").parquet(path)
+    written = rows.sparkSession.read.schema(marked.schema).parquet(path)
     return Sorted(
-        *(written.where(F.col("verdict") == side).drop("verdict") for side in Sorted._fields)
+        *(written.where(F.col("status") == side).drop("status") for side in Sorted._fields)
     )

@@ -1,11 +1,11 @@
-"""Extracts of the records for use outside Spark. Each job returns what it wrote, read back."""
+"""Extracts of the records for use outside Spark. Each fills a new folder and reads it back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.browse import browse_columns, search, with_row_number
 from fleetgauge.plans.workspace import store
-from fleetgauge.schema import BROWSE_COLUMNS, SORT_COLUMNS
+from fleetgauge.schema import BROWSE_COLUMNS
 from fleetgauge.sources import exports
 
 
@@ -21,8 +21,8 @@ def export_search(
     records: DataFrame, path: str, term: str | None, order_by: str, descending: bool = False
 ) -> DataFrame:
     """Write all matches of a search as CSV files whose name order is the requested order."""
-    # Numbering reads its input three times, so the search is done once and kept.
-    found = store(search(records, term).select(*SORT_COLUMNS), "matches") if term else records
+    # Numbering reads its input several times, so the search is done once and kept.
+    found = store(search(records, term), "matches") if term else records
     numbered = with_row_number(found, order_by, descending).select("row_num", *BROWSE_COLUMNS)
     exports.write_ordered_csv(numbered, "row_num", path)
     return exports.read_csv(records.sparkSession, path, numbered.schema)

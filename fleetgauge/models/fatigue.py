@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, seconds_between, utc_hour
-from fleetgauge.functions.measures import has_plausible_speed, is_set
+from fleetgauge.functions.measures import has_plausible_speed, is_set, row_count
 from fleetgauge.models.logistic import fit_log_odds
 from fleetgauge.operators.tracks import track_blocks
 from fleetgauge.operators.trips import with_trip_start
@@ -28,11 +28,14 @@ def fatigue_risk_factors(records: DataFrame) -> DataFrame:
         "speed_100": F.col("speed") / 100,
     }
     readings = with_trip_start(track_blocks(records), records).where(has_plausible_speed())
+    # The factors take few values, so counting equal examples makes every pass of the fit small.
     examples, counts = store_and_measure(
-        readings.withColumns(factors).select(*factors, is_set("fatigue").alias("label")),
+        readings.withColumns(factors)
+        .groupBy(*factors, is_set("fatigue").alias("label"))
+        .agg(row_count("weight")),
         "examples",
-        examples=F.count("*"),
-        positives=F.count_if("label"),
+        examples=F.zeroifnull(F.sum("weight")),
+        positives=F.zeroifnull(F.sum(F.when(F.col("label"), F.col("weight")))),
     )
     effects = {}
     if 0 < counts["positives"] < counts["examples"]:

@@ -25,11 +25,14 @@ class LogOdds(NamedTuple):
 def fit_log_odds(examples: DataFrame, factors: Sequence[str], size: int) -> LogOdds:
     """Minimise the summed log loss plus half the sum of the squared coefficients.
 
-    ``examples`` has ``size`` rows and a boolean ``label``, of which both values must occur.
+    Each row of ``examples`` stands for ``weight`` equal examples, ``size`` in all. Both values of
+    the boolean ``label`` must occur.
     """
     features = array_to_vector(F.array(*(F.col(name).cast("double") for name in factors)))
-    training = examples.select(F.col("label").cast("double"), features.alias("features"))
+    training = examples.select(F.col("label").cast("double"), "weight", features.alias("features"))
     # MLlib penalises the mean loss, so the weight of the penalty is divided by the size.
-    regression = LogisticRegression(regParam=1 / size, standardization=False, maxIter=200, tol=1e-8)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=1 / size, standardization=False, maxIter=200, tol=1e-8
+    )
     model = regression.fit(training)
     return LogOdds(model.intercept, dict(zip(factors, map(float, model.coefficients))))

@@ -43,7 +43,8 @@ def overspeed_onset(records: DataFrame, days_before_newest: int = 2) -> DataFram
     if 0 < seen["onsets"] < seen["size"]:
         examples = _with_log_odds(examples, ["driver_id", "cell"], fleet_rate)
         factors = [*_SITUATION, "driver_id_log_odds", "cell_log_odds"]
-        probability = fit_log_odds(examples.where(training), factors, seen["size"]).probability()
+        known = examples.where(training).withColumn("weight", F.lit(1))
+        probability = fit_log_odds(known, factors, seen["size"]).probability()
     return examples.where(~training).select("id", "label", probability.alias("probability"))
 
 

@@ -90,7 +90,7 @@ def page(
     length: int = 10,
     size: int | None = None,
 ) -> DataFrame:
-    """One page of the sorted records, with ``row_num`` in front.
+    """One page of the sorted records, in order and with ``row_num`` in front.
 
     A deep page is found by counting, so only the records near it are shuffled. Pass the number of
     records as ``size`` if it is known.
@@ -102,7 +102,7 @@ def page(
     if length == 0 or start >= size:
         return _top(records, order_by, descending, 0)
     span = ascending_span(start, length, size, descending)
-    return _numbered(records, order_by, descending, size, [span])
+    return _numbered(records, order_by, descending, size, [span]).orderBy("row_num")
 
 
 def ascending_span(start: int, length: int, size: int, descending: bool) -> tuple[int, int]:

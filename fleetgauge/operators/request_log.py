@@ -139,6 +139,7 @@ def _answer_pages(pages: list[Row], records: DataFrame) -> DataFrame:
 
     order = ["search", "number", "text", "tie"]
     on_page = F.expr("if(descending, last - position, position - first)")
+    # The table has a row per page, so at most SEARCHES_PER_SCAN rows are broadcast.
     return (
         with_position(entries, order, sizes.total(), spans, draw_by=["id"])
         .join(F.broadcast(table), "search")

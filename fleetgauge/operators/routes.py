@@ -69,24 +69,8 @@ def trip_routes(records: DataFrame, min_share: float = 0.5, min_stretches: int =
     """
     legs = store(_legs(records), "legs")
     paths = store(_stretches(legs), "paths")
-    is_reading = measures.has_plausible_speed()
-    first = F.min_by("fix", "fix.event_time")
-    trips = (
-        legs.withColumn("speed", F.when(is_reading, F.col("speed")))
-        .groupBy(*TRIP)
-        .agg(
-            first["id"].alias("trip_id"),
-            first["lat"].alias("start_lat"),
-            first["lon"].alias("start_lon"),
-            *measures.speed_totals(),
-            measures.max_speed(),
-            F.zeroifnull(F.sum("km")).alias("distance_km"),
-            F.count_if(measures.is_dangerous()).alias("dangerous"),
-            *map(measures.behaviour_count, DANGEROUS_BEHAVIOURS),
-        )
-    )
     lengths = paths.groupBy(*TRIP).agg(measures.row_count("stretches"))
-    trips = store(trips.join(lengths, list(TRIP), "left"), "trips")
+    trips = store(_trip_totals(legs).join(lengths, list(TRIP), "left"), "trips")
     long_enough = trips.where(F.col("stretches") >= min_stretches)
     covered = paths.join(long_enough, list(TRIP)).select("stretch", "trip_id", "stretches")
     owners = covered.groupBy("stretch").agg(
@@ -119,6 +103,25 @@ def _legs(records: DataFrame) -> DataFrame:
     )
 
 
+def _trip_totals(legs: DataFrame) -> DataFrame:
+    """Per trip: where it starts, and its totals of plausible speeds, distance and danger."""
+    first = F.min_by("fix", "fix.event_time")
+    return (
+        legs.withColumn("speed", F.when(measures.has_plausible_speed(), F.col("speed")))
+        .groupBy(*TRIP)
+        .agg(
+            first["id"].alias("trip_id"),
+            first["lat"].alias("start_lat"),
+            first["lon"].alias("start_lon"),
+            *measures.speed_totals(),
+            measures.max_speed(),
+            F.zeroifnull(F.sum("km")).alias("distance_km"),
+            F.count_if(measures.is_dangerous()).alias("dangerous"),
+            *map(measures.behaviour_count, DANGEROUS_BEHAVIOURS),
+        )
+    )
+
+
 def _stretches(legs: DataFrame) -> DataFrame:
     """The distinct stretches of each trip, from points set closely along its legs."""
     north = F.col("fix.lat") - F.col("before.lat")

@@ -61,11 +61,11 @@ def fewest_points(
     earlier point is an anchor for as long as some slope from it fits all the points since.
     """
     size = len(times)
+    first, last = bounds[:-1], bounds[1:] - 1
     is_last = np.zeros(size, dtype=bool)
-    is_last[bounds[1:] - 1] = True
+    is_last[last] = True
     # best[i] packs the fewest lines that reach point i with the anchor of the last of them.
     best = np.full(size, np.iinfo(np.int64).max)
-    first, last = bounds[:-1], bounds[1:] - 1
     straight = _is_straight(times, speeds, bounds, tolerance)
     best[first], best[last[straight]] = first, first[straight]
     anchor = newest = first[~straight]

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import geo
@@ -70,23 +70,22 @@ def with_trip_start(blocks: DataFrame, reports: DataFrame) -> DataFrame:
     288 a day however often it reports.
     """
 
-    def start(previous: Column, time: str) -> Column:
-        return F.when(seconds_between(previous, time) > MAX_GAP_SECONDS, F.col(time))
+    def after_latest_gap(previous_end: str, time: str, window: WindowSpec) -> Column:
+        gap = seconds_between(F.lag(previous_end).over(window), time)
+        return F.max(F.when(gap > MAX_GAP_SECONDS, F.col(time))).over(timeline.so_far(window))
 
-    across, within = Window.partitionBy(*TRACK).orderBy("first"), timeline.along_block(TRACK)
-    latest_start = F.max("start").over(timeline.so_far(across))
+    slots, within = Window.partitionBy(*TRACK).orderBy("first"), timeline.along_block(TRACK)
+    track_start = F.min("first").over(timeline.so_far(slots))
     under_way = (
         reports.dropna(subset=[*TRACK, "event_time"])
         .groupBy(*TRACK, timeline.block_of().alias("block"), time_slot(MAX_GAP_SECONDS))
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        .withColumn("start", start(F.lag("last").over(across), "first"))
-        .withColumn("start", F.coalesce(latest_start, F.min("first").over(timeline.so_far(across))))
+        .withColumn("start", F.coalesce(after_latest_gap("last", "first", slots), track_start))
         .groupBy(*TRACK, "block")
         .agg(F.min("start").alias("earlier_start"))
     )
     return (
-        blocks.withColumn("trip_start", start(F.lag("event_time").over(within), "event_time"))
-        .withColumn("trip_start", F.max("trip_start").over(timeline.so_far(within)))
+        blocks.withColumn("trip_start", after_latest_gap("event_time", "event_time", within))
         .join(under_way, [*TRACK, "block"])
         .withColumn("trip_start", F.coalesce("trip_start", "earlier_start"))
         .drop("earlier_start")

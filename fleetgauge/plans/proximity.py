@@ -15,8 +15,10 @@ from fleetgauge.functions.geo import EARTH_RADIUS_M
 from fleetgauge.plans.skew import join_group_facts
 from fleetgauge.plans.workspace import store, store_and_count, store_and_measure
 
-# A box with more points than this is subdivided rather than searched point by point.
-POINTS_PER_BOX = 1_000
+# Boxes with more points than this are subdivided rather than searched point by point, unless
+# all of them together take so few comparisons that another pass would cost more.
+POINTS_PER_BOX = 32
+FEW_COMPARISONS = 10_000_000
 
 # Rounding errors are of this size, so smaller cubes would separate nothing.
 _SMALLEST_SIDE_M = 1e-9
@@ -89,20 +91,23 @@ def nearest_label(spots: DataFrame, targets: DataFrame, radius: float, tie: floa
     side = radius
     searching = with_cubes_near(spots, "here", side, radius).withColumnRenamed("cube", "parent")
     boxed = targets.withColumns({"parent": cube("there", side), "box": cube("there", side)})
+    is_crowded = F.col("points") > POINTS_PER_BOX
     found = []
     while True:
         boxed = store(boxed, "targets")
-        is_crowded = (F.col("points") > POINTS_PER_BOX) & F.lit(side > _SMALLEST_SIDE_M)
         boxes, measured = store_and_measure(
-            _promising_boxes(searching, boxed, radius, tie), "boxes", crowded=F.count_if(is_crowded)
+            _promising_boxes(searching, boxed, radius, tie),
+            "boxes",
+            comparisons=F.zeroifnull(F.sum(F.when(is_crowded, F.col("points")))),
         )
+        is_last = measured["comparisons"] <= FEW_COMPARISONS or side < _SMALLEST_SIDE_M
         found.append(
-            boxes.where(~is_crowded)
+            (boxes if is_last else boxes.where(~is_crowded))
             .join(boxed, "box")
             .where(chord("here", "there") <= F.col("reach"))
             .select("spot", "label", chord("here", "there").alias("chord"))
         )
-        if not measured["crowded"]:
+        if is_last:
             break
         side /= 4
         searching = boxes.where(is_crowded).withColumnRenamed("box", "parent")

@@ -47,7 +47,7 @@ def blocks_of(records: DataFrame, keys: Sequence[str], back: int = 0, ahead: int
 
 
 def _has_flooded_block(dated: DataFrame, keys: Sequence[str]) -> bool:
-    """Judged from a sample. The answer picks the plan, never the result."""
+    """Estimated from a sample. The answer picks the plan, never the result."""
     sample = dated.select(*keys, "event_time").sample(FLOOD_CHECK_SHARE, seed=0)
     fullest = sample.groupBy(*keys, block_of()).count().agg(F.max("count")).first()[0]
     return (fullest or 0) > FLOODED_BLOCK_ROWS * FLOOD_CHECK_SHARE

@@ -12,6 +12,8 @@ START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and restarted streams come back to more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # These apply unless the cluster, spark-submit or the caller says otherwise.
@@ -33,6 +35,8 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
     "spark.ui.showConsoleProgress": "false",
+    # Every stream has a session of its own, which could otherwise share no generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Small files are worth splitting when there is no network to cross.
     "spark.sql.files.openCostInBytes": "512k",
     # The default manager starts a process for every rename on a local disk.

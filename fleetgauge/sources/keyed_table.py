@@ -1,8 +1,10 @@
 """A Parquet table that takes upserts, each exactly once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import reduce
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,8 +12,11 @@ from fleetgauge.functions.measures import added_up
 from fleetgauge.plans.workspace import store_and_measure
 from fleetgauge.sources.versions import VersionedFolder, subfolder_for
 
-# The name of each part of a table, such as a day, and the subfolder that holds its rows.
-Parts = dict[str, str]
+# An upsert writes only its own rows, as a patch. A part with more patches than this is rewritten.
+MAX_PATCHES = 16
+
+# The name of each part of a table, such as a day, and its subfolders: its base, then its patches.
+Parts = dict[str, list[str]]
 
 _UNDATED = "undated"
 
@@ -19,9 +24,9 @@ _UNDATED = "undated"
 class KeyedTable:
     """A table with one row per ``keys``, in which null is a key like any other.
 
-    With ``day``, an expression over the keys, it is stored by day and a change rewrites only the
-    days that it touches. Every change names its ``source`` and a rising ``sequence`` number. They
-    are committed together with the rows, so a change that is offered again is skipped.
+    With ``day``, an expression over the keys, it is stored by day and a change leaves other days
+    as they are. Every change names its ``source`` and a rising ``sequence`` number. They are
+    committed together with the rows, so a change that is offered again is skipped.
     """
 
     def __init__(
@@ -40,19 +45,19 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at an earlier ``version``."""
         note = self._folder.note(self.version() if version is None else version)
-        return self._read(note["parts"].values(), StructType.fromJson(note["schema"]))
+        return self._rows(note["parts"].values(), StructType.fromJson(note["schema"]))
 
     def folders_in_use(self) -> list[str]:
         """The folders that hold the current rows. Other data folders only serve old versions."""
-        parts = self._folder.note(self.version())["parts"]
-        return sorted(f"{self._folder.path}/{subfolder}" for subfolder in parts.values())
+        parts = self._folder.note(self.version())["parts"].values()
+        return sorted(f"{self._folder.path}/{subfolder}" for part in parts for subfolder in part)
 
     def upsert(self, changes: DataFrame, source: str, sequence: int = 0) -> bool:
         """Replace the rows with the same keys and insert the rest. False if it was skipped.
 
         ``changes`` is evaluated only once.
         """
-        return self._commit(self._replace, changes, source, sequence)
+        return self._commit(self._patch, changes, source, sequence)
 
     def add(self, totals: DataFrame, source: str, sequence: int = 0) -> bool:
         """Add ``totals`` to the rows with the same keys and insert the rest. False if skipped."""
@@ -60,8 +65,8 @@ class KeyedTable:
 
     def _commit(
         self,
-        rewrite: Callable[[DataFrame, Parts, str], Parts],
-        changes: DataFrame,
+        change: Callable[[DataFrame, Parts, int], Parts],
+        rows: DataFrame,
         source: str,
         sequence: int,
     ) -> bool:
@@ -69,35 +74,47 @@ class KeyedTable:
         note = self._folder.note(version) if version else {"parts": {}, "sources": {}}
         if note["sources"].get(source, -1) >= sequence:
             return False
-        note["parts"] |= rewrite(changes, note["parts"], subfolder_for(version + 1))
+        note["parts"] |= change(rows, note["parts"], version + 1)
         note["sources"][source] = sequence
-        note["schema"] = changes.schema.jsonValue()
+        note["schema"] = rows.schema.jsonValue()
         self._folder.commit(version + 1, note)
         return True
 
-    def _replace(self, changes: DataFrame, stored: Parts, subfolder: str) -> Parts:
-        written = self._write(changes, subfolder)
-        if touched := [stored[part] for part in written if part in stored]:
-            old, new = (self._read(side, changes.schema) for side in (touched, written.values()))
-            same_key = [old[key].eqNullSafe(new[key]) for key in self._keys]
-            self._write(old.join(new, same_key, "left_anti"), subfolder)
-        return written
+    def _patch(self, changes: DataFrame, stored: Parts, version: int) -> Parts:
+        patches = self._write(changes, version)
+        parts = {name: stored.get(name, []) + patch for name, patch in patches.items()}
+        if overdue := [part for part in parts.values() if len(part) > 1 + MAX_PATCHES]:
+            parts |= self._write(self._rows(overdue, changes.schema), version)
+        return parts
 
-    def _add(self, totals: DataFrame, stored: Parts, subfolder: str) -> Parts:
+    def _add(self, totals: DataFrame, stored: Parts, version: int) -> Parts:
         if stored and self._by_day:
             totals, seen = store_and_measure(totals, "totals", parts=F.collect_set(self._part))
-            stored = {part: stored[part] for part in seen["parts"] if part in stored}
+            stored = {name: stored[name] for name in seen["parts"] if name in stored}
         measures = [column for column in totals.columns if column not in self._keys]
-        both = totals.unionByName(self._read(stored.values(), totals.schema)) if stored else totals
-        return self._write(both.groupBy(*self._keys).agg(*added_up(measures)), subfolder)
+        both = totals.unionByName(self._rows(stored.values(), totals.schema)) if stored else totals
+        return self._write(both.groupBy(*self._keys).agg(*added_up(measures)), version)
+
+    def _rows(self, parts: Collection[list[str]], schema: StructType) -> DataFrame:
+        """The newest row of each key in some parts. Those without patches are simply scanned."""
+        plain = self._scan((part[0] for part in parts if len(part) == 1), schema)
+        patched = [
+            self._scan(filter(None, subfolders), schema).withColumn("_patch", F.lit(number))
+            for number, subfolders in enumerate(zip_longest(*(p for p in parts if len(p) > 1)))
+        ]
+        if not patched:
+            return plain
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_patch")))
+        newest = reduce(DataFrame.union, patched).withColumn("_age", age).where("_age = 1")
+        return plain.union(newest.drop("_patch", "_age"))
+
+    def _scan(self, subfolders: Iterable[str], schema: StructType) -> DataFrame:
+        folders = [f"{self._folder.path}/{subfolder}" for subfolder in subfolders]
+        return self._spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, subfolder: str) -> Parts:
-        seen = Observation()
+    def _write(self, rows: DataFrame, version: int) -> Parts:
+        subfolder, seen = subfolder_for(version), Observation()
         rows = rows.observe(seen, F.collect_set(self._part).alias("parts"))
-        writer = rows.withColumn("part", self._part).write.mode("append").partitionBy("part")
+        writer = rows.withColumn("part", self._part).write.partitionBy("part")
         writer.parquet(f"{self._folder.path}/{subfolder}")
-        return {part: f"{subfolder}/part={part}" for part in seen.get["parts"]}
-
-    def _read(self, subfolders: Iterable[str], schema: StructType) -> DataFrame:
-        folders = [f"{self._folder.path}/{subfolder}" for subfolder in subfolders]
-        return self._spark.read.schema(schema).parquet(*folders)
+        return {name: [f"{subfolder}/part={name}"] for name in seen.get["parts"]}

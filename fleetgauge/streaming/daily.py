@@ -17,8 +17,10 @@ def monitor_speed(records: DataFrame, late_days: int = 1) -> DataFrame:
     state is dropped once the files have moved on further than that, so files must arrive in the
     order of their days.
     """
+    undated = F.raise_error("A daily file needs its date in its name or in that of its folder.")
+    file_day = F.coalesce("file_day", undated)
     return (
-        records.where(F.datediff("file_day", utc_day()).between(0, late_days))
+        records.where(F.datediff(file_day, utc_day()).between(0, late_days))
         .withWatermark("event_time", f"{late_days} days")
         .groupBy("driver_id", F.window("event_time", "1 day"))
         .agg(row_count(), average_speed())

@@ -22,11 +22,17 @@ def start_driver_summary(reports: DataFrame, folder: str, every: str | None = No
     return start_upserting(summary, folder, ["driver_id"], every=every)
 
 
-def start_sliding_speed(reports: DataFrame, folder: str, every: str | None = None) -> RunningJob:
-    """Each driver's average and top speed in five-minute windows that start every minute."""
+def start_sliding_speed(
+    reports: DataFrame,
+    folder: str,
+    every: str | None = None,
+    length: str = "5 minutes",
+    step: str = "1 minute",
+) -> RunningJob:
+    """Each driver's average and top speed in windows of ``length`` that start every ``step``."""
     windows = (
         timely(reports)
-        .groupBy("driver_id", F.window("event_time", "5 minutes", "1 minute"))
+        .groupBy("driver_id", F.window("event_time", length, step))
         .agg(measures.row_count("reports"), measures.average_speed(), measures.max_speed())
         .transform(_start_of_window, "window_start")
     )

@@ -10,7 +10,7 @@ from fleetgauge.operators import browse
 from fleetgauge.schema import BROWSE_COLUMNS
 from fleetgauge.sources.exports import to_json
 from fleetgauge.sources.tables import driving_records
-from tests.building import records_of, report, rows, sorted_rows, values
+from tests.building import records_of, report, rows, values
 
 
 @pytest.mark.parametrize(
@@ -43,6 +43,12 @@ def test_other_columns_can_be_searched(tiny):
     assert values(browse.search(tiny, "777", columns=["direction"]), "id") == [8]
 
 
+def test_wildcard_terms_ignore_case_in_any_script(spark):
+    records = records_of(spark, [report(site_name="Οδος Α"), report(site_name="İzmir Склад")])
+    assert values(browse.search(records, "ΟΔΟΣ_Α"), "id") == [1]
+    assert values(browse.search(records, "İZ%СКЛАД"), "id") == [2]
+
+
 def test_many_wildcards_do_not_stall_on_a_long_text(spark):
     records = records_of(spark, [report(site_name="a" * 5000), report(site_name="a" * 5000 + "z")])
     assert values(browse.search(records, "a%" * 30 + "z"), "id") == [2]
@@ -63,14 +69,14 @@ def test_many_wildcards_do_not_stall_on_a_long_text(spark):
 def test_page(tiny, monkeypatch, shallow_rows, order_by, descending, start, length, ids):
     monkeypatch.setattr(browse, "SHALLOW_PAGE_ROWS", shallow_rows)
     page = browse.page(tiny, order_by, descending, start, length)
-    assert sorted_rows(page, "row_num", "id") == list(enumerate(ids, start + 1))
+    assert rows(page, "row_num", "id") == list(enumerate(ids, start + 1))
 
 
 def test_successive_pages_rebuild_the_sorted_table(spark, fleet_dir):
     records = driving_records(spark, fleet_dir)
     bounds = [0, 700, 1400, 20_000, 10**12]
     pages = [browse.page(records, "overspeed", True, a, b - a) for a, b in zip(bounds, bounds[1:])]
-    paged = [row for page in pages for row in sorted_rows(page, "row_num", "id")]
+    paged = [row for page in pages for row in rows(page, "row_num", "id")]
     in_order = values(browse.sort_records(records, "overspeed", descending=True), "id")
     assert paged == list(enumerate(in_order, 1))
 

@@ -2,24 +2,41 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.cli import main
 from fleetgauge.jobs import dashboard
 from fleetgauge.jobs.incremental import StoredSummary
 from fleetgauge.sources.keyed_table import KeyedTable
-from tests.building import sorted_rows
+from tests.building import arrow_table, at, report, sorted_rows
 
+pytestmark = pytest.mark.usefixtures("spark")
 
-@pytest.fixture(autouse=True)
-def running_session(spark):
-    return spark
 
+@pytest.fixture(scope="module")
+def refreshed(spark, tiny_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("dashboard"))
+    main(["refresh", tiny_dir, folder])
+    return folder
 
-def test_refresh_and_browse(tiny_dir, tmp_path, capsys):
-    main(["refresh", tiny_dir, str(tmp_path)])
-    assert "speed_series" in capsys.readouterr().out
-    main(["browse", str(tmp_path), "--term", "bob", "--order-by", "speed", "--descending"])
+
+def test_export(spark, refreshed, tmp_path):
+    main(["export", refreshed, str(tmp_path / "out"), "--term", "ramp", "--order-by", "speed"])
+    exported = spark.read.csv(str(tmp_path / "out"), header=True)
+    assert sorted_rows(exported, "row_num", "site_name") == [("1", "Ramp_5%"), ("2", "Ramp 50")]
+
+
+def test_compare(spark, refreshed, tmp_path):
+    sent = [report(0, driver_id="Bob", speed=speed, received_at=at(1)) for speed in (45, 46)]
+    pq.write_to_dataset(arrow_table("live_reports", sent), tmp_path / "feed")
+    main(["compare", refreshed, str(tmp_path / "feed"), str(tmp_path)])
+    hours = KeyedTable(spark, str(tmp_path / "table"), ["driver_id", "hour_start"]).read()
+    assert sorted_rows(hours) == [("Bob", at(0), 2, 46, 45, 1)]
+
+
+def test_browse(refreshed, capsys):
+    main(["browse", refreshed, "--term", "bob", "--order-by", "speed", "--descending"])
     response = json.loads(capsys.readouterr().out)
     assert [record["speed"] for record in response["data"]] == [45, 40, None]
 

@@ -70,6 +70,7 @@ def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, name):
     "name",
     [
         "behaviour_episodes",
+        "behaviour_sequences",
         "braking_context",
         "harsh_speed_changes",
         "minute_speed_series",
@@ -130,6 +131,7 @@ def black_spots_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", ["danger_zones", "incident_nearest_site"])
 def test_crowded_places_are_subdivided_without_error(spark, black_spots_dir, monkeypatch, name):
     monkeypatch.setattr(proximity, "POINTS_PER_BOX", 8)
+    monkeypatch.setattr(proximity, "FEW_COMPARISONS", 0)
     monkeypatch.setattr(density, "SPOTS_PER_CLUMP", 5)
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 50)
     assert_matches_sql(spark, name, black_spots_dir)

@@ -66,7 +66,7 @@ def test_routes_compare_speed_and_danger(traffic):
 
 
 @pytest.mark.parametrize("tables", ["fleet_dir", "awkward_dir"])
-def test_every_located_trip_is_judged_once(spark, request, tables):
+def test_every_located_trip_is_listed_once(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     trips = trip_routes(driving_records(spark, data_dir))
     expected = f"""

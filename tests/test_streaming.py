@@ -1,5 +1,6 @@
 """Streaming jobs across restarts: what they write, when, and what they keep in their state."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge.cli import STREAMING_JOBS
 from fleetgauge.queries import streams
+from fleetgauge.sources import keyed_table
 from fleetgauge.sources.daily_files import stream_records
 from fleetgauge.sources.keyed_table import KeyedTable
 from fleetgauge.sources.live_feed import stream_reports
@@ -25,7 +27,7 @@ class Feed:
     def __init__(self, spark, root: Path, start):
         self.spark, self.start = spark, start
         self.inbox, self.folder = root / "inbox", str(root / "job")
-        self.inbox.mkdir()
+        self.inbox.mkdir(parents=True)
 
     def deliver(self, *reports: dict):
         received = [{"received_at": row["event_time"], **row} for row in reports]
@@ -66,6 +68,14 @@ def test_the_speed_monitor_allows_a_day_of_lateness_and_then_forgets(spark, tmp_
     assert working_state(spark, folder).count() == 1
 
 
+def test_the_speed_monitor_does_not_silently_skip_an_undated_file(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "latest").write_text("ann,,,,1,,,2024-03-01 00:00:00\n")
+    records = stream_records(spark, str(tmp_path / "inbox"))
+    with pytest.raises(StreamingQueryException, match="needs its date"):
+        daily.start_speed_monitor(records, str(tmp_path / "job")).finish()
+
+
 def test_ingest_adds_late_records_to_their_day_and_nothing_without_files(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "job"
     inbox.mkdir()
@@ -182,21 +192,26 @@ def test_a_pair_is_found_across_restarts_whichever_report_comes_first(spark, tmp
     assert feed.state_rows() == 7
 
 
-@pytest.mark.parametrize(
-    ("start", "statement"),
-    [
-        (monitors.start_sliding_speed, streams.STREAM_SLIDING_SPEED_SQL),
-        (monitors.start_feed_health, streams.STREAM_FEED_HEALTH_SQL),
-        (events.start_deduplicating, streams.STREAM_DEDUPLICATE_SQL),
-        (events.start_sessions, streams.STREAM_DRIVING_SESSIONS_SQL),
-        (events.start_overspeed_then_brake, streams.STREAM_OVERSPEED_THEN_BRAKE_SQL),
-        (alerts.start_overspeed_alerts, streams.STREAM_OVERSPEED_ALERTS_SQL),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_results_do_not_depend_on_the_batches(spark, awkward_dir, tmp_path, start, statement):
+def test_results_do_not_depend_on_the_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PATCHES", 1)
+    statements = {
+        monitors.start_driver_summary: streams.STREAM_DRIVER_SUMMARY_SQL,
+        monitors.start_status_board: streams.STREAM_LATEST_STATUS_SQL,
+        monitors.start_sliding_speed: streams.STREAM_SLIDING_SPEED_SQL,
+        monitors.start_feed_health: streams.STREAM_FEED_HEALTH_SQL,
+        events.start_deduplicating: streams.STREAM_DEDUPLICATE_SQL,
+        events.start_sessions: streams.STREAM_DRIVING_SESSIONS_SQL,
+        events.start_overspeed_then_brake: streams.STREAM_OVERSPEED_THEN_BRAKE_SQL,
+        alerts.start_overspeed_alerts: streams.STREAM_OVERSPEED_ALERTS_SQL,
+    }
     recorded = live_reports(spark, awkward_dir).orderBy("received_at").toArrow().to_pylist()
-    feed, size = Feed(spark, tmp_path, start), len(recorded) // 5 + 1
-    for first in range(0, len(recorded), size):
-        result = feed.deliver(*recorded[first : first + size])
-    assert_same_table(result, run_sql(statement, awkward_dir))
+
+    def in_five_deliveries(start):
+        feed, size = Feed(spark.newSession(), tmp_path / start.__name__, start), len(recorded) // 5
+        for first in range(0, len(recorded), size + 1):
+            result = feed.deliver(*recorded[first : first + size + 1])
+        return result.toArrow()
+
+    with ThreadPoolExecutor(len(statements)) as pool:
+        for result, statement in zip(pool.map(in_five_deliveries, statements), statements.values()):
+            assert_same_table(result, run_sql(statement, awkward_dir))

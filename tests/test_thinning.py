@@ -26,7 +26,8 @@ def line_fits(curve: list[tuple[int, int]], first: int, last: int) -> bool:
 def least_needed(curve: list[tuple[int, int]]) -> int:
     needed = [1]
     for last in range(1, len(curve)):
-        needed.append(1 + min(needed[i] for i in range(last) if line_fits(curve, i, last)))
+        cheapest_first = sorted(range(last), key=needed.__getitem__)
+        needed.append(1 + next(needed[i] for i in cheapest_first if line_fits(curve, i, last)))
     return needed[-1]
 
 

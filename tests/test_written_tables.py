@@ -1,6 +1,7 @@
 """Exports, cleaned tables and tables that change in place."""
 
 import csv
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -10,6 +11,7 @@ from fleetgauge.jobs import cleaning, extracts
 from fleetgauge.jobs.incremental import StoredDailySpeeds, StoredSummary
 from fleetgauge.queries import definitions
 from fleetgauge.queries.quality import MALFORMED_LINE_QUARANTINE_SQL, RECORD_VALIDATION_SQL
+from fleetgauge.sources import keyed_table
 from fleetgauge.sources.keyed_table import KeyedTable
 from fleetgauge.sources.tables import driving_records, record_lines
 from fleetgauge.sources.versions import VersionedFolder
@@ -59,6 +61,20 @@ def test_upserts_treat_null_as_a_key_and_apply_once(spark, tmp_path):
     assert sorted_rows(table.read(version=1)) == [(None, 1), ("a", 1)]
 
 
+def test_upserts_write_patches_until_a_day_has_too_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PATCHES", 2)
+    table = KeyedTable(spark, str(tmp_path), ["day", "name"], day=F.col("day"))
+    day, expected, folders = date(2024, 3, 9), {}, []
+    batches = [[(day, "a"), (day, "b")], [(day, "a"), (None, "a")], [(day, None), (None, "a")]]
+    for number, keys in enumerate([*batches, [(day, None)], [(day, "b")]]):
+        changes = [(*key, number) for key in keys]
+        table.upsert(spark.createDataFrame(changes, "day date, name string, n int"), "feed", number)
+        expected |= dict.fromkeys(keys, number)
+        assert Counter(rows(table.read())) == Counter((*key, n) for key, n in expected.items())
+        folders.append(len(table.folders_in_use()))
+    assert folders == [1, 3, 5, 3, 4]
+
+
 def test_the_latest_version_is_found_and_cannot_be_committed_twice(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     for version in range(1, 12):
