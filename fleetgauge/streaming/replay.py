@@ -22,6 +22,8 @@ Job = Callable[[DataFrame, str], RunningJob]
 MIN_INSTALMENTS = 2
 ROWS_PER_STATE_PARTITION = 500_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # When input runs out, Spark spends one more batch on expiring state. Between instalments the next
 # batch does that anyway.
 _EXPIRE_WHEN_IDLE = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -53,12 +55,19 @@ def _replay(
     spark = archive.sparkSession
     inbox, folder = new_folder(spark, "inbox"), new_folder(spark, "job")
     first, last, size = archive.agg(F.min(order), F.max(order), F.count("*")).fillna(0).first()
-    capacity = ROWS_PER_STATE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    instalments = max(MIN_INSTALMENTS, math.ceil(size / capacity))
+    partitions = _state_partitions(spark, size)
+    instalments = max(MIN_INSTALMENTS, math.ceil(size / (partitions * ROWS_PER_STATE_PARTITION)))
     bounds = sorted({first + (last + 1 - first) * n // instalments for n in range(instalments + 1)})
     for since, until in zip(bounds, bounds[1:]):
         deliver(archive.where((order >= since) & (order < until)), inbox)
-        with overridden(spark, {_EXPIRE_WHEN_IDLE: str(until > last).lower()}):
+        settings = {_PARTITIONS: str(partitions), _EXPIRE_WHEN_IDLE: str(until > last).lower()}
+        with overridden(spark, settings):
             job = start(watch(spark, inbox), folder)
         job.query.awaitTermination()
     return job.result()
+
+
+def _state_partitions(spark: SparkSession, size: int) -> int:
+    """The session's number, or fewer for a small archive: each writes files in every batch."""
+    useful = max(spark.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_STATE_PARTITION))
+    return min(int(spark.conf.get(_PARTITIONS)), useful)
