@@ -2,12 +2,11 @@
 
 In each pass every vertex merges into the one with the lowest hash among itself and its
 neighbours. Whatever its shape, the graph is expected to shrink by a constant factor, so long
-chains need only logarithmically many passes. Hubs cost a partial aggregation and a join that
-adaptive execution splits.
+chains need only logarithmically many passes. Hubs cost a partial aggregation and joins that are
+salted by their degree.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -16,56 +15,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.shipping import ship_with_tasks
-from fleetgauge.plans.workspace import store, store_and_count
+from fleetgauge.plans.skew import hot_groups, salted_join
+from fleetgauge.plans.workspace import store, store_and_count, store_and_measure
 
 ship_with_tasks(__name__)
 
 # Once contraction has left no more edges than this, one task finishes them off.
 REMAINDER_EDGES = 200_000
 
+# The edges of a vertex are joined in shards of about this many.
+EDGES_PER_SHARD = 1_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``component`` for both ends of the undirected ``edges`` (``a``, ``b``).
 
     A component is named after one of its vertices; which one is open.
     """
-    edges = store(edges.select("a", "b"), "edges")
-    merges = []
+    edges = store(edges.select("a", "b").distinct(), "edges")
+    passes = []
     for seed in count():
-        merges.append(store(_merge_targets(edges, seed), "merges"))
-        edges, remaining = store_and_count(_contracted(edges, merges[-1]), "edges")
+        passes.append(_Contraction(edges, seed))
+        edges, remaining = store_and_count(passes[-1].applied_to(edges), "edges")
         if remaining <= REMAINDER_EDGES:
             break
 
     if remaining:
-        merges.append(edges.coalesce(1).mapInPandas(_label_remainder, merges[-1].schema))
-    return reduce(_relabelled, reversed(merges))
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.when(F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b"), F.col("a"))
-    return (
-        edges.select(lower.otherwise(F.col("b")).alias("offer"), F.explode(F.array("a", "b")))
-        .groupBy(F.col("col").alias("vertex"))
-        .agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
-    )
-
-
-def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    return (
-        edges.join(merged.toDF("a", "new_a"), "a")
-        .join(merged.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
-    )
-
-
-def _relabelled(labels: DataFrame, merged: DataFrame) -> DataFrame:
-    """Undo one pass. A merged vertex without a label had no edges left and names itself."""
-    return merged.join(labels.toDF("component", "final"), "component", "left").select(
-        "vertex", F.coalesce("final", "component").alias("component")
-    )
+        labels = edges.coalesce(1).mapInPandas(_label_remainder, passes[-1].merged.schema)
+    else:
+        labels = passes.pop().merged
+    for contraction in reversed(passes):
+        labels = contraction.undone(labels)
+    return labels
+
+
+class _Contraction:
+    """One pass. ``merged`` tells for each ``vertex`` the ``component`` that it merges into."""
+
+    def __init__(self, edges: DataFrame, seed: int):
+        lower = F.when(F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b"), F.col("a"))
+        targets = (
+            edges.select(lower.otherwise(F.col("b")).alias("offer"), F.explode(F.array("a", "b")))
+            .groupBy(F.col("col").alias("vertex"))
+            .agg(
+                F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"),
+                F.count("*").alias("degree"),
+            )
+        )
+        targets, measured = store_and_measure(targets, "merges", degree=F.max("degree"))
+        self.merged = targets.drop("degree")
+        self._hubs = None
+        if (measured["degree"] or 0) > EDGES_PER_SHARD:
+            self._hubs = hot_groups(targets, ["vertex"], "degree", EDGES_PER_SHARD)
+
+    def applied_to(self, edges: DataFrame) -> DataFrame:
+        """The distinct edges that are left between merged vertices."""
+        edges = self._join(edges, self.merged.toDF("a", "new_a"), "a", spread_by="b")
+        edges = self._join(edges, self.merged.toDF("b", "new_b"), "b", spread_by="a")
+        return (
+            edges.where("new_a != new_b")
+            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+            .distinct()
+        )
+
+    def undone(self, labels: DataFrame) -> DataFrame:
+        """Pass ``labels`` back. A merged vertex without one had no edges left and names itself."""
+        labels = labels.toDF("component", "final")
+        labelled = self._join(self.merged, labels, "component", spread_by="vertex", how="left")
+        return labelled.select("vertex", F.coalesce("final", "component").alias("component"))
+
+    def _join(
+        self, rows: DataFrame, facts: DataFrame, vertex: str, spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        if self._hubs is None:
+            return rows.join(facts, vertex, how)
+        return salted_join(rows, facts, [vertex], self._hubs, spread_by, how)
 
 
 def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -16,27 +16,49 @@ def join_group_facts(
 ) -> DataFrame:
     """Join ``rows`` to the ``facts`` about their group of ``keys``, which include its ``size``.
 
-    A hot group is salted: its rows are dealt to shards by ``spread_by`` and its facts are copied
-    to each shard. Only the shard counts of the `MAX_HOT_GROUPS` largest groups are broadcast; any
-    other group holds too small a share of the rows to matter and joins as it is. ``facts`` may
-    leave out small groups, but not hot ones.
+    Hot groups are salted, see `salted_join`. ``facts`` may leave out small groups, but not hot
+    ones.
     """
-    keys = list(keys)
     facts, measured = store_and_measure(facts, "facts", largest=F.max(size))
     if (measured["largest"] or 0) <= ROWS_PER_SHARD:
-        return rows.join(facts, keys)
+        return rows.join(facts, list(keys))
+    return salted_join(rows, facts, keys, hot_groups(facts, keys, size, ROWS_PER_SHARD), spread_by)
+
+
+def hot_groups(sizes: DataFrame, keys: Sequence[str], size: str, rows_per_shard: int) -> DataFrame:
+    """The ``keys`` of the groups that need several shards, followed by how many they need.
 
-    hot = F.broadcast(
-        facts.where(F.col(size) > ROWS_PER_SHARD)
+    Only the `MAX_HOT_GROUPS` largest are listed, so the list can be broadcast. Any other group
+    holds too small a share of the rows to matter.
+    """
+    return (
+        sizes.where(F.col(size) > rows_per_shard)
         .groupBy(*keys)
-        .agg(F.ceil(F.max(size) / ROWS_PER_SHARD).alias("_shards"))
+        .agg(F.ceil(F.max(size) / rows_per_shard).alias("_shards"))
         .orderBy(F.desc("_shards"), *keys)
         .limit(MAX_HOT_GROUPS)
     )
+
+
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    spread_by: str,
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join in which no task gets all the rows of one of the `hot_groups`.
+
+    A hot group's rows are dealt to shards by ``spread_by`` and its facts are copied to each shard.
+    Other groups join as they are.
+    """
+    keys = list(keys)
+    hot = F.broadcast(hot.toDF(*keys, "_shards"))
     shards = F.coalesce("_shards", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn("_shard", F.pmod(F.xxhash64(spread_by), shards))
     copied = facts.join(hot, keys, "left").withColumn(
         "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
     )
-    joined = dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"])
+    joined = dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"], how)
     return joined.drop("_shard")
