@@ -16,7 +16,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from fleetgauge.functions.chance import lot
 from fleetgauge.plans.evaluation import evaluated_once
@@ -27,6 +27,9 @@ MIN_BUCKETS = 2**7
 MAX_BUCKETS = 2**16
 SAMPLES_PER_BUCKET = 8
 
+# Sampled texts are clipped so that together they have no more characters than this.
+SAMPLE_CHARACTERS = 2**26
+
 
 def with_position(
     rows: DataFrame,
@@ -41,58 +44,110 @@ def with_position(
     that hold them are shuffled. ``draw_by`` names columns by which the sample can be drawn right at
     the scan, for rows that are costly to derive.
     """
-    buckets = _Buckets(rows, keys, size, draw_by or keys)
-    starts = buckets.starts(F.count("*"))
+    buckets = Buckets.for_rows(rows, keys, size, draw_by)
+    bucketed = buckets.assign(rows)
+    starts = buckets.starts(bucketed, F.count("*"))
     wanted = [tuple(bisect_left(starts, end) - 1 for end in span) for span in spans]
     position = array_literal(starts, "bigint")[buckets.number] + F.row_number().over(buckets.window)
-    bucketed = buckets.only(wanted) if wanted else buckets.rows
+    bucketed = buckets.only(bucketed, wanted) if wanted else bucketed
     placed = bucketed.select(*rows.columns, position.alias("position"))
     in_spans = [F.col("position").between(*span) for span in spans]
     return placed.where(reduce(operator.or_, in_spans)) if spans else placed
 
 
+def sorted_with_position(
+    rows: DataFrame, keys: Sequence[str], size: int, partitions: int, backwards: bool = False
+) -> DataFrame:
+    """`with_position`, with the same shuffle also sorting the rows into successive ``partitions``.
+
+    ``backwards`` sorts and numbers them from the highest keys down.
+    """
+    buckets = Buckets.for_rows(rows, keys, size)
+    bucketed = buckets.assign(rows)
+    if backwards:
+        bucketed = bucketed.withColumn("_bucket", buckets.count - 1 - buckets.number)
+    partition = (buckets.number.cast("bigint") * partitions / buckets.count).cast("int")
+    bucketed = bucketed.withColumn("_bucket", partition)
+    sizes = dict(bucketed.groupBy(buckets.number).count().collect())
+    starts = list(accumulate((sizes.get(n, 0) for n in range(partitions)), initial=0))
+    window = Window.partitionBy(buckets.number).orderBy(*map(F.desc if backwards else F.asc, keys))
+    position = array_literal(starts, "bigint")[buckets.number] + F.row_number().over(window)
+    dealt = bucketed.repartitionById(partitions, buckets.number)
+    return dealt.select(*rows.columns, position.alias("position"))
+
+
 def with_running_total(rows: DataFrame, keys: Sequence[str], size: int, weight: str) -> DataFrame:
     """Add ``running_total``: the sum of ``weight`` up to each row, ascending by ``keys``."""
-    buckets = _Buckets(rows, keys, size, keys)
-    before = array_literal(buckets.starts(F.sum(weight)), "bigint")[buckets.number]
+    buckets = Buckets.for_rows(rows, keys, size)
+    bucketed = buckets.assign(rows)
+    before = array_literal(buckets.starts(bucketed, F.sum(weight)), "bigint")[buckets.number]
     total = before + F.sum(weight).over(buckets.window)
-    return buckets.rows.select(*rows.columns, total.alias("running_total"))
+    return bucketed.select(*rows.columns, total.alias("running_total"))
 
 
-class _Buckets:
-    """``rows`` with the ``number`` of their bucket, and a ``window`` over one bucket in order."""
+class Buckets:
+    """``count`` successive ranges of ``keys``, each with about the same share of ``rows``.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], size: int, draw_by: Sequence[str]):
-        halvings = (min(max(size // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS) - 1).bit_length()
-        self._count = 2**halvings
+    ``count`` is ``at_least`` rounded up to a power of two, but at most `MAX_BUCKETS`. ``share`` is
+    the part of the whole that one row makes up. The same rows always give the same ranges.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        at_least: int,
+        share: Column,
+        draw_by: Sequence[str] = (),
+    ):
+        self._halvings = (min(max(at_least, 1), MAX_BUCKETS) - 1).bit_length()
+        self.count = 2**self._halvings
         self._key_type = rows.select(*keys).schema
-        draws = self._count * SAMPLES_PER_BUCKET
-        drawn = rows.where(lot(*draw_by) * size < draws).orderBy(*keys).limit(2 * draws)
-        self._sample = [key for (key,) in drawn.select(F.to_json(F.struct(*keys))).collect()]
         self.number = F.col("_bucket")
         self.window = Window.partitionBy(self.number).orderBy(*keys)
 
-        # A binary search among the fences, with one projection per halving.
-        self.rows = rows.withColumns({"_bucket": F.lit(0), "_key": F.struct(*keys)})
-        for width in (self._count >> halving for halving in range(halvings)):
-            middle = self._fences(range(width // 2, self._count, width))[self.number]
+        draws = self.count * SAMPLES_PER_BUCKET
+        texts = [key.name for key in self._key_type if isinstance(key.dataType, StringType)]
+        characters = SAMPLE_CHARACTERS // (2 * draws * max(len(texts), 1))
+        drawn = (
+            rows.where(lot(*draw_by or keys) < share * draws)
+            .withColumns({text: F.substring(text, 1, characters) for text in texts})
+            .orderBy(*keys)
+            .limit(2 * draws)
+        )
+        self._sample = [key for (key,) in drawn.select(F.to_json(F.struct(*keys))).collect()]
+
+    @classmethod
+    def for_rows(
+        cls, rows: DataFrame, keys: Sequence[str], size: int, draw_by: Sequence[str] = ()
+    ) -> "Buckets":
+        """Buckets with even numbers of the ``size`` rows, few enough for one task each."""
+        at_least = max(size // ROWS_PER_BUCKET, MIN_BUCKETS)
+        return cls(rows, keys, at_least, F.lit(1 / max(size, 1)), draw_by)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column `number`, by a binary search with one projection per halving."""
+        rows = rows.withColumns({"_bucket": F.lit(0), "_key": F.struct(*self._key_type.names)})
+        for width in (self.count >> halving for halving in range(self._halvings)):
+            middle = self._fences(range(width // 2, self.count, width))[self.number]
             upper_half = F.when(F.col("_key") > middle, 1).otherwise(0)
-            self.rows = self.rows.withColumn("_bucket", 2 * self.number + upper_half)
+            rows = rows.withColumn("_bucket", 2 * self.number + upper_half)
+        return rows.drop("_key")
 
-    def starts(self, weight: Column) -> list[int]:
+    def starts(self, assigned: DataFrame, weight: Column) -> list[int]:
         """The weight of all rows before each bucket, and lastly that of all rows."""
-        weights = dict(self.rows.groupBy(self.number).agg(weight).collect())
-        return list(accumulate((weights.get(n, 0) for n in range(self._count)), initial=0))
+        weights = dict(assigned.groupBy(self.number).agg(weight).collect())
+        return list(accumulate((weights.get(n, 0) for n in range(self.count)), initial=0))
 
-    def only(self, runs: Sequence[tuple[int, int]]) -> DataFrame:
+    def only(self, assigned: DataFrame, runs: Sequence[tuple[int, int]]) -> DataFrame:
         """The rows of some runs of buckets, with bounds by which a scan can skip row groups."""
         name = self._key_type.names[0]
-        rows, leading = self.rows, F.col(name)
+        rows, leading = assigned, F.col(name)
         first, after = min(run[0] for run in runs), max(run[1] for run in runs) + 1
-        if 0 < first < self._count:
+        if 0 < first < self.count:
             lowest = self._fences([first])[0][name]
             rows = rows.where(lowest.isNull() | (leading >= lowest))
-        if after < self._count:
+        if after < self.count:
             highest = self._fences([after])[0][name]
             rows = rows.where(leading.isNull() | (leading <= highest))
         rows = rows.withColumn("_bucket", evaluated_once(self.number))
@@ -101,5 +156,5 @@ class _Buckets:
     def _fences(self, buckets: Sequence[int]) -> Column:
         """An array of the keys above which these buckets begin."""
         sample = self._sample or ["{}"]
-        keys = ",".join(sample[len(sample) * bucket // self._count] for bucket in buckets)
+        keys = ",".join(sample[len(sample) * bucket // self.count] for bucket in buckets)
         return F.from_json(F.lit(f"[{keys}]"), ArrayType(self._key_type))
