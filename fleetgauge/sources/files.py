@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    files, target = _locate(spark, path)
+    return files.makeQualified(target).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     files, target = _locate(spark, path)
@@ -34,6 +40,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder. It is an error if ``new_path`` is taken."""
+    (files, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if files.exists(target):
+        raise FileExistsError(new_path)
+    if not files.rename(source, target):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

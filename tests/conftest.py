@@ -46,13 +46,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def fleet_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data_root():
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1."
+        pytest.fail(message, pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
-def large_fleet_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def fleet_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_fleet_dir(data_root):
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")
