@@ -45,13 +45,11 @@ _WORDWISE_STEPS = {
     },
 }
 
-# Those steps treat Latin-1 letters one by one, and set punctuation after them apart.
+# Those steps treat Latin-1 letters one by one, and set ASCII punctuation after them apart.
 _PLAIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-_PUNCTUATION = "[.,;:!?]"
+_PUNCTUATION = "[[:punct:]]"
 _PUNCTUATED_WORD = f"^{_PLAIN_WORD}{_PUNCTUATION}*$"
 
-_TEXTS_PER_CALL = 256
-
 
 def load_tokenizer(definition: str) -> Tokenize:
     """A function from texts to their ids, end to end, and the offset of each text among them.
@@ -74,7 +72,7 @@ def _is_wordwise(settings: dict) -> bool:
 
 def _by_text(tokenizer: Tokenizer) -> Tokenize:
     def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = list(_encoded(tokenizer, texts.to_pylist()))
+        ids = [_encoded(tokenizer, text) for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
 
     return tokenize
@@ -86,10 +84,11 @@ def _by_word(tokenizer: Tokenizer) -> Tokenize:
     prepared = {code: cut(normalize(chr(code)))[0][0] for code in range(256) if is_plain(chr(code))}
 
     def encode_new(words: list[str]) -> Iterator[Sequence[int]]:
-        plain = [bool(is_plain(word)) for word in words]
-        others = _encoded(tokenizer, [word for word, skips in zip(words, plain) if not skips])
-        for word, skips in zip(words, plain):
-            yield [token.id for token in merge(word.translate(prepared))] if skips else next(others)
+        for word in words:
+            if is_plain(word):
+                yield [token.id for token in merge(word.translate(prepared))]
+            else:
+                yield _encoded(tokenizer, word)
 
     encode_words = WordEncoder(encode_new)
 
@@ -104,8 +103,6 @@ def _by_word(tokenizer: Tokenizer) -> Tokenize:
     return tokenize
 
 
-def _encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
-    for start in range(0, len(texts), _TEXTS_PER_CALL):
-        some = texts[start : start + _TEXTS_PER_CALL]
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield encoding.ids
+def _encoded(tokenizer: Tokenizer, text: str) -> list[int]:
+    """The batch calls would start a thread per core in every task."""
+    return tokenizer.encode(text, add_special_tokens=False).ids

@@ -4,21 +4,20 @@ That is the form which trainers map into memory, and Spark can hash, cut and joi
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.batches import per_row, unpacked
+from fleetgauge.llm.batches import packed, per_row, unpacked
 from fleetgauge.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of this many words, of up to this many characters each.
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 40
+# A task remembers the words that it has encoded until they and their ids take this much.
+REMEMBERED_BYTES = 48 * 2**20
 
 
 def ids_as_array(column: str = "ids") -> Column:
@@ -36,17 +35,23 @@ class WordEncoder:
 
     def __init__(self, encode_new: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode_new = encode_new
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text among them."""
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, spellings))
-        missing = [entry for entry, ids in enumerate(encoded) if ids is None]
-        has_room = len(self._known) < REMEMBERED_WORDS
-        for entry, ids in zip(missing, self._encode_new([spellings[entry] for entry in missing])):
-            encoded[entry] = pack(f"<{len(ids)}I", *ids)
-            if has_room and len(spellings[entry]) <= LONGEST_REMEMBERED_WORD:
-                self._known[spellings[entry]] = encoded[entry]
-        ids, word_offsets = words.expand(*unpacked(pa.array(encoded, pa.large_binary()), ID_TYPE))
+        spellings = words.vocabulary.cast(pa.string())
+        uses = pc.index_in(self._words, spellings).fill_null(-1).to_numpy()
+        entries = np.full(len(spellings), -1)
+        entries[uses[uses >= 0]] = np.flatnonzero(uses >= 0)
+        new_words = spellings.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+
+        new_ids, ends = [], [0]
+        for ids in self._encode_new(new_words.to_numpy(zero_copy_only=False).tolist()):
+            new_ids += ids
+            ends.append(len(new_ids))
+        all_ids = pa.concat_arrays([self._ids, packed(np.array(new_ids, ID_TYPE), np.array(ends))])
+        if self._words.nbytes + all_ids.nbytes <= REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), all_ids
+        ids, word_offsets = words.expand(*unpacked(all_ids.take(entries), ID_TYPE))
         return ids, word_offsets[words.offsets]

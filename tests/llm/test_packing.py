@@ -25,6 +25,8 @@ TRICKY = [
     "1",
     ".",
     "!?",
+    "'",
+    "<|",
     " ",
     "\n",
     "\xa0",
