@@ -4,36 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_day
-from fleetgauge.functions.measures import average_speed, row_count
+from fleetgauge.functions.measures import average_of_totals, speed_totals
 from fleetgauge.operators.speed import DRIVER_DAY
 from fleetgauge.schema import RECORD_FIELDS
-from fleetgauge.streaming.running import RunningJob, start_appending, start_upserting
+from fleetgauge.streaming.running import RunningJob, start_adding, start_appending
 
 
-def monitor_speed(records: DataFrame, late_days: int = 1) -> DataFrame:
-    """The running average speed per driver and UTC day.
+def start_speed_monitor(
+    records: DataFrame, folder: str, every: str | None = None, late_days: int = 1
+) -> RunningJob:
+    """Keep the average speed per driver and UTC day current.
 
-    A record counts if its file is dated at most ``late_days`` after it, and not before it. A day's
-    state is dropped once the files have moved on further than that, so files must arrive in the
-    order of their days.
+    A record counts if its file is dated at most ``late_days`` after it, and not before it. Each
+    batch's totals are added to the days that it touches. The job has no working state and no
+    watermark, so a backlog of files gives the same result in whatever order it is worked off.
     """
     undated = F.raise_error("A daily file needs its date in its name or in that of its folder.")
-    file_day = F.coalesce("file_day", undated)
-    return (
-        records.where(F.datediff(file_day, utc_day()).between(0, late_days))
-        .withWatermark("event_time", f"{late_days} days")
-        .groupBy("driver_id", F.window("event_time", "1 day"))
-        .agg(row_count(), average_speed())
-        .select("driver_id", utc_day("window.start").alias("day"), "records", "avg_speed")
-    )
+    counts = F.datediff(F.coalesce("file_day", undated), utc_day()).between(0, late_days)
+    readings = records.where(counts).select("driver_id", utc_day().alias("day"), "speed")
 
+    def totals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*DRIVER_DAY).agg(*speed_totals())
 
-def start_speed_monitor(
-    records: DataFrame, folder: str, every: str | None = None, late_days: int = 1
-) -> RunningJob:
-    """Keep a table of `monitor_speed` current."""
-    daily = monitor_speed(records, late_days)
-    return start_upserting(daily, folder, DRIVER_DAY, F.col("day"), every)
+    job = start_adding(readings, totals, folder, DRIVER_DAY, F.col("day"), every)
+    columns = (*DRIVER_DAY, "records", average_of_totals())
+    return RunningJob(job.query, lambda: job.result().select(*columns))
 
 
 def start_ingest(records: DataFrame, folder: str, every: str | None = None) -> RunningJob:

@@ -57,6 +57,27 @@ def start_upserting(
     return RunningJob(_start(writer, folder, every), result)
 
 
+def start_adding(
+    rows: DataFrame,
+    totals: Callable[[DataFrame], DataFrame],
+    folder: str,
+    keys: Sequence[str],
+    day: Column | None = None,
+    every: str | None = None,
+) -> RunningJob:
+    """Add the ``totals`` of each batch of ``rows`` to a `KeyedTable`."""
+    spark = rows.sparkSession
+    table = KeyedTable(spark, f"{folder}/table", keys, day)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(totals(batch), "stream", batch_id)
+
+    def result() -> DataFrame:
+        return table.read() if table.version() else totals(spark.createDataFrame([], rows.schema))
+
+    return RunningJob(_start(rows.writeStream.foreachBatch(add), folder, every), result)
+
+
 def start_appending(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), every: str | None = None
 ) -> RunningJob:

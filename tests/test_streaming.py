@@ -1,5 +1,6 @@
 """Streaming jobs across restarts: what they write, when, and what they keep in their state."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -47,7 +48,7 @@ def other_vehicle(seconds: float, **fields) -> dict:
     return report(seconds, driver_id="bob", plate="CD-2", **fields)
 
 
-def test_the_speed_monitor_allows_a_day_of_lateness_and_then_forgets(spark, tmp_path):
+def test_the_speed_monitor_allows_a_day_of_lateness_and_keeps_no_state(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
 
@@ -65,7 +66,19 @@ def test_the_speed_monitor_allows_a_day_of_lateness_and_then_forgets(spark, tmp_
     settled = [(first, 2, 15.0), (second, 1, 30.0)]
     assert deliver("2024-03-02.b", ("01 00:00:00", 20)) == settled
     assert deliver("2024-03-04", ("02 12:00:00", 99), ("04 08:00:00", 5))[:2] == settled
-    assert working_state(spark, folder).count() == 1
+    assert not Path(folder, "checkpoint", "state").exists()
+
+
+@pytest.mark.parametrize("max_batch_bytes", [None, 1])
+def test_the_speed_monitor_takes_a_backlog_in_any_order(spark, tmp_path, max_batch_bytes):
+    (tmp_path / "inbox").mkdir()
+    for day in range(1, 7):
+        file = tmp_path / "inbox" / f"2024-03-0{day}"
+        file.write_text(f"ann,,,,{day},,,2024-03-0{day} 12:00:00\n")
+        os.utime(file, (file.stat().st_mtime - 60 * day,) * 2)
+    records = stream_records(spark, str(tmp_path / "inbox"), max_batch_bytes)
+    days = daily.start_speed_monitor(records, str(tmp_path / "job")).finish()
+    assert sorted_rows(days) == [("ann", date(2024, 3, day), 1, day) for day in range(1, 7)]
 
 
 def test_the_speed_monitor_does_not_silently_skip_an_undated_file(spark, tmp_path):
