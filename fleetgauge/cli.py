@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.jobs import dashboard, extracts
 from fleetgauge.jobs.incremental import StoredDailySpeeds, StoredSummary
@@ -17,7 +16,6 @@ from fleetgauge.queries.catalog import QUERIES
 from fleetgauge.schema import BROWSE_COLUMNS
 from fleetgauge.session import build_session
 from fleetgauge.sources.daily_files import read_records, stream_records
-from fleetgauge.sources.exports import to_json
 from fleetgauge.sources.live_feed import stream_reports
 from fleetgauge.sources.versions import published
 from fleetgauge.streaming import alerts, daily, events, monitors
@@ -49,7 +47,8 @@ def browse(spark: SparkSession, args: argparse.Namespace) -> None:
     response = browse_response(
         records, args.term, args.order_by, args.descending, args.start, args.length, args.draw
     )
-    print(response.select(to_json(F.struct("*"))).first()[0])
+    for part in response.toLocalIterator():
+        print(part.json)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,7 +71,7 @@ def charts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add one named delivery of daily files to the stored summary and daily speeds."""
-    records = read_records(spark, args.input)
+    records = store(read_records(spark, args.input), "delivery")
     for name, kind in (("summary", StoredSummary), ("daily_speeds", StoredDailySpeeds)):
         merged = kind(spark, f"{args.output}/{name}").merge(records, args.delivery)
         print(f"{name}: {'merged' if merged else 'already has'} {args.delivery}")

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.browse import browse_columns, search, with_row_number
+from fleetgauge.operators.browse import (
+    browse,
+    browse_columns,
+    response_parts,
+    search,
+    sorted_with_row_number,
+)
+from fleetgauge.plans.ordering import MAX_BUCKETS, ROWS_PER_BUCKET
 from fleetgauge.plans.workspace import store
 from fleetgauge.schema import BROWSE_COLUMNS
 from fleetgauge.sources import exports
@@ -23,6 +30,28 @@ def export_search(
     """Write all matches of a search as CSV files whose name order is the requested order."""
     # Numbering reads its input several times, so the search is done once and kept.
     found = store(search(records, term), "matches") if term else records
-    numbered = with_row_number(found, order_by, descending).select("row_num", *BROWSE_COLUMNS)
-    exports.write_ordered_csv(numbered, "row_num", path)
-    return exports.read_csv(records.sparkSession, path, numbered.schema)
+    spark, size = records.sparkSession, found.count()
+    files = max(spark.sparkContext.defaultParallelism, size // ROWS_PER_BUCKET)
+    numbered = sorted_with_row_number(found, order_by, descending, size, min(files, MAX_BUCKETS))
+    numbered = numbered.select("row_num", *BROWSE_COLUMNS)
+    exports.write_csv(numbered, path)
+    return exports.read_csv(spark, path, numbered.schema)
+
+
+def export_response(
+    records: DataFrame,
+    path: str,
+    term: str | None,
+    order_by: str,
+    descending: bool,
+    start: int,
+    length: int,
+    draw: int | None = None,
+) -> DataFrame:
+    """Write the answer to a browse request as JSON, and return its rows.
+
+    The files, joined in name order, are one document.
+    """
+    answer = store(browse(records, term, order_by, descending, start, length), "answer")
+    response_parts(answer.orderBy("row_num"), start, length, draw).write.text(path)
+    return answer

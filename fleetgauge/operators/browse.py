@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import utc_text
 from fleetgauge.functions.search import first_matching_field, matches
 from fleetgauge.plans.literals import small_table
-from fleetgauge.plans.ordering import with_position
+from fleetgauge.plans.ordering import sorted_with_position, with_position
 from fleetgauge.schema import BROWSE_COLUMNS, SEARCH_COLUMNS, SORT_COLUMNS
 from fleetgauge.sources.exports import to_json
 
 # A page that ends within this many rows is a top-k query: one scan and no shuffle.
 SHALLOW_PAGE_ROWS = 1_000
 
-# A JSON response is a single value. Longer results belong in an export.
-MAX_RESPONSE_ROWS = 10_000
-
 
 def browse_columns(records: DataFrame) -> DataFrame:
     """The columns that the browser shows: ``id`` and every field but ``direction``."""
@@ -76,6 +73,27 @@ def with_row_number(records: DataFrame, order_by: str, descending: bool = False)
     return _numbered(records, order_by, descending, records.count())
 
 
+def sorted_with_row_number(
+    records: DataFrame, order_by: str, descending: bool, size: int, partitions: int
+) -> DataFrame:
+    """`with_row_number` for ``size`` records, sorted into ``partitions`` by the same shuffle."""
+    _check_sort_column(order_by)
+    tied = records.select("*", _tie(descending))
+    placed = sorted_with_position(tied, [order_by, "_tie"], size, partitions, descending)
+    return placed.select(F.col("position").alias("row_num"), *records.columns)
+
+
+def numbered_range(
+    records: DataFrame, order_by: str, descending: bool, start: int, length: int, size: int
+) -> DataFrame:
+    """The `row_range` of ``size`` records, in no order. Only the rows near it are shuffled."""
+    _check_paging(start, length)
+    if length == 0 or start >= size:
+        return _top(records, order_by, descending, 0)
+    span = ascending_span(start, length, size, descending)
+    return _numbered(records, order_by, descending, size, [span])
+
+
 def row_range(numbered: DataFrame, start: int, length: int) -> DataFrame:
     """Cut a page from numbered records: skip ``start`` rows and keep the next ``length``."""
     _check_paging(start, length)
@@ -99,10 +117,7 @@ def page(
     if start + length <= SHALLOW_PAGE_ROWS:
         return row_range(_top(records, order_by, descending, start + length), start, length)
     size = records.count() if size is None else size
-    if length == 0 or start >= size:
-        return _top(records, order_by, descending, 0)
-    span = ascending_span(start, length, size, descending)
-    return _numbered(records, order_by, descending, size, [span]).orderBy("row_num")
+    return numbered_range(records, order_by, descending, start, length, size).orderBy("row_num")
 
 
 def ascending_span(start: int, length: int, size: int, descending: bool) -> tuple[int, int]:
@@ -144,18 +159,27 @@ def browse_response(
     length: int = 10,
     draw: int | None = None,
 ) -> DataFrame:
-    """`browse` as one row: the caller's ``draw`` counter, both counts and the page as ``data``."""
-    if length > MAX_RESPONSE_ROWS:
-        raise ValueError(f"A response holds at most {MAX_RESPONSE_ROWS} records; use an export.")
-    rows = browse(records, term, order_by, descending, start, length)
-    entry = F.struct("row_num", F.struct(*BROWSE_COLUMNS).alias("row"))
-    shown = F.when(F.isnotnull("row_num"), entry)
-    return rows.withColumn("event_time", utc_text(exact=True)).agg(
-        F.lit(draw).cast("int").alias("draw"),
-        F.max("records_total").alias("records_total"),
-        F.max("records_filtered").alias("records_filtered"),
-        F.sort_array(F.collect_list(shown))["row"].alias("data"),
+    """`browse` as one JSON document, in the `response_parts` that make it up."""
+    answer = browse(records, term, order_by, descending, start, length)
+    return response_parts(answer, start, length, draw)
+
+
+def response_parts(answer: DataFrame, start: int, length: int, draw: int | None) -> DataFrame:
+    """A piece of ``json`` for each row of a `browse` answer, in the same order.
+
+    End to end they form one object with the caller's ``draw`` counter, both counts and the page as
+    ``data``. So a page of any length can be written or streamed without being held in one place.
+    """
+    counts = F.struct(F.lit(draw).cast("int").alias("draw"), "records_total", "records_filtered")
+    opening = F.replace(to_json(counts), F.lit("}"), F.lit(',"data":['))
+    row_num = F.col("row_num")
+    is_followed = (row_num - start < length) & (row_num < F.col("records_filtered"))
+    part = F.concat(
+        F.when(row_num - start > 1, "").otherwise(opening),
+        F.when(row_num.isNull(), "").otherwise(to_json(F.struct(*BROWSE_COLUMNS))),
+        F.when(is_followed, ",").otherwise("]}"),
     )
+    return answer.withColumn("event_time", utc_text(exact=True)).select(part.alias("json"))
 
 
 def _top(records: DataFrame, order_by: str, descending: bool, count: int) -> DataFrame:

@@ -4,41 +4,30 @@ The distinct searches of a log are compiled into predicates, `SEARCHES_PER_SCAN`
 of any length is worked off in such groups, and the records are never joined against it.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from itertools import islice
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.measures import distinct_drivers, row_count
 from fleetgauge.functions.search import matches_within, searched_text
-from fleetgauge.operators.browse import ascending_span
-from fleetgauge.plans.literals import small_table
+from fleetgauge.operators.browse import SHALLOW_PAGE_ROWS, ascending_span
+from fleetgauge.plans.literals import array_literal, small_table
 from fleetgauge.plans.ordering import with_position
 from fleetgauge.plans.workspace import new_folder, store
 from fleetgauge.schema import SORT_COLUMNS, is_text
 
 SEARCHES_PER_SCAN = 32
 
-_PAGE_KEY = ["term", "order_by", "descending", "start", "length"]
-_PAGE_COLUMNS = (
-    "term: string, order_by: string, descending: boolean, start: bigint, length: int,"
-    " search: int, records_filtered: bigint, first: bigint, last: bigint"
+_SEARCH = ["term", "order_by", "descending"]
+_SEARCH_COLUMNS = (
+    "term: string, order_by: string, descending: boolean, search: int,"
+    " records_total: bigint, records_filtered: bigint"
 )
 
-
-class _Search(NamedTuple):
-    """One term in one order. Its pages are ranges of its matches."""
-
-    term: str
-    order_by: str
-    descending: bool
-
-    @classmethod
-    def of(cls, page: Row) -> "_Search":
-        return cls(page.term, page.order_by, page.descending)
+# A page meets its rows by blocks of this many, rather than all the rows of its search.
+_BLOCK_ROWS = 256
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -67,10 +56,28 @@ def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     """
     checked = check_requests(requests)
     valid = checked.where("valid")
-    answers = _in_groups(valid.select(*_PAGE_KEY), lambda pages: _answer_pages(pages, records))
-    # An inner join can be broadcast or split on either side, so a huge page burdens no one task.
+    end = F.try_add("start", "length")
+    is_early = end <= SHALLOW_PAGE_ROWS
+    searches = valid.groupBy(*_SEARCH).agg(
+        F.min("start").alias("start"),
+        F.zeroifnull(F.max(F.when(is_early, end))).alias("early_end"),
+        F.min(F.when(~is_early, F.col("start"))).alias("deep_start"),
+        F.max(end).alias("deep_end"),
+    )
+    answers = store(_in_groups(searches, lambda group: _answer(group, records)), "answers")
+    counted = valid.join(answers.where("row_num IS NULL").drop("row_num", "id"), _SEARCH)
+    has_rows = F.expr("length > 0 AND start < records_filtered")
+    last = "start + least(length, records_filtered - start) - 1"
+    blocks = F.expr(f"explode(sequence(start DIV {_BLOCK_ROWS}, ({last}) DIV {_BLOCK_ROWS}))")
+    found = answers.selectExpr(
+        *_SEARCH, f"(row_num - 1) DIV {_BLOCK_ROWS} AS block", "row_num", "id"
+    )
     return (
-        valid.join(answers, _PAGE_KEY)
+        counted.where(has_rows)
+        .withColumn("block", blocks)
+        .join(found, [*_SEARCH, "block"])
+        .where("row_num - start BETWEEN 1 AND length")
+        .unionByName(counted.where(~has_rows), allowMissingColumns=True)
         .unionByName(checked.where("NOT valid"), allowMissingColumns=True)
         .select("request_id", "draw", "valid", "records_total", "records_filtered", "row_num", "id")
     )
@@ -116,55 +123,77 @@ def _with_search(records: DataFrame, terms: Mapping[int, str]) -> DataFrame:
     )
 
 
-def _answer_pages(pages: list[Row], records: DataFrame) -> DataFrame:
-    """Lay the matches of all searches end to end in one order, and fetch each page's span of it."""
-    searches = dict(enumerate(sorted({_Search.of(page) for page in pages})))
-    # Numbering reads the matches several times. Those that take text matching are found only once.
-    costly = {number: search for number, search in searches.items() if search.term.strip("%_")}
-    entries = _entries(records, {n: search for n, search in searches.items() if n not in costly})
-    if costly:
-        entries = entries.union(store(_entries(records, costly), "matches"))
-
-    sizes = Counter(dict(entries.groupBy("search").count().collect()))
-    planned = _planned(pages, searches, sizes)
-    table = small_table(records.sparkSession, planned, _PAGE_COLUMNS)
-    table = table.withColumn("records_total", F.lit(records.count()).cast("bigint"))
-    heading = [*_PAGE_KEY, "records_total", "records_filtered"]
-    empty_pages = table.where("first IS NULL").selectExpr(
-        *heading, "bigint(NULL) AS row_num", "bigint(NULL) AS id"
-    )
-    spans = [(page["first"], page["last"]) for page in planned if "first" in page]
-    if not spans:
-        return empty_pages
+def _answer(group: list[Row], records: DataFrame) -> DataFrame:
+    """For each search, a row with its counts and the numbered matches that its pages may show.
 
-    order = ["search", "number", "text", "tie"]
-    on_page = F.expr("if(descending, last - position, position - first)")
-    # The table has a row per page, so at most SEARCHES_PER_SCAN rows are broadcast.
-    return (
-        with_position(entries, order, sizes.total(), spans, draw_by=["id"])
-        .join(F.broadcast(table), "search")
-        .where("position BETWEEN first AND last")
-        .select(*heading, (F.col("start") + on_page + 1).alias("row_num"), "id")
-        .union(empty_pages)
-    )
-
-
-def _planned(pages: list[Row], searches: Mapping[int, _Search], sizes: Counter) -> list[dict]:
-    """Each page with its count and, unless it is empty, its ``first`` and ``last`` position."""
-    numbers = {search: number for number, search in searches.items()}
-    planned = []
-    for page in pages:
-        number = numbers[_Search.of(page)]
-        plan = {**page.asDict(), "search": number, "records_filtered": sizes[number]}
-        if page.length > 0 and page.start < sizes[number]:
-            before = sum(sizes[earlier] for earlier in range(number))
-            first, last = ascending_span(page.start, page.length, sizes[number], page.descending)
-            plan |= {"first": before + first, "last": before + last}
-        planned.append(plan)
-    return planned
+    One scan counts all searches and a second finds all their early pages.
+    """
+    searches = dict(enumerate(group))
+    hits = {
+        search.term: F.count_if(matches_within(search.term, F.col("_text"))) for search in group
+    }
+    total, *found = records.withColumn("_text", searched_text()).agg(
+        row_count(), *hits.values()
+    ).first()
+    sizes = dict(zip(hits, found))
+    listed = [
+        {
+            **search.asDict(),
+            "search": n,
+            "records_total": total,
+            "records_filtered": sizes[search.term],
+        }
+        for n, search in searches.items()
+    ]
+    table = small_table(records.sparkSession, listed, _SEARCH_COLUMNS)
+
+    depth = max((search.early_end for search in group), default=0)
+    early = {
+        n: search for n, search in searches.items() if search.start < min(depth, sizes[search.term])
+    }
+    deep = {
+        n: search
+        for n, search in searches.items()
+        if search.deep_start is not None and max(search.deep_start, depth) < sizes[search.term]
+    }
+    rows = table.selectExpr("search", "bigint(NULL) AS row_num", "bigint(NULL) AS id")
+    if early:
+        rows = rows.union(_early_rows(_entries(records, early), depth))
+    if deep:
+        rows = rows.union(_deep_rows(records, deep, sizes, depth))
+    # The table has a row per search, so at most SEARCHES_PER_SCAN rows are broadcast.
+    return rows.join(F.broadcast(table), "search").drop("search")
+
+
+def _early_rows(entries: DataFrame, depth: int) -> DataFrame:
+    """The first ``depth`` matches of each search. Every task cuts its own before the shuffle."""
+    rising = [F.when(~F.col("descending"), F.col(value)) for value in ("number", "text")]
+    order = Window.partitionBy("search").orderBy(*rising, F.desc("number"), F.desc("text"), "id")
+    numbered = entries.select("search", F.row_number().over(order).alias("row_num"), "id")
+    return numbered.where(F.col("row_num") <= depth)
+
+
+def _deep_rows(
+    records: DataFrame, searches: Mapping[int, Row], sizes: Mapping[str, int], depth: int
+) -> DataFrame:
+    """Lay the searches' matches end to end, and number those of deep pages beyond ``depth``."""
+    spans, origins, before = [], [0] * (max(searches) + 1), 0
+    for number, search in searches.items():
+        size, start = sizes[search.term], max(search.deep_start, depth)
+        first, last = ascending_span(start, search.deep_end - start, size, search.descending)
+        spans.append((before + first, before + last))
+        origins[number] = before + size + 1 if search.descending else before
+        before += size
+    entries = _entries(records, searches).drop("descending")
+    # Numbering reads the matches several times. Those that take text matching are found only once.
+    if any(search.term for search in searches.values()):
+        entries = store(entries, "matches")
+    placed = with_position(entries, ["search", "number", "text", "tie"], before, spans, ["id"])
+    row_num = F.abs(F.col("position") - array_literal(origins, "bigint")[F.col("search")])
+    return placed.select("search", row_num.alias("row_num"), "id")
 
 
-def _entries(records: DataFrame, searches: Mapping[int, _Search]) -> DataFrame:
+def _entries(records: DataFrame, searches: Mapping[int, Row]) -> DataFrame:
     """One row per search and match. Its sort value is a ``number`` or a ``text``."""
 
     def among(numbers: Iterable[int]) -> Column:
@@ -179,6 +208,7 @@ def _entries(records: DataFrame, searches: Mapping[int, _Search]) -> DataFrame:
     return _with_search(records, {n: search.term for n, search in searches.items()}).select(
         "id",
         "search",
+        descending.alias("descending"),
         F.coalesce(*numbers).alias("number"),
         F.coalesce(*texts).alias("text"),
         F.when(descending, F.bitwise_not("id")).otherwise(F.col("id")).alias("tie"),

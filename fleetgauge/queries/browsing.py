@@ -1,14 +1,12 @@
 """Searching, sorting, paging and exporting the loaded records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.jobs import extracts
 from fleetgauge.operators import browse, request_log
-from fleetgauge.plans.workspace import new_folder
+from fleetgauge.plans.workspace import new_folder, store
 from fleetgauge.queries import definitions as sql
 from fleetgauge.schema import SEARCH_COLUMNS, SORT_COLUMNS
-from fleetgauge.sources import exports
 from fleetgauge.sources.tables import browse_requests, driving_records
 
 
@@ -28,17 +26,8 @@ def browse_page(
     length: int = 10,
 ) -> DataFrame:
     """Answer one browse request as a JSON response; return its counts beside each of its rows."""
-    records = driving_records(spark, data_dir)
-    response = browse.browse_response(records, term, order_by, descending, start, length)
-    folder = new_folder(spark, "response")
-    exports.write_json_lines(response, folder)
-    row_num = (F.col("pos").cast("bigint") + start + 1).alias("row_num")
-    return (
-        exports.read_json_lines(spark, folder, response.schema)
-        .select("records_total", "records_filtered", F.posexplode_outer("data"))
-        .select("records_total", "records_filtered", row_num, "col.*")
-        .withColumn("event_time", F.concat("event_time", F.lit(" UTC")).cast("timestamp"))
-    )
+    records, folder = driving_records(spark, data_dir), new_folder(spark, "response")
+    return extracts.export_response(records, folder, term, order_by, descending, start, length)
 
 
 def count_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +170,8 @@ SELECT id, longitude, row_num FROM ({_numbered_sql("longitude NULLS FIRST")})
 
 def row_number(spark: SparkSession, data_dir: str, term: str = "Depot") -> DataFrame:
     """All matches of a search, numbered from the fastest: every page of the search at once."""
-    return browse.with_row_number(search_text(spark, data_dir, term), "speed", descending=True)
+    found = store(search_text(spark, data_dir, term), "matches")
+    return browse.with_row_number(found, "speed", descending=True)
 
 
 ROW_NUMBER_SQL = _numbered_sql("speed DESC NULLS LAST", "Depot")
@@ -191,7 +181,7 @@ def row_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second half of the records, cut by row number from their order by plate."""
     records = browse_projection(spark, data_dir)
     size = records.count()
-    return browse.row_range(browse.with_row_number(records, "plate"), size // 2, size)
+    return browse.numbered_range(records, "plate", False, start=size // 2, length=size, size=size)
 
 
 ROW_RANGE_SQL = f"""

@@ -20,9 +20,6 @@ _CSV_OPTIONS = {
     "timeZone": "UTC",
 }
 
-# Part files are numbered with five digits, so their names sort in order only up to this many.
-_MAX_ORDERED_FILES = 100_000
-
 
 def to_json(value: Column | str) -> Column:
     """A struct or array as compact JSON, with nulls kept and times in UTC."""
@@ -45,12 +42,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(times).write.options(**_CSV_OPTIONS).csv(path)
 
 
-def write_ordered_csv(rows: DataFrame, order_by: str, path: str) -> None:
-    """`write_csv` so that the files, taken in name order, hold the rows in ascending order."""
-    files = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_ORDERED_FILES)
-    write_csv(rows.repartitionByRange(files, order_by).sortWithinPartitions(order_by), path)
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote, checking its header against ``schema``."""
     # Spark takes "" for null as well, unless it is told that null is spelled some other way.

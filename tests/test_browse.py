@@ -3,14 +3,15 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetgauge.functions.search import matches_within, searched_text
+from fleetgauge.jobs import extracts
 from fleetgauge.operators import browse
+from fleetgauge.operators.request_log import answer_requests
 from fleetgauge.schema import BROWSE_COLUMNS
-from fleetgauge.sources.exports import to_json
+from fleetgauge.session import overridden
 from fleetgauge.sources.tables import driving_records
-from tests.building import records_of, report, rows, values
+from tests.building import arrow_table, records_of, report, rows, sorted_rows, values
 
 
 @pytest.mark.parametrize(
@@ -90,20 +91,57 @@ def test_bad_requests_are_rejected(tiny, request_fields):
         browse.browse(tiny, **request_fields)
 
 
-def test_a_response_cannot_hold_the_whole_table(tiny):
-    with pytest.raises(ValueError, match="export"):
-        browse.browse_response(tiny, length=browse.MAX_RESPONSE_ROWS + 1)
+def parsed(response) -> dict:
+    return json.loads("".join(values(response, "json")))
+
+
+def test_a_response_of_any_length_is_one_document_in_several_files(spark, fleet_dir, tmp_path):
+    records, folder = driving_records(spark, fleet_dir), tmp_path / "response"
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        extracts.export_response(records, str(folder), None, "speed", True, 5, 2**31 - 1)
+    files = sorted(folder.glob("part-*"))
+    data = json.loads("".join(file.read_text() for file in files))["data"]
+    assert len(files) > 1 and len(data) > 10_000
+    assert [row["id"] for row in data] == values(
+        browse.sort_records(records, "speed", True), "id"
+    )[5:]
+
+
+def test_a_sorted_export_shuffles_once(tiny, capsys):
+    numbered = browse.sorted_with_row_number(tiny, "speed", True, size=8, partitions=3)
+    numbered.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows(numbered, "row_num", "id") == list(enumerate([2, 3, 1, 5, 6, 4, 7, 8], 1))
+
+
+def test_many_early_pages_of_one_search_read_the_records_twice(spark, fleet_dir):
+    records, read = driving_records(spark, fleet_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    search = {"draw": 1, "length": 10, "term": "a", "order_by": "speed", "order_dir": "desc"}
+    requests = [{"request_id": n, "start": 10 * n, **search} for n in range(96)]
+    pages = spark.createDataFrame(arrow_table("browse_requests", requests))
+    answers = answer_requests(pages, records.mapInArrow(counted, records.schema))
+    expected = rows(
+        browse.page(browse.search(records, "a"), "speed", True, 0, 960), "row_num", "id"
+    )
+    assert sorted_rows(answers, "row_num", "id") == expected
+    assert read.value == 2 * records.count()
 
 
 def test_an_empty_page_still_has_its_counts(tiny):
     blank = (None,) * (1 + len(BROWSE_COLUMNS))
     assert rows(browse.browse(tiny, "bob", start=3)) == [(8, 3, *blank)]
-    assert rows(browse.browse_response(tiny, "nobody", draw=2)) == [(2, 8, 0, [])]
+    assert list(parsed(browse.browse_response(tiny, "nobody", draw=2)).values()) == [2, 8, 0, []]
 
 
 def test_a_response_holds_the_page_in_order_with_nulls(tiny):
     response = browse.browse_response(tiny, "ANN", "speed", True, start=2, length=5, draw=7)
-    answer = json.loads(response.select(to_json(F.struct("*"))).first()[0])
+    answer = parsed(response)
     data = answer.pop("data")
     assert answer == {"draw": 7, "records_total": 8, "records_filtered": 4}
     assert [tuple(record) for record in data] == [BROWSE_COLUMNS] * 2
