@@ -1,108 +1,116 @@
 """Driving styles: k-means over the drivers' behaviour profiles.
 
-One run of k-means can settle in a poor optimum, and restarts over all drivers are dear. So the
-restarts are tried on a weighted sample of fixed size, a lightweight coreset (Bachem, Lucic and
-Krause, KDD 2018), and only the best start is refined on Spark over every driver.
+One run of k-means can settle in a poor optimum, so many runs start from different k-means++ seeds.
+They advance together: each pass over the profiles serves them all, and returns only their sums.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.chance import lot
-from fleetgauge.functions.measures import row_count
 from fleetgauge.models.profiles import driver_profiles, squared_distance
+from fleetgauge.plans.shipping import ship_with_tasks
 from fleetgauge.schema import BEHAVIOURS
 
-SAMPLE_SIZE = 512
-RESTARTS = 32
-MAX_PASSES = 30
+ship_with_tasks(__name__)
+
+RUNS = 32
+MAX_PASSES = 200
 
-# Refining stops when a pass lowers the sum of squared distances by less than this share.
-MIN_GAIN = 0.001
+# A run has settled when a pass lowers its sum of squared distances by less than this share.
+MIN_GAIN = 0.002
 
 
 def style_clusters(records: DataFrame, styles: int = 4) -> DataFrame:
     """Each driver's ``style`` and the ``distance`` to that style's mean profile."""
-    profiles = driver_profiles(records).rows
-    centres = _best_start(*_weighted_sample(profiles), styles)
-    style, used = F.lit(0), 0
-    for _ in range(MAX_PASSES):
-        nearest = _nearest(centres)
-        groups = _groups(profiles.withColumn("style", nearest), centres)
-        if len(groups) < used:
-            # A style has lost all its drivers, so the grouping before this one stands.
-            break
-        style, used = nearest, len(groups)
-        gain = sum(row.drivers * np.sum((centres[row.style] - row.mean) ** 2) for row in groups)
-        for row in groups:
-            centres[row.style] = row.mean
-        if gain <= MIN_GAIN * max(sum(row.cost for row in groups), 1):
-            break
+    styled = with_style(driver_profiles(records).rows, styles)
+    return styled.select("driver_id", "records", "style", "distance")
+
+
+def with_style(profiles: DataFrame, styles: int) -> DataFrame:
+    """Add ``style`` and ``distance`` to driver profiles. It is an error if no grouping settles."""
+    if profiles.isEmpty():
+        return profiles.withColumns({"style": F.lit(0), "distance": F.lit(0.0)})
+    centres, means = _best_run(profiles, _seeds(profiles, styles))
+    to_centres = _squared_distances(centres)
+    style = (F.array_position(to_centres, F.array_min(to_centres)) - 1).cast("int")
     # The last digits depend on the order in which tasks finish, and reruns should agree.
-    distance = F.round(F.sqrt(_squared_distances(centres)[F.col("style")]), 8)
-    styled = profiles.withColumn("style", style)
-    return styled.select("driver_id", "records", "style", distance.alias("distance"))
+    distance = F.round(F.sqrt(_squared_distances(means)[F.col("style")]), 8)
+    return profiles.withColumn("style", style).withColumn("distance", distance)
 
 
-def _groups(styled: DataFrame, centres: np.ndarray) -> list[Row]:
-    """Per style: its ``drivers``, their ``cost`` at its centre and their ``mean`` profile."""
-    cost = F.sum(_squared_distances(centres)[F.col("style")]).alias("cost")
-    mean = F.array(*map(F.avg, BEHAVIOURS)).alias("mean")
-    return styled.groupBy("style").agg(row_count("drivers"), cost, mean).collect()
+def _seeds(profiles: DataFrame, styles: int) -> np.ndarray:
+    """For each run, drivers drawn in proportion to their squared distance from its seeds so far.
 
+    The luck comes from a hash of the driver, so it does not depend on how the rows are split.
+    """
+    seeds = np.empty((RUNS, 0, len(BEHAVIOURS)))
+    for style in range(styles):
+        luck = F.array(*(-F.log(lot("driver_id", F.lit(RUNS * style + n))) for n in range(RUNS)))
+        drawn = _drawn(profiles.select(*BEHAVIOURS, luck.alias("luck")), seeds)
+        seeds = np.concatenate([seeds, drawn[:, None]], axis=1)
+    return seeds
+
+
+def _drawn(profiles: DataFrame, seeds: np.ndarray) -> np.ndarray:
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _points(batch)
+            luck = batch["luck"].flatten().to_numpy().reshape(-1, RUNS).T
+            odds = _offsets(points, seeds).min(axis=2) if seeds.size else 1
+            priorities = odds / np.maximum(luck, 1e-18)
+            winners = {"priority": priorities.max(1), "point": list(points[priorities.argmax(1)])}
+            yield pa.record_batch({"run": np.arange(RUNS), **winners})
+
+    entrants = profiles.mapInArrow(race, "run bigint, priority double, point array<double>")
+    best = entrants.groupBy("run").agg(F.max_by("point", "priority")).collect()
+    return np.array([point for _, point in sorted(best)])
+
+
+def _best_run(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of the tightest grouping that uses the most styles, and its groups' means."""
+    outcomes = []
+    for _ in range(MAX_PASSES):
+        sums = _group_sums(profiles, centres)
+        drivers, cost = sums[..., :1], sums[..., 1].sum(axis=1)
+        means = np.where(drivers > 0, sums[..., 2:] / np.maximum(drivers, 1), centres)
+        gain = (drivers * (means - centres) ** 2).sum(axis=(1, 2))
+        unused = (drivers == 0).sum(axis=(1, 2))
+        outcomes += zip(unused, np.round(cost - gain, 4), centres, means)
+        if (gain <= MIN_GAIN * np.maximum(cost, 1e-9)).all():
+            return min(outcomes, key=lambda outcome: outcome[:2])[2:]
+        centres = means
+    raise RuntimeError(f"The styles did not settle within {MAX_PASSES} passes.")
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    return F.array(*map(squared_distance, centres))
 
+def _group_sums(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """By run and style: the number of drivers, their squared distances and their profiles."""
+    shape = (*centres.shape[:2], 2 + len(BEHAVIOURS))
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for points in map(_points, batches):
+            for run, offsets in enumerate(_offsets(points, centres)):
+                members = np.eye(shape[1])[offsets.argmin(axis=1)].T
+                sums[run] += members @ np.c_[np.ones(len(points)), offsets.min(axis=1), points]
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
+    parts = profiles.select(*BEHAVIOURS).mapInArrow(add_up, "cell bigint, part double")
+    return np.array(sorted(parts.groupBy("cell").sum("part").collect()))[:, 1].reshape(shape)
 
-def _weighted_sample(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Up to `SAMPLE_SIZE` distinct profiles, and how many drivers each one stands for.
 
-    Priority sampling favours common and outlying profiles. Its luck comes from a hash of the
-    driver, so the sample does not depend on how the records are split.
-    """
-    importance = F.col("drivers") * (len(BEHAVIOURS) + squared_distance([0.0] * len(BEHAVIOURS)))
-    rows = (
-        profiles.groupBy(*BEHAVIOURS)
-        .agg(row_count("drivers"), lot(F.bit_xor(F.xxhash64("driver_id"))).alias("luck"))
-        .withColumns({"importance": importance, "priority": importance / F.col("luck")})
-        .orderBy(F.desc("priority"))
-        .take(SAMPLE_SIZE + 1)
-    )
-    threshold = rows.pop().priority if len(rows) > SAMPLE_SIZE else 0
-    weights = [row.drivers * max(1, threshold / row.importance) for row in rows]
-    return np.array([row[: len(BEHAVIOURS)] for row in rows]), np.array(weights, dtype=float)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, styles: int) -> np.ndarray:
-    if len(points) <= styles:
-        return points if len(points) else np.zeros((1, len(BEHAVIOURS)))
-    random = np.random.default_rng(0)
-    tries = [_k_means(points, weights, styles, random) for _ in range(RESTARTS)]
-    return min(tries, key=lambda attempt: attempt[0])[1]
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, styles: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means++ run on the sample."""
-
-    def squared_to(centres):
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    for _ in range(styles):
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * squared_to(centres).min(axis=1)
-    for _ in range(MAX_PASSES):
-        members = np.eye(styles)[squared_to(centres).argmin(axis=1)].T * weights
-        if not members.any(axis=1).all():
-            return np.inf, centres
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return weights @ squared_to(centres).min(axis=1), centres
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch[name].to_numpy() for name in BEHAVIOURS])
+
+
+def _offsets(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distances by run, point and centre."""
+    return np.array([((points[:, None] - own) ** 2).sum(axis=2) for own in centres])
+
+
+def _squared_distances(centres: np.ndarray) -> Column:
+    return F.array(*map(squared_distance, centres))

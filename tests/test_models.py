@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.models import fatigue, forecast, overspeed_onset, peers, styles
+from fleetgauge.plans.workspace import store
 from fleetgauge.queries import definitions as sql
 from fleetgauge.queries import modelling
 from fleetgauge.schema import BEHAVIOURS
@@ -110,6 +111,20 @@ def test_styles_are_as_tight_as_the_best_of_many_runs_and_repeat(spark, large_fl
     pd.testing.assert_frame_equal(indexed(again, "driver_id"), found)
 
 
+def test_a_rare_distant_style_is_found_among_many_drivers(spark, monkeypatch):
+    truth = np.append(np.arange(49_990) % 3, [3] * 10)
+    points = np.random.default_rng(0).normal(size=(50_000, len(BEHAVIOURS)))
+    points[np.arange(50_000), truth] += np.array([8, 8, 8, 400])[truth]
+    drivers = pd.DataFrame(points, columns=BEHAVIOURS).rename_axis("driver_id").reset_index()
+    profiles = store(spark.createDataFrame(drivers), "profiles")
+    least = sum(points[truth == n].var(axis=0).sum() * (truth == n).sum() for n in range(4))
+    assert np.square(values(styles.with_style(profiles, 4), "distance")).sum() <= 1.01 * least
+
+    monkeypatch.setattr(styles, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        styles.with_style(profiles, 4)
+
+
 def test_styles_of_a_few_drivers_are_the_best_possible(spark):
     counts = [(0, 0), (1, 9), (3, 2), (20, 4), (26, 0), (50, 50), (9, 30)]
     found = styles.style_clusters(drivers_with(spark, counts))
