@@ -95,7 +95,11 @@ def with_record_id(records: DataFrame) -> DataFrame:
 
 
 def register_records(records: DataFrame, name: str = "records", cache: bool = False) -> DataFrame:
-    """Make the records queryable as ``name`` in SQL and, with ``cache``, keep them in memory."""
+    """Make the records queryable as ``name`` in SQL and, with ``cache``, keep them in memory.
+
+    A view of that name is replaced, and its cached copy released.
+    """
+    records.sparkSession.catalog.dropTempView(name)
     if cache:
         records = records.cache()
     records.createOrReplaceTempView(name)

@@ -49,6 +49,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}.")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has made, if it is there."""
+    files, target = _locate(spark, path)
+    files.delete(target, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,8 +1,8 @@
-"""Outputs that are replaced in one step, so that readers never meet a half-written one.
+"""Outputs that are replaced whole, so that readers never meet a half-written one.
 
-Each version's files go to a new subfolder. A numbered note in ``_versions`` then makes it the
-current one. A writer that fails before its note leaves the earlier version in force, and nothing
-is ever deleted. One writer at a time is assumed.
+`publishing` keeps an output at a fixed path. A `VersionedFolder` instead gives each version's files
+a new subfolder, which a numbered note in ``_versions`` then makes current. Either way a writer that
+fails leaves the earlier output in force. One writer at a time is assumed.
 """
 
 import json
@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 from fleetgauge.sources import files
 
+# What this process has last published at each path.
+_OWN_EDITIONS: dict[str, str] = {}
+
 
 class VersionedFolder:
     """A folder with the notes that say what is current in it."""
@@ -55,15 +58,39 @@ def subfolder_for(version: int) -> str:
 
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a folder to write to, which replaces the output at ``path`` if the block succeeds."""
-    folder = VersionedFolder(spark, path)
-    version = folder.version() + 1
-    subfolder = subfolder_for(version)
-    yield f"{folder.path}/{subfolder}"
-    folder.commit(version, {"folder": subfolder})
+    """Yield a folder to write to, which becomes ``path/current`` if the block succeeds.
+
+    The output that it replaces is deleted if this process published it. Any other is only moved
+    to a ``_replaced-`` folder beside it, which Spark's readers skip.
+    """
+    edition, current = uuid.uuid4().hex, _current(path)
+    draft, replaced = (f"{path.rstrip('/')}/_{kind}-{edition}" for kind in ("draft", "replaced"))
+    try:
+        yield draft
+        files.create_text(spark, f"{draft}/_EDITION-{edition}", "")
+    except BaseException:
+        files.delete(spark, draft)
+        raise
+
+    if has_predecessor := files.exists(spark, current):
+        files.rename(spark, current, replaced)
+    try:
+        files.rename(spark, draft, current)
+    except BaseException:
+        if has_predecessor:
+            files.rename(spark, replaced, current)
+        raise
+    own_predecessor, _OWN_EDITIONS[current] = _OWN_EDITIONS.get(current), edition
+    if own_predecessor and files.exists(spark, f"{replaced}/_EDITION-{own_predecessor}"):
+        files.delete(spark, replaced)
 
 
 def published(spark: SparkSession, path: str) -> str:
     """The folder that holds the current output at ``path``."""
-    folder = VersionedFolder(spark, path)
-    return f"{folder.path}/{folder.note(folder.version())['folder']}"
+    if not files.exists(spark, _current(path)):
+        raise FileNotFoundError(f"There is no published output at {path}.")
+    return _current(path)
+
+
+def _current(path: str) -> str:
+    return f"{path.rstrip('/')}/current"

@@ -121,3 +121,9 @@ def test_a_faulty_line_gets_the_first_reason_that_applies(spark):
     ]
     lines = spark.createDataFrame([row[:1] for row in expected], "line string")
     assert sorted_rows(check_lines(lines), "line", "field_count", "reason") == expected
+
+
+def test_a_reload_releases_the_cached_records(spark, tiny_dir):
+    loads = [load_records(spark, tiny_dir, "reloaded", cache=True) for _ in range(3)]
+    assert [records.storageLevel.useMemory for records in loads] == [False, False, True]
+    spark.catalog.dropTempView("reloaded")

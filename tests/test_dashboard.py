@@ -88,3 +88,18 @@ def test_a_refresh_without_input_writes_nothing(spark, tmp_path):
     with pytest.raises(AnalysisException):
         dashboard.refresh_dashboard(spark, str(tmp_path / "missing"), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_reruns_leave_one_report_at_a_fixed_path(spark, tiny, tmp_path):
+    for newest in range(4, 9):
+        dashboard.write_report(driver_summary(tiny.where(f"id = {newest}")), str(tmp_path))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["current"]
+    assert rows(spark.read.csv(str(tmp_path / "current"), header=True), "Driver ID") == [("cy",)]
+
+
+def test_an_output_of_another_run_is_set_aside_and_not_deleted(spark, tiny, tmp_path):
+    (tmp_path / "current").mkdir()
+    (tmp_path / "current" / "earlier.csv").write_text("Driver ID\nold\n")
+    dashboard.write_report(driver_summary(tiny), str(tmp_path))
+    assert len(list(tmp_path.glob("_replaced-*/earlier.csv"))) == 1
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 3
