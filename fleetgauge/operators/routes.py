@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import geo, measures
+from fleetgauge.functions.clock import seconds_between
 from fleetgauge.operators.tracks import MAX_GAP_SECONDS, fix, leg_km, track_blocks
 from fleetgauge.operators.trips import TRIP, with_trip_start
 from fleetgauge.plans import timeline
@@ -34,7 +35,7 @@ def common_routes(records: DataFrame, min_trips: int = 2) -> DataFrame:
     ``relative_risk`` sets the route's share of dangerous reports against that of all trips.
     """
     trips = store(trip_routes(records), "trips")
-    danger_rate = F.sum("dangerous") / F.sum("records")
+    danger_rate = F.try_divide(F.sum("dangerous"), F.sum("records"))
     rates = [
         F.try_divide(100 * F.sum(f"{name}_count"), F.sum("distance_km")).alias(f"{name}_per_100km")
         for name in DANGEROUS_BEHAVIOURS
@@ -61,11 +62,12 @@ def common_routes(records: DataFrame, min_trips: int = 2) -> DataFrame:
 
 
 def trip_routes(records: DataFrame, min_share: float = 0.5, min_stretches: int = 3) -> DataFrame:
-    """Totals over the located reports of each trip, and the route that it follows.
+    """Every trip, with totals over its located reports and the route that it follows.
 
-    ``trip_id`` is the id of the trip's first located report, and ``route_id`` that of the route's
-    longest trip. ``route_share`` is how much of the trip's path lies on the route. Both are null
-    for a trip under ``min_stretches`` or with less than ``min_share`` on any one route.
+    ``trip_id`` is the id of the trip's first located report, or of its first report if it has none.
+    ``route_id`` is that of the longest trip that follows the route, and ``route_share`` is how much
+    of the trip's path lies on it. Both are null for a trip under ``min_stretches`` or with less
+    than ``min_share`` on any one route.
     """
     legs = store(_legs(records), "legs")
     paths = store(_stretches(legs), "paths")
@@ -73,33 +75,46 @@ def trip_routes(records: DataFrame, min_share: float = 0.5, min_stretches: int =
     trips = store(_trip_totals(legs).join(lengths, list(TRIP), "left"), "trips")
     long_enough = trips.where(F.col("stretches") >= min_stretches)
     covered = paths.join(long_enough, list(TRIP)).select("stretch", "trip_id", "stretches")
-    owners = covered.groupBy("stretch").agg(
-        F.max(F.struct("stretches", "trip_id"))["trip_id"].alias("route_id"),
-        measures.row_count("traffic"),
-    )
-    best = F.max(F.struct("route_share", "route_id"))
-    followed = (
+    longest = F.max(F.struct("stretches", "trip_id"))["trip_id"]
+    owners = covered.groupBy("stretch").agg(longest.alias("owner"), measures.row_count("traffic"))
+    best = F.max(F.struct("route_share", "owner"))
+    followed = store(
         join_group_facts(covered, owners, ["stretch"], "traffic", "trip_id")
-        .groupBy("trip_id", "route_id")
-        .agg((F.count("*") / F.max("stretches")).alias("route_share"))
+        .groupBy("trip_id", "stretches", "owner")
+        .agg((F.count("*") / F.col("stretches")).alias("route_share"))
         .where(F.col("route_share") >= min_share)
-        .groupBy("trip_id")
-        .agg(best["route_id"].alias("route_id"), best["route_share"].alias("route_share"))
+        .groupBy("trip_id", "stretches")
+        .agg(best["owner"].alias("owner"), best["route_share"].alias("route_share")),
+        "followed",
     )
-    return trips.join(followed, "trip_id", "left")
+    # The trip that owns a route's stretches may itself follow another route.
+    names = followed.groupBy("owner").agg(longest.alias("route_id"), measures.row_count("trips"))
+    named = join_group_facts(followed, names, ["owner"], "trips", "trip_id")
+    return trips.join(named.select("trip_id", "route_id", "route_share"), "trip_id", "left")
 
 
 def _legs(records: DataFrame) -> DataFrame:
-    """Each located report with the fix ``before`` it and, if drivable, the ``km`` between them."""
-    in_trips = with_trip_start(track_blocks(records, back=MAX_GAP_SECONDS), records)
-    located = in_trips.where(geo.has_valid_position()).withColumn("fix", fix())
-    return timeline.with_previous(located, TRACK, ["fix"], MAX_GAP_SECONDS).select(
-        *TRIP,
-        "fix",
-        F.col("previous.fix").alias("before"),
-        leg_km("previous.fix", "fix").alias("km"),
-        "speed",
-        *DANGEROUS_BEHAVIOURS,
+    """Each report's ``fix``, the fix ``before`` it and, if drivable, the ``km`` between them.
+
+    A report without a valid position keeps only its id and time.
+    """
+    is_located = F.isnotnull("fix")
+    is_recent = seconds_between("before.event_time", "event_time") <= MAX_GAP_SECONDS
+    readings = ("speed", *DANGEROUS_BEHAVIOURS)
+    return (
+        with_trip_start(track_blocks(records, back=MAX_GAP_SECONDS), records)
+        .withColumn("fix", F.when(geo.has_valid_position(), fix()))
+        .withColumn("before", timeline.latest_before("fix", timeline.along_block(TRACK)))
+        .where(timeline.in_own_block())
+        .select(
+            *TRIP,
+            "id",
+            "event_time",
+            "fix",
+            "before",
+            F.when(is_located & is_recent, leg_km("before", "fix")).alias("km"),
+            *(F.when(is_located, F.col(name)).alias(name) for name in readings),
+        )
     )
 
 
@@ -110,10 +125,12 @@ def _trip_totals(legs: DataFrame) -> DataFrame:
         legs.withColumn("speed", F.when(measures.has_plausible_speed(), F.col("speed")))
         .groupBy(*TRIP)
         .agg(
-            first["id"].alias("trip_id"),
+            F.coalesce(first["id"], F.min_by("id", "event_time")).alias("trip_id"),
             first["lat"].alias("start_lat"),
             first["lon"].alias("start_lon"),
-            *measures.speed_totals(),
+            F.count("fix").alias("records"),
+            F.sum("speed").alias("speed_sum"),
+            F.count("speed").alias("speed_readings"),
             measures.max_speed(),
             F.zeroifnull(F.sum("km")).alias("distance_km"),
             F.count_if(measures.is_dangerous()).alias("dangerous"),

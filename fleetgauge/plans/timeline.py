@@ -23,6 +23,9 @@ BLOCK_SECONDS = 6 * HOUR
 FLOODED_BLOCK_ROWS = 100_000
 FLOOD_CHECK_SHARE = 0.001
 
+# A session that sets this to true or false says whether to expect floods, and is spared the check.
+EXPECT_FLOODS = "spark.fleetgauge.expectFloods"
+
 
 def blocks_of(records: DataFrame, keys: Sequence[str], back: int = 0, ahead: int = 0) -> DataFrame:
     """The timelines of ``keys`` in blocks: their dated records, with the lowest id per instant.
@@ -47,7 +50,9 @@ def blocks_of(records: DataFrame, keys: Sequence[str], back: int = 0, ahead: int
 
 
 def _has_flooded_block(dated: DataFrame, keys: Sequence[str]) -> bool:
-    """Estimated from a sample. The answer picks the plan, never the result."""
+    """As `EXPECT_FLOODS` says, or else by a sample. The answer picks the plan, never the result."""
+    if expected := dated.sparkSession.conf.get(EXPECT_FLOODS, None):
+        return expected.lower() != "false"
     sample = dated.select(*keys, "event_time").sample(FLOOD_CHECK_SHARE, seed=0)
     fullest = sample.groupBy(*keys, block_of()).count().agg(F.max("count")).first()[0]
     return (fullest or 0) > FLOODED_BLOCK_ROWS * FLOOD_CHECK_SHARE

@@ -37,6 +37,14 @@ def test_positions_are_right_for_any_number_of_buckets(spark, monkeypatch, bucke
     assert sorted_rows(placed, "position", "id") == expected
 
 
+def test_positions_are_right_when_sampled_texts_are_clipped(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SAMPLE_CHARACTERS", 2**12)
+    table = spark.range(3000).selectExpr("id", "string(id * 7919 % 10007) AS text")
+    placed = ordering.with_position(table, ["text", "id"], 3000, [(1200, 1300)])
+    expected = [id_ for _, id_ in sorted_rows(table, "text", "id")[1199:1300]]
+    assert values(placed.orderBy("position"), "id") == expected
+
+
 def test_a_common_value_is_numbered_by_many_tasks(spark):
     table = spark.range(30_000).withColumn("value", F.lit("same"))
     with overridden(spark, NO_ADAPTING):
@@ -93,6 +101,37 @@ def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, awkward_dir, mon
     assert_matches_sql(spark, "trips", awkward_dir)
 
 
+@pytest.mark.parametrize("expected", ["true", "false"])
+def test_a_session_that_knows_its_floods_finds_trips_in_one_scan(
+    spark, awkward_dir, capsys, expected
+):
+    session, jobs = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.set(timeline.EXPECT_FLOODS, expected)
+    spark.sparkContext.setJobGroup(f"planning-{expected}", "")
+    plan = physical_plan(QUERIES["trips"](session, awkward_dir), capsys)
+    assert not jobs.getJobIdsForGroup(f"planning-{expected}")
+    assert plan.count(") Scan parquet") == 1
+    assert ("WindowGroupLimit" in plan) == (expected == "true")
+
+
+def test_the_edges_of_a_hub_are_joined_by_many_tasks(spark, monkeypatch):
+    loads = []
+
+    def measured_join(*args):
+        joined = skew.salted_join(*args)
+        loads.append(values(joined.groupBy(F.spark_partition_id()).count(), "count"))
+        return joined
+
+    monkeypatch.setattr(components, "salted_join", measured_join)
+    star = spark.range(1, 100_001).selectExpr("id * (id % 2) AS a", "id * (1 - id % 2) AS b")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    with overridden(spark, NO_ADAPTING | settings):
+        found = components.connected_components(star).groupBy("component").count()
+        assert values(found, "count") == [100_001]
+    assert len(loads) >= 3
+    assert all(max(tasks) < 1.6 * sum(tasks) / 8 for tasks in loads)
+
+
 @pytest.mark.parametrize("name", ["harsh_speed_changes", "minute_speed_series"])
 def test_a_look_along_the_tracks_shuffles_and_sorts_once(spark, fleet_dir, capsys, name):
     plan = physical_plan(QUERIES[name](spark, fleet_dir), capsys)

@@ -48,7 +48,7 @@ def test_trips_share_a_route_if_they_share_a_road_and_a_direction(traffic):
     groups = {}
     for driver, route in sorted_rows(trip_routes(traffic), "driver_id", "route_id"):
         groups.setdefault(route, []).append(driver)
-    assert groups.pop(None) == ["parked"]
+    assert groups.pop(None) == ["no position", "parked"]
     assert list(groups.values()) == [
         ["crossing"],
         ["date line", "date line too"],
@@ -66,11 +66,23 @@ def test_routes_compare_speed_and_danger(traffic):
 
 
 @pytest.mark.parametrize("tables", ["fleet_dir", "awkward_dir"])
-def test_every_located_trip_is_listed_once(spark, request, tables):
+def test_every_trip_is_listed_once(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     trips = trip_routes(driving_records(spark, data_dir))
     expected = f"""
-        SELECT arg_min(id, event_time) AS trip_id, count(*) AS records
-        FROM {sql.TRIPS} WHERE {sql.VALID_POSITION} GROUP BY driver_id, plate, trip"""
+        SELECT first(id ORDER BY NOT located, event_time) AS trip_id,
+            count(*) FILTER (located) AS records
+        FROM (SELECT *, {sql.VALID_POSITION} AS located FROM {sql.TRIPS})
+        GROUP BY driver_id, plate, trip"""
     assert_same_table(trips.select("trip_id", "records"), run_sql(expected, data_dir))
     assert trips.where("route_share NOT BETWEEN 0.5 AND 1").isEmpty()
+
+
+def test_a_route_is_named_after_a_trip_that_follows_it(spark):
+    trips = [
+        *drive("long", northwards(0, 20_000, 500)),
+        *drive("overlapping", northwards(12_000, 24_000, 500)),
+        *drive("beyond", northwards(21_000, 24_000, 500)),
+    ]
+    found = rows(trip_routes(records_of(spark, trips)).orderBy("trip_id"), "trip_id", "route_id")
+    assert found == [(1, 1), (42, 1), (67, 67)]
