@@ -1,104 +1,129 @@
-"""Thinning speed curves to the fewest points that still draw them within a tolerance."""
+"""Thinning speed curves to the few points that still draw them within a tolerance.
+
+A trip is thinned in sections of bounded length, each of which keeps its own ends. The lines around
+the seams are then drawn again together, between a choice of candidate points. The points between
+two candidates are stood in for by their convex hull, so a section contributes only a few.
+"""
+
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, MICROS_PER_SECOND, seconds_between
+from fleetgauge.functions.clock import DAY, MICROS_PER_SECOND
 from fleetgauge.functions.measures import has_plausible_speed
+from fleetgauge.functions.polylines import few_points, hull_points, needed_points
 from fleetgauge.operators.tracks import MAX_GAP_SECONDS, track_blocks
 from fleetgauge.operators.trips import TRIP, with_trip_start
 from fleetgauge.plans.shipping import ship_with_tasks
+from fleetgauge.plans.workspace import store
 from fleetgauge.schema import TRACK
 
 ship_with_tasks(__name__)
 
-# A trip that runs for longer without a pause is thinned in sections, each keeping its ends.
-SECTION_SECONDS = DAY // 4
+SECTION_MICROS = DAY // 4 * MICROS_PER_SECOND
+
+# So many lines on each side of a seam are reconsidered. New lines may end where those do, at the
+# corners of their hulls, and once in every period of this length.
+SEAM_LINES = 6
+CANDIDATE_MICROS = SECTION_MICROS // 24
+
+_GAP_MICROS = MAX_GAP_SECONDS * MICROS_PER_SECOND
+
+# A point's role after the first pass. The last three are reconsidered: a corner of a hull, a point
+# that may be kept, and a kept point at which a stretch around a seam begins.
+_DROPPED, _KEPT, _CORNER, _CANDIDATE, _OPENER = range(5)
 
 
 def thin_speed_curves(records: DataFrame, tolerance: float = 10) -> DataFrame:
     """Each track's plausible speeds, with ``kept`` marking the ones that a chart needs.
 
     A curve ends at a long gap. Straight lines between its kept points pass within ``tolerance``
-    km/h of every dropped one, and no smaller choice of points within a section would.
+    km/h of every dropped one. Short curves keep the fewest points possible, long ones near that.
     """
-    readings = with_trip_start(track_blocks(records), records).where(has_plausible_speed())
-    section = F.floor(seconds_between("trip_start", "event_time") / SECTION_SECONDS)
-    point = F.struct(F.unix_micros("event_time").alias("micros"), "speed", "id")
 
-    @F.arrow_udf("array<boolean>")
-    def needed(micros: pa.Array, speeds: pa.Array) -> pa.Array:
-        times = micros.flatten().to_numpy()
+    @F.arrow_udf("array<tinyint>")
+    def roles(micros: pa.Array, speeds: pa.Array) -> pa.Array:
         sections = np.append(0, np.cumsum(micros.value_lengths()))
-        gaps = np.flatnonzero(np.diff(times) > MAX_GAP_SECONDS * MICROS_PER_SECOND) + 1
-        curves = np.union1d(sections, gaps)
-        kept = fewest_points(times, speeds.flatten().to_numpy(), curves, tolerance)
-        return pa.ListArray.from_arrays(sections, kept)
-
+        flat = (column.flatten().to_numpy() for column in (micros, speeds))
+        return pa.ListArray.from_arrays(sections, _roles(*flat, sections, tolerance))
+
+    def mend_seams(points: pa.Table) -> pa.Table:
+        points = points.sort_by("micros")
+        columns = (points[name].to_numpy() for name in ("micros", "speed", "role"))
+        return points.drop_columns("role").append_column("role", [_settled(*columns, tolerance)])
+
+    elapsed = F.unix_micros("event_time") - F.unix_micros("trip_start")
+    points = store(
+        with_trip_start(track_blocks(records), records)
+        .where(has_plausible_speed())
+        .withColumn("micros", elapsed)
+        .groupBy(*TRIP, F.expr(f"micros DIV {SECTION_MICROS}"))
+        .agg(F.sort_array(F.collect_list(F.struct("micros", "speed", "id"))).alias("point"))
+        .withColumn("role", roles("point.micros", "point.speed"))
+        .select(*TRIP, F.inline(F.arrays_zip("point", "role")))
+        .select(*TRACK, F.unix_micros("trip_start").alias("origin"), "point.*", "role"),
+        "points",
+    )
+    seams = points.where(F.col("role") > _KEPT).groupBy(*TRACK, "origin")
     return (
-        readings.groupBy(*TRIP, section)
-        .agg(F.sort_array(F.collect_list(point)).alias("point"))
-        .withColumn("kept", needed("point.micros", "point.speed"))
-        .select(*TRACK, F.inline(F.arrays_zip("point", "kept")))
+        points.where(F.col("role") <= _KEPT)
+        .unionByName(seams.applyInArrow(mend_seams, points.schema))
         .select(
-            "point.id",
+            "id",
             *TRACK,
-            F.timestamp_micros("point.micros").alias("event_time"),
-            "point.speed",
-            "kept",
+            F.timestamp_micros(F.col("origin") + F.col("micros")).alias("event_time"),
+            "speed",
+            (F.col("role") == _KEPT).alias("kept"),
         )
     )
 
 
-def fewest_points(
-    times: np.ndarray, speeds: np.ndarray, bounds: np.ndarray, tolerance: float
+def _roles(
+    times: np.ndarray, speeds: np.ndarray, sections: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Which points to keep of the curves that lie between successive ``bounds``.
-
-    This is the shortest-path method of Imai and Iri, advancing along all curves at once. Every
-    earlier point is an anchor for as long as some slope from it fits all the points since.
-    """
-    size = len(times)
-    first, last = bounds[:-1], bounds[1:] - 1
-    is_last = np.zeros(size, dtype=bool)
-    is_last[last] = True
-    # best[i] packs the fewest lines that reach point i with the anchor of the last of them.
-    best = np.full(size, np.iinfo(np.int64).max)
-    straight = _is_straight(times, speeds, bounds, tolerance)
-    best[first], best[last[straight]] = first, first[straight]
-    anchor = newest = first[~straight]
-    low, high = np.full(len(anchor), -np.inf), np.full(len(anchor), np.inf)
-    reached = anchor
-    while len(anchor):
-        alive = ~is_last[reached] & (low <= high)
-        anchor, reached, low, high = anchor[alive], reached[alive] + 1, low[alive], high[alive]
-        run, rise = times[reached] - times[anchor], speeds[reached] - speeds[anchor]
-        fits = (low <= rise / run) & (rise / run <= high)
-        lines = best[anchor[fits]] // size + 1
-        np.minimum.at(best, reached[fits], lines * size + anchor[fits])
-
-        newest = newest[~is_last[newest]] + 1
-        unbounded = np.full(len(newest), np.inf)
-        low = np.append(np.maximum(low, (rise - tolerance) / run), -unbounded)
-        high = np.append(np.minimum(high, (rise + tolerance) / run), unbounded)
-        anchor, reached = np.append(anchor, newest), np.append(reached, newest)
-
-    kept = np.zeros(size, dtype=bool)
-    trail = last
-    while len(trail):
-        kept[trail] = True
-        trail = best[trail] % size
-        trail = trail[~kept[trail]]
-    return kept
-
-
-def _is_straight(
-    times: np.ndarray, speeds: np.ndarray, bounds: np.ndarray, tolerance: float
+    """The first pass, over the sections between successive ``sections`` offsets."""
+    curves = np.union1d(sections, np.flatnonzero(np.diff(times) > _GAP_MICROS) + 1)
+    kept = needed_points(times, speeds, curves, tolerance)
+    roles = np.where(kept, _KEPT, _DROPPED).astype(np.int8)
+
+    def kept_in_curve_of(point: int) -> np.ndarray:
+        after = curves.searchsorted(point, "right")
+        return curves[after - 1] + np.flatnonzero(kept[curves[after - 1] : curves[after]])
+
+    def corners_between(ends: np.ndarray) -> list[int]:
+        runs = [slice(first, last + 1) for first, last in pairwise(ends)]
+        return [
+            *ends, *(run.start + n for run in runs for n in hull_points(times[run], speeds[run]))
+        ]
+
+    def reopen(ends: np.ndarray) -> None:
+        stretch = slice(ends[0], ends[-1] + 1)
+        on_the_clock = ends[0] + np.flatnonzero(np.diff(times[stretch] // CANDIDATE_MICROS))
+        candidates = np.union1d(corners_between(ends), on_the_clock)
+        roles[corners_between(candidates)] = _CORNER
+        roles[candidates] = _CANDIDATE
+
+    firsts, lasts = sections[:-1], sections[1:] - 1
+    for last in lasts[times[lasts] % SECTION_MICROS + _GAP_MICROS >= SECTION_MICROS]:
+        reopen(ends := kept_in_curve_of(last)[-SEAM_LINES - 1 :])
+        roles[ends[0]] = _OPENER
+    # Where a section has few lines, this joins the stretches around both its seams.
+    for first in firsts[times[firsts] >= SECTION_MICROS]:
+        reopen(kept_in_curve_of(first)[: SEAM_LINES + 1])
+    return roles
+
+
+def _settled(
+    times: np.ndarray, speeds: np.ndarray, roles: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Which curves one line draws. Those of parked vehicles would keep every anchor alive."""
-    first, last = (np.repeat(end, np.diff(bounds)) for end in (bounds[:-1], bounds[1:] - 1))
-    run, rise = times[last] - times[first], speeds[last] - speeds[first]
-    off_line = np.abs((speeds - speeds[first]) * run - rise * (times - times[first]))
-    return np.logical_and.reduceat(off_line <= tolerance * run, bounds[:-1])
+    """The second pass, over one trip's points around its seams."""
+    gap_at_seam = (np.diff(times // SECTION_MICROS) > 0) & (np.diff(times) > _GAP_MICROS)
+    starts = np.flatnonzero(np.append(True, gap_at_seam) | (roles == _OPENER))
+    kept = [
+        few_points(times[stretch], speeds[stretch], roles[stretch] != _CORNER, tolerance)
+        for stretch in map(slice, starts, [*starts[1:], None])
+    ]
+    return np.where(np.concatenate(kept), _KEPT, _DROPPED).astype(np.int8)

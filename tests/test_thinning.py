@@ -1,5 +1,6 @@
 """Thinned speed curves, against an exhaustive search."""
 
+import time
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -7,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetgauge.operators.thinning import fewest_points
+from fleetgauge.functions.polylines import fewest_points, needed_points
+from fleetgauge.operators.thinning import thin_speed_curves
 from fleetgauge.queries import definitions as sql
 from fleetgauge.queries.speeds import speed_curve_thinning
+from tests.building import records_of, report, sorted_rows
 from tests.comparing import assert_same_table, run_sql
 
 TOLERANCE = 10
@@ -70,3 +73,34 @@ def test_every_curve_of_a_fleet_is_thinned(spark, request, tables):
         assert_drawable(curve, group["kept"].to_numpy())
         fewest += least_needed(curve)
     assert points["kept"].sum() <= 1.01 * fewest
+
+
+def test_curves_of_many_hours_are_not_cut_by_the_clock(spark):
+    minutes, noise = np.arange(25 * 60 + 1), np.random.default_rng(0).integers
+    shapes = {
+        "parked": 0 * minutes,
+        "sloped": minutes // 7,
+        "jittery": 50 + np.r_[0, noise(-9, 10, len(minutes) - 2), 0],
+        "arched": (100 + 90 * np.sin(minutes / 300)).astype(int) + noise(-3, 4, len(minutes)),
+        "wandering": np.clip(120 + np.cumsum(noise(-2, 3, len(minutes))), 0, 250),
+        "busy": noise(0, 60, len(minutes)),
+    }
+    curves = {name: list(zip(range(0, 10**6, 60), v.tolist())) for name, v in shapes.items()}
+    curves["paused"] = [(t, 0) for t, _ in curves["parked"] if not 21_400 < t < 21_720]
+    reports = [report(t, plate=name, speed=v) for name in curves for t, v in curves[name]]
+    thinned = sorted_rows(thin_speed_curves(records_of(spark, reports)), "id", "plate", "kept")
+    marks = {name: [kept for _, plate, kept in thinned if plate == name] for name in curves}
+
+    assert (sum(marks["parked"]), sum(marks.pop("paused"))) == (2, 4)
+    for name, kept in marks.items():
+        fewest = fewest_points(*np.transpose(curves[name]), np.array([0, len(kept)]), TOLERANCE)
+        assert_drawable(curves[name], kept)
+        assert sum(kept) <= 1.5 * fewest.sum(), name
+
+
+def test_a_long_standstill_before_driving_off_is_thinned_quickly():
+    seconds, speeds = np.arange(21_600), np.append(np.zeros(21_599, int), 80)
+    started = time.process_time()
+    kept = needed_points(seconds, speeds, np.array([0, 21_600]), TOLERANCE)
+    assert time.process_time() - started < 1
+    assert np.flatnonzero(kept).tolist() == [0, 21_598, 21_599]
