@@ -15,7 +15,7 @@ from fleetgauge.plans.workspace import store_and_measure
 HALF_WEIGHT_READINGS = 15
 
 # The weight of the fleet's mean, in full days.
-FLEET_WEIGHT = 0.3
+FLEET_WEIGHT = 0.2
 
 # The scale of the pseudo-Huber loss: days further than this from the estimate lose weight.
 OUTLIER_KMH = 15
