@@ -31,15 +31,18 @@ def degrees() -> list[Column]:
 
 def map_cell() -> list[Column]:
     """The `MAP_CELL` of a valid position."""
-    return [_hundredths("latitude").alias("cell_lat"), _hundredths("longitude").alias("cell_lon")]
+    return [
+        scaled_floor("latitude", 2).alias("cell_lat"),
+        scaled_floor("longitude", 2).alias("cell_lon"),
+    ]
 
 
-def _hundredths(coordinate: str) -> Column:
-    """floor(100 × coordinate), taken from the digits: in binary, 100 × 0.29 falls below 29."""
+def scaled_floor(coordinate: str, places: int) -> Column:
+    """floor(10^places × coordinate), from the digits: in binary, 100 × 0.29 falls below 29."""
     whole = F.substring_index(coordinate, ".", 1)
     decimals = F.substr(coordinate, F.length(whole) + 2)
-    truncated = F.concat(whole, F.rpad(decimals, 2, "0")).try_cast("int")
-    was_raised = whole.startswith("-") & (F.length(F.rtrim(decimals, F.lit("0"))) > 2)
+    truncated = F.concat(whole, F.rpad(decimals, places, "0")).try_cast("int")
+    was_raised = whole.startswith("-") & (F.length(F.rtrim(decimals, F.lit("0"))) > places)
     return truncated - was_raised.cast("int")
 
 

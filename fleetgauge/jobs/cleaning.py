@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import quality
+from fleetgauge.operators.repair import repair_records
 from fleetgauge.schema import RECORD_FIELDS
 
 
@@ -43,6 +44,13 @@ def write_deduplicated(records: DataFrame, path: str) -> DataFrame:
     return records.sparkSession.read.schema(unique.schema).parquet(path)
 
 
+def write_repaired(records: DataFrame, path: str) -> DataFrame:
+    """Write every record with what `repair_records` fills in beside it, and return that table."""
+    repaired = repair_records(records)
+    repaired.write.parquet(path)
+    return records.sparkSession.read.schema(repaired.schema).parquet(path)
+
+
 def _write_by_status(rows: DataFrame, is_faulty: Column, path: str) -> Sorted:
     marked = rows.withColumn("status", F.when(is_faulty, "quarantine").otherwise("clean"))
     marked.write.partitionBy("status").parquet(path)

@@ -184,3 +184,40 @@ FROM (
     QUALIFY count(DISTINCT driver_id) OVER (PARTITION BY plate, minute) > 1)
 GROUP BY plate, day
 """
+
+
+def record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in missing drivers and positions from neighbouring reports, and store the result."""
+    table = cleaning.write_repaired(driving_records(spark, data_dir), new_folder(spark, "repaired"))
+    driver = F.col("repaired_driver_id").alias("driver_id")
+    return table.select("id", driver, "lat", "lon", "driver_filled", "position_filled")
+
+
+RECORD_REPAIR_SQL = f"""
+WITH sources AS (
+    SELECT plate, event_time, driver_id, lat, lon,
+        TRY_CAST(latitude AS DECIMAL(38, 30)) AS north,
+        TRY_CAST(longitude AS DECIMAL(38, 30)) AS east
+    FROM {sql.LOCATED} WHERE driver_id IS NOT NULL AND plate IS NOT NULL AND event_time IS NOT NULL
+    QUALIFY id = min(id) OVER (PARTITION BY plate, event_time)
+), flanked AS (
+    SELECT r.id, r.driver_id, r.lat, r.lon, located, a AS before, b AS later,
+        {sql.seconds("a.event_time", "r.event_time")} AS since,
+        {sql.seconds("r.event_time", "b.event_time")} AS until,
+        coalesce(since <= 300 AND until <= 300
+            AND abs(a.north - b.north) <= 0.1 AND abs(a.east - b.east) <= 0.1
+            AND a.driver_id = b.driver_id AND coalesce(r.driver_id, a.driver_id) = a.driver_id,
+            false) AS repairable
+    FROM (SELECT *, {sql.DEGREES}, {sql.VALID_POSITION} AS located FROM driving_records) r
+    ASOF LEFT JOIN sources a ON r.plate = a.plate AND r.event_time > a.event_time
+    ASOF LEFT JOIN sources b ON r.plate = b.plate AND r.event_time < b.event_time
+)
+SELECT id, if(repairable, before.driver_id, f.driver_id) AS driver_id,
+    CASE WHEN located THEN f.lat
+        WHEN repairable THEN (before.lat * until + later.lat * since) / (since + until) END AS lat,
+    CASE WHEN located THEN f.lon
+        WHEN repairable THEN (before.lon * until + later.lon * since) / (since + until) END AS lon,
+    repairable AND f.driver_id IS NULL AS driver_filled,
+    repairable AND NOT located AS position_filled
+FROM flanked f
+"""

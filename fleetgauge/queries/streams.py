@@ -10,6 +10,7 @@ from fleetgauge.plans.workspace import store
 from fleetgauge.queries import definitions as sql
 from fleetgauge.sources.tables import driving_records, live_reports, record_lines
 from fleetgauge.streaming import alerts, daily, events, monitors
+from fleetgauge.streaming.black_spots import BlackSpots
 from fleetgauge.streaming.replay import replay_daily_files, replay_live_feed
 
 _TIMELY_TRACKS = f"(FROM {sql.timely()} WHERE driver_id IS NOT NULL AND plate IS NOT NULL)"
@@ -170,3 +171,27 @@ SELECT DISTINCT driver_id, plate, a.event_time AS overspeed_time, b.event_time A
 FROM reports a JOIN reports b USING (driver_id, plate)
 WHERE a.overspeed IS NOT NULL AND b.rapid_slowdown IS NOT NULL AND gap_secs > 0 AND gap_secs <= 60
 """
+
+
+def stream_black_spot_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warning when a vehicle comes within 300 m of a place where hard braking is common."""
+    spots = BlackSpots(driving_records(spark, data_dir))
+    return replay_live_feed(live_reports(spark, data_dir), spots.start_warning)
+
+
+STREAM_BLACK_SPOT_WARNINGS_SQL = f"""
+WITH cells AS (
+    SELECT TRY(floor(500 * latitude::DECIMAL(38, 30))::INT) AS cell_lat,
+        TRY(floor(500 * longitude::DECIMAL(38, 30))::INT) AS cell_lon
+    FROM driving_records WHERE {sql.VALID_POSITION} GROUP BY 1, 2
+    HAVING count(rapid_slowdown) >= 5 AND 5 * count(rapid_slowdown) >= count(*)
+), near AS (
+    SELECT plate, cell_lat, cell_lon, event_time, min({sql.metres("r", "s")}) AS distance_m
+    FROM (SELECT *, {sql.DEGREES} FROM {sql.timely()} WHERE {sql.VALID_POSITION}) r
+    JOIN (SELECT *, (cell_lat + 0.5) / 500 AS lat, (cell_lon + 0.5) / 500 AS lon FROM cells) s
+    ON r.lat BETWEEN s.lat - 0.003 AND s.lat + 0.003
+    WHERE plate IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING distance_m <= 300
+)
+FROM near WINDOW approach AS (PARTITION BY plate, cell_lat, cell_lon ORDER BY event_time)
+QUALIFY coalesce({sql.seconds("lag(event_time) OVER approach", "event_time")} > 300, true)
+"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.jobs.behaviour_change import report_behaviour_change
 from fleetgauge.jobs.incremental import StoredSummary
 from fleetgauge.operators import summary
 from fleetgauge.plans.workspace import new_folder
@@ -139,3 +140,30 @@ FROM (
 WHERE driver_id IS NOT NULL AND day IS NOT NULL AND overspeed_total_secs > 0
 QUALIFY place <= 10
 """
+
+
+def driver_behaviour_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report in which behaviours the new daily files show a driver clearly better or worse."""
+    history, new_files = driving_records(spark, data_dir), restore_daily_files(spark, data_dir)
+    return report_behaviour_change(history, new_files, new_folder(spark, "change"))
+
+
+DRIVER_BEHAVIOUR_CHANGE_SQL = f"""
+WITH flags AS (
+    SELECT driver_id, plate, event_time, is_old,
+        unnest({list(BEHAVIOURS)}) AS behaviour, unnest([{", ".join(BEHAVIOURS)}]) AS flag
+    FROM (SELECT {sql.FIELDS}, true AS is_old FROM driving_records
+        UNION ALL SELECT {sql.FIELDS}, false FROM {sql.PARSED_LINES})
+    WHERE driver_id IS NOT NULL AND plate IS NOT NULL AND event_time IS NOT NULL
+), reports AS (
+    SELECT driver_id, behaviour, bool_or(is_old) AS was_known, (count(flag) > 0)::INT AS shows
+    FROM flags GROUP BY driver_id, plate, event_time, behaviour
+)
+SELECT driver_id, behaviour,
+    count(*) FILTER (was_known) AS old_reports, count(*) FILTER (NOT was_known) AS new_reports,
+    avg(shows) FILTER (was_known) AS old_rate, avg(shows) FILTER (NOT was_known) AS new_rate,
+    (new_rate - old_rate) / nullif(
+        sqrt(avg(shows) * (1 - avg(shows)) * (1 / old_reports + 1 / new_reports)), 0) AS z_score,
+    CASE WHEN z_score > 3 THEN 'worse' WHEN z_score < -3 THEN 'better' ELSE 'steady' END AS trend
+FROM reports GROUP BY driver_id, behaviour HAVING least(old_reports, new_reports) >= 50
+"""

@@ -15,7 +15,7 @@ from fleetgauge.sources.live_feed import timely, without_copies
 from fleetgauge.streaming.running import RunningJob, start_appending, with_unfinished
 
 # Sessions are merged in each task before the shuffle, which is what tames a very busy track.
-_MERGE_SESSIONS_EARLY = {
+MERGE_SESSIONS_EARLY = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
 
@@ -37,7 +37,7 @@ def start_sessions(reports: DataFrame, folder: str, every: str | None = None) ->
         .groupBy(*TRACK, F.session_window("event_time", f"{MAX_GAP_SECONDS} seconds"))
         .agg(row_count(), F.max("speed"), F.max(F.struct("event_time", "speed")))
     )
-    with overridden(reports.sparkSession, _MERGE_SESSIONS_EARLY):
+    with overridden(reports.sparkSession, MERGE_SESSIONS_EARLY):
         closed = start_appending(_described(sessions), folder, every=every)
     return with_unfinished(closed, folder, lambda state: _described(state.select("value.*")))
 

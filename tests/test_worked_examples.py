@@ -7,6 +7,7 @@ from pytest import approx
 
 from fleetgauge.functions.clock import DAY, HOUR
 from fleetgauge.queries.catalog import QUERIES
+from fleetgauge.streaming import black_spots
 from tests.building import MIDNIGHT, at, loaded, report, sorted_rows, write_tables
 
 HERE = {"latitude": "0.29", "longitude": "-0.001"}
@@ -20,8 +21,8 @@ def day(offset: int) -> date:
 def answer(spark, tmp_path):
     """Runs a query on some reports and gives the sorted rows of some columns."""
 
-    def run(name: str, reports: list[dict], columns: str = "", where: str = "true", requests=()):
-        folder = write_tables(tmp_path, driving_records=loaded(reports), browse_requests=requests)
+    def run(name: str, reports: list[dict], columns: str = "", where: str = "true", **tables):
+        folder = write_tables(tmp_path, driving_records=loaded(reports), **tables)
         return sorted_rows(QUERIES[name](spark, folder).where(where), *columns.split())
 
     return run
@@ -42,7 +43,7 @@ def test_browse_request_batch(answer):
     ]
     requests = [{"request_id": n, **usual, **change} for n, change in enumerate(changes)]
     columns = "request_id valid records_total records_filtered row_num id"
-    assert answer("browse_request_batch", reports, columns, requests=requests) == [
+    assert answer("browse_request_batch", reports, columns, browse_requests=requests) == [
         *[(0, True, 4, 4, 1, 2), (0, True, 4, 4, 2, 1), (0, True, 4, 4, 3, 4)],
         *[(1, True, 4, 4, 2, 1), (1, True, 4, 4, 3, 4), (1, True, 4, 4, 4, 2)],
         (2, True, 4, 1, 1, 3),
@@ -53,7 +54,9 @@ def test_browse_request_batch(answer):
 
 def test_search_term_counts(answer):
     requests = [{"term": term} for term in (None, "", "%", "ANN", "ann ")]
-    found = answer("search_term_counts", [report(), report(driver_id="Ann"), {}], requests=requests)
+    found = answer(
+        "search_term_counts", [report(), report(driver_id="Ann"), {}], browse_requests=requests
+    )
     assert found == [("", 3, 3, 2), ("%", 3, 2, 2), ("ANN", 3, 2, 2), ("ann ", 3, 0, 0)]
 
 
@@ -259,3 +262,46 @@ def test_overspeed_threshold_map(answer):
     reports = [report(**HERE, speed=v) for v in (30, 30, 30, 30, 60, 0)]
     reports += [report(**HERE, speed=v, overspeed="0") for v in (50, 70, 70, 70, 70)]
     assert answer("overspeed_threshold_map", reports) == [(29, -1, 10, 5, 50, 1)]
+
+
+def test_record_repair(answer):
+    seam = 6 * HOUR
+    reports = [
+        report(seam - 100, latitude="0.7", longitude="5"),
+        report(seam - 100, latitude="9", longitude="9"),
+        report(seam, driver_id=None, latitude="N/A"),
+        report(seam, driver_id="bo"),
+        report(seam - 1),
+        report(seam + 300, latitude="0.8", longitude="5"),
+    ]
+    assert answer("record_repair", reports)[2:] == [
+        approx((3, "ann", 0.725, 5, True, True)),
+        (4, "bo", None, None, False, False),
+        (5, "ann", None, None, False, False),
+        (6, "ann", 0.8, 5, False, False),
+    ]
+
+
+def test_driver_behaviour_change(answer):
+    # The first line repeats an old report, which therefore shows the behaviour as well.
+    lines = [
+        {"file_day": day(0), "line": f"ann,AB-1,,,,,,{at(t):%Y-%m-%d %H:%M:%S},{'1' * (t < 69)}"}
+        for t in range(49, 100)
+    ]
+    found = answer("driver_behaviour_change", list(map(report, range(50))), record_lines=lines)
+    assert found[5:] == [
+        approx(("ann", "rapid_speedup", 50, 50, 0.02, 0.38, 4.5, "worse")),
+        ("ann", "throttle_stop", 50, 50, 0, 0, None, "steady"),
+    ]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_stream_black_spot_warnings(answer, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(black_spots, "MAX_BROADCAST_ROWS", broadcast_rows)
+    reports = [report(**HERE, rapid_slowdown="1")] * 5 + [report(**HERE)] * 20
+    passes = [(0, "0.293"), (0, "0.292"), (300, "0.291"), (500, "0.294"), (601, "0.291")]
+    live = [report(t, latitude=y, longitude="-0.001", received_at=at(t)) for t, y in passes]
+    assert answer("stream_black_spot_warnings", reports, live_reports=live) == [
+        ("AB-1", 145, -1, at(0), approx(111.195, abs=1e-3)),
+        ("AB-1", 145, -1, at(601), approx(0, abs=1e-3)),
+    ]
