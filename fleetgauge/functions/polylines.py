@@ -76,6 +76,16 @@ def hull_points(times: np.ndarray, speeds: np.ndarray) -> list[int]:
     return corners
 
 
+def off_centre(times: np.ndarray, speeds: np.ndarray) -> np.ndarray:
+    """How far each point lies from the middle of the narrowest straight band around them all."""
+    corners = hull_points(times, speeds)
+    runs, rises = np.diff(times[corners]), np.diff(speeds[corners])
+    slopes = np.append(0, rises[runs > 0] / runs[runs > 0])
+    widths = np.ptp(speeds[corners] - slopes[:, None] * times[corners], axis=1)
+    heights = speeds - slopes[widths.argmin()] * (times - times[0])
+    return np.abs(heights - (heights.min() + heights.max()) / 2)
+
+
 def fewest_points(
     times: np.ndarray, speeds: np.ndarray, bounds: np.ndarray, tolerance: float
 ) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import DAY, MICROS_PER_SECOND
 from fleetgauge.functions.measures import has_plausible_speed
-from fleetgauge.functions.polylines import few_points, hull_points, needed_points
+from fleetgauge.functions.polylines import few_points, hull_points, needed_points, off_centre
 from fleetgauge.operators.tracks import MAX_GAP_SECONDS, track_blocks
 from fleetgauge.operators.trips import TRIP, with_trip_start
 from fleetgauge.plans.shipping import ship_with_tasks
@@ -26,9 +26,9 @@ ship_with_tasks(__name__)
 SECTION_MICROS = DAY // 4 * MICROS_PER_SECOND
 
 # So many lines on each side of a seam are reconsidered. New lines may end where those do, at the
-# corners of their hulls, and once in every period of this length.
-SEAM_LINES = 6
-CANDIDATE_MICROS = SECTION_MICROS // 24
+# corners of their hulls, and at the most central point of every period of this length.
+SEAM_LINES = 32
+CANDIDATE_MICROS = SECTION_MICROS // 72
 
 _GAP_MICROS = MAX_GAP_SECONDS * MICROS_PER_SECOND
 
@@ -101,8 +101,10 @@ def _roles(
 
     def reopen(ends: np.ndarray) -> None:
         stretch = slice(ends[0], ends[-1] + 1)
-        on_the_clock = ends[0] + np.flatnonzero(np.diff(times[stretch] // CANDIDATE_MICROS))
-        candidates = np.union1d(corners_between(ends), on_the_clock)
+        periods = times[stretch] // CANDIDATE_MICROS
+        central_first = np.lexsort((off_centre(times[stretch], speeds[stretch]), periods))
+        central = ends[0] + central_first[np.unique(periods, return_index=True)[1]]
+        candidates = np.union1d(corners_between(ends), central)
         roles[corners_between(candidates)] = _CORNER
         roles[candidates] = _CANDIDATE
 
