@@ -43,9 +43,7 @@ def behaviour_change(
     pooled = F.expr("(old + new) / (old_reports + new_reports)")
     error = F.sqrt(pooled * (1 - pooled) * F.expr("1 / old_reports + 1 / new_reports"))
     z_score = F.try_divide(F.col("new_rate") - F.col("old_rate"), error)
-    trend = F.when(z_score > clear_z, "worse").when(
-        z_score < -clear_z, "better"
-    ).otherwise("steady")
+    trend = F.when(z_score > clear_z, "worse").when(z_score < -clear_z, "better")
     return (
         side(old, True)
         .union(side(new, False))
@@ -72,6 +70,6 @@ def behaviour_change(
             "old_rate",
             "new_rate",
             z_score.alias("z_score"),
-            trend.alias("trend"),
+            trend.otherwise("steady").alias("trend"),
         )
     )

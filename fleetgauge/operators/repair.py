@@ -32,22 +32,19 @@ def repair_records(records: DataFrame) -> DataFrame:
     offers = _offers(checked.dropna(subset=_INSTANT), is_complete)
     needy = join_group_facts(checked.where(is_needy), offers, _INSTANT, "_needy", "id")
 
-    offer = F.col("_offer")
-    accepts = offer.isNotNull() & (
-        F.coalesce("driver_id", offer["driver_id"]) == offer["driver_id"]
-    )
+    offer, located = F.col("_offer"), F.col("_located")
+    driver = F.coalesce("driver_id", offer["driver_id"])
+    accepts = offer.isNotNull() & (driver == offer["driver_id"])
     position = [
-        F.when(
-            F.col("_located"), F.col(text).try_cast("double")
-        ).when(accepts, offer[name]).alias(name)
+        F.when(located, F.col(text).try_cast("double")).when(accepts, offer[name]).alias(name)
         for name, text in _COORDINATES.items()
     ]
     return needy.unionByName(checked.where(~is_needy), allowMissingColumns=True).select(
         *records.columns,
-        F.coalesce("driver_id", offer["driver_id"]).alias("repaired_driver_id"),
+        driver.alias("repaired_driver_id"),
         *position,
         (accepts & F.isnull("driver_id")).alias("driver_filled"),
-        (accepts & ~F.col("_located")).alias("position_filled"),
+        (accepts & ~located).alias("position_filled"),
     )
 
 

@@ -129,13 +129,10 @@ def _answer(group: list[Row], records: DataFrame) -> DataFrame:
     One scan counts all searches and a second finds all their early pages.
     """
     searches = dict(enumerate(group))
-    hits = {
-        search.term: F.count_if(matches_within(search.term, F.col("_text"))) for search in group
-    }
-    total, *found = records.withColumn("_text", searched_text()).agg(
-        row_count(), *hits.values()
-    ).first()
-    sizes = dict(zip(hits, found))
+    terms = sorted({search.term for search in group})
+    hits = [F.count_if(matches_within(term, F.col("_text"))) for term in terms]
+    total, *found = records.withColumn("_text", searched_text()).agg(row_count(), *hits).first()
+    sizes = dict(zip(terms, found))
     listed = [
         {
             **search.asDict(),
