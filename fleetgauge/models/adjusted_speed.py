@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.geo import MAP_CELL
 from fleetgauge.functions.measures import is_moving, row_count
 from fleetgauge.operators.map_cells import with_map_cell
+from fleetgauge.plans.skew import group_joiner
 from fleetgauge.plans.workspace import store, store_and_measure
 
 MAX_STEPS = 500
@@ -23,13 +24,14 @@ def location_adjusted_speed(
 
     Every ``adjusted_speed`` is proven to be within the relative ``tolerance`` of the exact one.
     """
-    visits, fleet = store_and_measure(
+    totals, fleet = store_and_measure(
         with_map_cell(records.dropna(subset="driver_id").where(is_moving()))
         .groupBy(*MAP_CELL, "driver_id")
         .agg(row_count("readings"), F.sum("speed").alias("speed_sum")),
         "visits",
         mean=F.zeroifnull(F.try_divide(F.sum("speed_sum"), F.sum("readings"))),
     )
+    visits = _Visits(totals)
     weight = F.col("readings") + penalty
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     adjusted = (fleet["mean"] + F.col("effect")).alias("adjusted_speed")
@@ -55,16 +57,27 @@ def location_adjusted_speed(
     raise RuntimeError(f"The driver effects did not converge in {MAX_STEPS} steps.")
 
 
-def _first_guess(visits: DataFrame, mean: float, penalty: float) -> DataFrame:
+class _Visits:
+    """A row per driver and cell, with joins that split a shared login or a busy cell."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self.join_drivers = group_joiner(
+            rows.withColumn("cell", F.struct(*MAP_CELL)), ["driver_id"], spread_by="cell"
+        )
+        self.join_cells = group_joiner(rows, MAP_CELL, spread_by="driver_id")
+
+
+def _first_guess(visits: _Visits, mean: float, penalty: float) -> DataFrame:
     """Per driver: an ``effect`` of 0, its ``residual`` and the ``row_sum`` of their equation."""
     readings = F.col("readings")
     excess = F.col("speed_sum") - mean * readings
     weight = F.sum(readings) + penalty
-    cells = visits.groupBy(*MAP_CELL).agg(
+    cells = visits.rows.groupBy(*MAP_CELL).agg(
         (F.sum(excess) / weight).alias("cell_effect"), (penalty / weight).alias("shrinkage")
     )
     return (
-        _join_cells(visits, cells)
+        visits.join_cells(cells)
         .groupBy("driver_id")
         .agg(
             F.sum(readings).alias("readings"),
@@ -77,25 +90,18 @@ def _first_guess(visits: DataFrame, mean: float, penalty: float) -> DataFrame:
     )
 
 
-def _with_image(drivers: DataFrame, visits: DataFrame, penalty: float) -> DataFrame:
+def _with_image(drivers: DataFrame, visits: _Visits, penalty: float) -> DataFrame:
     """Add ``image``: how much each residual falls when the effects move by ``direction``."""
     readings = F.col("readings")
     cells = (
-        visits.join(drivers.select("driver_id", "direction"), "driver_id")
+        visits.join_drivers(drivers.select("driver_id", "direction"))
         .groupBy(*MAP_CELL)
         .agg((F.sum(readings * F.col("direction")) / (F.sum(readings) + penalty)).alias("shift"))
     )
     absorbed = (
-        _join_cells(visits, cells)
+        visits.join_cells(cells)
         .groupBy("driver_id")
         .agg(F.sum(readings * F.col("shift")).alias("absorbed"))
     )
     image = (readings + penalty) * F.col("direction") - F.col("absorbed")
     return drivers.join(absorbed, "driver_id").withColumn("image", image).drop("absorbed")
-
-
-def _join_cells(visits: DataFrame, cells: DataFrame) -> DataFrame:
-    """Join on a derived key: both sides are then shuffled afresh, so a hot cell can be split."""
-    key = F.shiftleft(F.col("cell_lat").cast("bigint"), 32) + F.col("cell_lon")
-    keyed_cells = cells.withColumn("cell", key).drop(*MAP_CELL)
-    return visits.withColumn("cell", key).join(keyed_cells, "cell")

@@ -14,8 +14,9 @@ from fleetgauge.functions.geo import degrees, has_valid_position
 from fleetgauge.functions.measures import is_set, row_count
 from fleetgauge.plans import proximity
 from fleetgauge.plans.density import density_clusters
+from fleetgauge.plans.evaluation import evaluated_once
 from fleetgauge.plans.skew import join_group_facts
-from fleetgauge.plans.workspace import store
+from fleetgauge.plans.workspace import store_and_count
 
 # Sites whose distances differ by no more than this many metres are equally near.
 SAME_DISTANCE_M = 0.001
@@ -24,26 +25,31 @@ _POSITION = ("lat", "lon")
 
 
 def close_encounters(records: DataFrame, metres: float = 200, seconds: int = 30) -> DataFrame:
-    """For each hard braking: the other vehicles that were close by at about the same time."""
+    """For each hard braking: the other vehicles that were close by at about the same time.
+
+    Reports that are far from every braking are sifted out as they are read.
+    """
     identified = records.dropna(subset=["plate", "event_time"])
     slot_seconds = 2 * seconds
+    reports = _located(identified).select(
+        F.col("plate").alias("other_plate"),
+        F.col("event_time").alias("other_time"),
+        is_set("rapid_slowdown").alias("braked"),
+        time_slot(slot_seconds).alias("slot"),
+        evaluated_once(proximity.point()).alias("there"),
+    )
+    brakings, count = _brakings(identified, "plate", "event_time")
+    both_slots = F.explode(slots_around(slot_seconds, seconds, seconds))
+    probes = brakings.withColumn("here", proximity.point()).withColumn("slot", both_slots)
     sightings = (
-        _located(identified)
-        .groupBy("event_time", "plate", *_POSITION)
-        .agg(F.bool_or(is_set("rapid_slowdown")).alias("braked"))
-        .select(
-            F.col("plate").alias("other_plate"),
-            F.col("event_time").alias("other_time"),
-            "braked",
-            proximity.point().alias("there"),
-            time_slot(slot_seconds).alias("slot"),
-        )
+        proximity.targets_in_reach(probes, 2 * count, reports, metres, "slot")
+        .groupBy("other_plate", "other_time", "slot", "there")
+        .agg(F.bool_or("braked").alias("braked"))
     )
 
     def encounters(spots: DataFrame) -> DataFrame:
-        in_slots = spots.withColumn("slot", F.explode(slots_around(slot_seconds, seconds, seconds)))
         return (
-            proximity.pairs_within(in_slots, sightings, metres, "slot")
+            proximity.pairs_within(spots.withColumn("slot", both_slots), sightings, metres, "slot")
             .where(F.col("plate") != F.col("other_plate"))
             .where(F.abs(seconds_between("event_time", "other_time")) <= seconds)
             .groupBy("spot", "other_plate")
@@ -54,7 +60,7 @@ def close_encounters(records: DataFrame, metres: float = 200, seconds: int = 30)
         )
 
     return (
-        _per_braking(identified, encounters, "plate", "event_time")
+        _per_braking(brakings, encounters)
         .where(F.isnotnull("other_plate"))
         .select("id", "plate", "event_time", "other_plate", "distance_m", "other_braked")
     )
@@ -68,9 +74,9 @@ def nearest_sites(records: DataFrame, metres: float = 500) -> DataFrame:
         .agg(F.min("site_name").alias("label"))
         .select("label", proximity.point().alias("there"))
     )
+    brakings, _ = _brakings(records.where(F.isnull("site_name")))
     answered = _per_braking(
-        records.where(F.isnull("site_name")),
-        lambda spots: proximity.nearest_label(spots, named, metres, SAME_DISTANCE_M),
+        brakings, lambda spots: proximity.nearest_label(spots, named, metres, SAME_DISTANCE_M)
     )
     return answered.select("id", F.col("label").alias("nearest_site"), "distance_m")
 
@@ -81,7 +87,8 @@ def danger_zones(records: DataFrame, metres: float = 100, min_points: int = 5) -
     A braking is core if ``min_points`` lie within ``metres`` of it, border if only a core one does,
     and otherwise noise. A zone is named after its lowest core id.
     """
-    answered = _per_braking(records, lambda spots: density_clusters(spots, metres, min_points))
+    brakings, _ = _brakings(records)
+    answered = _per_braking(brakings, lambda spots: density_clusters(spots, metres, min_points))
     role = F.when(F.col("core"), "core").when(~F.col("core"), "border").otherwise("noise")
     return answered.select(
         "id",
@@ -95,16 +102,18 @@ def _located(records: DataFrame) -> DataFrame:
     return records.where(has_valid_position()).select("*", *degrees())
 
 
-def _per_braking(
-    records: DataFrame, answer: Callable[[DataFrame], DataFrame], *also_by: str
-) -> DataFrame:
-    """The located hard brakings, each joined to any rows that ``answer`` gives for its spot.
+def _brakings(records: DataFrame, *also_by: str) -> tuple[DataFrame, int]:
+    """The ``id``, position and ``also_by`` columns of the located hard brakings, and how many."""
+    located = _located(records.dropna(subset="rapid_slowdown"))
+    return store_and_count(located.select("id", *_POSITION, *also_by), "brakings")
+
+
+def _per_braking(brakings: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The `_brakings`, each joined to any rows that ``answer`` gives for its spot.
 
     A spot has its lowest id as ``spot``, its number of ``points`` and its point ``here``.
     """
-    keys = [*_POSITION, *also_by]
-    located = _located(records.dropna(subset="rapid_slowdown"))
-    brakings = store(located.select("id", *keys), "brakings")
+    keys = [column for column in brakings.columns if column != "id"]
     spots = brakings.groupBy(*keys).agg(F.min("id").alias("spot"), row_count("points"))
     answers = spots.join(answer(spots.withColumn("here", proximity.point())), "spot", "left")
     return join_group_facts(brakings, answers, keys, "points", "id")

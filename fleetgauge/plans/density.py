@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.measures import row_count
 from fleetgauge.plans import proximity
 from fleetgauge.plans.components import connected_components
-from fleetgauge.plans.skew import join_group_facts
+from fleetgauge.plans.skew import group_joiner, join_group_facts
 from fleetgauge.plans.workspace import store, store_and_measure
 
 # Two clumps with more spots than this are compared as boxes, not spot by spot.
@@ -40,10 +40,10 @@ def density_clusters(spots: DataFrame, radius: float, min_points: int) -> DataFr
         crowds = spots.where(is_crowded).selectExpr("here AS there")
         links = links.union(proximity.touching_cubes(crowds, side, radius))
 
+    borders = reaches.where("border IS NOT NULL").select("border", "reached")
+    join_spots = group_joiner(cores.select("spot", "clump").union(borders), ["clump"], "spot")
     members = store(
-        cores.select("spot", "clump")
-        .union(reaches.where("border IS NOT NULL").select("border", "reached"))
-        .join(_clusters_of_clumps(cores, links), "clump")
+        join_spots(_clusters_of_clumps(cores, links))
         .groupBy("spot")
         .agg(F.min("cluster").alias("cluster"))
         .join(spots.select("spot", "core", "points"), "spot"),
@@ -60,8 +60,9 @@ def _with_core_flag(spots: DataFrame, radius: float, min_points: int) -> DataFra
     )
     sized = join_group_facts(spots, clumps, ["clump"], "clump_spots", "spot")
     thin = sized.where(F.col("clump_points") < min_points).select("spot", "here")
+    targets = spots.selectExpr("here AS there", "points")
     counted = (
-        proximity.pairs_within(thin, spots.selectExpr("here AS there", "points"), radius)
+        proximity.pairs_within(thin, targets, radius, split_crowds=True)
         .groupBy("spot")
         .agg(F.sum("points").alias("neighbours"))
     )
@@ -73,7 +74,7 @@ def _core_clumps_in_reach(spots: DataFrame, cores: DataFrame, radius: float) ->
     """The clumps whose cores are ``reached`` by a ``clump``'s cores or by a ``border`` spot."""
     targets = cores.selectExpr("here AS there", "clump AS reached")
     border = F.when(~F.col("core"), F.col("spot")).alias("border")
-    pairs = proximity.pairs_within(spots, targets, radius)
+    pairs = proximity.pairs_within(spots, targets, radius, split_crowds=True)
     return pairs.select("clump", border, "reached").distinct()
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.geo import EARTH_RADIUS_M
-from fleetgauge.plans.skew import join_group_facts
+from fleetgauge.plans.sieve import sifted
+from fleetgauge.plans.skew import grid_join, group_joiner, join_group_facts
 from fleetgauge.plans.workspace import store, store_and_count, store_and_measure
 
 # Boxes with more points than this are subdivided rather than searched point by point, unless
@@ -66,19 +67,40 @@ def with_cubes_near(rows: DataFrame, at: str, side: float, radius: float) -> Dat
     return rows.withColumn("cube", _cube_id(indices)).drop(*indices).hint("merge")
 
 
-def pairs_within(probes: DataFrame, targets: DataFrame, radius: float, *also_on: str) -> DataFrame:
+def pairs_within(
+    probes: DataFrame,
+    targets: DataFrame,
+    radius: float,
+    *also_on: str,
+    split_crowds: bool = False,
+) -> DataFrame:
     """Join points ``here`` to points ``there`` at most ``radius`` metres away; add their ``chord``.
 
     The caller bounds how many rows of one side can share a place, for example by joining
     ``also_on`` a time slot. ``probes`` are copied eight times, so they should be the smaller side.
+    With ``split_crowds`` both sides are counted first, and crowded cubes are salted.
     """
+    keys, (probes, targets) = ["cube", *also_on], _in_cubes(probes, targets, radius)
+    if split_crowds:
+        met = grid_join(probes, targets, keys, "here", "there")
+    else:
+        met = probes.join(targets, keys)
+    return met.withColumn("chord", chord("here", "there")).where(F.col("chord") <= chord_of(radius))
+
+
+def targets_in_reach(
+    probes: DataFrame, most_probes: int, targets: DataFrame, radius: float, *also_on: str
+) -> DataFrame:
+    """Drop most of the ``targets`` that `pairs_within` would not pair, without shuffling them."""
+    probes, targets = _in_cubes(probes, targets, radius)
+    return sifted(targets, probes, ["cube", *also_on], 8 * most_probes).drop("cube")
+
+
+def _in_cubes(probes: DataFrame, targets: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``cube``, which is equal for any two points within ``radius``."""
     side = 2 * radius
-    return (
-        with_cubes_near(probes, "here", side, radius)
-        .join(targets.withColumn("cube", cube("there", side)), ["cube", *also_on])
-        .withColumn("chord", chord("here", "there"))
-        .where(F.col("chord") <= chord_of(radius))
-    )
+    near = with_cubes_near(probes, "here", side, radius)
+    return near, targets.withColumn("cube", cube("there", side))
 
 
 def nearest_label(spots: DataFrame, targets: DataFrame, radius: float, tie: float) -> DataFrame:
@@ -101,9 +123,9 @@ def nearest_label(spots: DataFrame, targets: DataFrame, radius: float, tie: floa
             comparisons=F.zeroifnull(F.sum(F.when(is_crowded, F.col("points")))),
         )
         is_last = measured["comparisons"] <= FEW_COMPARISONS or side < _SMALLEST_SIDE_M
+        settled = boxes if is_last else boxes.where(~is_crowded)
         found.append(
-            (boxes if is_last else boxes.where(~is_crowded))
-            .join(boxed, "box")
+            grid_join(settled, boxed, ["box"], "spot", "there")
             .where(chord("here", "there") <= F.col("reach"))
             .select("spot", "label", chord("here", "there").alias("chord"))
         )
@@ -132,9 +154,9 @@ def _promising_boxes(spots: DataFrame, boxed: DataFrame, radius: float, tie: flo
     The nearest is no further away than any one sample point, which limits the spot's ``reach``.
     """
     nearest_sample = F.min(chord("here", "sample")).over(Window.partitionBy("spot"))
+    join_spots = group_joiner(spots.select("spot", "here", "parent"), ["parent"], "spot")
     return (
-        spots.select("spot", "here", "parent")
-        .join(_boxes(boxed, "parent", "box"), "parent")
+        join_spots(_boxes(boxed, "parent", "box"))
         .withColumn("gap", _gap("here", "here", "low", "high"))
         .where(F.col("gap") <= radius)
         .withColumn("reach", F.least(nearest_sample + tie, F.lit(chord_of(radius))))

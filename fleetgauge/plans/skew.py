@@ -1,11 +1,11 @@
-"""Joining rows back to facts about their own group, when one group may hold most of the rows."""
+"""Joins that stay spread over many tasks when one group holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.plans.workspace import store_and_measure
+from fleetgauge.plans.workspace import store_and_count, store_and_measure
 
 ROWS_PER_SHARD = 100_000
 MAX_HOT_GROUPS = 100_000
@@ -25,6 +25,39 @@ def join_group_facts(
     return salted_join(rows, facts, keys, hot_groups(facts, keys, size, ROWS_PER_SHARD), spread_by)
 
 
+def group_joiner(
+    rows: DataFrame, keys: Sequence[str], spread_by: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins ``rows`` to any facts about their groups of ``keys``.
+
+    The groups are counted once, here, and the hot ones are salted in every join.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    hot, count = store_and_count(hot_groups(sizes, keys, "_size", ROWS_PER_SHARD), "hot")
+    if not count:
+        return lambda facts: rows.join(facts, list(keys))
+    return lambda facts: salted_join(rows, facts, keys, hot, spread_by)
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_by: str, right_by: str
+) -> DataFrame:
+    """An inner join of two sides that may both have hot groups of ``keys``.
+
+    The groups are counted first. A hot one becomes a grid of tasks, to whose rows the left side is
+    dealt by ``left_by`` and to whose columns the right side is dealt by ``right_by``.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    sizes = sides.groupBy(*keys, "_left").agg(F.count("*").alias("_size"))
+    hot, count = store_and_count(hot_groups(sizes, sides.columns, "_size", ROWS_PER_SHARD), "hot")
+    if not count:
+        return left.join(right, list(keys))
+    hot_left, hot_right = (hot.where(side).drop("_left") for side in ("_left", "NOT _left"))
+    left, right = _salted(left, right, keys, hot_left, left_by, "_row")
+    right, left = _salted(right, left, keys, hot_right, right_by, "_column")
+    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
 def hot_groups(sizes: DataFrame, keys: Sequence[str], size: str, rows_per_shard: int) -> DataFrame:
     """The ``keys`` of the groups that need several shards, followed by how many they need.
 
@@ -53,12 +86,23 @@ def salted_join(
     A hot group's rows are dealt to shards by ``spread_by`` and its facts are copied to each shard.
     Other groups join as they are.
     """
+    dealt, copied = _salted(rows, facts, keys, hot, spread_by, "_shard")
+    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
+
+
+def _salted(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    spread_by: str,
+    salt: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``salt``: one of its group's shards to each row, and all of them to copies of a fact."""
     keys = list(keys)
     hot = F.broadcast(hot.toDF(*keys, "_shards"))
     shards = F.coalesce("_shards", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_shard", F.pmod(F.xxhash64(spread_by), shards))
-    copied = facts.join(hot, keys, "left").withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
-    )
-    joined = dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"], how)
-    return joined.drop("_shard")
+    dealt = rows.join(hot, keys, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), shards))
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    copied = facts.join(hot, keys, "left").withColumn(salt, every_shard)
+    return dealt.drop("_shards"), copied.drop("_shards")

@@ -8,21 +8,49 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from fleetgauge.models.adjusted_speed import location_adjusted_speed
 from fleetgauge.operators import behaviour, speed, summary
-from fleetgauge.plans import components, density, ordering, proximity, skew, timeline, workspace
+from fleetgauge.plans import (
+    components,
+    density,
+    ordering,
+    proximity,
+    sieve,
+    skew,
+    timeline,
+    workspace,
+)
 from fleetgauge.queries.catalog import QUERIES, stated_in_sql
 from fleetgauge.session import overridden
 from fleetgauge.sources.tables import driving_records
-from tests.building import loaded, position, report, rows, sorted_rows, values, write_tables
+from tests.building import (
+    loaded,
+    position,
+    records_of,
+    report,
+    rows,
+    sorted_rows,
+    values,
+    write_tables,
+)
 from tests.comparing import assert_same_table, run_sql
 
 NO_ADAPTING = {"spark.sql.adaptive.enabled": "false"}
+EIGHT_PLAIN_TASKS = {
+    **NO_ADAPTING,
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "8",
+}
 
 
 def assert_matches_sql(spark, name: str, data_dir: str) -> None:
     assert_same_table(QUERIES[name](spark, data_dir), run_sql(stated_in_sql(name), data_dir))
 
 
+def task_loads(result) -> list[int]:
+    return values(result.groupBy(F.spark_partition_id()).count(), "count")
+
+
 def physical_plan(result, capsys) -> str:
     result.explain("formatted")
     return capsys.readouterr().out
@@ -119,19 +147,67 @@ def test_the_edges_of_a_hub_are_joined_by_many_tasks(spark, monkeypatch):
 
     def measured_join(*args):
         joined = skew.salted_join(*args)
-        loads.append(values(joined.groupBy(F.spark_partition_id()).count(), "count"))
+        loads.append(task_loads(joined))
         return joined
 
     monkeypatch.setattr(components, "salted_join", measured_join)
     star = spark.range(1, 100_001).selectExpr("id * (id % 2) AS a", "id * (1 - id % 2) AS b")
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
-    with overridden(spark, NO_ADAPTING | settings):
+    with overridden(spark, EIGHT_PLAIN_TASKS):
         found = components.connected_components(star).groupBy("component").count()
         assert values(found, "count") == [100_001]
     assert len(loads) >= 3
     assert all(max(tasks) < 1.6 * sum(tasks) / 8 for tasks in loads)
 
 
+def test_a_counted_hot_group_is_joined_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 100)
+    members = spark.range(10_000).selectExpr("id", "if(id < 9000, 0, id % 50) AS key")
+    with overridden(spark, EIGHT_PLAIN_TASKS):
+        loads = task_loads(skew.group_joiner(members, ["key"], "id")(spark.range(50).toDF("key")))
+    assert sum(loads) == 10_000
+    assert max(loads) < 2500
+
+
+def test_a_grid_join_splits_groups_that_are_hot_on_either_side(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 20)
+    sizes = {"both": (200, 200), "left": (300, 2), "right": (3, 300), "cold": (2, 2), None: (50, 1)}
+    left, right = (
+        spark.createDataFrame(
+            [(key, n) for key, counts in sizes.items() for n in range(counts[side])], ["key", name]
+        )
+        for side, name in enumerate("ab")
+    )
+    with overridden(spark, EIGHT_PLAIN_TASKS):
+        joined = skew.grid_join(left, right, ["key"], "a", "b")
+        assert sorted_rows(joined) == sorted_rows(left.join(right, "key"))
+        assert max(task_loads(joined)) < 200 * 200 / 4
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
+    table, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
+    passed = set(values(sieve.sifted(table, wanted, ["id"], 1000), "id"))
+    assert passed >= set(range(0, 100_000, 100))
+    assert len(passed) < 8000
+    assert sieve.sifted(table, wanted.limit(0), ["id"], 0).isEmpty()
+    monkeypatch.setattr(sieve, "MAX_WORDS", 100)
+    assert sieve.sifted(table, wanted, ["id"], 1000) is table
+
+
+def test_encounters_are_the_same_without_a_sieve(spark, fleet_dir, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_WORDS", 0)
+    assert_matches_sql(spark, "close_encounters", fleet_dir)
+
+
+def test_splitting_a_shared_login_and_a_busy_cell_changes_no_adjusted_speed(spark, monkeypatch):
+    everywhere = [report(speed=30 + 5 * n, **position(2000 * n)) for n in range(12)]
+    at_the_depot = [report(driver_id=f"d{n}", speed=20 + n, **position(0)) for n in range(12)]
+    records = records_of(spark, everywhere + at_the_depot)
+    plain = dict(rows(location_adjusted_speed(records), "driver_id", "adjusted_speed"))
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 3)
+    salted = dict(rows(location_adjusted_speed(records), "driver_id", "adjusted_speed"))
+    assert salted == pytest.approx(plain)
+
+
 @pytest.mark.parametrize("name", ["harsh_speed_changes", "minute_speed_series"])
 def test_a_look_along_the_tracks_shuffles_and_sorts_once(spark, fleet_dir, capsys, name):
     plan = physical_plan(QUERIES[name](spark, fleet_dir), capsys)
