@@ -22,6 +22,9 @@ from fleetgauge.llm.token_ids import ID_TYPE
 # A pool is closed as soon as it holds this many tokens.
 POOL_TOKENS = 4 * 2**20
 
+# Windows that overflow are taken apart and merged anew up to this often before their number rises.
+REMERGES = 200
+
 # The sequences of partition p are numbered from p times this.
 _SEQUENCES_PER_PARTITION = 2**32
 
@@ -90,17 +93,19 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
 def balanced_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The indices of ``lengths`` in windows of near-equal load, none of them above ``capacity``.
 
-    The number of windows starts at the fewest that could do. Whenever some overflow, it rises by
-    as many as the excess would fill.
+    The number of windows starts at the fewest that could do. Whenever some overflow, even after
+    `_remerged` has evened them out, it rises by as many as the excess would fill.
     """
     if max(lengths, default=0) > capacity:
         raise ValueError("An item is longer than a window.")
     full = [[item] for item, length in enumerate(lengths) if length == capacity]
     rests = {item: length for item, length in enumerate(lengths) if length < capacity}
-    count, excess, windows = 0, sum(rests.values()), []
+    # No two items of over half a window can share one.
+    loners = sum(2 * length > capacity for length in rests.values())
+    count, excess, windows = 0, max(sum(rests.values()), loners * capacity), []
     while excess:
         count += -(-excess // capacity)
-        windows = difference(rests, count)
+        windows = _remerged(difference(rests, count), rests, capacity)
         excess = sum(max(load - capacity, 0) for load, _ in windows)
     return full + [items for _, items in windows]
 
@@ -132,6 +137,30 @@ def _merged(few: _Partition, many: _Partition, count: int) -> _Partition:
     return many
 
 
+def _remerged(windows: _Partition, lengths: dict[int, int], capacity: int) -> _Partition:
+    """Repeat the last step of differencing until all windows fit, at most `REMERGES` times.
+
+    The items are dealt by lot to two partial partitions, and the heaviest windows of one are laid
+    on the lightest of the other. No pairing is more even, so the spread can only shrink.
+    """
+    items = np.array([item for _, own in windows for item in own])
+    sizes = np.array([lengths[item] for item in items.tolist()])
+    count, chance = len(windows), np.random.RandomState(0)
+    homes = np.repeat(np.arange(count), [len(own) for _, own in windows])
+    loads = np.bincount(homes, sizes)
+    for _ in range(REMERGES):
+        if loads.max() <= capacity:
+            break
+        moves = chance.randint(2, size=len(items), dtype=bool)
+        moving = np.bincount(homes[moves], sizes[moves], minlength=count)
+        partners = np.empty(count, np.int64)
+        partners[np.argsort(-moving, kind="stable")] = np.argsort(loads - moving, kind="stable")
+        homes[moves] = partners[homes[moves]]
+        loads = np.bincount(homes, sizes)
+    members = np.split(items[np.argsort(homes, kind="stable")], np.bincount(homes).cumsum()[:-1])
+    return sorted((int(load), own.tolist()) for load, own in zip(loads, members))
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:

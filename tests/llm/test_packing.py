@@ -71,6 +71,27 @@ def test_the_count_rises_until_no_window_overflows():
     assert len(balanced_windows([5, 5, 5, 5, 10], 10)) == 3
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_documents_of_usual_lengths_take_the_fewest_windows_or_one_more(seed):
+    lengths = np.random.default_rng(seed).lognormal(6.4, 0.9, 3000).astype(int) % 4096 + 1
+    windows = balanced_windows(lengths.tolist(), 4096)
+    assert max(lengths[window].sum() for window in windows) <= 4096
+    assert len(windows) <= -(-lengths.sum() // 4096) + 1
+
+
+def test_items_of_over_half_a_window_need_no_second_attempt(monkeypatch):
+    counts = []
+
+    def counted(lengths, count):
+        counts.append(count)
+        return difference(lengths, count)
+
+    monkeypatch.setattr(packing, "difference", counted)
+    assert len(balanced_windows([2049] * 500, 4096)) == 500
+    assert counts == [500]
+
+
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 50)))
 def test_every_item_lies_in_one_window_within_capacity(lengths):
     windows = balanced_windows(lengths, 50)
@@ -101,7 +122,7 @@ def test_the_corpus_is_packed_whole_with_little_padding(spark, corpus_dir, token
     )
     loads = loads_of_gapless_sequences(pieces)
     assert max(loads) <= 4096
-    assert sum(loads) > 0.97 * 4096 * len(loads)
+    assert sum(loads) > 0.995 * 4096 * len(loads)
 
 
 def test_odd_rows_in_several_pools(odd_documents, tokenizer_file, monkeypatch):
