@@ -4,18 +4,20 @@ Each task gathers its documents into pools of a bounded number of tokens and spl
 windows of near-equal length. No row is shuffled and every text is tokenised once.
 """
 
+import math
 from bisect import insort
 from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.batches import offsets_of, packed, sliced, whole_text
+from fleetgauge.llm.batches import offsets_of, packed, sliced, unpacked, whole_text
 from fleetgauge.llm.file_tokenizer import Tokenize, load_tokenizer
 from fleetgauge.llm.token_ids import ID_TYPE
 
@@ -36,13 +38,31 @@ _PIECE_COLUMNS = (
 _Partition = list[tuple[int, list[int]]]
 
 
+class Span(NamedTuple):
+    """``length`` tokens from ``start`` in an ``item``, which lie at ``offset`` in a ``window``."""
+
+    item: int
+    start: int
+    length: int
+    window: int
+    offset: int
+
+
 def pack_documents(
-    documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = 4096,
+    spare_windows: float | None = 0.005,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` ids.
 
     A document is the ids of its text followed by ``end_id``, so a null or empty one is that id
-    alone. Only documents longer than ``capacity`` are cut: into full windows and one rest.
+    alone. Documents longer than ``capacity`` are cut into full windows and one rest.
+
+    To keep everything else whole, a pool may use more windows than its tokens would fill: by the
+    share ``spare_windows``, rounded up, or by any number if that is None. Only where this does not
+    suffice, as with many copies of an awkward length, is what overflows cut off and moved.
 
     The columns are ``doc_id``; the piece's ``start`` in its document and its ``length``; the
     document's ``doc_tokens``; the piece's packed ``ids``; ``sequence_id``, which is unique but not
@@ -50,15 +70,18 @@ def pack_documents(
     like any other, and pieces of equal length go by ``doc_id`` and text. The result depends on
     which rows share a partition but not on their order, so a task that is run again repeats it.
     """
-    if capacity < 1:
-        raise ValueError(f"capacity must be positive, got {capacity}.")
+    if capacity < 1 or (spare_windows or 0) < 0:
+        raise ValueError("capacity must be positive, and spare_windows not negative.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = 0
         for pool in _pools(_pieces(batches, definition, end_id, capacity)):
-            windows = balanced_windows(pool["length"].to_pylist(), capacity)
-            yield from _placed(pool, windows, sequences).to_batches()
+            lengths = pool["length"].to_pylist()
+            fewest = -(-sum(lengths) // capacity)
+            spare = math.inf if spare_windows is None else math.ceil(fewest * spare_windows)
+            windows = balanced_windows(lengths, capacity, fewest + spare)
+            yield from _placed(pool, laid_out(windows, lengths, capacity), sequences).to_batches()
             sequences += len(windows)
 
     texts = documents.select("doc_id", whole_text().alias("text"))
@@ -90,11 +113,14 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     )
 
 
-def balanced_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """The indices of ``lengths`` in windows of near-equal load, none of them above ``capacity``.
+def balanced_windows(
+    lengths: Sequence[int], capacity: int, most: float = math.inf
+) -> list[list[int]]:
+    """The indices of ``lengths`` in windows of near-equal load.
 
     The number of windows starts at the fewest that could do. Whenever some overflow, even after
-    `_remerged` has evened them out, it rises by as many as the excess would fill.
+    `_remerged` has evened them out, it rises by as many as the excess would fill. Only if it has
+    reached ``most`` can a window be left above ``capacity``.
     """
     if max(lengths, default=0) > capacity:
         raise ValueError("An item is longer than a window.")
@@ -103,13 +129,39 @@ def balanced_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     # No two items of over half a window can share one.
     loners = sum(2 * length > capacity for length in rests.values())
     count, excess, windows = 0, max(sum(rests.values()), loners * capacity), []
-    while excess:
-        count += -(-excess // capacity)
+    while excess and len(full) + count < most:
+        count = min(count + math.ceil(excess / capacity), most - len(full))
         windows = _remerged(difference(rests, count), rests, capacity)
         excess = sum(max(load - capacity, 0) for load, _ in windows)
     return full + [items for _, items in windows]
 
 
+def laid_out(windows: list[list[int]], lengths: Sequence[int], capacity: int) -> list[Span]:
+    """Lay each window's items end to end. What overflows moves to the windows with the most room.
+
+    Together the windows must be large enough for all items.
+    """
+
+    def overflowing_then_lightest(window: list[int]) -> tuple[bool, int]:
+        load = sum(lengths[item] for item in window)
+        return load <= capacity, load
+
+    spans, waiting = [], []
+    for number, window in enumerate(sorted(windows, key=overflowing_then_lightest)):
+        waiting += [(item, 0) for item in window]
+        offset = 0
+        while waiting and offset < capacity:
+            item, start = waiting.pop()
+            length = min(lengths[item] - start, capacity - offset)
+            spans.append(Span(item, start, length, number, offset))
+            offset += length
+            if start + length < lengths[item]:
+                waiting.append((item, start + length))
+    if waiting:
+        raise ValueError("The windows are too few for their items.")
+    return spans
+
+
 def difference(lengths: dict[int, int], count: int) -> _Partition:
     """Split items into ``count`` windows by the largest differencing method.
 
@@ -196,11 +248,16 @@ def _pools(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pool)
 
 
-def _placed(pool: pa.Table, windows: list[list[int]], first_sequence: int) -> pa.Table:
-    pool = pool.take([item for window in windows for item in window])
-    sizes = list(map(len, windows))
-    numbers = np.repeat(np.arange(len(windows)), sizes)
-    before = offsets_of(pool["length"].to_numpy())
-    offsets = before[:-1] - before[offsets_of(sizes)][numbers]
-    numbered = pool.append_column("sequence_id", pa.array(first_sequence + numbers))
-    return numbered.append_column("offset", pa.array(offsets))
+def _placed(pool: pa.Table, spans: list[Span], first_sequence: int) -> pa.Table:
+    """In the order of their items the spans cover the pool's ids, so only the bounds move."""
+    items, starts, lengths, windows, offsets = np.array(sorted(spans), np.int64).T
+    pieces = {
+        "doc_id": pool["doc_id"].take(items),
+        "start": pool["start"].to_numpy()[items] + starts,
+        "length": lengths,
+        "doc_tokens": pool["doc_tokens"].take(items),
+        "ids": packed(unpacked(pool["ids"], ID_TYPE)[0], offsets_of(lengths)),
+        "sequence_id": first_sequence + windows,
+        "offset": offsets,
+    }
+    return pa.table(pieces).take(np.lexsort((offsets, windows)))

@@ -10,7 +10,13 @@ from tokenizers import Tokenizer
 
 from fleetgauge.llm import batches, packing, queries
 from fleetgauge.llm.file_tokenizer import load_tokenizer
-from fleetgauge.llm.packing import assemble_sequences, balanced_windows, difference, pack_documents
+from fleetgauge.llm.packing import (
+    assemble_sequences,
+    balanced_windows,
+    difference,
+    laid_out,
+    pack_documents,
+)
 from tests.llm.corpora import ODD_DOCUMENTS, bag, frame, prose, stored_rows
 
 TRICKY = [
@@ -99,6 +105,25 @@ def test_every_item_lies_in_one_window_within_capacity(lengths):
     assert all(0 < sum(lengths[item] for item in window) <= 50 for window in windows)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 50)), st.integers(0, 2))
+def test_with_few_windows_every_token_still_has_one_place(lengths, spare):
+    most = -(-sum(lengths) // 50) + spare
+    spans = laid_out(balanced_windows(lengths, 50, most), lengths, 50)
+    tokens = sorted((span.item, span.start + n) for span in spans for n in range(span.length))
+    assert tokens == [(item, n) for item, length in enumerate(lengths) for n in range(length)]
+    loads = Counter()
+    for span in spans:
+        assert span.offset == loads[span.window] and span.window < most
+        loads[span.window] += span.length
+    assert max(loads.values(), default=0) <= 50
+
+
+def test_too_few_windows_are_refused():
+    with pytest.raises(ValueError, match="too few"):
+        laid_out([[0, 1]], [6, 6], 10)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_library(tokenizer_dir, name):
     library = Tokenizer.from_file(str(tokenizer_dir / name))
@@ -134,6 +159,20 @@ def test_odd_rows_in_several_pools(odd_documents, tokenizer_file, monkeypatch):
     assert max(loads_of_gapless_sequences(pieces)) == 256
 
 
+@pytest.mark.parametrize(("spare_windows", "sequences"), [(0.005, 103), (None, 200)])
+def test_copies_of_just_over_half_a_window(spark, tokenizer_file, spare_windows, sequences):
+    rows = [(n, " ".join("abcdefgh" * 8)) for n in range(200)]
+    documents = frame(spark, rows).coalesce(1)
+    pieces = pack_documents(documents, tokenizer_file, 2, 128, spare_windows).collect()
+    loads = loads_of_gapless_sequences(pieces)
+    assert len(loads) == sequences and max(loads) <= 128
+    rejoined = defaultdict(bytes)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (len(rejoined[piece.doc_id]), len(piece.ids)) == (4 * piece.start, 4 * piece.length)
+        rejoined[piece.doc_id] += piece.ids
+    assert rejoined == {n: ids for n, _, _, ids in expected_pieces(rows, tokenizer_file, 128)}
+
+
 def test_the_order_within_a_partition_does_not_matter(spark, tokenizer_file):
     rows = [(n % 40, prose(n, 10)) for n in range(60)]
     forwards, backwards = (
