@@ -10,10 +10,12 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.batches import offsets_of
 from fleetgauge.llm.sorted_set import SortedSet
 from fleetgauge.plans.literals import array_literal
 from fleetgauge.plans.ordering import with_position
@@ -100,6 +102,26 @@ def even_shards(histogram: Sequence[tuple[int, int]], shards: int) -> list[Place
     return [*apart, *_best_fit(descending, -(-volume // len(others)), others)]
 
 
+def plan_by_block(placements: Sequence[Placement]) -> tuple[pa.Table, int]:
+    """Each ``shard``'s runs of positions, from beyond ``after`` to ``last``, and a block's length.
+
+    A run is listed under every ``block`` of positions that it touches. There are no more blocks
+    than runs, so a position meets about two runs on average, however many shards there are.
+    """
+    bounds = offsets_of([placement.groups for placement in placements])
+    stride = int(bounds[-1]) // max(len(placements), 1) + 1
+    first_blocks = bounds[:-1] // stride
+    spans = (bounds[1:] - 1) // stride - first_blocks + 1
+    runs = np.repeat(np.arange(len(placements)), spans)
+    columns = {
+        "block": first_blocks[runs] + np.arange(len(runs)) - offsets_of(spans)[runs],
+        "after": bounds[runs],
+        "last": bounds[runs + 1],
+        "shard": np.array([placement.shard for placement in placements], np.int32)[runs],
+    }
+    return pa.table(columns), stride
+
+
 def _best_fit(
     descending: Sequence[tuple[int, int]], capacity: int, fixed: range
 ) -> Iterator[Placement]:
@@ -138,19 +160,12 @@ def _place_groups(groups: DataFrame, capacity: int | None, shards: int | None) -
         raise ValueError(f"There can be at most {MAX_SHARDS} shards.")
     histogram = [tuple(row) for row in groups.groupBy("rounded").count().collect()]
     placements = even_shards(histogram, shards) if shards else fewest_shards(histogram, capacity)
-    ascending = placements[::-1]
-    bounds = list(accumulate((placement.groups for placement in ascending), initial=0))
-    plan = pa.table(
-        {
-            "rounded": pa.array([placement.size for placement in ascending], pa.int64()),
-            "after": pa.array(bounds[:-1], pa.int64()),
-            "last": pa.array(bounds[1:], pa.int64()),
-            "shard": pa.array([placement.shard for placement in ascending], pa.int32()),
-        }
-    )
+    total = sum(count for _, count in histogram)
+    plan, stride = plan_by_block(placements[::-1])
     return (
-        with_position(groups, ["rounded", "group"], bounds[-1])
-        .join(F.broadcast(groups.sparkSession.createDataFrame(plan)), "rounded")
+        with_position(groups, ["rounded", "group"], total)
+        .withColumn("block", F.expr(f"(position - 1) DIV {stride}"))
+        .join(F.broadcast(groups.sparkSession.createDataFrame(plan)), "block")
         .where("position > after AND position <= last")
         .select("group", "rows", "shard")
     )

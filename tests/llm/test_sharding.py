@@ -6,7 +6,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fleetgauge.llm import queries
-from fleetgauge.llm.sharding import assign_shards, even_shards, fewest_shards
+from fleetgauge.llm.sharding import (
+    Placement,
+    assign_shards,
+    even_shards,
+    fewest_shards,
+    plan_by_block,
+)
 from fleetgauge.llm.sorted_set import SortedSet
 from fleetgauge.plans import skew
 from tests.llm.corpora import ODD_DOCUMENTS, bag, frame, stored_rows
@@ -51,6 +57,18 @@ def test_the_tree_takes_more_sorted_keys_than_the_stack_is_deep():
     assert (tree.ceiling(-1), tree.largest()) == (0, 4999)
 
 
+@given(st.lists(st.integers(1, 3) | st.integers(1, 300)))
+def test_every_position_finds_its_shard_among_few_rows_of_the_plan(runs):
+    plan, stride = plan_by_block([Placement(7, groups, n) for n, groups in enumerate(runs)])
+    blocks = defaultdict(list)
+    for row in plan.to_pylist():
+        blocks[row["block"]].append(row)
+    met = [(n + 1, row) for n in range(sum(runs)) for row in blocks[n // stride]]
+    found = [row["shard"] for position, row in met if row["after"] < position <= row["last"]]
+    assert found == [shard for shard, groups in enumerate(runs) for _ in range(groups)]
+    assert len(met) <= 2 * (sum(runs) + len(runs))
+
+
 @given(st.lists(st.integers(1, 25)))
 def test_packing_a_histogram_is_best_fit_one_by_one(sizes):
     loads = []
