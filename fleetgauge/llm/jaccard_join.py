@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import unpacked
-from fleetgauge.llm.shingle_profiles import row_key, shingle_profiles
+from fleetgauge.llm.shingle_profiles import measured_texts, row_key, shingle_profiles
 from fleetgauge.llm.signature_tree import SignatureJoin
 from fleetgauge.plans.components import connected_components
 from fleetgauge.plans.skew import join_group_facts
@@ -129,7 +129,8 @@ class _Join:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1.")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        self._profiles = store(shingle_profiles(documents, width, self._threshold), "profiles")
+        self._texts = measured_texts(documents)
+        self._profiles = store(shingle_profiles(self._texts, width, self._threshold), "profiles")
         self.classes = store(self._collapse_copies(), "sets")
         self._sets = self.classes.where("shingles IS NOT NULL")
         self._residents = store(_dealt(store(self._homes(), "homes"), "part", "parts"), "residents")
@@ -155,7 +156,7 @@ class _Join:
         alone = rows.where("fingerprint IS NULL").withColumn("first", _identity())
         facts = classes.select("fingerprint", "copies", "first")
         others = join_group_facts(rows, facts, ["fingerprint"], "copies", "row_key")
-        return alone.unionByName(others.drop("copies")).drop("fingerprint")
+        return self._texts.restored(alone.unionByName(others.drop("copies")).drop("fingerprint"))
 
     def _collapse_copies(self) -> DataFrame:
         # If only its own copies have the shingles of its prefix, a set has no other partner.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleetgauge.llm.batches import offsets_of, packed, sliced, unpacked, whole_text
+from fleetgauge.llm.floods import Floods
 from fleetgauge.llm.words import shingle_sets
 
 CHUNK_BYTES = 6 * 2**20
@@ -45,8 +46,15 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", whole_text())
 
 
-def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """A row per document with ``doc_id``, its `row_key` and the ``size`` of its shingle set.
+def measured_texts(documents: DataFrame) -> Floods:
+    """``doc_id``, ``text`` and `row_key` of the documents, thinned where repeats fill a chunk."""
+    texts = documents.select("doc_id", whole_text().alias("text"), row_key().alias("row_key"))
+    weight = F.octet_length("text").cast("bigint") + _ROW_BYTES
+    return Floods(texts, F.struct("doc_id", "row_key"), weight, CHUNK_BYTES)
+
+
+def shingle_profiles(texts: Floods, width: int, threshold: Fraction) -> DataFrame:
+    """``doc_id``, `row_key` and the ``size`` of the shingle set, for each of the `measured_texts`.
 
     A document that shares enough of its shingles to be similar to another also has the
     ``fingerprint`` of its set. At least one document with each fingerprint has these as well:
@@ -56,12 +64,10 @@ def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction) -> D
     ``prefix``: the rarest of them, in order. Two similar sets have one of these in common.
     ``prefix_frequency``: the number of documents with the last shingle of the prefix.
     """
-    volume = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES)
-    parts = (documents.agg(volume).first()[0] or 0) // CHUNK_BYTES + 1
-    parts = max(parts, documents.sparkSession.sparkContext.defaultParallelism)
-    texts = documents.select("doc_id", whole_text().alias("text"), row_key().alias("row_key"))
+    rows = texts.thinned
+    parts = max(texts.volume // CHUNK_BYTES + 1, rows.sparkSession.sparkContext.defaultParallelism)
     # Both uses of the chunks read this one shuffle.
-    chunks = texts.withColumn("chunk", F.pmod("row_key", F.lit(parts))).repartition(parts, "chunk")
+    chunks = rows.withColumn("chunk", F.pmod("row_key", F.lit(parts))).repartition(parts, "chunk")
 
     def count(chunk: pa.Table) -> pa.Table:
         return _count_chunk(chunk, width, parts)
@@ -73,7 +79,7 @@ def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction) -> D
     answered = counted.groupBy("bucket").applyInArrow(_add_up_bucket, _COUNTS)
     schema = ", ".join(
         [
-            f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, row_key bigint, size bigint",
+            f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, row_key bigint, size bigint",
             *(f"{name} {kind}" for name, (kind, _) in _DETAILS.items()),
         ]
     )

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetgauge.llm import jaccard_join, queries, signature_tree
+from fleetgauge.llm import jaccard_join, queries, shingle_profiles, signature_tree
 from fleetgauge.llm.batches import offsets_of
 from fleetgauge.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
 from fleetgauge.llm.signature_tree import SignatureJoin
@@ -130,6 +130,17 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_documents):
     assert bag(kept, "doc_id", "text") == Counter(ODD_DOCUMENTS) - copies
 
 
+def test_floods_of_one_row_fill_no_chunk_and_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(shingle_profiles, "CHUNK_BYTES", 8_000)
+    distinct = drifting_copies(5, 60)
+    flooding = [distinct[-1], (None, distinct[-2][1]), (7_000, prose(70, 40)), (None, None)]
+    rows = distinct + flooding * 150
+    documents = frame(spark, rows)
+    assert shingle_profiles.measured_texts(documents).thinned.count() == len(set(rows))
+    assert bag(similarity_groups(documents)) == groups_by_brute_force(rows)
+    assert bag(drop_near_duplicates(documents)) == bag(drop_near_duplicates(documents.distinct()))
+
+
 def test_no_documents_and_bad_settings(no_documents):
     assert similarity_groups(no_documents).count() == 0
     with pytest.raises(ValueError, match="threshold"):
