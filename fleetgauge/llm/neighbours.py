@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, with a vantage-point tree for each shard of the vectors.
 
-Vectors are dealt to shards and queries to blocks, both by a hash of the id, so a vector with a
-million copies burdens no one task. Every block searches the tree of every shard, and the shards'
-answers are cut to the best k before they are shuffled.
+Vectors are dealt to shards and queries to blocks, both by a hash of the whole row, so neither a
+vector nor an id that occurs a million times burdens one task. Every block searches the tree of
+every shard, and the shards' answers are cut to the best k before they are shuffled.
 """
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.floods import Floods
 from fleetgauge.llm.vantage_tree import VantageTree
 
 # A shard, and a block of queries, holds about this many components.
@@ -34,12 +35,13 @@ def nearest_neighbours(
     """
     if k < 1 or not relaxation >= 1:
         raise ValueError(f"k and relaxation must be at least 1, got {k} and {relaxation}.")
-    vectors, queries = _usable(vectors, is_query=False), _usable(queries, is_query=True)
-    components = dict(vectors.union(queries).groupBy("is_query").sum("width").collect())
-    shards, blocks = (components.get(kind, 0) // SHARD_COMPONENTS + 1 for kind in (False, True))
+    row_hash = F.xxhash64("vec_id", "embedding")
+    indexed = Floods(_usable(vectors, is_query=False), row_hash, F.col("width"), SHARD_COMPONENTS)
+    asking = Floods(_usable(queries, is_query=True), row_hash, F.col("width"), SHARD_COMPONENTS)
+    shards, blocks = (side.volume // SHARD_COMPONENTS + 1 for side in (indexed, asking))
 
     def dealt(rows: DataFrame, own: str, owns: int, other: str, others: int) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(owns)).cast("int"))
+        rows = rows.withColumn(own, F.pmod(row_hash, F.lit(owns)).cast("int"))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
     def search(cell: pa.Table) -> pa.Table:
@@ -47,8 +49,8 @@ def nearest_neighbours(
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .unionByName(dealt(queries, "block", blocks, "shard", shards))
+        dealt(indexed.thinned, "shard", shards, "block", blocks)
+        .unionByName(dealt(asking.thinned, "block", blocks, "shard", shards))
         .groupBy("shard", "block", "width")
         .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
         .select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")

@@ -89,3 +89,20 @@ def test_no_vectors_and_bad_settings(spark):
     assert nearest_neighbours(nothing, one).count() == nearest_neighbours(one, nothing).count() == 0
     with pytest.raises(ValueError, match="relaxation"):
         nearest_neighbours(one, one, relaxation=0.5)
+
+
+def test_neither_a_repeated_row_nor_a_repeated_id_overfills_a_shard(spark, monkeypatch):
+    search_shard = neighbours._search_shard
+
+    def search_small_shard(cell, k, relaxation):
+        if len(cell) > 300:
+            raise MemoryError(f"{len(cell)} rows in one task")
+        return search_shard(cell, k, relaxation)
+
+    monkeypatch.setattr(neighbours, "SHARD_COMPONENTS", 300)
+    monkeypatch.setattr(neighbours, "_search_shard", search_small_shard)
+    vectors = np.random.default_rng(2).normal(size=(800, 3)).astype(np.float32).tolist()
+    rows = [(min(number, 201), vector) for number, vector in enumerate(vectors)]
+    table = frame(spark, rows + [rows[40]] * 600, VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=5, relaxation=1)
+    assert_same_neighbours(found, by_brute_force(rows, 20, 5))
