@@ -157,8 +157,12 @@ def _with_sort_key(texts: DataFrame, model: ImportanceModel, seed: int) -> DataF
 
 
 def _good_documents(keyed: DataFrame) -> int:
-    """How many documents lie above the weight that best tells the labels set aside apart."""
-    examples = keyed.where("label IS NOT NULL").select("log_weight", "label").toArrow()
+    """How many documents lie above the weight that best tells the labels set aside apart.
+
+    A label is one example however many rows have its id, and the best of them stands for it.
+    """
+    labelled = keyed.where("label IS NOT NULL").groupBy("doc_id", "label")
+    examples = labelled.agg(F.max("log_weight").alias("log_weight")).drop("doc_id").toArrow()
     weights, level = np.unique(examples["log_weight"].to_numpy(), return_inverse=True)
     is_good = examples["label"].to_numpy() == 1
     # Only every second good example was set aside, so each stands for two.

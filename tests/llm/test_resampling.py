@@ -73,3 +73,11 @@ def test_without_labels_all_stay_and_without_documents_none(spark, odd_documents
     unlabelled = importance_resample(odd_documents, frame(spark, [], LABELS))
     assert bag(unlabelled.decisions, "kept") == {(True,): len(ODD_DOCUMENTS)}
     assert not bag(importance_resample(no_documents, frame(spark, MIXED_LABELS, LABELS)).decisions)
+
+
+def test_a_label_counts_once_however_many_rows_have_its_id(spark):
+    one_id = [(9, prose(seed, 120)) for seed in range(1000, 2000)]
+    labels = frame(spark, [*MIXED_LABELS, (9, 0, 0)], LABELS)
+    decisions = importance_resample(frame(spark, MIXED + one_id), labels).decisions
+    outcomes = bag(decisions.where("doc_id != 9").selectExpr("doc_id % 5 > 0 AS good", "kept"))
+    assert outcomes == {(True, True): 400, (False, False): 100}
