@@ -111,7 +111,8 @@ def fit_toxicity(
     """Learn from at most ``max_examples`` of the documents that ``labels`` marks as 0 or 1.
 
     Copies and most near copies count as one example. Null ids and labels are left out. Without
-    examples of both kinds no term is learnt, and every text gets the same score.
+    examples of both kinds no term is learnt, and every text gets the same score. Different texts
+    under one id all take its label; the probabilities are then fitted on ``max_examples`` texts.
     """
     labelled = documents.select("doc_id", whole_text().alias("text")).join(
         label_sample(labels, label, max_examples), "doc_id"
@@ -120,13 +121,14 @@ def fit_toxicity(
         labelled.withColumn("family", per_row(F.col("text"), "bigint", lambda: _min_hash))
         .groupBy("family", "label")
         .agg(F.min("text").alias("text"))
-        .select("text", "label", F.pmod("family", F.lit(FOLDS)).alias("fold")),
+        .select("family", "text", "label", F.pmod("family", F.lit(FOLDS)).alias("fold")),
         "examples",
     )
     counts = count_terms(examples)
     scans = store(_scan_unseen(examples, [counts.lexicon(fold) for fold in range(FOLDS)]), "scans")
     law = _fit_chance_law(scans.where("label = 0"))
-    outcomes = np.array(scans.select(law.evidence(F.col("scan")), "label").collect())
+    drawn = scans.orderBy(F.xxhash64("family"), "label").limit(max_examples)
+    outcomes = np.array(drawn.select(law.evidence(F.col("scan")), "label").collect())
     return ToxicityModel(counts.lexicon(), law, *_fit_probability(outcomes.reshape(-1, 2)))
 
 
@@ -160,15 +162,16 @@ def _scan(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
 
 
 def _scan_unseen(examples: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
-    """``label`` and ``scan`` of each example, by the lexicon that was learnt without its fold."""
+    """Each example's ``family``, ``label`` and ``scan`` by the lexicon that lacks its fold."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             for fold, lexicon in enumerate(lexicons):
                 own = batch.filter(pc.equal(batch["fold"], fold))
-                yield pa.record_batch({"label": own["label"], "scan": _scan(own["text"], lexicon)})
+                scans = _scan(own["text"], lexicon)
+                yield own.select(["family", "label"]).append_column("scan", scans)
 
-    return examples.mapInArrow(scan, f"label int, scan {_SCAN}")
+    return examples.mapInArrow(scan, f"family bigint, label int, scan {_SCAN}")
 
 
 def _fit_chance_law(clean: DataFrame) -> ChanceLaw:

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fleetgauge.llm import queries
+from fleetgauge.llm import queries, toxicity
 from fleetgauge.llm.segments import maximal_segments
 from fleetgauge.llm.toxicity import fit_toxicity
 from tests.llm.corpora import LABELS, ODD_DOCUMENTS, bag, frame, prose, stored_rows
@@ -74,6 +74,14 @@ def test_without_examples_nothing_is_rejected(spark, odd_documents, no_documents
     assert untaught.drop_toxic(odd_documents, 0.3).count() == len(ODD_DOCUMENTS)
 
 
+def test_many_texts_under_one_labelled_id_are_not_all_fetched(spark, monkeypatch):
+    fetched = []
+    monkeypatch.setattr(toxicity, "_fit_probability", lambda rows: fetched.extend(rows) or (0, 0))
+    documents = frame(spark, [(1, prose(seed, 20)) for seed in range(200)])
+    fit_toxicity(documents, frame(spark, [(1, 1, 0)], LABELS), max_examples=50)
+    assert len(fetched) == 50
+
+
 def test_accuracy_on_the_labels_held_out(spark, large_corpus_dir):
     scores = queries.toxicity_scores(spark, large_corpus_dir).collect()
     labels = dict(stored_rows(large_corpus_dir, "labels", "doc_id", "toxic"))
