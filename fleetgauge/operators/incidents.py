@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import seconds_between, slots_around, time_slot
 from fleetgauge.functions.geo import degrees, has_valid_position
 from fleetgauge.functions.measures import is_set, row_count
-from fleetgauge.plans import proximity
+from fleetgauge.plans import proximity, skew
 from fleetgauge.plans.density import density_clusters
 from fleetgauge.plans.evaluation import evaluated_once
-from fleetgauge.plans.skew import join_group_facts
 from fleetgauge.plans.workspace import store_and_count
 
 # Sites whose distances differ by no more than this many metres are equally near.
@@ -27,7 +26,8 @@ _POSITION = ("lat", "lon")
 def close_encounters(records: DataFrame, metres: float = 200, seconds: int = 30) -> DataFrame:
     """For each hard braking: the other vehicles that were close by at about the same time.
 
-    Reports that are far from every braking are sifted out as they are read.
+    Reports that are far from every braking are sifted out as they are read. A place that is
+    crowded within one time slot is split over several tasks.
     """
     identified = records.dropna(subset=["plate", "event_time"])
     slot_seconds = 2 * seconds
@@ -41,15 +41,18 @@ def close_encounters(records: DataFrame, metres: float = 200, seconds: int = 30)
     brakings, count = _brakings(identified, "plate", "event_time")
     both_slots = F.explode(slots_around(slot_seconds, seconds, seconds))
     probes = brakings.withColumn("here", proximity.point()).withColumn("slot", both_slots)
-    sightings = (
+    sightings, sighted = store_and_count(
         proximity.targets_in_reach(probes, 2 * count, reports, metres, "slot")
         .groupBy("other_plate", "other_time", "slot", "there")
-        .agg(F.bool_or("braked").alias("braked"))
+        .agg(F.bool_or("braked").alias("braked")),
+        "sightings",
     )
+    may_crowd = max(count, sighted) > skew.ROWS_PER_SHARD
 
     def encounters(spots: DataFrame) -> DataFrame:
+        slotted = spots.withColumn("slot", both_slots)
         return (
-            proximity.pairs_within(spots.withColumn("slot", both_slots), sightings, metres, "slot")
+            proximity.pairs_within(slotted, sightings, metres, "slot", split_crowds=may_crowd)
             .where(F.col("plate") != F.col("other_plate"))
             .where(F.abs(seconds_between("event_time", "other_time")) <= seconds)
             .groupBy("spot", "other_plate")
@@ -116,4 +119,4 @@ def _per_braking(brakings: DataFrame, answer: Callable[[DataFrame], DataFrame])
     keys = [column for column in brakings.columns if column != "id"]
     spots = brakings.groupBy(*keys).agg(F.min("id").alias("spot"), row_count("points"))
     answers = spots.join(answer(spots.withColumn("here", proximity.point())), "spot", "left")
-    return join_group_facts(brakings, answers, keys, "points", "id")
+    return skew.join_group_facts(brakings, answers, keys, "points", "id")

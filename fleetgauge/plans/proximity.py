@@ -78,11 +78,12 @@ def pairs_within(
 
     The caller bounds how many rows of one side can share a place, for example by joining
     ``also_on`` a time slot. ``probes`` are copied eight times, so they should be the smaller side.
-    With ``split_crowds`` both sides are counted first, and crowded cubes are salted.
+    With ``split_crowds`` both sides are counted first, and crowded cubes are salted by whole rows,
+    so even a crowd at a single point is spread.
     """
     keys, (probes, targets) = ["cube", *also_on], _in_cubes(probes, targets, radius)
     if split_crowds:
-        met = grid_join(probes, targets, keys, "here", "there")
+        met = grid_join(probes, targets, keys, "*", "*")
     else:
         met = probes.join(targets, keys)
     return met.withColumn("chord", chord("here", "there")).where(F.col("chord") <= chord_of(radius))
@@ -184,10 +185,11 @@ def touching_cubes(points: DataFrame, side: float, radius: float) -> DataFrame:
     boxed = boxed.withColumn("parent", F.col("box"))
     touching = []
     while True:
-        boxes = store(_boxes(boxed, "parent", "box"), "boxes").select("parent", F.struct("*"))
+        boxes = store(_boxes(boxed, "parent", "box"), "boxes")
+        children = boxes.select("parent", F.struct("*"))
         compared = store(
-            open_pairs.join(boxes.toDF("box_a", "one"), "box_a")
-            .join(boxes.toDF("box_b", "other"), "box_b")
+            open_pairs.join(children.toDF("box_a", "one"), "box_a")
+            .join(children.toDF("box_b", "other"), "box_b")
             .where(_gap("one.low", "one.high", "other.low", "other.high") <= limit)
             .withColumn("touch", chord("one.sample", "other.sample") <= limit)
             .selectExpr("a", "b", "touch", "one.box AS box_a", "other.box AS box_b"),
@@ -200,8 +202,10 @@ def touching_cubes(points: DataFrame, side: float, radius: float) -> DataFrame:
         if not remaining or side < _SMALLEST_SIDE_M:
             return reduce(DataFrame.union, touching)
         side /= 2
-        needed = open_pairs.select(F.explode(F.array("box_a", "box_b")).alias("box"))
-        boxed = store(_subdivided(boxed.join(needed, "box", "left_semi"), side), "points")
+        in_question = open_pairs.select(F.explode(F.array("box_a", "box_b")).alias("box"))
+        needed = boxes.join(in_question, "box", "left_semi").select("box", "points")
+        inside = join_group_facts(boxed, needed, ["box"], "points", "there").drop("points")
+        boxed = store(_subdivided(inside, side), "points")
 
 
 def _boxes(boxed: DataFrame, *keys: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from fleetgauge.operators import incidents, map_cells
+from fleetgauge.plans import skew
 from tests.building import METRES_PER_DEGREE, position, records_of, report, sorted_rows
 
 
@@ -35,6 +36,19 @@ def test_encounters_reach_across_the_date_line_and_the_pole(spark):
     ]
 
 
+def test_a_crowded_minute_is_salted_without_losing_an_encounter(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 10)
+    braked = [braking(plate=f"braked {n}", **position(n)) for n in range(25)]
+    parked = [report(plate=f"parked {n}", **position(0)) for n in range(60)]
+    found = incidents.close_encounters(records_of(spark, braked + parked))
+    assert sorted_rows(found, "plate", "other_plate") == sorted(
+        (one["plate"], other["plate"])
+        for one in braked
+        for other in braked + parked
+        if one is not other
+    )
+
+
 def test_equally_near_sites_go_by_name(spark):
     records = [
         braking(**position(0)),

@@ -183,6 +183,16 @@ def test_a_grid_join_splits_groups_that_are_hot_on_either_side(spark, monkeypatc
         assert max(task_loads(joined)) < 200 * 200 / 4
 
 
+def test_a_crowd_at_a_single_point_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 20)
+    depot = spark.range(600).selectExpr("id AS vehicle", "22.3d AS lat", "114.1d AS lon")
+    probes = depot.limit(1).select(proximity.point().alias("here"))
+    targets = depot.select("vehicle", proximity.point().alias("there"))
+    with overridden(spark, EIGHT_PLAIN_TASKS):
+        loads = task_loads(proximity.pairs_within(probes, targets, 200, split_crowds=True))
+    assert sum(loads) == 600 and max(loads) < 600 / 3
+
+
 def test_a_sieve_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
     table, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
     passed = set(values(sieve.sifted(table, wanted, ["id"], 1000), "id"))
