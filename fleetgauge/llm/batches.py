@@ -31,7 +31,7 @@ def per_row(values: Column, returns: str, make_kernel: Callable[[], Kernel]) ->
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
-        for batch in batches:
+        for batch in _then_release_memory(batches):
             kernel = kernel or make_kernel()
             for rows in _slices(batch):
                 yield kernel(batch[rows])
@@ -41,7 +41,7 @@ def per_row(values: Column, returns: str, make_kernel: Callable[[], Kernel]) ->
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `SLICE_BYTES` of ``column``."""
-    for batch in batches:
+    for batch in _then_release_memory(batches):
         for rows in _slices(batch[column]):
             yield batch[rows]
 
@@ -71,6 +71,12 @@ def unpacked(strings: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np
     return values, (ends - ends[0]) // values.itemsize
 
 
+def _then_release_memory(batches: Iterable) -> Iterator:
+    """Spark keeps idle Python workers for later tasks, and Arrow would keep what they had used."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(values: pa.Array) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
