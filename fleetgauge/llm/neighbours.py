@@ -1,7 +1,7 @@
-"""Nearest neighbours by inner product, with a vantage-point tree for each shard of the vectors.
+"""Nearest neighbours by inner product, with vantage-point trees for each shard of the vectors.
 
 Vectors are dealt to shards and queries to blocks, both by a hash of the whole row, so neither a
-vector nor an id that occurs a million times burdens one task. Every block searches the tree of
+vector nor an id that occurs a million times burdens one task. Every block searches the trees of
 every shard, and the shards' answers are cut to the best k before they are shuffled.
 """
 
@@ -28,6 +28,7 @@ def nearest_neighbours(
     Both inputs have an integer ``vec_id`` and an ``embedding``. ``score`` is the inner product in
     double precision, and ties go to the smaller id. ``relaxation`` trades recall for speed: 1 is
     exact, and with r every result lies within r times the distance of the true one of its rank.
+    It applies to shards whose vectors' norms are within 5 % of each other; the rest are exact.
 
     A query never finds its own id, nor a vector of another length. Rows take no part if their id
     is null or their vector is null, empty or zero or has a null or non-finite component. Repeated

@@ -1,7 +1,11 @@
-"""A vantage-point tree (Yianilos, SODA 1993) for the largest inner products within one shard.
+"""Vantage-point trees (Yianilos, SODA 1993) for the largest inner products within one shard.
 
 Inner products obey no triangle inequality, so the vectors are lifted onto a sphere by one more
 coordinate (Bachrach et al., RecSys 2014). There the nearest point has the largest product.
+
+Vectors much shorter than the sphere's radius would crowd at its pole, all about equally far from
+every query, where distances hardly tell the good from the bad. So each narrow band of lengths has a
+sphere and a tree of its own.
 """
 
 from typing import NamedTuple
@@ -10,6 +14,9 @@ import numpy as np
 
 LEAF_SIZE = 128
 
+# The lengths within a band differ by less than this factor.
+BAND_RATIO = 1.05
+
 # What rounding can add to a cosine, and to a distance that is derived from one.
 _COSINE_ERROR = 1e-12
 _DISTANCE_ERROR = 4e-6
@@ -28,11 +35,17 @@ class VantageTree:
 
     def __init__(self, vectors: np.ndarray):
         self._vectors = vectors
-        scaled = vectors / np.abs(vectors).max()
-        squares = (scaled**2).sum(axis=1)
-        lift = np.sqrt(squares.max() - squares)
-        self._points = np.column_stack([scaled, lift]) / np.sqrt(squares.max())
-        self._root = self._grow(np.arange(len(vectors)))
+        self._points = np.empty((len(vectors), vectors.shape[1] + 1))
+        self._trees = []
+        lengths = _lengths(vectors)
+        logs = np.log(lengths)
+        bands = (logs.max() - logs) // np.log(BAND_RATIO)
+        for band in np.unique(bands):
+            members = np.flatnonzero(bands == band)
+            radius = lengths[members].max()
+            lift = np.sqrt(1 - (lengths[members] / radius) ** 2)
+            self._points[members] = np.column_stack([vectors[members] / radius, lift])
+            self._trees.append((radius, self._grow(members)))
 
     def search(
         self, queries: np.ndarray, barred: np.ndarray, k: int, relaxation: float
@@ -40,12 +53,18 @@ class VantageTree:
         """The ``k`` best vectors for each query, outside its ``barred`` range of row numbers.
 
         A branch is skipped if ``relaxation`` times its least possible distance exceeds that of the
-        k-th best so far. With 1 the search is exact.
+        k-th best so far. With 1 the search is exact. Several bands are always searched exactly,
+        the longest first: long vectors can win from so far away that relaxing would skip them.
         """
+        factor = relaxation if len(self._trees) == 1 else 1
         search = Search(self._vectors, self._points, queries, barred, k)
-        everyone, no_distance = np.arange(len(queries)), np.zeros(len(queries))
-        search.descend(self._root, everyone)
-        search.backtrack(self._root, everyone, no_distance, np.ones(len(queries), bool), relaxation)
+        for radius, root in self._trees:
+            asking = search.enter_band(radius)
+            if not len(asking):
+                break
+            no_distance, on_first_path = np.zeros(len(asking)), np.ones(len(asking), bool)
+            search.descend(root, asking)
+            search.backtrack(root, asking, no_distance, on_first_path, factor)
         return search
 
     def _grow(self, members: np.ndarray) -> _Fork | np.ndarray:
@@ -75,14 +94,20 @@ class Search:
         k: int,
     ):
         self._vectors, self._points, self._queries, self._barred = vectors, points, queries, barred
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        directions = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        self._query_lengths = _lengths(queries)
+        directions = queries / self._query_lengths[:, None]
         self._lifted = np.column_stack([directions, np.zeros(len(queries))])
         self.rows = np.full((len(queries), k), -1)
         self.scores = np.full((len(queries), k), -np.inf)
-        self._least_cosine = np.full(len(queries), -np.inf)
+        self._radius = 1.0
         self.compared = 0
 
+    def enter_band(self, radius: float) -> np.ndarray:
+        """Move to the sphere of this ``radius``; return the queries that might gain from it."""
+        self._radius = radius
+        everyone = np.arange(len(self._queries))
+        return everyone[self._least_cosine(everyone) <= 1 + _COSINE_ERROR]
+
     def descend(self, node: _Fork | np.ndarray, asking: np.ndarray) -> None:
         """Take each query to the one leaf that it falls in, which gives it a first bound."""
         if not isinstance(node, _Fork):
@@ -106,11 +131,15 @@ class Search:
         distances = self._distances(node, asking)
         for side, (half, (near, far)) in enumerate(zip(node.halves, node.shells)):
             bound = np.maximum(at_least, np.maximum(near - distances, distances - far))
-            goes = (bound - _DISTANCE_ERROR) * relaxation <= _distance(self._least_cosine[asking])
+            goes = (bound - _DISTANCE_ERROR) * relaxation <= _distance(self._least_cosine(asking))
             stays = on_first_path & ((distances > node.shells[0, 1]) == side)
             if goes.any():
                 self.backtrack(half, asking[goes], bound[goes], stays[goes], relaxation)
 
+    def _least_cosine(self, asking: np.ndarray) -> np.ndarray:
+        """What a point of the present band needs in order to tie with each query's k-th best."""
+        return self.scores[asking, -1] / self._query_lengths[asking] / self._radius
+
     def _distances(self, node: _Fork, asking: np.ndarray) -> np.ndarray:
         return _distance(_products(self._lifted[asking], node.vantage))
 
@@ -121,7 +150,7 @@ class Search:
         self.compared += cosines.size
         is_barred = (leaf >= self._barred[asking, :1]) & (leaf < self._barred[asking, 1:])
         cosines[is_barred] = -np.inf
-        bar = self._least_cosine[asking]
+        bar = self._least_cosine(asking)
         if len(leaf) > k and np.isinf(bar).any():
             bar = np.maximum(bar, np.partition(cosines, -k, axis=1)[:, -k])
         who, which = np.nonzero(cosines > bar[:, None] - _COSINE_ERROR)
@@ -139,8 +168,6 @@ class Search:
         best = np.lexsort((rows, -scores), axis=1)[:, :k]
         self.rows[touched] = np.take_along_axis(rows, best, axis=1)
         self.scores[touched] = np.take_along_axis(scores, best, axis=1)
-        full = touched[self.rows[touched, -1] >= 0]
-        self._least_cosine[full] = _products(self._lifted[full], self._points[self.rows[full, -1]])
 
 
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -148,5 +175,10 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * right).sum(axis=1)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Unlike a sum of squares, this neither overflows nor vanishes for extreme components."""
+    return np.hypot.reduce(vectors, axis=1, initial=0)
+
+
 def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))

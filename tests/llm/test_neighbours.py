@@ -47,6 +47,33 @@ def test_factor_one_is_exact_across_shards_with_a_hot_vector(spark, monkeypatch)
     assert_same_neighbours(found, by_brute_force(rows, 50, 7))
 
 
+@pytest.mark.parametrize("width", [5, 64])
+@pytest.mark.parametrize("skew", ["one long vector", "log-normal", "a long cluster"])
+def test_skewed_lengths_lose_no_neighbours_at_the_default_factor(spark, skew, width):
+    chance = np.random.default_rng(4)
+    vectors = chance.normal(size=(4000, width))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if skew == "one long vector":
+        vectors[7] *= 10
+    elif skew == "log-normal":
+        vectors *= chance.lognormal(size=(4000, 1))
+    else:
+        vectors[:1000] = 10 * vectors[0] + vectors[:1000]
+    rows = list(enumerate(vectors.astype(np.float32).tolist()))
+    table = frame(spark, rows, VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id % 200 = 0"))
+    assert_same_neighbours(found, by_brute_force(rows, 200, 20))
+
+
+def test_one_long_vector_does_not_spoil_the_pruning():
+    vectors = np.random.default_rng(5).normal(size=(20_000, 5))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[-1] *= 10
+    found = VantageTree(vectors[200:]).search(vectors[:200], np.zeros((200, 2), int), 20, 1.5)
+    assert (found.rows == np.argsort(-vectors[:200] @ vectors[200:].T)[:, :20]).all()
+    assert found.compared < 0.2 * 200 * 19_800
+
+
 def test_relaxing_prunes_more_and_keeps_the_recall():
     vectors = np.random.default_rng(2).normal(size=(20_000, 5))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
