@@ -67,7 +67,7 @@ _PAGES = pa.schema(
 def write_warc(
     pages: DataFrame,
     path: str,
-    file_bytes: int = 2**30,
+    file_bytes: int = 2**21,
     shard_bytes: int = 2**25,
     min_revisit_bytes: int = 0,
     captured_at: datetime = _EPOCH,
@@ -76,6 +76,9 @@ def write_warc(
 
     A shard holds about ``shard_bytes`` before compression, or more where that would take over
     65,536 shards. A new file begins before one would exceed ``file_bytes``; records are never cut.
+    ``file_bytes`` counts compressed bytes, and no file spans two shards. By default a shard of web
+    pages fills several files; for larger files, raise both sizes together.
+
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest ``page_id`` is
     stored and the others revisit it. Ties go by URL, and a null id comes last.
 

@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import random
 import zlib
 from base64 import b32encode
 from collections import Counter
@@ -65,6 +66,21 @@ def test_files_are_sorted_rolled_and_the_same_on_every_run(spark, tmp_path):
     }
 
 
+def test_a_shard_rolls_over_into_several_files_at_the_default_sizes(spark, tmp_path):
+    # These pages of random digits, 14 MB that compress to 8 MB, are made up for the test.
+    noise = random.Random(1).randbytes
+    pages = [(n, f"http://example.com/{n:03}", noise(25_000).hex()) for n in range(280)]
+    write_warc(frame(spark, pages, PAGES), str(tmp_path))
+    files = archives(tmp_path)
+
+    assert len({name[:10] for name in files}) == 1 and len(files) >= 3
+    *full, last = map(len, files.values())
+    assert all(2**21 - 50_000 < size <= 2**21 for size in full) and last <= 2**21
+    assert bag(read_warc(spark, str(tmp_path)), "page_id", "payload") == Counter(
+        (page_id, html.encode()) for page_id, _, html in pages
+    )
+
+
 def test_odd_pages(spark, tmp_path):
     # The URL and the page that imitate headers are made up for the test.
     forged, long = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\né", prose(1, 900_000)
