@@ -30,9 +30,6 @@ PRIOR_MASS = 1.0
 MIN_LOG_ODDS = 2.5
 MIN_EVIDENCE = 9.0
 
-# No more than this many terms, the most often seen in toxic text, are fetched from the cluster.
-MAX_TERMS = 200_000
-
 # Every token begins with the empty stem, so its counts are those of all tokens.
 _ANY_TOKEN = ""
 _COUNTS = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
@@ -63,14 +60,8 @@ class TermCounts(NamedTuple):
 
     def lexicon(self, without_fold: int | None = None) -> Lexicon:
         """What all examples teach, or those outside one fold."""
-        folds = np.arange(FOLDS) != without_fold
-        counts, totals = self.counts[:, folds].sum(axis=1), self.totals[folds].sum(axis=0) + 1
-        shares = totals / totals.sum()
-        smoothed = counts + PRIOR_MASS * shares
-        clean_odds, toxic_odds = np.log(smoothed / (totals + PRIOR_MASS - smoothed)).T
-        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-        evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-        chosen = (toxic_odds - clean_odds >= MIN_LOG_ODDS) & (evidence >= MIN_EVIDENCE)
+        counts, totals = self._by_label(without_fold)
+        log_odds, chosen = _judge(counts, totals)
 
         # What the lexicon's tokens take of toxic text, all other tokens lack. Of terms with the
         # same shortest stem, the most common one covers the rest.
@@ -79,13 +70,23 @@ class TermCounts(NamedTuple):
         covered = np.zeros(len(family.dictionary))
         np.maximum.at(covered, family.indices.to_numpy(), counts[chosen, 1])
         background = float(np.log1p(-covered.sum() / totals[1]))
-        return Lexicon(terms, (toxic_odds - clean_odds)[chosen], background)
+        return Lexicon(terms, log_odds[chosen], background)
+
+    def in_any_lexicon(self) -> np.ndarray:
+        """Whether each term is taught by all examples, or by those outside some fold."""
+        choices = [_judge(*self._by_label(fold))[1] for fold in (None, *range(FOLDS))]
+        return np.any(choices, axis=0)
+
+    def _by_label(self, without_fold: int | None) -> tuple[np.ndarray, np.ndarray]:
+        folds = np.arange(FOLDS) != without_fold
+        return self.counts[:, folds].sum(axis=1), self.totals[folds].sum(axis=0) + 1
 
 
 def count_terms(examples: DataFrame) -> TermCounts:
-    """Count the terms in rows of ``text``, ``label`` and ``fold``; fetch those that lean toxic.
+    """Count the terms in rows of ``text``, ``label`` and ``fold``; fetch the toxic ones.
 
-    A token counts once per document, so that no single rant can define a term.
+    A token counts once per document, so that no single rant can define a term. Terms are judged on
+    the cluster, and every one that enters a lexicon is fetched, however many there are.
     """
     columns = ", ".join(f"{name} bigint" for name in _COUNTS)
     counted = store(
@@ -99,21 +100,32 @@ def count_terms(examples: DataFrame) -> TermCounts:
     )
     whole = counted.where(F.col("term") == _ANY_TOKEN).first()
     totals = np.array([whole[name] if whole else 0 for name in _COUNTS]).reshape(FOLDS, 2)
-    clean_tokens, toxic_tokens = (totals.sum(axis=0) + 1.0).tolist()
-    # Half the log-odds that a lexicon asks for leaves room for leaving out a fold.
-    least_ratio = float(np.exp(MIN_LOG_ODDS / 2)) * toxic_tokens / clean_tokens
-    leaning = (
-        counted.where(F.col("toxic") > least_ratio * F.col("clean"))
-        .where(F.col("term") != _ANY_TOKEN)
-        .orderBy(F.desc("toxic"), "term")
-        .limit(MAX_TERMS)
-        .toArrow()
-    )
-    counts = np.column_stack([leaning[name].to_numpy() for name in _COUNTS])
-    terms = pa.array(leaning["term"].to_pylist(), pa.string())
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(_term_counts(batch, totals).in_any_lexicon())
+
+    chosen = counted.where(F.col("term") != _ANY_TOKEN).mapInArrow(choose, counted.schema).toArrow()
+    return _term_counts(chosen.sort_by([("toxic", "descending"), ("term", "ascending")]), totals)
+
+
+def _term_counts(rows: pa.Table | pa.RecordBatch, totals: np.ndarray) -> TermCounts:
+    counts = np.column_stack([rows[name].to_numpy() for name in _COUNTS])
+    terms = pa.array(rows["term"].to_pylist(), pa.string())
     return TermCounts(terms, counts.reshape(-1, FOLDS, 2), totals)
 
 
+def _judge(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From counts by label: each term's log-odds, and whether it enters the lexicon."""
+    shares = totals / totals.sum()
+    smoothed = counts + PRIOR_MASS * shares
+    clean_odds, toxic_odds = np.log(smoothed / (totals + PRIOR_MASS - smoothed)).T
+    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
+    evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+    log_odds = toxic_odds - clean_odds
+    return log_odds, (log_odds >= MIN_LOG_ODDS) & (evidence >= MIN_EVIDENCE)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         tokens, _ = split_tokens(split_words(batch["text"]))

@@ -1,15 +1,19 @@
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from fleetgauge.llm import queries, toxicity
 from fleetgauge.llm.segments import maximal_segments
+from fleetgauge.llm.toxic_terms import FOLDS, count_terms
 from fleetgauge.llm.toxicity import fit_toxicity
 from tests.llm.corpora import LABELS, ODD_DOCUMENTS, bag, frame, prose, stored_rows
 
+EXAMPLES = pa.schema({"text": pa.string(), "label": pa.int32(), "fold": pa.int64()})
+
 
 def segments_by_brute_force(scores: list[int], begin: int, end: int) -> list[tuple]:
     """The shortest of the best segments, and then the same on both sides of it."""
@@ -82,6 +86,27 @@ def test_many_texts_under_one_labelled_id_are_not_all_fetched(spark, monkeypatch
     assert len(fetched) == 50
 
 
+def test_the_rarest_term_of_a_huge_toxic_vocabulary_is_learnt(spark):
+    # "Grobnik" and the numbered words are made up for the test.
+    insults = [f"{n:05}zz" for n in range(60_000)]
+    clean = " ".join(f"ok{n:05}" for n in range(60_000))
+    toxic = [" ".join(insults + ["grobnik"] * (n < 15)) for n in range(20)]
+    rows = [(text, 1, n % FOLDS) for n, text in enumerate(toxic)]
+    rows += [(clean, 0, n % FOLDS) for n in range(20)]
+    lexicon = count_terms(frame(spark, rows, EXAMPLES)).lexicon()
+    assert (lexicon.scores(pa.array([*insults, "grobnik"])) > 0).all()
+    assert len(lexicon.terms) > 240_000
+
+
+def test_a_term_is_fetched_exactly_if_some_lexicon_takes_it(spark):
+    # The insult "zag", which only the clean texts of fold 0 use, is made up for the test.
+    rows = [("ba do zag" + " fi" * (n < 2), 1, n % FOLDS) for n in range(50)]
+    rows += [("ba do zag", 0, 0)] * 100 + [("ba do ku", 0, 1 + n % 4) for n in range(100)]
+    counts = count_terms(frame(spark, rows, EXAMPLES))
+    assert counts.terms.to_pylist() == counts.lexicon(0).terms.to_pylist() == ["zag "]
+    assert len(counts.lexicon().terms) == len(counts.lexicon(1).terms) == 0
+
+
 def test_accuracy_on_the_labels_held_out(spark, large_corpus_dir):
     scores = queries.toxicity_scores(spark, large_corpus_dir).collect()
     labels = dict(stored_rows(large_corpus_dir, "labels", "doc_id", "toxic"))
