@@ -16,9 +16,13 @@ from fleetgauge.schema import BROWSE_COLUMNS
 from fleetgauge.sources import exports
 
 
-def export_records_json(records: DataFrame, path: str) -> DataFrame:
-    """Write every record as a line of JSON; return each line as ``json`` beside its ``id``."""
-    exports.write_json_lines(browse_columns(records), path)
+def export_records_json(records: DataFrame, path: str, compression: str = "gzip") -> DataFrame:
+    """Write every record as a line of JSON; return each line as ``json`` beside its ``id``.
+
+    Most of a line is field names and nulls, so the files are compressed unless ``compression`` is
+    ``"none"``.
+    """
+    exports.write_json_lines(browse_columns(records), path, compression)
     return records.sparkSession.read.text(path).select(
         F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("json")
     )

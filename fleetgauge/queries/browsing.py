@@ -218,7 +218,7 @@ def records_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every record to a folder of JSON lines, and read the lines back."""
+    """Write every record to a folder of gzipped JSON lines, and read the lines back."""
     return extracts.export_records_json(driving_records(spark, data_dir), new_folder(spark, "json"))
 
 

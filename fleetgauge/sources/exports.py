@@ -11,6 +11,9 @@ from fleetgauge.schema import TIME_FORMAT
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
 
+# A compressed file is read by one task, however long it is.
+LINES_PER_COMPRESSED_FILE = 500_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -26,9 +29,12 @@ def to_json(value: Column | str) -> Column:
     return F.to_json(value, JSON_OPTIONS)
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
+def write_json_lines(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Write one UTF-8 JSON object per row, with nulls kept."""
-    rows.select(to_json(F.struct("*"))).write.text(path)
+    writer = rows.select(to_json(F.struct("*"))).write
+    if compression != "none":
+        writer = writer.option("maxRecordsPerFile", LINES_PER_COMPRESSED_FILE)
+    writer.text(path, compression=compression)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
