@@ -84,9 +84,10 @@ def with_trip_start(blocks: DataFrame, reports: DataFrame) -> DataFrame:
         .groupBy(*TRACK, "block")
         .agg(F.min("start").alias("earlier_start"))
     )
+    # The blocks are already sorted for a merge, and Spark might broadcast them without the hint.
     return (
         blocks.withColumn("trip_start", after_latest_gap("event_time", "event_time", within))
-        .join(under_way, [*TRACK, "block"])
+        .join(under_way.hint("merge"), [*TRACK, "block"])
         .withColumn("trip_start", F.coalesce("trip_start", "earlier_start"))
         .drop("earlier_start")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, seconds_between, slots_around, time_slot
+from fleetgauge.plans.sizing import spread
 
 BLOCK_SECONDS = 6 * HOUR
 
@@ -24,6 +25,7 @@ FLOODED_BLOCK_ROWS = 100_000
 FLOOD_CHECK_SHARE = 0.001
 
 # A session that sets this to true or false says whether to expect floods, and is spared the check.
+# As that also estimates the size, its blocks are dealt to ``spark.sql.shuffle.partitions`` tasks.
 EXPECT_FLOODS = "spark.fleetgauge.expectFloods"
 
 
@@ -32,30 +34,37 @@ def blocks_of(records: DataFrame, keys: Sequence[str], back: int = 0, ahead: int
 
     Adds ``block`` and ``micros``, and copies rows so that each can look ``back`` and ``ahead`` so
     many seconds. This is one shuffle and one sort, which all windows `along_block` then share.
-    Only if a block is flooded are the copies of each instant dropped in a shuffle of their own.
+    The shuffle has more tasks for more records. Only if a block is flooded are the copies of each
+    instant dropped in a shuffle of their own.
     """
     dated = records.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "event_time")))
-    if _has_flooded_block(dated, keys):
+    size, is_flooded = _size_and_flood(dated, keys)
+    if is_flooded:
         # Spark applies this limit in every task before the shuffle, so the flood stays where it is.
         copy = F.row_number().over(Window.partitionBy("event_time", *keys).orderBy("id"))
         dated = dated.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
     block = F.explode(slots_around(BLOCK_SECONDS, ahead, back)) if back or ahead else block_of()
     is_copy = F.lag("micros").over(along_block(keys).orderBy("micros", "id")) == F.col("micros")
+    blocks = dated.select("*", block.alias("block"), F.unix_micros("event_time").alias("micros"))
     return (
-        dated.select("*", block.alias("block"), F.unix_micros("event_time").alias("micros"))
+        spread(blocks, [*keys, "block"], size)
         .withColumn("_is_copy", is_copy)
         .where("_is_copy IS NOT TRUE")
         .drop("_is_copy")
     )
 
 
-def _has_flooded_block(dated: DataFrame, keys: Sequence[str]) -> bool:
-    """As `EXPECT_FLOODS` says, or else by a sample. The answer picks the plan, never the result."""
+def _size_and_flood(dated: DataFrame, keys: Sequence[str]) -> tuple[float | None, bool]:
+    """About how many rows there are, if known, and whether a block is flooded.
+
+    As `EXPECT_FLOODS` says, or else by a sample. The answer picks the plan, never the result.
+    """
     if expected := dated.sparkSession.conf.get(EXPECT_FLOODS, None):
-        return expected.lower() != "false"
+        return None, expected.lower() != "false"
     sample = dated.select(*keys, "event_time").sample(FLOOD_CHECK_SHARE, seed=0)
-    fullest = sample.groupBy(*keys, block_of()).count().agg(F.max("count")).first()[0]
-    return (fullest or 0) > FLOODED_BLOCK_ROWS * FLOOD_CHECK_SHARE
+    sizes = sample.groupBy(*keys, block_of()).count()
+    drawn, fullest = sizes.agg(F.sum("count"), F.max("count")).first()
+    return (drawn or 0) / FLOOD_CHECK_SHARE, (fullest or 0) > FLOODED_BLOCK_ROWS * FLOOD_CHECK_SHARE
 
 
 def block_of(time: Column | str = "event_time") -> Column:
