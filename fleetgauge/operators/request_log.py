@@ -4,12 +4,14 @@ The distinct searches of a log are compiled into predicates, `SEARCHES_PER_SCAN`
 of any length is worked off in such groups, and the records are never joined against it.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.chance import lot
 from fleetgauge.functions.measures import distinct_drivers, row_count
 from fleetgauge.functions.search import matches_within, searched_text
 from fleetgauge.operators.browse import SHALLOW_PAGE_ROWS, ascending_span
@@ -20,6 +22,9 @@ from fleetgauge.schema import SORT_COLUMNS, is_text
 
 SEARCHES_PER_SCAN = 32
 
+# Sorting this many matches of a search costs less than the pass that would narrow them down.
+FEW_MATCHES = 100_000
+
 _SEARCH = ["term", "order_by", "descending"]
 _SEARCH_COLUMNS = (
     "term: string, order_by: string, descending: boolean, search: int,"
@@ -155,18 +160,49 @@ def _answer(group: list[Row], records: DataFrame) -> DataFrame:
     }
     rows = table.selectExpr("search", "bigint(NULL) AS row_num", "bigint(NULL) AS id")
     if early:
-        rows = rows.union(_early_rows(_entries(records, early), depth))
+        leading = _early_rows(_contenders(records, early, sizes, depth), depth)
+        rows = rows.union(leading.select("search", "row_num", "id"))
     if deep:
         rows = rows.union(_deep_rows(records, deep, sizes, depth))
     # The table has a row per search, so at most SEARCHES_PER_SCAN rows are broadcast.
     return rows.join(F.broadcast(table), "search").drop("search")
 
 
+def _contenders(
+    records: DataFrame, searches: Mapping[int, Row], sizes: Mapping[str, int], depth: int
+) -> DataFrame:
+    """The `_entries` that may be among the first ``depth`` of their search.
+
+    None can be that comes after the first ``depth`` of a sample. Both the sample and what it lets
+    through have about sqrt(depth × matches) rows, and only those are ever sorted.
+    """
+    entries = _entries(records, searches)
+    most = max(sizes[search.term] for search in searches.values())
+    if most <= FEW_MATCHES:
+        return entries
+    value, tie = F.struct("number", "text"), F.struct("id")
+    drawn = _entries(records.where(lot("id") < math.sqrt(depth / most)), searches)
+    bounds = (
+        _early_rows(drawn, depth)
+        .where(F.col("row_num") == depth)
+        .select("search", value.alias("bound"), tie.alias("bound_tie"))
+    )
+    bound = F.col("bound")
+    is_within = (
+        F.when(bound.isNull(), True)
+        .when(value == bound, tie <= F.col("bound_tie"))
+        .when(F.col("descending"), value > bound)
+        .otherwise(value < bound)
+    )
+    bounded = entries.join(F.broadcast(bounds), "search", "left")
+    return bounded.where(is_within).select(*entries.columns)
+
+
 def _early_rows(entries: DataFrame, depth: int) -> DataFrame:
     """The first ``depth`` matches of each search. Every task cuts its own before the shuffle."""
     rising = [F.when(~F.col("descending"), F.col(value)) for value in ("number", "text")]
     order = Window.partitionBy("search").orderBy(*rising, F.desc("number"), F.desc("text"), "id")
-    numbered = entries.select("search", F.row_number().over(order).alias("row_num"), "id")
+    numbered = entries.withColumn("row_num", F.row_number().over(order))
     return numbered.where(F.col("row_num") <= depth)
 
 
