@@ -15,39 +15,49 @@ from fleetgauge.functions.measures import is_set, row_count
 from fleetgauge.plans import proximity, skew
 from fleetgauge.plans.density import density_clusters
 from fleetgauge.plans.evaluation import evaluated_once
-from fleetgauge.plans.workspace import store_and_count
+from fleetgauge.plans.workspace import store, store_and_count
 
 # Sites whose distances differ by no more than this many metres are equally near.
 SAME_DISTANCE_M = 0.001
 
+# The sample that looks for crowds holds about this many reports of the smallest one.
+_DRAWS_PER_CROWD = 25
+
 _POSITION = ("lat", "lon")
 
 
 def close_encounters(records: DataFrame, metres: float = 200, seconds: int = 30) -> DataFrame:
     """For each hard braking: the other vehicles that were close by at about the same time.
 
-    Reports that are far from every braking are sifted out as they are read. A place that is
-    crowded within one time slot is split over several tasks.
+    Reports that are far from every braking are sifted out as they are read, and the others are
+    shuffled once. Only if a sample shows a place that is crowded within one time slot are their
+    copies merged first, and such places split over several tasks.
     """
     identified = records.dropna(subset=["plate", "event_time"])
     slot_seconds = 2 * seconds
-    reports = _located(identified).select(
-        F.col("plate").alias("other_plate"),
-        F.col("event_time").alias("other_time"),
-        is_set("rapid_slowdown").alias("braked"),
-        time_slot(slot_seconds).alias("slot"),
-        evaluated_once(proximity.point()).alias("there"),
-    )
+
+    def reports(among: DataFrame) -> DataFrame:
+        return _located(among).select(
+            F.col("plate").alias("other_plate"),
+            F.col("event_time").alias("other_time"),
+            is_set("rapid_slowdown").alias("braked"),
+            time_slot(slot_seconds).alias("slot"),
+            evaluated_once(proximity.point()).alias("there"),
+        )
+
     brakings, count = _brakings(identified, "plate", "event_time")
     both_slots = F.explode(slots_around(slot_seconds, seconds, seconds))
     probes = brakings.withColumn("here", proximity.point()).withColumn("slot", both_slots)
-    sightings, sighted = store_and_count(
-        proximity.targets_in_reach(probes, 2 * count, reports, metres, "slot")
-        .groupBy("other_plate", "other_time", "slot", "there")
-        .agg(F.bool_or("braked").alias("braked")),
-        "sightings",
-    )
-    may_crowd = max(count, sighted) > skew.ROWS_PER_SHARD
+    sightings = proximity.targets_in_reach(probes, 2 * count, reports(identified), metres, "slot")
+
+    # Brakings are reports too, and each visits eight cubes in two slots.
+    crowd = skew.ROWS_PER_SHARD / 16
+    share = min(_DRAWS_PER_CROWD / crowd, 1.0)
+    drawn = reports(identified.sample(share, seed=0))
+    may_crowd = proximity.fullest_cube(drawn, metres, "slot") > crowd * share
+    if may_crowd:
+        copies = sightings.groupBy("other_plate", "other_time", "slot", "there")
+        sightings = store(copies.agg(F.bool_or("braked").alias("braked")), "sightings")
 
     def encounters(spots: DataFrame) -> DataFrame:
         slotted = spots.withColumn("slot", both_slots)

@@ -24,6 +24,9 @@ FEW_COMPARISONS = 10_000_000
 # Rounding errors are of this size, so smaller cubes would separate nothing.
 _SMALLEST_SIDE_M = 1e-9
 
+# A sieve with this many times its due of keys still stops a quarter of the unwanted rows.
+_SIEVE_OVERFILL = 8
+
 _AXES = "xyz"
 _INDEX_BITS = 21
 
@@ -94,7 +97,14 @@ def targets_in_reach(
 ) -> DataFrame:
     """Drop most of the ``targets`` that `pairs_within` would not pair, without shuffling them."""
     probes, targets = _in_cubes(probes, targets, radius)
-    return sifted(targets, probes, ["cube", *also_on], 8 * most_probes).drop("cube")
+    keys = ["cube", *also_on]
+    return sifted(targets, probes, keys, 8 * most_probes, _SIEVE_OVERFILL).drop("cube")
+
+
+def fullest_cube(targets: DataFrame, radius: float, *also_on: str) -> int:
+    """The most ``targets`` that `pairs_within` would bring together under one key."""
+    sizes = targets.groupBy(cube("there", 2 * radius), *also_on).count()
+    return sizes.agg(F.max("count")).first()[0] or 0
 
 
 def _in_cubes(probes: DataFrame, targets: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:

@@ -12,15 +12,19 @@ KEYS_PER_WORD = 8
 MAX_WORDS = 2**21
 
 
-def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], most_keys: int) -> DataFrame:
+def sifted(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], most_keys: int, overfill: int = 1
+) -> DataFrame:
     """All ``rows`` whose ``keys`` occur in ``wanted``, and few others. No row is shuffled.
 
     The sieve is a blocked Bloom filter for ``most_keys`` distinct keys, which must have the same
-    types on both sides. If that would take more than `MAX_WORDS`, all rows are let through.
+    types on both sides. One of `MAX_WORDS` takes up to ``overfill`` times its due of keys, and lets
+    more rows through the fuller it is. For still more keys, all rows are let through.
     """
     words = most_keys // KEYS_PER_WORD + 1
-    if words > MAX_WORDS:
+    if words > overfill * MAX_WORDS:
         return rows
+    words = min(words, MAX_WORDS)
     hashed = F.xxhash64(*keys).alias("_hash")
     word = F.expr(f"pmod(shiftright(_hash, 12), {words})")
     bits = F.expr("shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))")
