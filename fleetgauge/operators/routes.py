@@ -8,7 +8,7 @@ trip follows the route that owns most of its path. Trips are never compared in p
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import geo, measures
@@ -16,8 +16,9 @@ from fleetgauge.functions.clock import seconds_between
 from fleetgauge.operators.tracks import MAX_GAP_SECONDS, fix, leg_km, track_blocks
 from fleetgauge.operators.trips import TRIP, with_trip_start
 from fleetgauge.plans import timeline
+from fleetgauge.plans.sizing import spread
 from fleetgauge.plans.skew import join_group_facts
-from fleetgauge.plans.workspace import store
+from fleetgauge.plans.workspace import store, store_and_measure
 from fleetgauge.schema import DANGEROUS_BEHAVIOURS, TRACK
 
 STRETCH_KM = 0.4
@@ -69,12 +70,13 @@ def trip_routes(records: DataFrame, min_share: float = 0.5, min_stretches: int =
     of the trip's path lies on it. Both are null for a trip under ``min_stretches`` or with less
     than ``min_share`` on any one route.
     """
-    legs = store(_legs(records), "legs")
-    paths = store(_stretches(legs), "paths")
-    lengths = paths.groupBy(*TRIP).agg(measures.row_count("stretches"))
-    trips = store(_trip_totals(legs).join(lengths, list(TRIP), "left"), "trips")
+    trips, measured = store_and_measure(
+        _trip_totals(_legs(records)), "trips", stretches=F.zeroifnull(F.sum("stretches"))
+    )
     long_enough = trips.where(F.col("stretches") >= min_stretches)
-    covered = paths.join(long_enough, list(TRIP)).select("stretch", "trip_id", "stretches")
+    covered = spread(long_enough, ["trip_id"], measured["stretches"]).select(
+        F.explode("path").alias("stretch"), "trip_id", "stretches"
+    )
     longest = F.max(F.struct("stretches", "trip_id"))["trip_id"]
     owners = covered.groupBy("stretch").agg(longest.alias("owner"), measures.row_count("traffic"))
     best = F.max(F.struct("route_share", "owner"))
@@ -90,7 +92,8 @@ def trip_routes(records: DataFrame, min_share: float = 0.5, min_stretches: int =
     # The trip that owns a route's stretches may itself follow another route.
     names = followed.groupBy("owner").agg(longest.alias("route_id"), measures.row_count("trips"))
     named = join_group_facts(followed, names, ["owner"], "trips", "trip_id")
-    return trips.join(named.select("trip_id", "route_id", "route_share"), "trip_id", "left")
+    routed = named.select("trip_id", "route_id", "route_share")
+    return trips.drop("path").join(routed, "trip_id", "left")
 
 
 def _legs(records: DataFrame) -> DataFrame:
@@ -108,6 +111,7 @@ def _legs(records: DataFrame) -> DataFrame:
         .where(timeline.in_own_block())
         .select(
             *TRIP,
+            "block",
             "id",
             "event_time",
             "fix",
@@ -119,15 +123,22 @@ def _legs(records: DataFrame) -> DataFrame:
 
 
 def _trip_totals(legs: DataFrame) -> DataFrame:
-    """Per trip: where it starts, and its totals of plausible speeds, distance and danger."""
-    first = F.min_by("fix", "fix.event_time")
-    return (
+    """Per trip: where it starts, its totals of plausible speeds, distance and danger, and its path.
+
+    The legs of each block are summed up in the task that found them, so no leg is shuffled or
+    stored. A ``path`` lists distinct stretches: it grows with the road covered, not the reports.
+    """
+
+    def united(paths: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(paths))).alias("path")
+
+    pieces = (
         legs.withColumn("speed", F.when(measures.has_plausible_speed(), F.col("speed")))
-        .groupBy(*TRIP)
+        .withColumn("path", _stretches())
+        .groupBy(*TRIP, "block")
         .agg(
-            F.coalesce(first["id"], F.min_by("id", "event_time")).alias("trip_id"),
-            first["lat"].alias("start_lat"),
-            first["lon"].alias("start_lon"),
+            F.min_by("fix", "fix.event_time").alias("fix"),
+            F.min_by("id", "event_time").alias("id"),
             F.count("fix").alias("records"),
             F.sum("speed").alias("speed_sum"),
             F.count("speed").alias("speed_readings"),
@@ -135,25 +146,40 @@ def _trip_totals(legs: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum("km")).alias("distance_km"),
             F.count_if(measures.is_dangerous()).alias("dangerous"),
             *map(measures.behaviour_count, DANGEROUS_BEHAVIOURS),
+            united("path"),
+        )
+    )
+    first = F.min_by("fix", "fix.event_time")
+    counts = [f"{name}_count" for name in DANGEROUS_BEHAVIOURS]
+    return (
+        pieces.groupBy(*TRIP)
+        .agg(
+            F.coalesce(first["id"], F.min_by("id", "block")).alias("trip_id"),
+            first["lat"].alias("start_lat"),
+            first["lon"].alias("start_lon"),
+            *measures.added_up(["records", "speed_sum", "speed_readings"]),
+            F.max("max_speed").alias("max_speed"),
+            *measures.added_up(["distance_km", "dangerous", *counts]),
+            united("path"),
         )
+        .withColumn("stretches", F.nullifzero(F.size("path")).cast("bigint"))
     )
 
 
-def _stretches(legs: DataFrame) -> DataFrame:
-    """The distinct stretches of each trip, from points set closely along its legs."""
+def _stretches() -> Column:
+    """The stretches of a leg, from points set closely along it; null if it has no heading."""
     north = F.col("fix.lat") - F.col("before.lat")
     east = F.pmod(F.col("fix.lon") - F.col("before.lon") + 180, F.lit(360)) - 180
     turns = F.atan2(east * F.cos(F.radians("fix.lat")), north) / (2 * math.pi)
+    heading = F.pmod(F.floor(turns * HEADINGS + 0.5), F.lit(HEADINGS))
     steps = F.ceil(2 * F.col("km") / STRETCH_KM)
-    along = (F.col("step") - 0.5) / steps
-    band = F.floor((F.col("before.lat") + along * north) / _STRETCH_DEGREES)
-    # Meridians converge, so a stretch spans more degrees of longitude towards the poles.
-    width = _STRETCH_DEGREES / F.cos(F.radians(band * _STRETCH_DEGREES))
-    column = F.floor(F.pmod(F.col("before.lon") + along * east, F.lit(360)) / width)
-    return (
-        legs.where(F.col("km") >= MIN_LEG_KM)
-        .withColumn("heading", F.pmod(F.floor(turns * HEADINGS + 0.5), F.lit(HEADINGS)))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), steps)))
-        .select(*TRIP, F.xxhash64(band, column, "heading").alias("stretch"))
-        .distinct()
-    )
+
+    def stretch(step: Column) -> Column:
+        along = (step - 0.5) / steps
+        band = F.floor((F.col("before.lat") + along * north) / _STRETCH_DEGREES)
+        # Meridians converge, so a stretch spans more degrees of longitude towards the poles.
+        width = _STRETCH_DEGREES / F.cos(F.radians(band * _STRETCH_DEGREES))
+        column = F.floor(F.pmod(F.col("before.lon") + along * east, F.lit(360)) / width)
+        return F.xxhash64(band, column, heading)
+
+    return F.when(F.col("km") >= MIN_LEG_KM, F.transform(F.sequence(F.lit(1), steps), stretch))

@@ -1,8 +1,13 @@
 """Routes, on roads that the test lays out."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.operators.routes import common_routes, trip_routes
+from fleetgauge.plans.timeline import BLOCK_SECONDS
+from fleetgauge.plans.workspace import shared_folder
 from fleetgauge.queries import definitions as sql
 from fleetgauge.sources.tables import driving_records
 from tests.building import position, records_of, report, rows, sorted_rows
@@ -86,3 +91,17 @@ def test_a_route_is_named_after_a_trip_that_follows_it(spark):
     ]
     found = rows(trip_routes(records_of(spark, trips)).orderBy("trip_id"), "trip_id", "route_id")
     assert found == [(1, 1), (42, 1), (67, 67)]
+
+
+def test_laps_across_blocks_are_stored_as_one_path_and_not_leg_by_leg(spark):
+    lap = northwards(0, 3800, 200) + northwards(4000, 200, -200)
+    laps = drive("laps", lap * 50)
+    assert 30 * len(laps) > 2 * BLOCK_SECONDS
+    records = records_of(spark, laps + drive("one lap", [*lap, position(0)]))
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.iterdir())
+    found = rows(common_routes(records), "trips", "records", "distance_km", "avg_route_share")
+    assert found == [(2, 2041, pytest.approx(0.2 * 2039), 1)]
+    stored = [file for new in set(folder.iterdir()) - earlier for file in new.glob("*.parquet")]
+    assert sum(pq.read_metadata(file).num_rows for file in stored) < 100
+    assert sorted_rows(trip_routes(records), "trip_id", "stretches") == [(1, 20), (2001, 20)]
