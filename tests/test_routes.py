@@ -5,7 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fleetgauge.operators import routes
 from fleetgauge.operators.routes import common_routes, trip_routes
+from fleetgauge.plans import sizing
 from fleetgauge.plans.timeline import BLOCK_SECONDS
 from fleetgauge.plans.workspace import shared_folder
 from fleetgauge.queries import definitions as sql
@@ -105,3 +107,17 @@ def test_laps_across_blocks_are_stored_as_one_path_and_not_leg_by_leg(spark):
     stored = [file for new in set(folder.iterdir()) - earlier for file in new.glob("*.parquet")]
     assert sum(pq.read_metadata(file).num_rows for file in stored) < 100
     assert sorted_rows(trip_routes(records), "trip_id", "stretches") == [(1, 20), (2001, 20)]
+
+
+def test_paths_are_unfolded_in_as_many_tasks_as_their_stretches_need(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 20)
+    join, covered = routes.join_group_facts, []
+
+    def noting(table, *arguments):
+        covered.append(table)
+        return join(table, *arguments)
+
+    monkeypatch.setattr(routes, "join_group_facts", noting)
+    reports = [row for n in range(30) for row in drive(f"d{n}", northwards(0, 4000, 1000))]
+    assert rows(trip_routes(records_of(spark, reports)), "route_id") == [(146,)] * 30
+    assert (covered[0].count(), covered[0].rdd.getNumPartitions()) == (300, 15)
