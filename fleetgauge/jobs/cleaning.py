@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetgauge.operators import quality
 from fleetgauge.operators.repair import repair_records
 from fleetgauge.schema import RECORD_FIELDS
+from fleetgauge.session import overridden
 
 
 class Sorted(NamedTuple):
@@ -53,7 +54,10 @@ def write_repaired(records: DataFrame, path: str) -> DataFrame:
 
 def _write_by_status(rows: DataFrame, is_faulty: Column, path: str) -> Sorted:
     marked = rows.withColumn("status", F.when(is_faulty, "quarantine").otherwise("clean"))
-    marked.write.partitionBy("status").parquet(path)
+    # With a file open for each side and room for one more, Spark need not sort a task's rows.
+    writers = {"spark.sql.maxConcurrentOutputFileWriters": str(len(Sorted._fields) + 1)}
+    with overridden(rows.sparkSession, writers):
+        marked.write.partitionBy("status").parquet(path)
     written = rows.sparkSession.read.schema(marked.schema).parquet(path)
     return Sorted(
         *(written.where(F.col("status") == side).drop("status") for side in Sorted._fields)
