@@ -10,6 +10,7 @@ from fleetgauge.functions.clock import utc_day, utc_text
 from fleetgauge.functions.geo import has_valid_position
 from fleetgauge.functions.measures import has_plausible_speed, max_speed, row_count
 from fleetgauge.plans.evaluation import evaluated_once
+from fleetgauge.plans.sizing import aggregate_small_groups
 from fleetgauge.schema import BEHAVIOURS, LASTING_BEHAVIOURS, RECORD_FIELDS, TRACK, is_text
 from fleetgauge.sources.daily_files import TYPED_FIELDS, split_lines, typed
 
@@ -76,13 +77,13 @@ def check_records(records: DataFrame) -> DataFrame:
 
 def deduplicate(records: DataFrame) -> DataFrame:
     """One row per set of records that agree in all 19 fields, with its lowest id and its size."""
-    return (
-        records.groupBy(*RECORD_FIELDS)
-        .agg(
-            F.min("id").alias("id"), F.min("file_day").alias("first_file_day"), row_count("copies")
-        )
-        .select("id", *RECORD_FIELDS, "first_file_day", "copies")
-    )
+    return aggregate_small_groups(
+        records,
+        RECORD_FIELDS,
+        F.min("id").alias("id"),
+        F.min("file_day").alias("first_file_day"),
+        row_count("copies"),
+    ).select("id", *RECORD_FIELDS, "first_file_day", "copies")
 
 
 def conflicting_reports(records: DataFrame) -> DataFrame:

@@ -7,10 +7,18 @@ hashed. Estimates decide how the rows are dealt here, never the result.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
 
+# A group with more rows than this is a flood. Floods are looked for in this share of the rows.
+FLOOD_ROWS = 100_000
+SAMPLE_SHARE = 0.001
+
+# A flood that is not among this many largest holds too small a share of the rows to matter.
+MAX_FLOODS = 10_000
+
 
 def spread(rows: DataFrame, keys: Sequence[str], size: float | None) -> DataFrame:
     """Deal ``rows``, which stand for about ``size`` rows of work, to bounded tasks by ``keys``.
@@ -23,3 +31,23 @@ def spread(rows: DataFrame, keys: Sequence[str], size: float | None) -> DataFram
         fewest = min(spark.sparkContext.defaultParallelism, tasks)
         tasks = max(fewest, math.ceil(size / ROWS_PER_TASK))
     return rows.repartition(tasks, *keys)
+
+
+def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """``groupBy(keys).agg(measures)`` for rows that are mostly alone in their group.
+
+    Aggregating those before the shuffle saves nothing and holds a whole input split in memory, so
+    they are `spread` first. Only floods are reduced where they are read.
+    """
+    group = F.xxhash64(*keys)
+    sample = rows.sample(SAMPLE_SHARE, seed=0).groupBy(group.alias("hash")).count()
+    largest = sample.where(F.col("count") > FLOOD_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
+    floods = [row.hash for row in largest.limit(MAX_FLOODS).collect()]
+
+    def aggregated(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*measures)
+
+    if not floods:
+        return aggregated(spread(rows, keys, rows.count()))
+    ordinary = spread(rows.where(~group.isin(floods)), keys, rows.count())
+    return aggregated(ordinary).union(aggregated(rows.where(group.isin(floods))))
