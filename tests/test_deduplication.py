@@ -26,3 +26,18 @@ def test_copies_are_found_in_tasks_of_bounded_size(spark, monkeypatch, flood):
     assert unique == [(1, at(0), 2 + flood), *((n + 1, at(n), 2) for n in range(1, 3000))]
     assert sum(loads) == (5998 if flood else 6000)
     assert max(loads) < 600
+
+
+def test_the_audit_hashes_no_whole_records_before_they_are_spread(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    today, tomorrow = at(0).date(), at(86_400).date()
+    again = [report(n, file_day=tomorrow) for n in range(900, 1400)]
+    audit = quality.file_delivery_audit(records_of(spark, again + [*map(report, range(1000))]))
+    audit.explain()
+    _, spread, below = capsys.readouterr().out.partition(", 15), REPARTITION_BY_NUM")
+    assert spread
+    assert "Aggregate" not in below
+    assert sorted_rows(audit, "file_day", "records", "late", "resent") == [
+        (today, 1000, 0, 0),
+        (tomorrow, 500, 500, 100),
+    ]
