@@ -8,7 +8,7 @@ trip follows the route that owns most of its path. Trips are never compared in p
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import geo, measures
@@ -17,9 +17,10 @@ from fleetgauge.operators.tracks import MAX_GAP_SECONDS, fix, leg_km, track_bloc
 from fleetgauge.operators.trips import TRIP, with_trip_start
 from fleetgauge.plans import timeline
 from fleetgauge.plans.sizing import spread
-from fleetgauge.plans.skew import join_group_facts
+from fleetgauge.plans.skew import hot_groups, join_group_facts
 from fleetgauge.plans.workspace import store, store_and_measure
 from fleetgauge.schema import DANGEROUS_BEHAVIOURS, TRACK
+from fleetgauge.session import overridden
 
 STRETCH_KM = 0.4
 HEADINGS = 8
@@ -27,8 +28,18 @@ HEADINGS = 8
 # Shorter legs are the jitter of a standing receiver and have no heading.
 MIN_LEG_KM = 0.03
 
+# Trips that start in one such area are worked on together, in bundles of about so many stretches.
+AREA_DEGREES = 0.25
+BUNDLE_STRETCHES = 100_000
+
 _STRETCH_DEGREES = math.degrees(STRETCH_KM / geo.EARTH_RADIUS_KM)
 
+# More than the columns of stretches around the equator.
+_COLUMNS = 2 ** math.ceil(math.log2(360 / _STRETCH_DEGREES + 2))
+
+# Lets rows that are dealt by one of a join's keys stay where they are.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def common_routes(records: DataFrame, min_trips: int = 2) -> DataFrame:
     """One row per route that ``min_trips`` follow: its use, speeds and rates of danger.
@@ -70,25 +81,28 @@ def trip_routes(records: DataFrame, min_share: float = 0.5, min_stretches: int =
     of the trip's path lies on it. Both are null for a trip under ``min_stretches`` or with less
     than ``min_share`` on any one route.
     """
-    trips, measured = store_and_measure(
-        _trip_totals(_legs(records)), "trips", stretches=F.zeroifnull(F.sum("stretches"))
+    # Paths along the same road compress well side by side.
+    totals = _trip_totals(_legs(records)).sortWithinPartitions(F.array_min("path"))
+    trips, measured = store_and_measure(totals, "trips", stretches=F.zeroifnull(F.sum("stretches")))
+    long_enough = _in_bundles(trips.where(F.col("stretches") >= min_stretches))
+    covered = spread(long_enough, ["bundle"], measured["stretches"]).select(
+        "bundle", F.explode("path").alias("stretch"), "trip_id", "stretches"
     )
-    long_enough = trips.where(F.col("stretches") >= min_stretches)
-    covered = spread(long_enough, ["trip_id"], measured["stretches"]).select(
-        F.explode("path").alias("stretch"), "trip_id", "stretches"
+    # Spark takes unfolded paths for as small as stored ones, and might broadcast them.
+    owned = join_group_facts(
+        covered.hint("merge"), _owners(covered), ["bundle", "stretch"], "traffic", "trip_id"
     )
     longest = F.max(F.struct("stretches", "trip_id"))["trip_id"]
-    owners = covered.groupBy("stretch").agg(longest.alias("owner"), measures.row_count("traffic"))
     best = F.max(F.struct("route_share", "owner"))
-    followed = store(
-        join_group_facts(covered, owners, ["stretch"], "traffic", "trip_id")
-        .groupBy("trip_id", "stretches", "owner")
-        .agg((F.count("*") / F.col("stretches")).alias("route_share"))
-        .where(F.col("route_share") >= min_share)
-        .groupBy("trip_id", "stretches")
-        .agg(best["owner"].alias("owner"), best["route_share"].alias("route_share")),
-        "followed",
-    )
+    with overridden(records.sparkSession, _JOIN_IN_PLACE):
+        followed = store(
+            owned.groupBy("trip_id", "stretches", "owner")
+            .agg((F.count("*") / F.col("stretches")).alias("route_share"))
+            .where(F.col("route_share") >= min_share)
+            .groupBy("trip_id", "stretches")
+            .agg(best["owner"].alias("owner"), best["route_share"].alias("route_share")),
+            "followed",
+        )
     # The trip that owns a route's stretches may itself follow another route.
     names = followed.groupBy("owner").agg(longest.alias("route_id"), measures.row_count("trips"))
     named = join_group_facts(followed, names, ["owner"], "trips", "trip_id")
@@ -96,6 +110,34 @@ def trip_routes(records: DataFrame, min_share: float = 0.5, min_stretches: int =
     return trips.drop("path").join(routed, "trip_id", "left")
 
 
+def _in_bundles(trips: DataFrame) -> DataFrame:
+    """Add ``bundle``, which gathers trips that are likely to share stretches.
+
+    A crowded area has as many bundles as it needs. They decide how work is dealt, never the result.
+    """
+    corner = (F.floor(F.col(name) / AREA_DEGREES) for name in ("start_lat", "start_lon"))
+    placed = trips.withColumn("area", F.hash(*corner))
+    sizes = placed.groupBy("area").agg(*measures.added_up(["stretches"]))
+    crowded = hot_groups(sizes, ["area"], "stretches", BUNDLE_STRETCHES).toDF("area", "shards")
+    shard = F.pmod(F.xxhash64("trip_id"), F.coalesce("shards", F.lit(1)))
+    bundle = F.hash("area", shard)
+    return placed.join(F.broadcast(crowded), "area", "left").withColumn("bundle", bundle)
+
+
+def _owners(covered: DataFrame) -> DataFrame:
+    """Per bundle and stretch: the bundle's ``traffic``, and the ``owner`` among all bundles.
+
+    A stretch is shuffled once for each bundle that covers it, however many trips do.
+    """
+    owner = F.max("longest").over(Window.partitionBy("stretch"))["trip_id"]
+    longest = F.max(F.struct("stretches", "trip_id"))
+    return (
+        covered.groupBy("bundle", "stretch")
+        .agg(longest.alias("longest"), measures.row_count("traffic"))
+        .select("bundle", "stretch", "traffic", owner.alias("owner"))
+    )
+
+
 def _legs(records: DataFrame) -> DataFrame:
     """Each report's ``fix``, the fix ``before`` it and, if drivable, the ``km`` between them.
 
@@ -180,6 +222,7 @@ def _stretches() -> Column:
         # Meridians converge, so a stretch spans more degrees of longitude towards the poles.
         width = _STRETCH_DEGREES / F.cos(F.radians(band * _STRETCH_DEGREES))
         column = F.floor(F.pmod(F.col("before.lon") + along * east, F.lit(360)) / width)
-        return F.xxhash64(band, column, heading)
+        # Neighbouring stretches get similar numbers, which compress where hashes would not.
+        return (band * _COLUMNS + column) * HEADINGS + heading
 
     return F.when(F.col("km") >= MIN_LEG_KM, F.transform(F.sequence(F.lit(1), steps), stretch))

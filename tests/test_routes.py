@@ -1,9 +1,11 @@
 """Routes, on roads that the test lays out."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.operators import routes
 from fleetgauge.operators.routes import common_routes, trip_routes
@@ -11,8 +13,9 @@ from fleetgauge.plans import sizing
 from fleetgauge.plans.timeline import BLOCK_SECONDS
 from fleetgauge.plans.workspace import shared_folder
 from fleetgauge.queries import definitions as sql
+from fleetgauge.session import overridden
 from fleetgauge.sources.tables import driving_records
-from tests.building import position, records_of, report, rows, sorted_rows
+from tests.building import position, records_of, report, rows, sorted_rows, values
 from tests.comparing import assert_same_table, run_sql
 
 
@@ -121,3 +124,38 @@ def test_paths_are_unfolded_in_as_many_tasks_as_their_stretches_need(spark, monk
     reports = [row for n in range(30) for row in drive(f"d{n}", northwards(0, 4000, 1000))]
     assert rows(trip_routes(records_of(spark, reports)), "route_id") == [(146,)] * 30
     assert (covered[0].count(), covered[0].rdd.getNumPartitions()) == (300, 15)
+
+
+def test_unfolded_paths_meet_their_owners_without_being_shuffled(traffic, monkeypatch, capsys):
+    store = routes.store
+
+    def explaining(table, label):
+        table.explain()
+        return store(table, label)
+
+    monkeypatch.setattr(routes, "store", explaining)
+    with overridden(traffic.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        trip_routes(traffic)
+    plan = capsys.readouterr().out
+    assert "explode(path" in plan
+    assert not re.search(r"Exchange .*\bstretch#", plan)
+
+
+def test_a_crowded_road_is_one_route_across_areas_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(routes, "BUNDLE_STRETCHES", 80)
+    spread, loads = routes.spread, []
+
+    def counting(*arguments):
+        dealt = spread(*arguments)
+        tasks = dealt.groupBy(F.spark_partition_id()).agg(F.sum("stretches").alias("load"))
+        loads.extend(values(tasks, "load"))
+        return dealt
+
+    monkeypatch.setattr(routes, "spread", counting)
+    from_afar = drive("from afar", northwards(-60_000, 4000, 1000))
+    local = [row for n in range(200) for row in drive(f"d{n}", northwards(0, 4000, 1000))]
+    found = trip_routes(records_of(spark, from_afar + local))
+    assert rows(found, "route_id", "route_share") == [(1, 1)] * 201
+    assert sum(loads) == 2160
+    assert max(loads) < 1000
