@@ -80,9 +80,9 @@ def deduplicate(records: DataFrame) -> DataFrame:
     return aggregate_small_groups(
         records,
         RECORD_FIELDS,
-        F.min("id").alias("id"),
-        F.min("file_day").alias("first_file_day"),
-        row_count("copies"),
+        id=F.min("id"),
+        first_file_day=F.min("file_day"),
+        copies=F.count("*"),
     ).select("id", *RECORD_FIELDS, "first_file_day", "copies")
 
 

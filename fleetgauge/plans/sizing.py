@@ -5,13 +5,16 @@ hashed. Estimates decide how the rows are dealt here, never the result.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
 
+# A task that sorts this many times as much still holds fewer rows than a full input split.
+MAX_OVERFILL = 4
+
 # A group with more rows than this is a flood. Floods are looked for in this share of the rows.
 FLOOD_ROWS = 100_000
 SAMPLE_SHARE = 0.001
@@ -33,21 +36,48 @@ def spread(rows: DataFrame, keys: Sequence[str], size: float | None) -> DataFram
     return rows.repartition(tasks, *keys)
 
 
-def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """``groupBy(keys).agg(measures)`` for rows that are mostly alone in their group.
 
     Aggregating those before the shuffle saves nothing and holds a whole input split in memory, so
-    they are `spread` first. Only floods are reduced where they are read.
+    they are `spread` first and then sorted, which holds each row once where hashing holds it twice.
+    Only floods are reduced where they are read.
     """
     group = F.xxhash64(*keys)
     sample = rows.sample(SAMPLE_SHARE, seed=0).groupBy(group.alias("hash")).count()
     largest = sample.where(F.col("count") > FLOOD_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
     floods = [row.hash for row in largest.limit(MAX_FLOODS).collect()]
+    size = _unbuffered_size(rows)
+    if not floods:
+        return _aggregate_sorted(spread(rows, keys, size), keys, measures)
+    ordinary = spread(rows.where(~group.isin(floods)), keys, size)
+    named = [measure.alias(name) for name, measure in measures.items()]
+    flooded = rows.where(group.isin(floods)).groupBy(*keys).agg(*named)
+    return _aggregate_sorted(ordinary, keys, measures).union(flooded)
 
-    def aggregated(part: DataFrame) -> DataFrame:
-        return part.groupBy(*keys).agg(*measures)
 
-    if not floods:
-        return aggregated(spread(rows, keys, rows.count()))
-    ordinary = spread(rows.where(~group.isin(floods)), keys, rows.count())
-    return aggregated(ordinary).union(aggregated(rows.where(group.isin(floods))))
+def _unbuffered_size(rows: DataFrame) -> int:
+    """The size to `spread` wide ``rows`` by: their number, or less if that spares a buffer.
+
+    Rows stream from their input to a limited number of tasks. For any more, Spark first gathers a
+    whole input split in memory, so fuller tasks are the smaller cost up to `MAX_OVERFILL`.
+    """
+    settings = rows.sparkSession.sparkContext.getConf()
+    streamed = int(settings.get("spark.shuffle.sort.bypassMergeThreshold", "200")) * ROWS_PER_TASK
+    size = rows.count()
+    return min(size, streamed) if size <= MAX_OVERFILL * streamed else size
+
+
+def _aggregate_sorted(
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
+) -> DataFrame:
+    """The hash only makes the sort quick; a group is still the rows that agree in all ``keys``."""
+    group = Window.partitionBy("_hash", *keys).orderBy("_hash")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = [measure.over(whole).alias(name) for name, measure in measures.items()]
+    return (
+        rows.withColumn("_hash", F.xxhash64(*keys))
+        .select(*keys, *totals, F.row_number().over(group).alias("_copy"))
+        .where("_copy = 1")
+        .drop("_copy")
+    )

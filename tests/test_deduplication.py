@@ -1,5 +1,7 @@
 """Finding re-sent reports among many records."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +43,21 @@ def test_the_audit_hashes_no_whole_records_before_they_are_spread(spark, monkeyp
         (today, 1000, 0, 0),
         (tomorrow, 500, 500, 100),
     ]
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(300, 150), (900, 200), (1700, 850)])
+def test_tasks_fill_up_before_input_splits_are_buffered(spark, monkeypatch, capsys, size, tasks):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
+    audit = quality.file_delivery_audit(records_of(spark, [report(n // 2) for n in range(size)]))
+    audit.explain()
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted_rows(audit, "records", "resent") == [(size, size // 2)]
+
+
+def test_the_audit_keeps_no_hash_table_of_whole_records(spark, capsys):
+    # The two flagged reports differ, but hash alike because nulls are skipped.
+    reports = [report(0, fatigue="1"), report(0, oil_leak="1"), report(None)] * 2
+    audit = quality.file_delivery_audit(records_of(spark, reports))
+    audit.explain()
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*latitude", capsys.readouterr().out)
+    assert sorted_rows(audit, "records", "undated", "resent") == [(6, 2, 3)]
