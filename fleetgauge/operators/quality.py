@@ -10,7 +10,7 @@ from fleetgauge.functions.clock import utc_day, utc_text
 from fleetgauge.functions.geo import has_valid_position
 from fleetgauge.functions.measures import has_plausible_speed, max_speed, row_count
 from fleetgauge.plans.evaluation import evaluated_once
-from fleetgauge.plans.sizing import aggregate_small_groups
+from fleetgauge.plans.sizing import Measure, aggregate_small_groups
 from fleetgauge.schema import BEHAVIOURS, LASTING_BEHAVIOURS, RECORD_FIELDS, TRACK, is_text
 from fleetgauge.sources.daily_files import TYPED_FIELDS, split_lines, typed
 
@@ -80,9 +80,9 @@ def deduplicate(records: DataFrame) -> DataFrame:
     return aggregate_small_groups(
         records,
         RECORD_FIELDS,
-        id=F.min("id"),
-        first_file_day=F.min("file_day"),
-        copies=F.count("*"),
+        id=Measure(F.min("id"), F.col("id")),
+        first_file_day=Measure(F.min("file_day"), F.col("file_day")),
+        copies=Measure(F.count("*"), F.lit(1).cast("bigint")),
     ).select("id", *RECORD_FIELDS, "first_file_day", "copies")
 
 

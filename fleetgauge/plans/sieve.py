@@ -1,10 +1,12 @@
-"""Dropping the rows that a join cannot match before they are shuffled for it."""
+"""Setting aside the rows that cannot have a match before they are shuffled to find one."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.plans.workspace import store, store_and_count
+
 # A sieve is made of 64-bit words. With this many keys in each, 1 in 17 unwanted keys passes.
 KEYS_PER_WORD = 8
 
@@ -24,10 +26,32 @@ def sifted(
     words = most_keys // KEYS_PER_WORD + 1
     if words > overfill * MAX_WORDS:
         return rows
-    words = min(words, MAX_WORDS)
     hashed = F.xxhash64(*keys).alias("_hash")
+    sieve, passes = _sieve_of(wanted.select(hashed), words)
+    return rows.select("*", hashed).join(F.broadcast(sieve), passes, "left_semi").drop("_hash")
+
+
+def sift_repeats(rows: DataFrame, keys: Sequence[str], tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` into those whose ``keys`` may occur again and those whose keys surely do not.
+
+    Only hashes are shuffled, to so many ``tasks``, and those that repeat make a sieve. Keys that
+    hash alike or pass by chance add rows to the first part, so that must still be compared.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    counts = hashed.select("_hash").repartition(tasks, "_hash").groupBy("_hash").count()
+    repeated, size = store_and_count(counts.where("count > 1").select("_hash"), "repeated")
+    sieve, passes = _sieve_of(repeated, size // KEYS_PER_WORD + 1)
+    sieve = F.broadcast(store(sieve, "sieve"))
+    return (
+        hashed.join(sieve, passes, "left_semi").drop("_hash"),
+        hashed.join(sieve, passes, "left_anti").drop("_hash"),
+    )
+
+
+def _sieve_of(hashes: DataFrame, words: int) -> tuple[DataFrame, Column]:
+    """A sieve for the column ``_hash``, and the join condition of the rows that pass it."""
+    words = min(words, MAX_WORDS)
     word = F.expr(f"pmod(shiftright(_hash, 12), {words})")
     bits = F.expr("shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))")
-    sieve = wanted.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.select("*", hashed).join(F.broadcast(sieve), passes, "left_semi").drop("_hash")
+    sieve = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return sieve, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

@@ -6,10 +6,13 @@ hashed. Estimates decide how the rows are dealt here, never the result.
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.plans.sieve import sift_repeats
+
 ROWS_PER_TASK = 500_000
 
 # A task that sorts this many times as much still holds fewer rows than a full input split.
@@ -23,37 +26,51 @@ SAMPLE_SHARE = 0.001
 MAX_FLOODS = 10_000
 
 
+class Measure(NamedTuple):
+    """An aggregate, and what it comes to for a row that is alone in its group."""
+
+    of_group: Column
+    of_row: Column
+
+
 def spread(rows: DataFrame, keys: Sequence[str], size: float | None) -> DataFrame:
     """Deal ``rows``, which stand for about ``size`` rows of work, to bounded tasks by ``keys``.
 
     Without a ``size`` all of the session's shuffle partitions are used, and none are merged.
     """
-    spark = rows.sparkSession
+    return rows.repartition(_task_count(rows.sparkSession, size), *keys)
+
+
+def _task_count(spark: SparkSession, size: float | None) -> int:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if size is not None:
         fewest = min(spark.sparkContext.defaultParallelism, tasks)
         tasks = max(fewest, math.ceil(size / ROWS_PER_TASK))
-    return rows.repartition(tasks, *keys)
+    return tasks
 
 
-def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
     """``groupBy(keys).agg(measures)`` for rows that are mostly alone in their group.
 
-    Aggregating those before the shuffle saves nothing and holds a whole input split in memory, so
-    they are `spread` first and then sorted, which holds each row once where hashing holds it twice.
-    Only floods are reduced where they are read.
+    Aggregating those where they are read holds a whole input split in memory, and so can shuffling
+    them. Rows that are surely alone therefore pass straight through. The others are `spread` and
+    then sorted, which holds each row once where hashing holds it twice. Only floods are reduced
+    where they are read.
     """
     group = F.xxhash64(*keys)
     sample = rows.sample(SAMPLE_SHARE, seed=0).groupBy(group.alias("hash")).count()
     largest = sample.where(F.col("count") > FLOOD_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
     floods = [row.hash for row in largest.limit(MAX_FLOODS).collect()]
     size = _unbuffered_size(rows)
+    ordinary = rows.where(~group.isin(floods)) if floods else rows
+    suspects, alone = sift_repeats(ordinary, keys, _task_count(rows.sparkSession, size))
+    own = [measure.of_row.alias(name) for name, measure in measures.items()]
+    compared = _aggregate_sorted(spread(suspects, keys, size), keys, measures)
+    groups = alone.select(*keys, *own).union(compared)
     if not floods:
-        return _aggregate_sorted(spread(rows, keys, size), keys, measures)
-    ordinary = spread(rows.where(~group.isin(floods)), keys, size)
-    named = [measure.alias(name) for name, measure in measures.items()]
-    flooded = rows.where(group.isin(floods)).groupBy(*keys).agg(*named)
-    return _aggregate_sorted(ordinary, keys, measures).union(flooded)
+        return groups
+    named = [measure.of_group.alias(name) for name, measure in measures.items()]
+    return groups.union(rows.where(group.isin(floods)).groupBy(*keys).agg(*named))
 
 
 def _unbuffered_size(rows: DataFrame) -> int:
@@ -69,12 +86,12 @@ def _unbuffered_size(rows: DataFrame) -> int:
 
 
 def _aggregate_sorted(
-    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """The hash only makes the sort quick; a group is still the rows that agree in all ``keys``."""
     group = Window.partitionBy("_hash", *keys).orderBy("_hash")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = [measure.over(whole).alias(name) for name, measure in measures.items()]
+    totals = [measure.of_group.over(whole).alias(name) for name, measure in measures.items()]
     return (
         rows.withColumn("_hash", F.xxhash64(*keys))
         .select(*keys, *totals, F.row_number().over(group).alias("_copy"))

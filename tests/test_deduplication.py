@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import quality
-from fleetgauge.plans import sizing
+from fleetgauge.plans import sieve, sizing
 from tests.building import at, records_of, report, sorted_rows, values
 
 
@@ -61,3 +61,29 @@ def test_the_audit_keeps_no_hash_table_of_whole_records(spark, capsys):
     audit.explain()
     assert not re.search(r"HashAggregate\(keys=\[[^]]*latitude", capsys.readouterr().out)
     assert sorted_rows(audit, "records", "undated", "resent") == [(6, 2, 3)]
+
+
+def test_the_audit_shuffles_few_records_that_have_no_copy(spark, monkeypatch):
+    spread, shuffled = sizing.spread, []
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return spread(rows, *arguments)
+
+    monkeypatch.setattr(sizing, "spread", counting)
+    reports = [report(n) for n in [*range(3000), *range(100)]]
+    audit = quality.file_delivery_audit(records_of(spark, reports))
+    assert sorted_rows(audit, "records", "resent") == [(3100, 100)]
+    assert 200 <= sum(shuffled) < 600
+
+
+@pytest.mark.parametrize(("resent", "words"), [(0, 64), (300, 64), (300, 1)])
+def test_copies_are_exact_however_full_the_sieve_is(spark, monkeypatch, resent, words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", words)
+    yesterday, today = at(-86_400).date(), at(0).date()
+    earlier = [report(n, file_day=yesterday) for n in range(resent)]
+    unique = quality.deduplicate(records_of(spark, [*map(report, range(1000)), *earlier]))
+    assert sorted_rows(unique, "id", "event_time", "first_file_day", "copies") == [
+        *((n + 1, at(n), yesterday, 2) for n in range(resent)),
+        *((n + 1, at(n), today, 1) for n in range(resent, 1000)),
+    ]
