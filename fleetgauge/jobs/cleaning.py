record_repair: read the records once

Symptom: Repairing a small share of the records scanned the table three times, validated every position on each scan and shuffled every report twice.
Evidence: On 3.6 million records it read 14,529,032 rows, shuffled 378 MB, held 168 MB in a task and took 55 CPU seconds to deal with 49,709 incomplete records.
Fix: One pass writes complete records in their final form and sets the rest aside; these are repaired from the written reports near them and added before the table is moved into place (a taken path now raises FileExistsError).
Effect: at 1 GB of input CPU 984 -> 667 s, shuffle 4.78 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.89 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 4437 -> 2716 s, shuffle 31.55 -> 9.15 GB, spill 0.00 -> 0.00 GB, read 18.39 -> 17.38 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 990 -> 676 s, shuffle 4.77 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.88 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -4,15 +4,17 @@ The input is checked once and written in a single pass, partitioned by its statu
 lands on exactly one side.
 """
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import quality
-from fleetgauge.operators.repair import repair_records
+from fleetgauge.operators.repair import as_reported, is_needy, repair_records
 from fleetgauge.schema import RECORD_FIELDS
 from fleetgauge.session import overridden
+from fleetgauge.sources import files
 
 
 class Sorted(NamedTuple):
@@ -46,10 +48,23 @@ def write_deduplicated(records: DataFrame, path: str) -> DataFrame:
 
 
 def write_repaired(records: DataFrame, path: str) -> DataFrame:
-    """Write every record with what `repair_records` fills in beside it, and return that table."""
-    repaired = repair_records(records)
-    repaired.write.parquet(path)
-    return records.sparkSession.read.schema(repaired.schema).parquet(path)
+    """Write every record with what `repair_records` fills in beside it, and return that table.
+
+    The records are read once, into a draft beside ``path``. Those that no repair can change are
+    then final. The others are added once they are repaired, and the whole table moves to ``path``.
+    """
+    spark = records.sparkSession
+    if files.exists(spark, path):
+        raise FileExistsError(path)
+    draft = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex}"
+    table = f"{draft}/status=clean"
+    try:
+        final, needy = _write_by_status(as_reported(records), is_needy(), draft)
+        repair_records(needy.select(*records.columns), final).write.mode("append").parquet(table)
+        files.rename(spark, table, path)
+    finally:
+        files.delete(spark, draft)
+    return spark.read.schema(final.schema).parquet(path)
 
 
 def _write_by_status(rows: DataFrame, is_faulty: Column, path: str) -> Sorted:

@@ -5,10 +5,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import MICROS_PER_SECOND, slots_around
+from fleetgauge.functions.clock import MICROS_PER_SECOND, slots_around, time_slot
 from fleetgauge.functions.geo import has_valid_position
 from fleetgauge.operators.tracks import MAX_GAP_SECONDS
 from fleetgauge.plans import timeline
+from fleetgauge.plans.sieve import sifted
 from fleetgauge.plans.skew import join_group_facts
 
 # Neighbours further apart than this in either coordinate say too little about the way between.
@@ -18,40 +19,78 @@ _INSTANT = ["plate", "event_time"]
 _COORDINATES = {"lat": "latitude", "lon": "longitude"}
 _EXACT = "decimal(36, 32)"
 
+# A sieve with this many times its due of keys still stops most of the unwanted reports.
+_SIEVE_OVERFILL = 4
 
-def repair_records(records: DataFrame) -> DataFrame:
+
+def repair_records(records: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """Add ``repaired_driver_id``, ``lat``, ``lon``, ``driver_filled`` and ``position_filled``.
 
     A record is repaired from the reports of its vehicle just before and after it that have a driver
     and a valid position. They must be close to it in time and to each other in space, and name one
     driver: the record's own, if it has one. A position is interpolated between theirs over time.
+
+    ``others`` are further records, `as_reported`, that count as neighbours but are not returned.
     """
-    checked = records.withColumn("_located", has_valid_position())
-    is_complete = F.isnotnull("driver_id") & F.col("_located")
-    is_needy = ~is_complete & F.isnotnull("plate") & F.isnotnull("event_time")
-    offers = _offers(checked.dropna(subset=_INSTANT), is_complete)
-    needy = join_group_facts(checked.where(is_needy), offers, _INSTANT, "_needy", "id")
+    reported = as_reported(records)
+    offers = _offers(reported if others is None else reported.unionByName(_near(others, records)))
+    needy = reported.where(is_needy()).select(*records.columns)
+    offered = as_reported(join_group_facts(needy, offers, _INSTANT, "_needy", "id"))
 
-    offer, located = F.col("_offer"), F.col("_located")
+    offer = F.col("_offer")
     driver = F.coalesce("driver_id", offer["driver_id"])
     accepts = offer.isNotNull() & (driver == offer["driver_id"])
+    repaired = offered.select(
+        *records.columns,
+        driver.alias("repaired_driver_id"),
+        *(F.coalesce(name, F.when(accepts, offer[name])).alias(name) for name in _COORDINATES),
+        (accepts & F.isnull("driver_id")).alias("driver_filled"),
+        (accepts & F.isnull("lat")).alias("position_filled"),
+    )
+    return repaired.unionByName(reported.where(~is_needy()))
+
+
+def as_reported(records: DataFrame) -> DataFrame:
+    """Add the columns of `repair_records`, with nothing filled in."""
     position = [
-        F.when(located, F.col(text).try_cast("double")).when(accepts, offer[name]).alias(name)
+        F.when(F.col("_located"), F.col(text).try_cast("double")).alias(name)
         for name, text in _COORDINATES.items()
     ]
-    return needy.unionByName(checked.where(~is_needy), allowMissingColumns=True).select(
+    return records.withColumn("_located", has_valid_position()).select(
         *records.columns,
-        driver.alias("repaired_driver_id"),
+        F.col("driver_id").alias("repaired_driver_id"),
         *position,
-        (accepts & F.isnull("driver_id")).alias("driver_filled"),
-        (accepts & ~located).alias("position_filled"),
+        F.lit(False).alias("driver_filled"),
+        F.lit(False).alias("position_filled"),
     )
 
 
-def _offers(dated: DataFrame, is_complete: Column) -> DataFrame:
+def is_needy() -> Column:
+    """Whether a record, `as_reported`, lacks something and can have neighbours to supply it."""
+    return ~_is_complete() & F.isnotnull("plate") & F.isnotnull("event_time")
+
+
+def _is_complete() -> Column:
+    return F.isnotnull("driver_id") & F.isnotnull("lat")
+
+
+def _near(others: DataFrame, records: DataFrame) -> DataFrame:
+    """All ``others`` that are close enough in time to repair one of ``records``, and some more."""
+    # The time within reach of a record touches two slots of this length.
+    seconds = 2 * MAX_GAP_SECONDS
+    reach = slots_around(seconds, MAX_GAP_SECONDS, MAX_GAP_SECONDS)
+    wanted = records.select("plate", F.explode(reach).alias("_slot"))
+    slotted = others.withColumn("_slot", time_slot(seconds))
+    near = sifted(slotted, wanted, wanted.columns, 2 * records.count(), _SIEVE_OVERFILL)
+    return near.drop("_slot")
+
+
+def _offers(reported: DataFrame) -> DataFrame:
     """For each instant with ``_needy`` records, the driver and position that can be offered."""
+    dated, is_complete = reported.dropna(subset=_INSTANT), _is_complete()
     micros, before, after = F.col("micros"), F.col("before"), F.col("after")
-    report = F.struct("id", "driver_id", "micros", *_COORDINATES.values())
+    time = F.unix_micros("event_time").alias("micros")
+    report = F.struct("id", "driver_id", time, *_COORDINATES.values())
     longest_gap = F.greatest(micros - before["micros"], after["micros"] - micros)
     agree = before["driver_id"] == after["driver_id"]
     agree &= longest_gap <= MAX_GAP_SECONDS * MICROS_PER_SECOND
@@ -65,13 +104,12 @@ def _offers(dated: DataFrame, is_complete: Column) -> DataFrame:
     window = timeline.along_block(["plate"])
     blocks = slots_around(timeline.BLOCK_SECONDS, MAX_GAP_SECONDS, MAX_GAP_SECONDS)
     return (
-        dated.withColumn("micros", F.unix_micros("event_time"))
-        .groupBy(*_INSTANT, "micros")
+        dated.groupBy(*_INSTANT)
         .agg(
             F.min(F.when(is_complete, report)).alias("source"),
             F.count_if(~is_complete).alias("_needy"),
         )
-        .withColumn("block", F.explode(blocks))
+        .select("*", time, F.explode(blocks).alias("block"))
         .withColumn("before", timeline.latest_before("source", window))
         .withColumn("after", timeline.latest_before("source", window.orderBy(F.desc("micros"))))
         .where(timeline.in_own_block() & (F.col("_needy") > 0))
