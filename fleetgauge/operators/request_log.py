browse_request_batch: count and find pages in one scan

Symptom: Answering a request log scanned the records six times and matched every search term against every record twice.
Evidence: On 3.6 million records it read 21,724,114 rows in 48 CPU seconds; the two scans that match terms took 37 of 51 task seconds.
Fix: One stored sample gives sort values around each page, so a single scan counts all matches and keeps those near early and deep pages; the counts prove the bounds, and a bound that missed is dropped and the scan repeated.
Effect: at 1 GB of input CPU 607 -> 526 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.55 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2506 -> 1738 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 9.31 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 1 GB of input CPU 657 -> 527 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.55 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -2,13 +2,17 @@
 
 The distinct searches of a log are compiled into predicates, `SEARCHES_PER_SCAN` at a time. A log
 of any length is worked off in such groups, and the records are never joined against it.
+
+A sample tells between which sort values the pages lie. One scan then counts the matches of a group
+and keeps those between the values. The sample decides how much is sorted, never the result.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.chance import lot
@@ -17,15 +21,21 @@ from fleetgauge.functions.search import matches_within, searched_text
 from fleetgauge.operators.browse import SHALLOW_PAGE_ROWS, ascending_span
 from fleetgauge.plans.literals import array_literal, small_table
 from fleetgauge.plans.ordering import with_position
-from fleetgauge.plans.workspace import new_folder, store
+from fleetgauge.plans.workspace import new_folder, store, store_and_count, store_and_measure
 from fleetgauge.schema import SORT_COLUMNS, is_text
 
 SEARCHES_PER_SCAN = 32
 
-# Sorting this many matches of a search costs less than the pass that would narrow them down.
+# Sorting this many matches of a search costs less than narrowing them down.
 FEW_MATCHES = 100_000
 
+# This share of the records is drawn, and then thinned to this factor times the root of their
+# number. Both the sample and what it lets through for an early page grow with that root.
+SAMPLE_SHARE = 0.01
+SAMPLE_FACTOR = 5
+
 _SEARCH = ["term", "order_by", "descending"]
+_SORT_KEY = ["number", "text", "tie"]
 _SEARCH_COLUMNS = (
     "term: string, order_by: string, descending: boolean, search: int,"
     " records_total: bigint, records_filtered: bigint"
@@ -35,6 +45,39 @@ _SEARCH_COLUMNS = (
 _BLOCK_ROWS = 256
 
 
+class _Sample(NamedTuple):
+    """Some of the records, and the ``share`` of all that they are."""
+
+    records: DataFrame
+    share: float
+
+
+class _Span(NamedTuple):
+    """The matches of a search that its pages may show: those after ``start``, through ``end``."""
+
+    search: int
+    term: str
+    order_by: str
+    descending: bool
+    start: int
+    end: int
+
+    @property
+    def is_early(self) -> bool:
+        return self.end <= SHALLOW_PAGE_ROWS
+
+
+class _Kept(NamedTuple):
+    """Which of its ``matches`` were kept for a span: those after ``start``, through ``end``."""
+
+    matches: int
+    start: int
+    end: int
+
+    def covers(self, span: _Span) -> bool:
+        return self.start <= span.start and min(span.end, self.matches) <= self.end
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add ``valid`` and ``descending``, and turn a missing term into the empty one."""
     direction = F.lower("order_dir")
@@ -69,7 +112,8 @@ def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
         F.min(F.when(~is_early, F.col("start"))).alias("deep_start"),
         F.max(end).alias("deep_end"),
     )
-    answers = store(_in_groups(searches, lambda group: _answer(group, records)), "answers")
+    sample = _sample_of(records)
+    answers = store(_in_groups(searches, lambda group: _answer(group, records, sample)), "answers")
     counted = valid.join(answers.where("row_num IS NULL").drop("row_num", "id"), _SEARCH)
     has_rows = F.expr("length > 0 AND start < records_filtered")
     last = "start + least(length, records_filtered - start) - 1"
@@ -118,131 +162,182 @@ def _in_groups(searches: DataFrame, answer: Callable[[list[Row]], DataFrame]) ->
     return searches.sparkSession.read.parquet(folder)
 
 
-def _with_search(records: DataFrame, terms: Mapping[int, str]) -> DataFrame:
-    """One copy of each record for every term that it matches, with its number as ``search``."""
-    hits = [F.when(matches_within(term, F.col("_text")), number) for number, term in terms.items()]
-    return (
-        records.withColumn("_text", searched_text())
-        .withColumn("search", F.explode(F.array(*hits).cast("array<int>")))
-        .where(F.isnotnull("search"))
-    )
-
-
-def _answer(group: list[Row], records: DataFrame) -> DataFrame:
-    """For each search, a row with its counts and the numbered matches that its pages may show.
+def _with_search(
+    records: DataFrame, terms: Mapping[int, str], counts: Observation | None = None
+) -> DataFrame:
+    """One copy of each record for every term that it matches, with its number as ``search``.
 
-    One scan counts all searches and a second finds all their early pages.
+    ``counts`` observes the number of ``records``, and that of the matches of term N as ``hit_N``.
     """
-    searches = dict(enumerate(group))
-    terms = sorted({search.term for search in group})
-    hits = [F.count_if(matches_within(term, F.col("_text"))) for term in terms]
-    total, *found = records.withColumn("_text", searched_text()).agg(row_count(), *hits).first()
-    sizes = dict(zip(terms, found))
+    hits = {number: matches_within(term, F.col("_text")) for number, term in terms.items()}
+    searched = records.withColumn("_text", searched_text())
+    if counts is not None:
+        named = {f"hit_{number}": hit for number, hit in hits.items()}
+        totals = (F.count_if(name).alias(name) for name in named)
+        searched = searched.withColumns(named).observe(counts, row_count(), *totals)
+        hits = dict(zip(hits, map(F.col, named)))
+    numbers = F.array(*(F.when(hit, number) for number, hit in hits.items())).cast("array<int>")
+    return searched.withColumn("search", F.explode(numbers)).where(F.isnotnull("search"))
+
+
+def _sample_of(records: DataFrame) -> _Sample | None:
+    """A stored sample of the records, unless they are too few to need one."""
+    drawn, size = store_and_count(records.where(lot("id") < SAMPLE_SHARE), "sample")
+    if size <= FEW_MATCHES * SAMPLE_SHARE:
+        return None
+    share = min(SAMPLE_SHARE, SAMPLE_FACTOR / math.sqrt(size / SAMPLE_SHARE))
+    return _Sample(drawn.where(lot("id") < share), share)
+
+
+def _answer(group: list[Row], records: DataFrame, sample: _Sample | None) -> DataFrame:
+    """For each search, a row with its counts and the numbered matches that its pages may show."""
+    depth = max((search.early_end for search in group), default=0)
+    spans = _spans(group, depth)
+    bounds = _bounds(sample, spans) if sample and spans else None
+    contenders, total, kept = _contenders(records, spans, bounds)
+    if missed := [n for n, span in enumerate(spans) if not kept[n].covers(span)]:
+        # The sample was misleading for these spans, so all their matches are kept this time.
+        sound_bounds = bounds.where(~F.col("span").isin(missed))
+        contenders, total, kept = _contenders(records, spans, sound_bounds)
+
+    sizes = {span.search: found.matches for span, found in zip(spans, kept)}
     listed = [
-        {
-            **search.asDict(),
-            "search": n,
-            "records_total": total,
-            "records_filtered": sizes[search.term],
-        }
-        for n, search in searches.items()
+        {**search.asDict(), "search": n, "records_total": total, "records_filtered": sizes[n]}
+        for n, search in enumerate(group)
     ]
     table = small_table(records.sparkSession, listed, _SEARCH_COLUMNS)
 
-    depth = max((search.early_end for search in group), default=0)
-    early = {
-        n: search for n, search in searches.items() if search.start < min(depth, sizes[search.term])
-    }
-    deep = {
-        n: search
-        for n, search in searches.items()
-        if search.deep_start is not None and max(search.deep_start, depth) < sizes[search.term]
-    }
+    filled = {n: span for n, span in enumerate(spans) if span.start < min(span.end, kept[n].end)}
+    search = array_literal([span.search for span in spans], "int")[F.col("span")]
     rows = table.selectExpr("search", "bigint(NULL) AS row_num", "bigint(NULL) AS id")
-    if early:
-        leading = _early_rows(_contenders(records, early, sizes, depth), depth)
-        rows = rows.union(leading.select("search", "row_num", "id"))
-    if deep:
-        rows = rows.union(_deep_rows(records, deep, sizes, depth))
+    if early := [n for n, span in filled.items() if span.is_early]:
+        leading = _early_rows(contenders.where(F.col("span").isin(early)), depth)
+        rows = rows.union(leading.select(search, "row_num", "id"))
+    if deep := {n: span for n, span in filled.items() if not span.is_early}:
+        rows = rows.union(_deep_rows(contenders, deep, kept).select(search, "row_num", "id"))
     # The table has a row per search, so at most SEARCHES_PER_SCAN rows are broadcast.
     return rows.join(F.broadcast(table), "search").drop("search")
 
 
+def _spans(group: list[Row], depth: int) -> list[_Span]:
+    """For each search, a span of its first ``depth`` matches, one of its deep pages, or both."""
+    spans = []
+    for number, search in enumerate(group):
+        first = _Span(number, search.term, search.order_by, search.descending, 0, depth)
+        if search.start < depth or search.deep_start is None:
+            spans.append(first)
+        if search.deep_start is not None:
+            spans.append(first._replace(start=max(search.deep_start, depth), end=search.deep_end))
+    return spans
+
+
+def _bounds(sample: _Sample, spans: Sequence[_Span]) -> DataFrame:
+    """The sort keys ``first`` and ``last`` that very likely enclose a span. Null is no bound."""
+
+    def leeway(expected: float) -> float:
+        """Four standard deviations of a count in the sample, and more for small counts."""
+        return 4 * math.sqrt(expected) + 10
+
+    starts = [span.start * sample.share for span in spans]
+    ends = [span.end * sample.share for span in spans]
+    firsts = [math.floor(start - leeway(start)) for start in starts]
+    lasts = [math.ceil(end + leeway(end)) for end in ends]
+    first, last = (array_literal(places, "bigint")[F.col("span")] for places in (firsts, lasts))
+    key, row_num = F.struct(*_SORT_KEY), F.col("row_num")
+    return (
+        _early_rows(_entries(sample.records, spans), max(lasts))
+        .groupBy("span")
+        .agg(
+            F.max_by(key, F.when(row_num <= first, row_num)).alias("first"),
+            F.max_by(key, F.when(row_num == last, row_num)).alias("last"),
+        )
+    )
+
+
 def _contenders(
-    records: DataFrame, searches: Mapping[int, Row], sizes: Mapping[str, int], depth: int
-) -> DataFrame:
-    """The `_entries` that may be among the first ``depth`` of their search.
+    records: DataFrame, spans: Sequence[_Span], bounds: DataFrame | None
+) -> tuple[DataFrame, int, list[_Kept]]:
+    """In one scan: the stored `_entries` within ``bounds``, the number of records, what was kept.
 
-    None can be that comes after the first ``depth`` of a sample. Both the sample and what it lets
-    through have about sqrt(depth × matches) rows, and only those are ever sorted.
+    The counts are exact as long as no shuffle lies between them and the write. Spark counts a
+    task of a job's last stage once, however often it is run.
     """
-    entries = _entries(records, searches)
-    most = max(sizes[search.term] for search in searches.values())
-    if most <= FEW_MATCHES:
-        return entries
-    value, tie = F.struct("number", "text"), F.struct("id")
-    drawn = _entries(records.where(lot("id") < math.sqrt(depth / most)), searches)
-    bounds = (
-        _early_rows(drawn, depth)
-        .where(F.col("row_num") == depth)
-        .select("search", value.alias("bound"), tie.alias("bound_tie"))
-    )
-    bound = F.col("bound")
-    is_within = (
-        F.when(bound.isNull(), True)
-        .when(value == bound, tie <= F.col("bound_tie"))
-        .when(F.col("descending"), value > bound)
-        .otherwise(value < bound)
-    )
-    bounded = entries.join(F.broadcast(bounds), "search", "left")
-    return bounded.where(is_within).select(*entries.columns)
+
+    def precedes(one: Column, other: Column) -> Column:
+        return F.when(F.col("descending"), one > other).otherwise(one < other).eqNullSafe(True)
+
+    counts, skips = Observation(), Observation()
+    entries, key = _entries(records, spans, counts), F.struct(*_SORT_KEY)
+    marked = entries.withColumn("skipped", F.lit(False))
+    if bounds is not None:
+        marked = (
+            entries.join(F.broadcast(bounds), "span", "left")
+            .where(~precedes(F.col("last"), key))
+            .select(*entries.columns, precedes(key, F.col("first")).alias("skipped"))
+        )
+    sizes = {f"kept_{n}": F.count_if(F.col("span") == n) for n in range(len(spans))}
+    skipped = [
+        F.count_if((F.col("span") == n) & F.col("skipped")).alias(f"skipped_{n}")
+        for n, span in enumerate(spans)
+        if not span.is_early
+    ]
+    within = marked.observe(skips, row_count(), *skipped).where("NOT skipped").drop("skipped")
+    stored, found = store_and_measure(within, "matches", kept=row_count(), **sizes)
+
+    found |= skips.get | counts.get
+    starts = [found.get(f"skipped_{n}", 0) for n in range(len(spans))]
+    kept = [_Kept(found[f"hit_{n}"], at, at + found[f"kept_{n}"]) for n, at in enumerate(starts)]
+    return stored, counts.get["records"], kept
 
 
 def _early_rows(entries: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` matches of each search. Every task cuts its own before the shuffle."""
+    """The first ``depth`` matches of each span. Every task cuts its own before the shuffle."""
     rising = [F.when(~F.col("descending"), F.col(value)) for value in ("number", "text")]
-    order = Window.partitionBy("search").orderBy(*rising, F.desc("number"), F.desc("text"), "id")
+    order = Window.partitionBy("span").orderBy(*rising, F.desc("number"), F.desc("text"), "id")
     numbered = entries.withColumn("row_num", F.row_number().over(order))
     return numbered.where(F.col("row_num") <= depth)
 
 
 def _deep_rows(
-    records: DataFrame, searches: Mapping[int, Row], sizes: Mapping[str, int], depth: int
+    contenders: DataFrame, spans: Mapping[int, _Span], kept: Sequence[_Kept]
 ) -> DataFrame:
-    """Lay the searches' matches end to end, and number those of deep pages beyond ``depth``."""
-    spans, origins, before = [], [0] * (max(searches) + 1), 0
-    for number, search in searches.items():
-        size, start = sizes[search.term], max(search.deep_start, depth)
-        first, last = ascending_span(start, search.deep_end - start, size, search.descending)
-        spans.append((before + first, before + last))
-        origins[number] = before + size + 1 if search.descending else before
+    """Lay the contenders for ``spans`` end to end, and number those that lie in their span."""
+    wanted, origins, before = [], [0] * len(kept), 0
+    for number, span in spans.items():
+        _, skipped, end = kept[number]
+        start, length, size = span.start - skipped, span.end - span.start, end - skipped
+        first, last = ascending_span(start, length, size, span.descending)
+        wanted.append((before + first, before + last))
+        origins[number] = before + end + 1 if span.descending else before - skipped
         before += size
-    entries = _entries(records, searches).drop("descending")
-    # Numbering reads the matches several times. Those that take text matching are found only once.
-    if any(search.term for search in searches.values()):
-        entries = store(entries, "matches")
-    placed = with_position(entries, ["search", "number", "text", "tie"], before, spans, ["id"])
-    row_num = F.abs(F.col("position") - array_literal(origins, "bigint")[F.col("search")])
-    return placed.select("search", row_num.alias("row_num"), "id")
+    entries = contenders.where(F.col("span").isin(list(spans)))
+    placed = with_position(entries, ["span", *_SORT_KEY], before, wanted, ["id"])
+    row_num = F.abs(F.col("position") - array_literal(origins, "bigint")[F.col("span")])
+    return placed.select("span", row_num.alias("row_num"), "id")
 
 
-def _entries(records: DataFrame, searches: Mapping[int, Row]) -> DataFrame:
-    """One row per search and match. Its sort value is a ``number`` or a ``text``."""
+def _entries(
+    records: DataFrame, spans: Sequence[_Span], counts: Observation | None = None
+) -> DataFrame:
+    """One row per ``span`` and match of its term. Its sort value is a ``number`` or a ``text``."""
 
     def among(numbers: Iterable[int]) -> Column:
         return F.col("search").isin(list(numbers))
 
     numbers, texts = [F.lit(None).cast("bigint")], [F.lit(None).cast("string")]
-    for column in sorted({search.order_by for search in searches.values()}):
-        sorts_by_it = among(n for n, search in searches.items() if search.order_by == column)
+    for column in sorted({span.order_by for span in spans}):
+        sorts_by_it = among(n for n, span in enumerate(spans) if span.order_by == column)
         value = F.unix_micros(column) if column == "event_time" else F.col(column)
         (texts if is_text(column) else numbers).append(F.when(sorts_by_it, value))
-    descending = among(n for n, search in searches.items() if search.descending)
-    return _with_search(records, {n: search.term for n, search in searches.items()}).select(
+    descending = among(n for n, span in enumerate(spans) if span.descending)
+    # On early pages a missing id comes first among ties, in either direction.
+    leads = among(n for n, span in enumerate(spans) if span.is_early) & F.isnull("id")
+    tie = F.when(~descending, F.col("id")).when(leads, 2**63 - 1).otherwise(F.bitwise_not("id"))
+    return _with_search(records, {n: span.term for n, span in enumerate(spans)}, counts).select(
         "id",
-        "search",
+        F.col("search").alias("span"),
         descending.alias("descending"),
         F.coalesce(*numbers).alias("number"),
         F.coalesce(*texts).alias("text"),
-        F.when(descending, F.bitwise_not("id")).otherwise(F.col("id")).alias("tie"),
+        tie.alias("tie"),
     )

@@ -1,10 +1,14 @@
-"""Early pages of searches with many matches."""
+"""Early and deep pages of searches with many matches."""
 
 from itertools import product
 
+import pytest
+from pyspark import TaskContext
+
 from fleetgauge.operators import request_log
 from fleetgauge.queries import browsing
-from tests.building import loaded, report, write_tables
+from fleetgauge.sources.tables import browse_requests, driving_records
+from tests.building import loaded, report, sorted_rows, write_tables
 from tests.comparing import assert_same_table, run_sql
 
 
@@ -30,3 +34,80 @@ def test_early_pages_sort_few_matches_and_stay_exact(spark, tmp_path, monkeypatc
     answers = browsing.browse_request_batch(spark, folder)
     assert_same_table(answers, run_sql(browsing.BROWSE_REQUEST_BATCH_SQL, folder))
     assert 0 < sum(sorted_sizes) < 8 * len(reports) / 5
+
+
+@pytest.fixture(scope="module")
+def paged_dir(tmp_path_factory):
+    """Many ties and nulls, with pages at the start, deep inside, across the end and beyond it."""
+    reports = [
+        report(n % 977, speed=n % 7 or None, site_name=f"depot {n % 50}" if n % 3 else None)
+        for n in range(20_000)
+    ]
+    pages = [
+        ("", "speed", 0),
+        ("", "speed", 12_000),
+        (None, "site_name", 19_990),
+        ("", "plate", 2**40),
+        ("DEPOT", "event_time", 9000),
+        ("depot _7", "site_name", 980),
+        ("depot _7", "site_name", 990),
+        ("nowhere", "id", 0),
+    ]
+    requests = [
+        dict(request_id=n, start=start, length=20, term=term, order_by=column, order_dir=direction)
+        for n, ((term, column, start), direction) in enumerate(product(pages, ["asc", "desc"]))
+    ]
+    folder = tmp_path_factory.mktemp("paged")
+    return write_tables(folder, driving_records=loaded(reports), browse_requests=requests)
+
+
+def assert_pages_are_exact(spark, folder, records):
+    answers = request_log.answer_requests(browse_requests(spark, folder), records)
+    assert_same_table(answers, run_sql(browsing.BROWSE_REQUEST_BATCH_SQL, folder))
+
+
+@pytest.mark.parametrize("few", [1000, 100_000])
+def test_early_and_deep_pages_together_read_the_records_twice(spark, paged_dir, monkeypatch, few):
+    records, read = driving_records(spark, paged_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(request_log, "FEW_MATCHES", few)
+    assert_pages_are_exact(spark, paged_dir, records.mapInArrow(counted, records.schema))
+    assert read.value == 2 * records.count()
+
+
+@pytest.mark.parametrize("drawn", ["speed IS NULL", "speed = 6", "id < 0"])
+def test_a_misleading_sample_changes_no_page(spark, paged_dir, monkeypatch, drawn):
+    records = driving_records(spark, paged_dir)
+    sample = request_log._Sample(records.where(drawn), 0.1)
+    monkeypatch.setattr(request_log, "_sample_of", lambda _: sample)
+    assert_pages_are_exact(spark, paged_dir, records)
+
+
+def test_a_task_that_is_run_again_is_counted_once(spark, paged_dir, monkeypatch):
+    def failing_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError
+
+    monkeypatch.setattr(request_log, "FEW_MATCHES", 1000)
+    records = driving_records(spark, paged_dir)
+    assert_pages_are_exact(spark, paged_dir, records.mapInArrow(failing_at_first, records.schema))
+
+
+def test_repeated_and_missing_ids_keep_their_places(spark, tmp_path, monkeypatch):
+    ids = [None] * 3 + [n // 2 for n in range(16_000)]
+    pages = [(0, "asc"), (0, "desc"), (10_000, "asc"), (10_000, "desc")]
+    requests = [
+        dict(request_id=n, start=start, length=5, order_by="speed", order_dir=direction)
+        for n, (start, direction) in enumerate(pages)
+    ]
+    reports = loaded(report(id=n) for n in ids)
+    folder = write_tables(tmp_path, driving_records=reports, browse_requests=requests)
+    monkeypatch.setattr(request_log, "FEW_MATCHES", 1000)
+    shown = sorted_rows(browsing.browse_request_batch(spark, folder), "request_id", "row_num", "id")
+    assert [n for _, _, n in shown] == ids[:5] * 2 + ids[10_000:10_005] + ids[10_003:10_008]
