@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.sieve import sift_repeats
@@ -58,10 +58,8 @@ def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], **measures: Mea
     where they are read.
     """
     group = F.xxhash64(*keys)
-    sample = rows.sample(SAMPLE_SHARE, seed=0).groupBy(group.alias("hash")).count()
-    largest = sample.where(F.col("count") > FLOOD_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
-    floods = [row.hash for row in largest.limit(MAX_FLOODS).collect()]
-    size = _unbuffered_size(rows)
+    count, floods = _count_and_floods(rows, group)
+    size = _unbuffered_size(rows.sparkSession, count)
     ordinary = rows.where(~group.isin(floods)) if floods else rows
     suspects, alone = sift_repeats(ordinary, keys, _task_count(rows.sparkSession, size))
     own = [measure.of_row.alias(name) for name, measure in measures.items()]
@@ -73,15 +71,31 @@ def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], **measures: Mea
     return groups.union(rows.where(group.isin(floods)).groupBy(*keys).agg(*named))
 
 
-def _unbuffered_size(rows: DataFrame) -> int:
-    """The size to `spread` wide ``rows`` by: their number, or less if that spares a buffer.
+def _count_and_floods(rows: DataFrame, group: Column) -> tuple[int, list[int]]:
+    """The number of ``rows`` and the values of ``group`` that are floods, from a single scan."""
+    # Rows outside the sample are not hashed. They are counted together, under null.
+    drawn, total = F.when(F.rand(seed=0) < SAMPLE_SHARE, group), Observation()
+    floods = (
+        rows.select(drawn.alias("hash"))
+        .groupBy("hash")
+        .count()
+        .observe(total, F.sum("count").alias("rows"))
+        .where(F.isnotnull("hash") & (F.col("count") > FLOOD_ROWS * SAMPLE_SHARE))
+        .orderBy(F.desc("count"))
+        .limit(MAX_FLOODS)
+        .collect()
+    )
+    return total.get["rows"] or 0, [flood.hash for flood in floods]
+
+
+def _unbuffered_size(spark: SparkSession, size: int) -> int:
+    """The size to `spread` so many wide rows by: their number, or less if that spares a buffer.
 
     Rows stream from their input to a limited number of tasks. For any more, Spark first gathers a
     whole input split in memory, so fuller tasks are the smaller cost up to `MAX_OVERFILL`.
     """
-    settings = rows.sparkSession.sparkContext.getConf()
+    settings = spark.sparkContext.getConf()
     streamed = int(settings.get("spark.shuffle.sort.bypassMergeThreshold", "200")) * ROWS_PER_TASK
-    size = rows.count()
     return min(size, streamed) if size <= MAX_OVERFILL * streamed else size
 
 

@@ -87,3 +87,30 @@ def test_copies_are_exact_however_full_the_sieve_is(spark, monkeypatch, resent,
         *((n + 1, at(n), yesterday, 2) for n in range(resent)),
         *((n + 1, at(n), today, 1) for n in range(resent, 1000)),
     ]
+
+
+@pytest.mark.parametrize(("flood", "scans"), [(0, 4), (1000, 5)])
+def test_records_are_counted_while_floods_are_looked_for(spark, monkeypatch, flood, scans):
+    records = records_of(spark, [*map(report, range(500)), *[report(0)] * (1 + flood)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(sizing, "FLOOD_ROWS", 100)
+    monkeypatch.setattr(sizing, "SAMPLE_SHARE", 0.5)
+    unique = quality.deduplicate(records.mapInArrow(counted, records.schema))
+    assert sorted(values(unique, "copies")) == [1] * 499 + [2 + flood]
+    assert read.value <= scans * records.count()
+
+
+def test_blank_records_and_repeated_ids_are_compared_by_their_fields(spark):
+    blank = report(None, driver_id=None, plate=None)
+    reports = [blank, blank, {**blank, "plate": ""}, *[report(0, id=7)] * 2, report(1, id=7)]
+    records = records_of(spark, reports)
+    unique = sorted_rows(quality.deduplicate(records), "id", "event_time", "copies")
+    assert unique == [(1, None, 2), (3, None, 1), (7, at(0), 2), (7, at(1), 1)]
+    for nothing in (records.limit(0), records.where("id < 0")):
+        assert quality.deduplicate(nothing).isEmpty()
